@@ -1,0 +1,29 @@
+"""Matching rows against stored filters in which a null choice lets every row pass."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ballast.operators.frames import broadcast_if_small, derive, expand, summarise
+
+
+def match_filters(rows: DataFrame, filters: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row per row and filter whose chosen `fields` it equals, with the filter's other columns.
+
+    Filters that set the same fields share a pattern, and there are at most 2 ** len(fields) patterns. Each row is
+    looked up once per pattern in use, by an equi-join, so the work does not grow with filters that it fails.
+    """
+    choices = {field: f"{field}_choice" for field in fields}
+    bits = " + ".join(f"IF({field} IS NULL, 0, {1 << bit})" for bit, field in enumerate(fields))
+    filters = derive(filters, pattern=bits).withColumnsRenamed(choices)
+    pattern_sizes = dict(summarise(filters, ["pattern"], size="count(*)").collect())
+
+    def probe(pattern: int) -> dict[str, str]:
+        values = {f"{field}_probe": field if pattern >> bit & 1 else "NULL" for bit, field in enumerate(fields)}
+        return {"pattern_probe": str(pattern), **values}
+
+    probes = expand(rows, map(probe, sorted(pattern_sizes) or [0]))
+    equal = " AND ".join(["pattern_probe = pattern", *(f"{field}_probe <=> {field}_choice" for field in fields)])
+    matches = probes.join(broadcast_if_small(filters, sum(pattern_sizes.values())), F.expr(equal))
+    return matches.drop("pattern", *probe(0), *choices.values())
