@@ -10,7 +10,7 @@ from ballast.model.evaluation import evaluate_by_year
 from ballast.model.features import NUMERIC_FEATURES
 from ballast.model.splits import LAST_EARLY_YEAR
 from ballast.operators.distributions import BOX_COLUMNS, box_stats, quantile_bins
-from ballast.operators.frames import derive, expand, profile, summarise, unpivot
+from ballast.operators.frames import derive, expand, profile, side_by_side, summarise, unpivot
 
 SHAPE_FEATURES = (*NUMERIC_FEATURES, "reserve_months", "surplus_margin")
 CURVE_FEATURES = ("reserve_months", "grant_dependency", "surplus_margin", "debt_ratio", "org_age", "log_revenue")
@@ -165,5 +165,4 @@ def standout_features(scored: DataFrame, effects: DataFrame, shapes: DataFrame)
     balance = summarise(
         scored, at_risk_rate="avg(at_risk)", class_ratio="try_divide(count_if(at_risk = 0), count_if(at_risk = 1))"
     )
-    facts = balance.unionByName(strongest, allowMissingColumns=True).unionByName(most_skewed, allowMissingColumns=True)
-    return summarise(facts, **{name: f"max({name})" for name in facts.columns})
+    return side_by_side(balance, strongest, most_skewed)

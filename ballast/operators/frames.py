@@ -1,7 +1,7 @@
 """Shorthand for applying named SQL expressions to DataFrames, and joins that check size before they broadcast."""
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +64,12 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def side_by_side(*facts: DataFrame) -> DataFrame:
+    """Combine tables of at most one row, with different columns, into a single row without a join."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
+    return summarise(stacked, **{name: f"max({name})" for name in stacked.columns})
+
+
 def fits_broadcast(table: DataFrame, row_bound: int | None = None) -> bool:
     """Whether a table is within the broadcast limit, going by a known bound on its rows or else by counting them."""
     return (table.count() if row_bound is None else row_bound) <= broadcast_rows(table.sparkSession)

@@ -16,13 +16,25 @@ from ballast.queries import (
     ingest,
     measures,
     model_evidence,
+    risk_model,
     stress_tests,
     studies,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_TOPICS = (ingest, measures, data_quality, benchmarks, stress_tests, impact, dashboard, studies, model_evidence)
+_TOPICS = (
+    ingest,
+    measures,
+    data_quality,
+    benchmarks,
+    risk_model,
+    stress_tests,
+    impact,
+    dashboard,
+    studies,
+    model_evidence,
+)
 _SQL_FOLDER = resources.files(__package__) / "sql"
 
 QUERIES: dict[str, Query] = {

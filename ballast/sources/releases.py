@@ -49,9 +49,14 @@ def matching_files(listing: DataFrame, pattern: str = RELEASE_PATTERN) -> list[R
     return [file for file in found if fnmatchcase(file.release, pattern)]
 
 
+def find_releases(spark: SparkSession, folder: str, pattern: str = RELEASE_PATTERN) -> list[ReleaseFile]:
+    """The files of all releases in a folder; none if the folder does not exist."""
+    return matching_files(list_folder(spark.read, folder), pattern) if files.exists(spark, folder) else []
+
+
 def read_folder(spark: SparkSession, folder: str, pattern: str = RELEASE_PATTERN) -> DataFrame:
     """`read_records` for all releases in a folder; fails if there is none."""
-    found = matching_files(list_folder(spark.read, folder), pattern) if files.exists(spark, folder) else []
+    found = find_releases(spark, folder, pattern)
     if not found:
         raise FileNotFoundError(f"No release named {pattern} in {folder}")
     return read_records(spark, found)
