@@ -3,15 +3,18 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ballast.analysis.views import page_matches
-from ballast.functions.expressions import clip, literal
-from ballast.functions.risk import MAP_TIER
-from ballast.operators.frames import broadcast_if_small, derive, summarise
+from ballast.analysis.views import first_matches, page_matches
+from ballast.functions.expressions import clip, first_label
+from ballast.functions.risk import map_tier
+from ballast.operators.joins import broadcast_if_small
 from ballast.operators.quantiles import medians_by
+from ballast.operators.selection import sample_rows
 from ballast.schema import KEY
 
 MAP_INPUTS = (*KEY, "program_svc_expenses", "program_expense_ratio", "reserve_months", "resilience_score")
+VIEW_INPUTS = (*MAP_INPUTS, "sector", "size_category", "state")
 MAP_FILTERS = ("sector", "size_category", "state", "tier", "tax_year")
 RESERVES_SHOWN = 36
 DANGER_RESERVE_MONTHS = 3
@@ -19,54 +22,86 @@ DANGER_RESERVE_MONTHS = 3
 # With this many returns or fewer, a view is too small for its zones to mean anything.
 MIN_INSIGHT_ROWS = 50
 
-_EFFICIENT = "program_expense_ratio >= median_efficiency"
-_RESOURCED = "capped_reserves >= median_reserves"
-_QUADRANT = f"""concat(
-    IF({_EFFICIENT}, 'efficient', 'inefficient'),
-    CASE WHEN {_RESOURCED} THEN '_resourced' WHEN capped_reserves IS NOT NULL THEN '_fragile' END)"""
-_TIER_COUNTS = {"stable_rows": "Stable", "watch_rows": "Watch", "at_risk_rows": "At Risk"}
-_ZONES = {
-    "danger_rows": f"{_EFFICIENT} AND capped_reserves < {DANGER_RESERVE_MONTHS}",
-    "underused_rows": f"NOT {_EFFICIENT} AND {_RESOURCED}",
-    "critical_rows": "capped_reserves < 0",
-}
-
-
-def _points(scored: DataFrame) -> DataFrame:
-    spending = scored.where("program_svc_expenses > 0")
-    return derive(spending, capped_reserves=clip("reserve_months", high=RESERVES_SHOWN), tier=MAP_TIER)
-
-
-def _with_quadrants(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    medians = medians_by(points, by, median_efficiency="program_expense_ratio", median_reserves="capped_reserves")
-    return derive(points.join(broadcast_if_small(medians), list(by)), quadrant=_QUADRANT)
+SAMPLE_DETAILS = ("org_name", "total_revenue_cy")
+SAMPLE_SIZE = 8_000
+TABLE_DETAILS = (
+    "org_name",
+    "state",
+    "sector",
+    "size_category",
+    "total_revenue_cy",
+    "program_expense_ratio",
+    "reserve_months",
+    "surplus_margin",
+    "grant_dependency",
+)
+TABLE_LENGTH = 400
 
-
-def _view_points(scored: DataFrame, views: DataFrame) -> DataFrame:
-    """The points that each map view shows, placed against its own medians. No chosen year means the latest."""
-    points = _points(scored)
-    latest_year = points.selectExpr("max(tax_year)").first()[0]
-    dated_views = derive(views, tax_year=f"coalesce(tax_year, {literal(latest_year)})")
-    return _with_quadrants(page_matches(points, dated_views, "map", MAP_FILTERS), ["view_id"])
+_TIER_COUNTS = {"stable_rows": "Stable", "watch_rows": "Watch", "at_risk_rows": "At Risk"}
 
 
 def brand_map_points(scored: DataFrame) -> DataFrame:
     """The quadrant and tier of every return with program spending, against the medians of its tax year."""
-    return _with_quadrants(_points(scored), ["tax_year"]).selectExpr(
+    return _with_quadrants(_points(scored), ["tax_year"]).select(
         *KEY, "program_expense_ratio", "capped_reserves", "median_efficiency", "median_reserves", "quadrant", "tier"
     )
 
 
 def brand_map_insights(scored: DataFrame, views: DataFrame) -> DataFrame:
     """For each map view, its medians, its mix of tiers, and the returns in the zones that call for attention."""
-    counts = summarise(
-        _view_points(scored, views),
-        ["view_id"],
-        row_count="count(*)",
-        **{name: f"count_if(tier = {literal(tier)})" for name, tier in _TIER_COUNTS.items()},
-        median_efficiency="max(median_efficiency)",
-        median_reserves="max(median_reserves)",
-        **{name: f"IF(count(*) > {MIN_INSIGHT_ROWS}, count_if({zone}), NULL)" for name, zone in _ZONES.items()},
+    reserves, is_efficient = F.col("capped_reserves"), F.col("is_efficient")
+    zones = {
+        "danger_rows": is_efficient & (reserves < DANGER_RESERVE_MONTHS),
+        "underused_rows": ~is_efficient & F.col("is_resourced"),
+        "critical_rows": reserves < 0,
+    }
+    placed = _with_quadrants(_view_points(scored, views), ["view_id"])
+    counts = placed.groupBy("view_id").agg(
+        F.count("*").alias("row_count"),
+        *(F.count_if(F.col("tier") == tier).alias(name) for name, tier in _TIER_COUNTS.items()),
+        *(F.max(median).alias(median) for median in ("median_efficiency", "median_reserves")),
+        *(F.when(F.count("*") > MIN_INSIGHT_ROWS, F.count_if(zone)).alias(name) for name, zone in zones.items()),
     )
-    all_views = views.where("page = 'map'").selectExpr("view_id")
+    all_views = views.where(F.col("page") == "map").select("view_id")
     return all_views.join(counts, "view_id", "left").fillna(0, ["row_count", *_TIER_COUNTS])
+
+
+def brand_map_sample(scored: DataFrame, views: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
+    """A repeatable sample of each map view's points to draw, placed against the medians of all its points."""
+    sample = sample_rows(_with_quadrants(_view_points(scored, views), ["view_id"]), ["view_id"], KEY, size)
+    return sample.select(
+        "view_id", *KEY, "match_count", *SAMPLE_DETAILS, "program_expense_ratio", "capped_reserves", "quadrant", "tier"
+    )
+
+
+def brand_map_table(scored: DataFrame, views: DataFrame, length: int = TABLE_LENGTH) -> DataFrame:
+    """The returns of each map view that have the fewest months of reserves."""
+    thinnest = first_matches(_view_points(scored, views), [F.asc_nulls_last("reserve_months"), *KEY], length)
+    return thinnest.select("view_id", "list_rank", "match_count", *KEY, *TABLE_DETAILS, "tier")
+
+
+def _points(scored: DataFrame) -> DataFrame:
+    return scored.where(F.col("program_svc_expenses") > 0).withColumns(
+        {"capped_reserves": clip(F.col("reserve_months"), high=RESERVES_SHOWN), "tier": map_tier()}
+    )
+
+
+def _view_points(scored: DataFrame, views: DataFrame) -> DataFrame:
+    """The points that each map view shows. No chosen year means the latest."""
+    points = _points(scored)
+    latest_year = points.agg(F.max("tax_year")).first()[0]
+    dated_views = views.withColumn("tax_year", F.coalesce("tax_year", F.lit(latest_year)))
+    return page_matches(points, dated_views, "map", MAP_FILTERS)
+
+
+def _with_quadrants(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    medians = medians_by(points, by, median_efficiency="program_expense_ratio", median_reserves="capped_reserves")
+    is_efficient = F.col("program_expense_ratio") >= F.col("median_efficiency")
+    is_resourced = F.col("capped_reserves") >= F.col("median_reserves")
+    quadrant = F.concat(
+        first_label({"efficient": is_efficient}, "inefficient"),
+        first_label({"_resourced": is_resourced, "_fragile": ~is_resourced}),
+    )
+    return points.join(broadcast_if_small(medians), list(by)).withColumns(
+        {"is_efficient": is_efficient, "is_resourced": is_resourced, "quadrant": quadrant}
+    )

@@ -1,15 +1,18 @@
 """How the main measures are distributed over the whole panel."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ballast.analysis.peers import BENCHMARK_METRICS
 from ballast.analysis.quality import KEY_RATIOS
-from ballast.functions.expressions import clip, double, literal
+from ballast.functions.expressions import clip, named, number, one_row_each
 from ballast.functions.risk import LABEL_THRESHOLDS
 from ballast.operators.distributions import histograms
-from ballast.operators.frames import derive, expand, profile, summarise, unpivot
+from ballast.operators.frames import count_by, profile, unpivot_metrics
 from ballast.operators.quantiles import approximate_quantiles, exact_quantiles, panel_quantiles
-from ballast.operators.ranks import running_totals
+from ballast.operators.ranks import running_total
 
 MONEY_METRICS = ("total_revenue_cy", "total_assets_eoy")
 MAIN_METRICS = (*MONEY_METRICS, *BENCHMARK_METRICS)
@@ -19,17 +22,22 @@ MONEY_BINS = 80
 MONEY_SHOWN_PER_MILLE = 995
 ECDF_REVENUE_CAP = 50_000_000
 
-# Each chart's number of bins, whether values are pulled in to the 1st and 99th percentiles, and its metrics.
+
+class Chart(NamedTuple):
+    """A set of histograms. If `pulled_in`, values beyond the 1st and 99th percentiles count at those."""
+
+    metrics: tuple[str, ...]
+    bins: int
+    pulled_in: bool
+
+
+SHAPE_METRICS = ("grant_dependency", "reserve_months", "program_expense_ratio", "surplus_margin", "debt_ratio", "org_age")
 CHARTS = {
-    "ratio": (80, False, KEY_RATIOS),
-    "shape": (
-        70,
-        True,
-        ("grant_dependency", "reserve_months", "program_expense_ratio", "surplus_margin", "debt_ratio", "org_age"),
-    ),
-    "label": (80, True, tuple(LABEL_THRESHOLDS)),
+    "ratio": Chart(KEY_RATIOS, bins=80, pulled_in=False),
+    "shape": Chart(SHAPE_METRICS, bins=70, pulled_in=True),
+    "label": Chart(tuple(LABEL_THRESHOLDS), bins=80, pulled_in=True),
 }
-CHARTED_METRICS = tuple(dict.fromkeys(metric for _, _, metrics in CHARTS.values() for metric in metrics))
+CHARTED_METRICS = tuple(dict.fromkeys(metric for chart in CHARTS.values() for metric in chart.metrics))
 
 
 def metric_quantiles(master: DataFrame) -> DataFrame:
@@ -42,49 +50,46 @@ def approx_metric_quantiles(master: DataFrame, rank_error: float = 0.001) -> Dat
     return _by_cut_off(approximate_quantiles(master, MAIN_METRICS, CUT_OFFS, rank_error), "estimate")
 
 
-def _by_cut_off(quantiles: DataFrame, value_name: str) -> DataFrame:
-    lines = [
-        {"per_mille": str(per_mille), "value_count": "value_count", value_name: column}
-        for column, per_mille in CUT_OFFS.items()
-    ]
-    return expand(quantiles, lines, ["metric"])
-
-
 def money_histograms(master: DataFrame) -> DataFrame:
     """Histograms of revenue and assets, raw and logarithmic, without the top half percent that would flatten them."""
     tops = panel_quantiles(master, MONEY_METRICS, {"top": MONEY_SHOWN_PER_MILLE})
-    revenue_top, assets_top = (double(tops[metric].top) for metric in MONEY_METRICS)
-    series = master.selectExpr(
-        f"IF(total_revenue_cy < {revenue_top}, total_revenue_cy, NULL) AS revenue",
-        f"IF(total_assets_eoy BETWEEN 0 AND {assets_top}, total_assets_eoy, NULL) AS assets",
-        "log1p(revenue) AS log_revenue",
-        "log1p(assets) AS log_assets",
-    )
-    ranges = profile(series, series.columns, low="min({x})", high="max({x})", bins=str(MONEY_BINS))
-    counts = histograms(unpivot(series, series.columns), ranges.where("low IS NOT NULL"))
-    return counts.withColumnRenamed("metric", "series")
+    revenue_top, assets_top = (number(tops[metric].top) for metric in MONEY_METRICS)
+    revenue, assets = map(F.col, MONEY_METRICS)
+    kept = {"revenue": F.when(revenue < revenue_top, revenue), "assets": F.when(assets.between(0, assets_top), assets)}
+    series = master.select(named({**kept, **{f"log_{name}": F.log1p(amount) for name, amount in kept.items()}}))
+
+    ranges = profile(series, series.columns, low=F.min, high=F.max).dropna().withColumn("bins", F.lit(MONEY_BINS))
+    return histograms(unpivot_metrics(series, series.columns), ranges).withColumnRenamed("metric", "series")
 
 
 def feature_histograms(master: DataFrame) -> DataFrame:
     """Histograms of the key ratios, of the model's inputs and of the label's inputs."""
     extremes = exact_quantiles(master, CHARTED_METRICS, {"lowest": 0, "p01": 10, "p99": 990, "highest": 1000})
-    charts = [
+    charts = (
         {
-            "chart": literal(chart),
-            "low": "p01" if pulled_in else "lowest",
-            "high": "p99" if pulled_in else "highest",
-            "bins": str(bins),
-            "is_shown": f"value_count > 0 AND metric IN ({', '.join(map(literal, metrics))})",
+            "chart": name,
+            "low": F.col("p01" if chart.pulled_in else "lowest"),
+            "high": F.col("p99" if chart.pulled_in else "highest"),
+            "bins": chart.bins,
+            "is_shown": F.col("metric").isin(*chart.metrics),
         }
-        for chart, (bins, pulled_in, metrics) in CHARTS.items()
-    ]
-    ranges = expand(extremes, charts).where("is_shown").selectExpr("chart", "metric", "low", "high", "bins")
-    return histograms(unpivot(master, CHARTED_METRICS), ranges)
+        for name, chart in CHARTS.items()
+    )
+    ranges = extremes.select("metric", one_row_each(charts)).where("is_shown").dropna()
+    return histograms(unpivot_metrics(master, CHARTED_METRICS), ranges.select("chart", "metric", "low", "high", "bins"))
 
 
 def revenue_ecdf(master: DataFrame) -> DataFrame:
     """The exact cumulative distribution of revenue, one row per distinct amount."""
-    capped = master.selectExpr(f"{clip('total_revenue_cy', high=ECDF_REVENUE_CAP)} AS revenue")
-    amounts = summarise(capped, ["revenue"], row_count="count(*)")
-    totals = running_totals(amounts, ["revenue"], {"cumulative_rows": "row_count"}, {"all_rows": "row_count"})
-    return derive(totals, cumulative_share="cumulative_rows / all_rows").drop("all_rows")
+    capped = master.withColumn("revenue", clip(F.col("total_revenue_cy"), high=ECDF_REVENUE_CAP))
+    totals = running_total(count_by(capped, ["revenue"]), ["revenue"], "row_count", "cumulative_rows")
+    share = F.col("cumulative_rows") / F.col("group_total")
+    return totals.select("revenue", "row_count", "cumulative_rows", share.alias("cumulative_share"))
+
+
+def _by_cut_off(quantiles: DataFrame, value_name: str) -> DataFrame:
+    lines = (
+        {"per_mille": per_mille, "value_count": quantiles.value_count, value_name: quantiles[column]}
+        for column, per_mille in CUT_OFFS.items()
+    )
+    return quantiles.select("metric", one_row_each(lines))

@@ -1,16 +1,15 @@
 """Evidence for the choice of risk model: how its inputs are shaped, and how they and the score relate to the label."""
 
-from itertools import combinations
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from ballast.functions.expressions import clip, double, literal, present_count
+from ballast.functions.expressions import clip, look_up, or_zero, present_count, sample_deviation
 from ballast.functions.risk import LABEL_THRESHOLDS, MODERATE_SCORE
 from ballast.model.evaluation import evaluate_by_year
 from ballast.model.features import NUMERIC_FEATURES
 from ballast.model.splits import LAST_EARLY_YEAR
 from ballast.operators.distributions import BOX_COLUMNS, box_stats, quantile_bins
-from ballast.operators.frames import derive, expand, profile, side_by_side, summarise, unpivot
+from ballast.operators.frames import side_by_side, unpivot_metrics, with_blank_row
 
 SHAPE_FEATURES = (*NUMERIC_FEATURES, "reserve_months", "surplus_margin")
 CURVE_FEATURES = ("reserve_months", "grant_dependency", "surplus_margin", "debt_ratio", "org_age", "log_revenue")
@@ -20,149 +19,151 @@ MIN_FEATURES_PRESENT = len(NUMERIC_FEATURES) // 2
 
 def feature_shape(master: DataFrame) -> DataFrame:
     """Skewness and excess kurtosis of each feature. Spark gives those of a population; these are of a sample."""
-    moments = summarise(
-        unpivot(master, SHAPE_FEATURES),
-        ["metric"],
-        value_count="count(value)",
-        n="double(value_count)",
-        is_constant="min(value) = max(value)",
-        skew="skewness(value)",
-        tails="kurtosis(value)",
-    )
-    return moments.selectExpr(
-        "metric AS feature",
-        "value_count",
-        "CASE WHEN n < 3 THEN NULL WHEN is_constant THEN 0 ELSE skew * sqrt(n * (n - 1)) / (n - 2) END AS skewness",
-        """CASE WHEN n < 4 THEN NULL WHEN is_constant THEN 0
-            ELSE (n - 1) / ((n - 2) * (n - 3)) * ((n + 1) * tails + 6) END AS excess_kurtosis""",
+    n = F.count("value").cast("double")
+
+    def given_values(least_count: int, measure: Column) -> Column:
+        return F.when(n < least_count, None).when(F.min("value") == F.max("value"), 0.0).otherwise(measure)
+
+    skewness = F.skewness("value") * F.sqrt(n * (n - 1)) / (n - 2)
+    kurtosis = (n - 1) / ((n - 2) * (n - 3)) * ((n + 1) * F.kurtosis("value") + 6)
+    values = unpivot_metrics(with_blank_row(master.select(*SHAPE_FEATURES)), SHAPE_FEATURES)
+    return values.groupBy(F.col("metric").alias("feature")).agg(
+        F.count("value").alias("value_count"),
+        given_values(3, skewness).alias("skewness"),
+        given_values(4, kurtosis).alias("excess_kurtosis"),
     )
 
 
 def decile_risk_curves(scored: DataFrame) -> DataFrame:
     """The share at risk in each tenth of six measures; a kink shows a threshold that a linear model would miss."""
-    return summarise(
-        quantile_bins(scored, CURVE_FEATURES, 10, keep=["at_risk"]).withColumnRenamed("metric", "feature"),
-        ["feature", "bin_no", "bin_low", "bin_high"],
-        bin_mid="(bin_low + bin_high) / 2",
-        row_count="count(*)",
-        at_risk_rate="avg(at_risk)",
+    binned = quantile_bins(scored, CURVE_FEATURES, 10, keep=["at_risk"])
+    return binned.groupBy(F.col("metric").alias("feature"), "bin_no", "bin_low", "bin_high").agg(
+        ((F.col("bin_low") + F.col("bin_high")) / 2).alias("bin_mid"),
+        F.count("*").alias("row_count"),
+        F.avg("at_risk").alias("at_risk_rate"),
     )
 
 
 def feature_correlations(master: DataFrame) -> DataFrame:
-    """The correlation of each two features over the returns that have both, leaving out mostly empty returns."""
+    """The correlation of each two features over the returns that have both, leaving out mostly empty returns.
+
+    Each feature of a return is paired with the features before it, and the pairs are reduced before the shuffle.
+    """
     features = sorted(NUMERIC_FEATURES)
-    pairs = [{"a": str(a), "b": str(b)} for a, b in combinations(range(len(features)), 2)]
-    returns = master.where(f"{present_count(features)} >= {MIN_FEATURES_PRESENT}")
-    vectors = returns.selectExpr(f"array({', '.join(features)}) AS vector")
-    values = derive(expand(vectors, pairs), x="vector[a]", y="vector[b]", x_paired="x + y * 0", y_paired="y + x * 0")
-    moments = summarise(
-        values,
-        ["a", "b"],
-        pair_count="count(x_paired)",
-        varies="min(x_paired) < max(x_paired) AND min(y_paired) < max(y_paired)",
-        pearson="try_divide(covar_pop(x, y), stddev_pop(x_paired) * stddev_pop(y_paired))",
+    returns = master.select(features).where(present_count(features) >= MIN_FEATURES_PRESENT)
+    pairs = (
+        with_blank_row(returns)
+        .select(F.array(features).alias("values"))
+        .select("values", F.posexplode("values").alias("b", "b_value"))
+        .select("b", "b_value", F.posexplode(F.slice("values", 1, F.col("b"))).alias("a", "a_value"))
     )
-    names = f"array({', '.join(map(literal, features))})"
-    return moments.selectExpr(
-        f"{names}[a] AS feature_a",
-        f"{names}[b] AS feature_b",
-        "pair_count",
-        f"IF(varies, {clip('pearson', -1, 1)}, NULL) AS correlation",
+    x = F.when(F.isnotnull("b_value"), F.col("a_value"))
+    y = F.when(F.isnotnull("a_value"), F.col("b_value"))
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    measured = pairs.groupBy("a", "b").agg(
+        F.count(x).alias("pair_count"), F.when(both_vary, clip(pearson, -1, 1)).alias("correlation")
+    )
+    names = F.lit(features)
+    return measured.select(
+        F.get(names, "a").alias("feature_a"), F.get(names, "b").alias("feature_b"), "pair_count", "correlation"
     )
 
 
 def label_threshold_shares(master: DataFrame) -> DataFrame:
     """How much of the panel lies at or below, and exactly on, each threshold of the distress label."""
-    beside = {
-        metric: f"struct({metric} AS value, {double(threshold)} AS threshold)"
-        for metric, threshold in LABEL_THRESHOLDS.items()
-    }
-    counts = profile(
-        derive(master, **beside),
-        LABEL_THRESHOLDS,
-        value_count="count({x}.value)",
-        at_or_below_rows="count_if({x}.value <= {x}.threshold)",
-        on_threshold_rows="count_if({x}.value = {x}.threshold)",
-    )
-    thresholds = ", ".join(f"{literal(metric)}, {double(limit)}" for metric, limit in LABEL_THRESHOLDS.items())
-    return counts.selectExpr(
-        "metric",
-        f"map({thresholds})[metric] AS threshold",
-        "* EXCEPT (metric)",
-        "try_divide(at_or_below_rows, value_count) AS at_or_below_share",
+    values = unpivot_metrics(with_blank_row(master.select(*LABEL_THRESHOLDS)), LABEL_THRESHOLDS)
+    value, threshold = F.col("value"), F.col("threshold")
+    at_or_below = F.count_if(value <= threshold)
+    return (
+        values.withColumn("threshold", look_up("metric", LABEL_THRESHOLDS))
+        .groupBy("metric", "threshold")
+        .agg(
+            F.count(value).alias("value_count"),
+            at_or_below.alias("at_or_below_rows"),
+            F.count_if(value == threshold).alias("on_threshold_rows"),
+            F.try_divide(at_or_below, F.count(value)).alias("at_or_below_share"),
+        )
     )
 
 
 def feature_boxes_by_label(scored: DataFrame) -> DataFrame:
     """Box plots of each feature, for returns at risk and for the others."""
-    return box_stats(scored, NUMERIC_FEATURES, ["at_risk"]).selectExpr("metric AS feature", "at_risk", *BOX_COLUMNS)
+    boxes = box_stats(scored, NUMERIC_FEATURES, ["at_risk"])
+    return boxes.select(F.col("metric").alias("feature"), "at_risk", *BOX_COLUMNS)
 
 
 def feature_effect_sizes(scored: DataFrame) -> DataFrame:
     """The features ranked by Cohen's d between returns at risk and the others."""
-    classes = profile(scored, NUMERIC_FEATURES, ["at_risk"], mean="avg({x})", variance="var_samp({x})")
-    effects = summarise(
-        classes.withColumnRenamed("metric", "feature"),
-        ["feature"],
-        mean_stable="max(mean) FILTER (WHERE at_risk = 0)",
-        mean_at_risk="max(mean) FILTER (WHERE at_risk = 1)",
-        pooled_sd="IF(count(variance) = 2, sqrt(avg(variance)), NULL)",
-        cohens_d="coalesce(try_divide(abs(mean_at_risk - mean_stable), pooled_sd), 0)",
+    values = unpivot_metrics(with_blank_row(scored.select("at_risk", *NUMERIC_FEATURES)), NUMERIC_FEATURES, ["at_risk"])
+    stable, at_risk = (F.when(F.col("at_risk") == label, F.col("value")) for label in (0, 1))
+    classes = values.groupBy(F.col("metric").alias("feature")).agg(
+        F.avg(stable).alias("mean_stable"),
+        F.avg(at_risk).alias("mean_at_risk"),
+        F.sqrt((sample_deviation(stable) ** 2 + sample_deviation(at_risk) ** 2) / 2).alias("pooled_sd"),
     )
-    return derive(effects, effect_rank="row_number() OVER (ORDER BY cohens_d DESC, feature)")
+    distance = F.abs(F.col("mean_at_risk") - F.col("mean_stable"))
+    effects = classes.withColumn("cohens_d", or_zero(F.try_divide(distance, "pooled_sd")))
+    return effects.withColumn("effect_rank", F.row_number().over(Window.orderBy(F.desc("cohens_d"), "feature")))
 
 
 def reserve_threshold_table(scored: DataFrame) -> DataFrame:
     """The share at risk below each number of months of reserves, beside that of the rest."""
-    returns = expand(scored, [{"threshold_months": str(months)} for months in RESERVE_THRESHOLDS])
-    below, other = "reserve_months < threshold_months", "reserve_months >= threshold_months"
-    return summarise(
-        returns,
-        ["threshold_months"],
-        below_rows=f"count_if({below})",
-        other_rows=f"count_if({other})",
-        below_rate=f"avg(at_risk) FILTER (WHERE {below})",
-        other_rate=f"avg(at_risk) FILTER (WHERE {other})",
-        risk_ratio="try_divide(below_rate, other_rate)",
+    returns = with_blank_row(scored.select("reserve_months", "at_risk"))
+    is_below = F.col("reserve_months") < F.col("threshold_months")
+    return (
+        returns.withColumn("threshold_months", F.explode(F.lit(list(RESERVE_THRESHOLDS))))
+        .groupBy("threshold_months")
+        .agg(
+            F.count_if(is_below).alias("below_rows"),
+            F.count_if(~is_below).alias("other_rows"),
+            F.avg(F.when(is_below, F.col("at_risk"))).alias("below_rate"),
+            F.avg(F.when(~is_below, F.col("at_risk"))).alias("other_rate"),
+        )
+        .withColumn("risk_ratio", F.try_divide("below_rate", "other_rate"))
     )
 
 
 def score_evaluation(scored: DataFrame) -> DataFrame:
     """How well a low resilience score predicts the distress label, per tax year and overall."""
-    rated = derive(scored.where("resilience_score IS NOT NULL"), fragility="-resilience_score")
+    rated = scored.where(F.isnotnull("resilience_score")).withColumn("fragility", -F.col("resilience_score"))
     return evaluate_by_year(rated, "fragility", threshold=-MODERATE_SCORE)
 
 
 def flagged_org_outcomes(scored: DataFrame, last_early_year: int = LAST_EARLY_YEAR) -> DataFrame:
     """How organisations fared in their latest return, by whether their last early return was at risk."""
-    latest = "max(struct(tax_year, at_risk, resilience_score AS score))"
-    histories = summarise(
-        scored,
-        ["ein"],
-        early=f"{latest} FILTER (WHERE tax_year <= {last_early_year})",
-        late=f"{latest} FILTER (WHERE tax_year > {last_early_year})",
+    facts = F.struct("tax_year", "at_risk", "resilience_score")
+    is_early = F.col("tax_year") <= last_early_year
+    histories = scored.groupBy("ein").agg(
+        F.max(F.when(is_early, facts)).alias("early"), F.max(F.when(~is_early, facts)).alias("late")
     )
-    both_scored = "FILTER (WHERE early.score IS NOT NULL AND late.score IS NOT NULL)"
-    return summarise(
-        derive(histories.where("early IS NOT NULL AND late IS NOT NULL"), early_at_risk="early.at_risk"),
-        ["early_at_risk"],
-        org_count="count(*)",
-        late_at_risk_rate="avg(late.at_risk)",
-        scored_orgs=f"count(*) {both_scored}",
-        mean_early_score=f"avg(early.score) {both_scored}",
-        mean_late_score=f"avg(late.score) {both_scored}",
-        worsened_share="avg(int(late.score < early.score))",
+    early_score, late_score = F.col("early.resilience_score"), F.col("late.resilience_score")
+    both_scored = early_score.isNotNull() & late_score.isNotNull()
+    return (
+        histories.dropna()
+        .groupBy(F.col("early.at_risk").alias("early_at_risk"))
+        .agg(
+            F.count("*").alias("org_count"),
+            F.avg("late.at_risk").alias("late_at_risk_rate"),
+            F.count_if(both_scored).alias("scored_orgs"),
+            F.avg(F.when(both_scored, early_score)).alias("mean_early_score"),
+            F.avg(F.when(both_scored, late_score)).alias("mean_late_score"),
+            F.avg((late_score < early_score).cast("int")).alias("worsened_share"),
+        )
     )
 
 
 def standout_features(scored: DataFrame, effects: DataFrame, shapes: DataFrame) -> DataFrame:
     """The class balance, with the top of `feature_effect_sizes` and the most skewed of `feature_shape`, in one row."""
-    strongest = effects.where("effect_rank = 1").selectExpr("feature AS top_feature", "cohens_d AS top_effect_size")
-    most_skewed = summarise(
-        shapes.where("skewness IS NOT NULL"), pick="min_by(struct(feature, skewness), struct(-abs(skewness), feature))"
-    ).selectExpr("pick.feature AS most_skewed_feature", "pick.skewness")
-    balance = summarise(
-        scored, at_risk_rate="avg(at_risk)", class_ratio="try_divide(count_if(at_risk = 0), count_if(at_risk = 1))"
+    at_risk = F.col("at_risk")
+    balance = scored.agg(
+        F.avg(at_risk).alias("at_risk_rate"),
+        F.try_divide(F.count_if(at_risk == 0), F.count_if(at_risk == 1)).alias("class_ratio"),
+    )
+    strongest = effects.where(F.col("effect_rank") == 1)
+    most_skewed = shapes.where(F.isnotnull("skewness")).orderBy(F.abs("skewness").desc(), "feature").limit(1)
+    return side_by_side(
+        balance,
+        strongest.select(F.col("feature").alias("top_feature"), F.col("cohens_d").alias("top_effect_size")),
+        most_skewed.select(F.col("feature").alias("most_skewed_feature"), "skewness"),
     )
-    return side_by_side(balance, strongest, most_skewed)

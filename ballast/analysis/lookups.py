@@ -5,8 +5,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballast.functions.risk import HEALTH_LABEL
-from ballast.operators.frames import broadcast_if_small, derive, expand, fits_broadcast, summarise
+from ballast.analysis.peers import BENCHMARK_METRICS, BENCHMARK_PARTS, with_benchmarks
+from ballast.functions.expressions import ColumnOrName, one_row_each, or_zero
+from ballast.functions.risk import health_label
+from ballast.operators.distributions import BOX_COLUMNS, box_stats
+from ballast.operators.joins import broadcast_if_small, fits_broadcast
 from ballast.operators.selection import first_rows
 from ballast.schema import KEY
 from ballast.sources.scratch import stage
@@ -35,10 +38,6 @@ PEER_LIST_COLUMNS = (
 )
 PEER_LIST_LENGTH = 200
 
-# Ascending on these puts the latest period first and undated returns last.
-_NEWEST_FIRST = "tax_period_end IS NULL, -unix_date(tax_period_end), -tax_year, ein"
-_QUESTION = ["by_number", "asked_for"]
-
 
 def resolve_lookups(master: DataFrame, lookups: DataFrame, columns: Iterable[str]) -> DataFrame:
     """One row per lookup: its `match_count`, and the key and `columns` of the newest return that it matches.
@@ -46,32 +45,65 @@ def resolve_lookups(master: DataFrame, lookups: DataFrame, columns: Iterable[str
     A lookup goes by its number if it has one, else by its exact name. Returns are reduced to one answer per
     question before they meet the lookups, so a popular question about a common name does not multiply.
     """
-    questions = lookups.selectExpr("lookup_id", "ein IS NOT NULL AS by_number", "coalesce(ein, org_name) AS asked_for")
-    candidates = expand(
-        master, [{"by_number": "true", "asked_for": "ein"}, {"by_number": "false", "asked_for": "org_name"}]
+    question = ["asked_by", "asked_for"]
+    questions = lookups.select(
+        "lookup_id",
+        F.when(F.isnotnull("ein"), "ein").otherwise("org_name").alias("asked_by"),
+        F.coalesce("ein", "org_name").alias("asked_for"),
     )
-    if fits_broadcast(questions):
-        candidates = candidates.join(F.broadcast(questions), _QUESTION, "left_semi")
-    answers = summarise(
-        candidates,
-        _QUESTION,
-        matches="count(*)",
-        shown=f"min_by(struct({', '.join([*KEY, *columns])}), struct({_NEWEST_FIRST}))",
+    candidates = master.unpivot(master.columns, ["ein", "org_name"], *question)
+    question_count = questions.count()
+    if fits_broadcast(questions, question_count):
+        candidates = candidates.join(F.broadcast(questions), question, "left_semi")
+    answers = candidates.groupBy(question).agg(
+        F.count("*").alias("matches"), F.min_by(F.struct(*KEY, *columns), F.struct(_newest_first())).alias("shown")
     )
-    return questions.join(broadcast_if_small(answers), _QUESTION, "left").selectExpr(
-        "lookup_id", "coalesce(matches, 0) AS match_count", "shown.*"
+    # Answers to a few questions are as few; for many questions, they are shuffled and hot questions are split.
+    return questions.join(broadcast_if_small(answers, question_count), question, "left").select(
+        "lookup_id", or_zero("matches").alias("match_count"), "shown.*"
     )
 
 
 def org_snapshots(grouped: DataFrame, lookups: DataFrame) -> DataFrame:
     """The latest snapshot for each lookup, from scored returns with peer groups. Unmatched lookups stay, empty."""
-    return resolve_lookups(derive(grouped, health_label=HEALTH_LABEL), lookups, SNAPSHOT_COLUMNS)
+    return resolve_lookups(grouped.withColumn("health_label", health_label()), lookups, SNAPSHOT_COLUMNS)
 
 
 def peer_lists(grouped: DataFrame, lookups: DataFrame, length: int = PEER_LIST_LENGTH) -> DataFrame:
     """The newest returns of each matched lookup's peer group. A group's list is built once, whoever asks for it."""
-    shown = stage(resolve_lookups(grouped, lookups, ["peer_group"]).selectExpr("lookup_id", "peer_group"))
-    peers = grouped.join(broadcast_if_small(shown.selectExpr("peer_group").distinct()), "peer_group", "left_semi")
-    peers = peers.selectExpr("peer_group", "tax_period_end", *KEY, *PEER_LIST_COLUMNS)
-    lists = broadcast_if_small(first_rows(peers, ["peer_group"], _NEWEST_FIRST, length))
-    return shown.join(lists, "peer_group").selectExpr("lookup_id", "list_rank", *KEY, *PEER_LIST_COLUMNS)
+    shown, peers = _shown_with_peers(grouped, lookups)
+    peers = peers.select("peer_group", "tax_period_end", *KEY, *PEER_LIST_COLUMNS)
+    lists = broadcast_if_small(first_rows(peers, ["peer_group"], _newest_first(), length))
+    # Each lookup becomes a whole list, so a count of partitions keeps the few bytes from being merged into one task.
+    asking = shown.drop(*KEY).repartition(grouped.sparkSession.sparkContext.defaultParallelism, "lookup_id")
+    return asking.join(lists, "peer_group").select("lookup_id", "list_rank", *KEY, *PEER_LIST_COLUMNS)
+
+
+def org_peer_sheets(grouped: DataFrame, lookups: DataFrame) -> DataFrame:
+    """For each matched lookup and benchmark metric, where the shown return lies in the box plot of its peers."""
+    shown, peers = _shown_with_peers(grouped, lookups)
+    peers = peers.select(*KEY, "peer_group", *BENCHMARK_METRICS)
+    lines = (
+        {
+            "metric": metric,
+            "metric_value": F.col(metric),
+            **{part: F.col(f"{metric}_{part}") for part in BENCHMARK_PARTS},
+        }
+        for metric in BENCHMARK_METRICS
+    )
+    benchmarked = with_benchmarks(peers).join(broadcast_if_small(shown, shown.count()), [*KEY, "peer_group"])
+    sheets = benchmarked.select("lookup_id", *KEY, "peer_group", one_row_each(lines))
+    boxes = broadcast_if_small(box_stats(peers, BENCHMARK_METRICS, ["peer_group"]))
+    return sheets.join(boxes, ["peer_group", "metric"], "left").select(*sheets.columns, *BOX_COLUMNS)
+
+
+def _shown_with_peers(grouped: DataFrame, lookups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The return that each matched lookup shows, and all returns in the peer groups of those."""
+    shown = resolve_lookups(grouped, lookups, ["peer_group"]).where(F.isnotnull("peer_group"))
+    shown = stage(shown.drop("match_count"))
+    return shown, grouped.join(broadcast_if_small(shown.select("peer_group").distinct()), "peer_group", "left_semi")
+
+
+def _newest_first() -> list[ColumnOrName]:
+    """Ascending on these puts the latest period first and undated returns last."""
+    return [F.isnull("tax_period_end"), -F.unix_date("tax_period_end"), -F.col("tax_year"), "ein"]

@@ -1,36 +1,22 @@
 """From raw, overlapping returns to the master: one cleaned return per organisation and tax year."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from ballast.functions import finance, risk, sectors
-from ballast.functions.expressions import clip, finite, over
-from ballast.operators.frames import derive, summarise
-from ballast.schema import FILING_FIELDS, KEY, NUMBER_FIELDS
+from ballast.functions.expressions import clip, finite, holds, or_zero, row_sum
+from ballast.schema import FILING_FIELDS, KEY, MASTER_COLUMNS, NUMBER_FIELDS
 
 # Among returns for one key, the greatest wins on these columns in turn; null loses to any value.
 PRECEDENCE = ("tax_period_end", "source_file", "release_file")
 
-# Release files can hold different records that tie on all of the above. Their content then decides, so that
-# every run picks the same one.
-CONTENT_TIE_BREAK = (f"xxhash64({', '.join(FILING_FIELDS)})",)
-
 # Head counts above this are placeholders such as 999999.
 MAX_EMPLOYEES = 50_000
 
-REPAIRS = {
-    "government_grants_amt": "coalesce(government_grants_amt, 0)",
-    "employees": f"IF(employees <= {MAX_EMPLOYEES}, {clip('employees', low=0)}, NULL)",
-    "volunteers": clip("volunteers", low=0),
-}
-POSITIVE_REVENUE = "(total_revenue_cy > 0) IS TRUE"
-POSITIVE_EXPENSES = "(total_expenses_cy > 0) IS TRUE"
-
-MEASURES = {**finance.FINANCIAL_RATIOS, **finance.GROWTH_RATES, **finance.ORG_TRAITS}
-MASTER_COLUMNS = (*FILING_FIELDS, *MEASURES, "ntee_group", "sector")
-
 
 @dataclass(frozen=True)
 class Years:
@@ -39,40 +25,44 @@ class Years:
     first: int = 2018
     last: int = 2024
 
-    @property
-    def condition(self) -> str:
+    def cover(self) -> Column:
         """Whether a return belongs to the panel; null for a null tax year."""
-        return f"tax_year >= {self.first} AND tax_year <= {self.last}"
+        return F.col("tax_year").between(self.first, self.last)
 
 
 PANEL_YEARS = Years()
 
 
+def is_positive(amount: str) -> Column:
+    """Whether an amount is reported and above 0."""
+    return holds(F.col(amount) > 0)
+
+
 def finite_numbers(filings: DataFrame) -> DataFrame:
     """Turn NaN and infinite amounts into null."""
-    return derive(filings, **{name: finite(name) for name in NUMBER_FIELDS if name in filings.columns})
+    present = set(filings.columns)
+    return filings.withColumns({name: value for name, value in _finite_amounts().items() if name in present})
 
 
-def keep_latest(returns: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
+def keep_latest(returns: DataFrame, break_ties: bool = False) -> DataFrame:
     """Keep the winning return of each key.
 
-    Spark applies this limit before the shuffle as well, so a key that holds much of the data sends one row per task.
+    Release files can hold different records that tie on all of `PRECEDENCE`. With `break_ties`, their content then
+    decides, so that every run picks the same one. Spark applies this limit before the shuffle as well, so a key that
+    holds much of the data sends one row per task.
     """
-    order = ", ".join(f"{column} DESC NULLS LAST" for column in (*PRECEDENCE, *tie_break))
-    return derive(returns, version_no=f"row_number() {over(KEY, order)}").where("version_no = 1").drop("version_no")
+    order = [*PRECEDENCE, F.xxhash64(*FILING_FIELDS)] if break_ties else PRECEDENCE
+    version_no = F.row_number().over(Window.partitionBy(*KEY).orderBy(*map(F.desc_nulls_last, order)))
+    return returns.withColumn("version_no", version_no).where(F.col("version_no") == 1).drop("version_no")
 
 
 def latest_with_counts(filings: DataFrame) -> DataFrame:
     """The winning return of each key, in any year, with `version_count`: the raw rows that it stands for."""
     others = [name for name in filings.columns if name not in KEY]
-    winners = summarise(
-        filings,
-        KEY,
-        winner=f"max_by(struct({', '.join(others)}), struct({', '.join(PRECEDENCE)}))",
-        version_count="count(*)",
+    winners = filings.groupBy(*KEY).agg(
+        F.max_by(F.struct(others), F.struct(*PRECEDENCE)).alias("winner"), F.count("*").alias("version_count")
     )
-    flat = finite_numbers(winners.selectExpr(*KEY, "winner.*", "version_count"))
-    return flat.selectExpr(*filings.columns, "version_count")
+    return finite_numbers(winners.select(*KEY, "winner.*", "version_count")).select(*filings.columns, "version_count")
 
 
 def with_sectors(returns: DataFrame) -> DataFrame:
@@ -80,48 +70,74 @@ def with_sectors(returns: DataFrame) -> DataFrame:
 
     `sector` does not build on `mission_sector`, so that asking for it alone searches only the uncoded missions.
     """
-    classified = derive(
-        returns,
-        ntee_group=sectors.major_group("ntee_cd"),
-        code_sector=sectors.sector_of_group("ntee_group"),
-        lowered="lower(mission)",
-        mission_sector=sectors.sector_of_mission("lowered"),
-        lowered_uncoded="IF(code_sector IS NULL, lower(mission), NULL)",
-        sector=f"coalesce(code_sector, {sectors.sector_of_mission('lowered_uncoded')})",
+    lowered = F.lower("mission")
+    return (
+        returns.withColumn("ntee_group", sectors.major_group("ntee_cd"))
+        .withColumn("code_sector", sectors.sector_of_group("ntee_group"))
+        .withColumns({"lowered": lowered, "lowered_if_uncoded": F.when(F.isnull("code_sector"), lowered)})
+        .withColumns(
+            {
+                "mission_sector": sectors.sector_of_mission("lowered"),
+                "sector": F.coalesce("code_sector", sectors.sector_of_mission("lowered_if_uncoded")),
+            }
+        )
+        .drop("lowered", "lowered_if_uncoded")
     )
-    return classified.drop("lowered", "lowered_uncoded")
 
 
-def winning_returns(filings: DataFrame, years: Years = PANEL_YEARS, tie_break: Sequence[str] = ()) -> DataFrame:
+def sector_source() -> Column:
+    """Whether the activity code or the mission gave a row of `with_sectors` its sector."""
+    return F.when(F.isnull("code_sector"), "mission").otherwise("code")
+
+
+def winning_returns(filings: DataFrame, years: Years = PANEL_YEARS, break_ties: bool = False) -> DataFrame:
     """The winning return of each key in the panel, repaired and measured; `usable` says if it passes cleaning.
 
-    Winners are chosen before cleaning, so an unusable amendment withdraws the return that it amends. Sectors are
-    found before the shuffle, so that mission texts are not shuffled for analyses that do not show them.
+    Returns without an organisation number are ignored. Winners are chosen before cleaning, so an unusable amendment
+    withdraws the return that it amends. Sectors are found before the shuffle, so that mission texts are not shuffled
+    for analyses that do not show them.
     """
-    winners = finite_numbers(keep_latest(with_sectors(filings.where(years.condition)), tie_break))
-    return derive(derive(winners, **REPAIRS), **MEASURES, usable=f"{POSITIVE_REVENUE} AND {POSITIVE_EXPENSES}")
+    candidates = with_sectors(filings.where(F.isnotnull("ein") & years.cover()))
+    winners = finite_numbers(keep_latest(candidates, break_ties)).withColumns(_repairs())
+    usable = is_positive("total_revenue_cy") & is_positive("total_expenses_cy")
+    return winners.withColumns(
+        {**finance.financial_ratios(), **finance.growth_rates(), **finance.org_traits(), "usable": usable}
+    )
 
 
-def usable_returns(filings: DataFrame, years: Years = PANEL_YEARS, tie_break: Sequence[str] = ()) -> DataFrame:
+def usable_returns(filings: DataFrame, years: Years = PANEL_YEARS, break_ties: bool = False) -> DataFrame:
     """The winning returns that pass cleaning, with every intermediate column."""
-    return winning_returns(filings, years, tie_break).where("usable")
+    return winning_returns(filings, years, break_ties).where("usable")
 
 
-def build_master(filings: DataFrame, years: Years = PANEL_YEARS, tie_break: Sequence[str] = ()) -> DataFrame:
+def build_master(filings: DataFrame, years: Years = PANEL_YEARS, break_ties: bool = False) -> DataFrame:
     """One cleaned return per organisation and tax year, with all derived measures."""
-    return usable_returns(filings, years, tie_break).selectExpr(*MASTER_COLUMNS)
+    return usable_returns(filings, years, break_ties).select(*MASTER_COLUMNS)
 
 
 def with_risk(master: DataFrame) -> DataFrame:
     """Add the distress label `at_risk` and the `resilience_score`."""
-    return derive(master, at_risk=risk.AT_RISK, resilience_score=risk.RESILIENCE_SCORE)
+    return master.withColumns({"at_risk": risk.at_risk(), "resilience_score": risk.resilience_score()})
 
 
-def with_revenue_streams(master: DataFrame) -> DataFrame:
-    """Add five streams that do not overlap, their sum, and the revenue that they leave unexplained."""
-    return derive(
-        master,
-        **finance.SEPARATE_STREAMS,
-        stream_sum=" + ".join(finance.SEPARATE_STREAMS),
-        unexplained_revenue="total_revenue_cy - stream_sum",
-    )
+def revenue_streams(master: DataFrame) -> DataFrame:
+    """Each return's five streams that do not overlap, their sum, and the revenue that they leave unexplained."""
+    streams = finance.separate_streams()
+    total = row_sum(streams.values())
+    reconciled = {**streams, "stream_sum": total, "unexplained_revenue": F.col("total_revenue_cy") - total}
+    return master.withColumns(reconciled).select(*KEY, *reconciled)
+
+
+@cache
+def _finite_amounts() -> Mapping[str, Column]:
+    return {name: finite(F.col(name)) for name in NUMBER_FIELDS}
+
+
+@cache
+def _repairs() -> Mapping[str, Column]:
+    employees = F.col("employees")
+    return {
+        "government_grants_amt": or_zero("government_grants_amt"),
+        "employees": F.when(employees <= MAX_EMPLOYEES, clip(employees, low=0)),
+        "volunteers": clip(F.col("volunteers"), low=0),
+    }

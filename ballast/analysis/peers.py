@@ -1,17 +1,14 @@
 """Benchmarks of each return against organisations of the same sector, size and state."""
 
-from pyspark.sql import DataFrame
-
-from ballast.functions.expressions import double, first_label, literal, over
-from ballast.operators.frames import (
-    GROUP,
-    broadcast_if_small,
-    derive,
-    expand,
-    group_each_way,
-    profile,
-    summarise,
-)
+from collections.abc import Iterable
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ballast.functions.expressions import first_label, one_row_each, sample_deviation
+from ballast.operators.frames import GROUP, count_by, group_each_way, profile
+from ballast.operators.joins import broadcast_if_small
 from ballast.operators.quantiles import MEDIAN, approximate_quantiles, exact_quantiles, medians_by
 from ballast.operators.ranks import percentile_ranks
 from ballast.schema import KEY
@@ -31,7 +28,8 @@ BENCHMARK_METRICS = (
     "revenue_growth",
     "revenue_per_employee",
 )
-BENCHMARK_COLUMNS = tuple(f"{metric}_{part}" for metric in BENCHMARK_METRICS for part in ("zscore", "flag", "pctile"))
+BENCHMARK_PARTS = ("zscore", "flag", "pctile")
+BENCHMARK_COLUMNS = tuple(f"{metric}_{part}" for metric in BENCHMARK_METRICS for part in BENCHMARK_PARTS)
 
 # Small groups often give a z-score of exactly 1.5; the tolerance keeps rounding from deciding their flag.
 NORM_LIMIT = 1.5 + 1e-9
@@ -39,12 +37,7 @@ NORM_LIMIT = 1.5 + 1e-9
 HIGHER_IS_BETTER = ("program_expense_ratio", "surplus_margin", "reserve_months")
 LOWER_IS_BETTER = ("fundraising_ratio", "debt_ratio")
 RADAR_METRICS = (*HIGHER_IS_BETTER, *LOWER_IS_BETTER)
-NEGLIGIBLE = double(0.001)
-
-_CELL = ["sector", "size_category", "peer_state"]
-_BY_ALL_FIELDS = "concat_ws('_', sector, size_category, peer_state)"
-_WITHOUT_STATE = "concat_ws('_', sector, size_category)"
-_WITHOUT_SIZE = "concat_ws('_', sector, peer_state)"
+NEGLIGIBLE = 0.001
 
 
 def with_peer_groups(master: DataFrame, larger_fallback: bool = False) -> DataFrame:
@@ -54,60 +47,58 @@ def with_peer_groups(master: DataFrame, larger_fallback: bool = False) -> DataFr
     and state instead where that gathers more of them. All of this is decided on a table of counts, which is then
     joined back, so the returns themselves are never grouped.
     """
-    returns = derive(master, peer_state=f"coalesce(state, {literal(UNKNOWN_STATE)})")
-    cells = summarise(returns, _CELL, members="count(*)", is_fallback=f"members < {MIN_PEERS}")
+    cell = ["sector", "size_category", "peer_state"]
+    without_state, without_size = ["sector", "size_category"], ["sector", "peer_state"]
+    members, dropped_field = F.col("members"), F.col("dropped_field")
+    is_fallback = members < MIN_PEERS
 
-    choices = {"none": "NOT is_fallback"}
+    choices = {"none": ~is_fallback}
     if larger_fallback:
-        fallen = "sum(IF(is_fallback, members, 0))"
-        choices["size"] = f"{fallen} {over(['sector', 'peer_state'])} > {fallen} {over(['sector', 'size_category'])}"
-    cells = derive(
-        derive(cells, dropped_field=first_label(choices, "state")),
-        peer_group=f"CASE dropped_field WHEN 'none' THEN {_BY_ALL_FIELDS} WHEN 'size' THEN {_WITHOUT_SIZE} "
-        f"ELSE {_WITHOUT_STATE} END",
+        fallen = F.sum(F.when(is_fallback, members))
+        choices["size"] = fallen.over(Window.partitionBy(without_size)) > fallen.over(Window.partitionBy(without_state))
+    name = (
+        F.when(dropped_field == "state", F.concat_ws("_", *without_state))
+        .when(dropped_field == "size", F.concat_ws("_", *without_size))
+        .otherwise(F.concat_ws("_", *cell))
     )
-    cells = derive(cells, peer_count=f"sum(members) {over(['peer_group'])}").drop("members")
-    return returns.join(broadcast_if_small(cells), _CELL).selectExpr(
+
+    returns = master.withColumn("peer_state", F.coalesce("state", F.lit(UNKNOWN_STATE)))
+    cells = (
+        count_by(returns, cell, "members")
+        .withColumns({"is_fallback": is_fallback, "dropped_field": first_label(choices, "state")})
+        .withColumn("peer_group", name)
+        .withColumn("peer_count", F.sum(members).over(Window.partitionBy("peer_group")))
+    )
+    return returns.join(broadcast_if_small(cells), cell).select(
         *master.columns, "peer_group", "peer_count", "is_fallback", "dropped_field"
     )
 
 
 def with_benchmarks(grouped: DataFrame) -> DataFrame:
-    """Add the z-score, deviation flag and percentile of each benchmark metric within the return's peer group."""
-    norms = {
-        f"{metric}_norm": f"struct(avg({metric}) AS mean, {_sample_deviation(metric)} AS deviation)"
+    """Add the z-score, deviation flag and percentile of each benchmark metric within the return's peer group.
+
+    The rows are sorted once per metric, so leave wide columns out and `attach` the result to them afterwards.
+    """
+    norms = grouped.groupBy("peer_group").agg(
+        *(F.avg(metric).alias(f"{metric}_mean") for metric in BENCHMARK_METRICS),
+        *(sample_deviation(F.col(metric)).alias(f"{metric}_deviation") for metric in BENCHMARK_METRICS),
+    )
+    zscores = {
+        f"{metric}_zscore": F.try_divide(F.col(metric) - F.col(f"{metric}_mean"), f"{metric}_deviation")
         for metric in BENCHMARK_METRICS
     }
-    ranked = _with_percentiles(grouped, BENCHMARK_METRICS)
-    compared = ranked.join(broadcast_if_small(summarise(grouped, ["peer_group"], **norms)), "peer_group")
-    zscores = {f"{x}_zscore": f"try_divide({x} - {x}_norm.mean, {x}_norm.deviation)" for x in BENCHMARK_METRICS}
-    flags = {f"{metric}_flag": _deviation_flag(f"{metric}_zscore") for metric in BENCHMARK_METRICS}
-    return derive(compared, **zscores, **flags).selectExpr(*grouped.columns, *BENCHMARK_COLUMNS)
+    flags = {f"{metric}_flag": _deviation_flag(F.col(f"{metric}_zscore")) for metric in BENCHMARK_METRICS}
+    compared = _with_percentiles(grouped, BENCHMARK_METRICS).join(broadcast_if_small(norms), "peer_group")
+    return compared.withColumns(zscores).withColumns(flags).select(*grouped.columns, *BENCHMARK_COLUMNS)
 
 
 def peer_group_stats(grouped: DataFrame) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every benchmark metric in every peer group."""
-    moments = profile(
-        grouped,
-        BENCHMARK_METRICS,
-        ["peer_group"],
-        mean_value="avg({x})",
-        std_value=_sample_deviation("{x}"),
-        min_value="min({x})",
-        max_value="max({x})",
-    )
-    quartiles = exact_quantiles(grouped, BENCHMARK_METRICS, {"p25": 250, **MEDIAN, "p75": 750}, ["peer_group"])
-    return moments.join(quartiles, ["peer_group", "metric"]).selectExpr(
-        "peer_group",
-        "metric",
-        "value_count",
-        "mean_value",
-        "std_value",
-        "min_value",
-        "p25",
-        "median_value",
-        "p75",
-        "max_value",
+    points = {"min_value": 0, "p25": 250, **MEDIAN, "p75": 750, "max_value": 1000}
+    quantiles = exact_quantiles(grouped, BENCHMARK_METRICS, points, ["peer_group"])
+    moments = profile(grouped, BENCHMARK_METRICS, ["peer_group"], mean_value=F.avg, std_value=sample_deviation)
+    return quantiles.join(moments.hint("merge"), ["peer_group", "metric"]).select(
+        "peer_group", "metric", "value_count", "mean_value", "std_value", *points
     )
 
 
@@ -120,54 +111,50 @@ def approx_peer_quartiles(grouped: DataFrame, rank_error: float = 0.01) -> DataF
 def peer_radar(grouped: DataFrame) -> DataFrame:
     """Each return against its peer median on five axes, scaled so that the median is 1 and longer is better."""
     medians = medians_by(grouped, ["peer_group"], **{f"{metric}_median": metric for metric in RADAR_METRICS})
-    compared = _with_percentiles(grouped, RADAR_METRICS).join(broadcast_if_small(medians), "peer_group")
-    return expand(compared, map(_radar_axis, RADAR_METRICS), KEY)
+    ranked = _with_percentiles(grouped.select(*KEY, "peer_group", *RADAR_METRICS), RADAR_METRICS)
+    compared = ranked.join(broadcast_if_small(medians), "peer_group")
+    return compared.select(*KEY, one_row_each(map(_radar_axis, RADAR_METRICS)))
 
 
 def metric_heatmap(grouped: DataFrame) -> DataFrame:
     """The median of every benchmark metric by sector, size and peer group, with the extremes of each kind marked."""
     groups = group_each_way(grouped, ["sector", "size_category", "peer_group"])
-    medians = exact_quantiles(groups, BENCHMARK_METRICS, MEDIAN, GROUP).where("value_count > 0")
-    rivals = ["group_kind", "metric"]
-    return derive(
-        medians,
-        is_highest=f"row_number() {over(rivals, 'median_value DESC, group_name')} = 1",
-        is_lowest=f"row_number() {over(rivals, 'median_value, group_name')} = 1",
+    medians = exact_quantiles(groups, BENCHMARK_METRICS, MEDIAN, GROUP).where(F.col("value_count") > 0)
+    rivals = Window.partitionBy("group_kind", "metric")
+    return medians.withColumns(
+        {
+            "is_highest": F.row_number().over(rivals.orderBy(F.desc("median_value"), "group_name")) == 1,
+            "is_lowest": F.row_number().over(rivals.orderBy("median_value", "group_name")) == 1,
+        }
     )
 
 
-def _with_percentiles(grouped: DataFrame, metrics: tuple[str, ...]) -> DataFrame:
+def _with_percentiles(grouped: DataFrame, metrics: Iterable[str]) -> DataFrame:
     return percentile_ranks(grouped, {f"{metric}_pctile": metric for metric in metrics}, KEY, ["peer_group"])
 
 
-def _sample_deviation(value: str) -> str:
-    """Exactly 0 for equal values, where summing in floating point would leave a trace of noise."""
-    return f"IF(count({value}) > 1 AND min({value}) = max({value}), 0, stddev_samp({value}))"
-
-
-def _deviation_flag(zscore: str) -> str:
-    beyond = {
-        "Above Peer Norm": f"{zscore} > {double(NORM_LIMIT)}",
-        "Below Peer Norm": f"{zscore} < {double(-NORM_LIMIT)}",
-    }
-    return first_label(beyond, "Within Norm")
+def _deviation_flag(zscore: Column) -> Column:
+    return first_label({"Above Peer Norm": zscore > NORM_LIMIT, "Below Peer Norm": zscore < -NORM_LIMIT}, "Within Norm")
 
 
-def _radar_axis(metric: str) -> dict[str, str]:
-    median = f"{metric}_median"
+def _radar_axis(metric: str) -> dict[str, Any]:
+    value, median = F.col(metric), F.col(f"{metric}_median")
+    scale = F.abs(median)
     if metric in HIGHER_IS_BETTER:
-        spoke = f"{metric} / greatest(abs({median}), {NEGLIGIBLE})"
-        is_better = f"{metric} >= {median}"
+        spoke = value / F.greatest(scale, F.lit(NEGLIGIBLE))
+        is_better = value >= median
     else:
-        spoke = f"""CASE WHEN {metric} IS NULL THEN 0
-            WHEN abs({median}) < {NEGLIGIBLE} THEN int(abs({metric}) < {NEGLIGIBLE})
-            ELSE greatest(0, 2 - {metric} / abs({median})) END"""
-        is_better = f"{metric} <= {median}"
+        spoke = (
+            F.when(value.isNull(), 0.0)
+            .when(scale < NEGLIGIBLE, (F.abs(value) < NEGLIGIBLE).cast("double"))
+            .otherwise(F.greatest(F.lit(0.0), 2 - value / scale))
+        )
+        is_better = value <= median
     return {
-        "metric": literal(metric),
-        "metric_value": metric,
+        "metric": metric,
+        "metric_value": value,
         "peer_median": median,
         "spoke": spoke,
         "is_better": is_better,
-        "top_share": f"1 - {metric}_pctile",
+        "top_share": 1 - F.col(f"{metric}_pctile"),
     }

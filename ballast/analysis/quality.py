@@ -1,15 +1,17 @@
 """What the raw returns cover, and how dirty they are."""
 
+import operator
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from ballast.analysis import panel
-from ballast.functions.expressions import first_label, literal, over
-from ballast.functions.finance import RATIO_LIMIT, UNLIMITED_RATIOS
+from ballast.functions.expressions import first_label, one_row_each, or_zero
+from ballast.functions.finance import RATIO_LIMIT, unlimited_ratios
 from ballast.functions.risk import LABEL_THRESHOLDS
 from ballast.model.features import NUMERIC_FEATURES
-from ballast.operators.frames import ALL, GROUP, derive, expand, group_each_way, profile, summarise, union_all
+from ballast.operators.frames import ALL, GROUP, count_by, group_each_way, profile, union_all
 from ballast.operators.quantiles import MEDIAN, exact_quantiles
 from ballast.schema import KEY
 from ballast.sources.scratch import stage
@@ -31,6 +33,9 @@ KEY_RATIOS = (
     "salary_ratio",
 )
 
+# Each band starts above this percentage of missing values.
+MISSING_BANDS = {"high": 20, "medium": 5}
+
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
@@ -38,54 +43,50 @@ SKETCH_PRECISION = 14
 def cleaning_funnel(filings: DataFrame, years: panel.Years = panel.PANEL_YEARS) -> DataFrame:
     """The rows and organisations left after each cleaning step, all counted in one scan."""
     tests = {
-        "latest": "true",
-        "panel_years": years.condition,
-        "positive_revenue": panel.POSITIVE_REVENUE,
-        "positive_expenses": panel.POSITIVE_EXPENSES,
+        "latest": F.lit(True),
+        "panel_years": years.cover(),
+        "positive_revenue": panel.is_positive("total_revenue_cy"),
+        "positive_expenses": panel.is_positive("total_expenses_cy"),
     }
-    passed = dict(zip(tests, accumulate(tests.values(), "{} AND {}".format), strict=True))
-    steps = ["raw", *passed]
-
-    winners = panel.latest_with_counts(
-        filings.selectExpr(*KEY, *panel.PRECEDENCE, "total_revenue_cy", "total_expenses_cy")
+    passed_so_far = zip(tests, accumulate(tests.values(), operator.and_), strict=True)
+    winners = panel.latest_with_counts(filings.select(*KEY, *panel.PRECEDENCE, "total_revenue_cy", "total_expenses_cy"))
+    per_org = winners.groupBy("ein").agg(
+        F.sum("version_count").alias("raw"), *(F.count_if(passed).alias(step) for step, passed in passed_so_far)
     )
-    per_org = summarise(
-        winners, ["ein"], raw="sum(version_count)", **{step: f"count_if({test})" for step, test in passed.items()}
-    )
-    totals = summarise(
-        per_org,
-        **{f"{step}_rows": f"coalesce(sum({step}), 0)" for step in steps},
-        **{f"{step}_orgs": f"count_if({step} > 0)" for step in steps},
+
+    steps = ["raw", *tests]
+    totals = per_org.agg(
+        *(or_zero(F.sum(step)).alias(f"{step}_rows") for step in steps),
+        *(F.count_if(F.col(step) > 0).alias(f"{step}_orgs") for step in steps),
     )
-    lines = [
+    lines = (
         {
-            "step_no": str(number),
-            "step_name": literal(step),
-            "row_count": f"{step}_rows",
-            "org_count": f"{step}_orgs",
-            "dropped_rows": f"{previous}_rows - {step}_rows",
+            "step_no": step_no,
+            "step_name": step,
+            "row_count": F.col(f"{step}_rows"),
+            "org_count": F.col(f"{step}_orgs"),
+            "dropped_rows": F.col(f"{previous}_rows") - F.col(f"{step}_rows"),
         }
-        for number, (previous, step) in enumerate(zip(["raw", *steps[:-1]], steps, strict=True), start=1)
-    ]
-    return expand(totals, lines, keep=())
+        for step_no, (previous, step) in enumerate(zip(["raw", *steps[:-1]], steps, strict=True), start=1)
+    )
+    return totals.select(one_row_each(lines))
 
 
 def release_coverage(filings: DataFrame) -> DataFrame:
     """Raw rows per release and tax year, and the share of each release that carries an activity code."""
-    counts = summarise(filings, ["release_file", "tax_year"], row_count="count(*)", coded_rows="count(ntee_cd)")
-    release = over(["release_file"])
-    return derive(
-        counts,
-        file_rows=f"sum(row_count) {release}",
-        file_coded_rate=f"sum(coded_rows) {release} / sum(row_count) {release}",
+    counts = filings.groupBy("release_file", "tax_year").agg(
+        F.count("*").alias("row_count"), F.count("ntee_cd").alias("coded_rows")
     )
+    release = Window.partitionBy("release_file")
+    file_rows = F.sum("row_count").over(release)
+    return counts.withColumns({"file_rows": file_rows, "file_coded_rate": F.sum("coded_rows").over(release) / file_rows})
 
 
 def org_year_coverage(filings: DataFrame) -> DataFrame:
     """Organisations counted by how many different tax years they filed."""
-    history = summarise(filings, ["ein"], years_present="count(DISTINCT tax_year)")
-    counts = summarise(history, ["years_present"], org_count="count(*)")
-    return derive(counts, org_share="org_count / sum(org_count) OVER ()")
+    history = filings.groupBy("ein").agg(F.count_distinct("tax_year").alias("years_present"))
+    counts = count_by(history, ["years_present"], "org_count")
+    return counts.withColumn("org_share", F.col("org_count") / F.sum("org_count").over(Window.partitionBy()))
 
 
 def approx_org_counts(filings: DataFrame) -> DataFrame:
@@ -94,35 +95,35 @@ def approx_org_counts(filings: DataFrame) -> DataFrame:
     Each kind is sketched apart, which keeps the groups of one task few enough to stay in memory. The sketches of the
     releases merge into the overall one.
     """
+    sketch = F.hll_sketch_agg(F.xxhash64("ein"), SKETCH_PRECISION)
 
     def sketched(column: str, *kinds: str) -> DataFrame:
-        sketch = f"hll_sketch_agg(xxhash64(ein), {SKETCH_PRECISION})"
-        return group_each_way(summarise(filings, [column], size="count(*)", orgs=sketch), [column, *kinds]).drop(column)
+        groups = filings.groupBy(column).agg(F.count("*").alias("size"), sketch.alias("orgs"))
+        return group_each_way(groups, [column, *kinds]).drop(column)
 
     sketches = union_all([sketched("release_file", ALL), sketched("tax_year"), sketched("state")])
-    return summarise(
-        sketches.where("group_name IS NOT NULL"),
-        GROUP,
-        row_count="sum(size)",
-        org_estimate="hll_sketch_estimate(hll_union_agg(orgs))",
+    return (
+        sketches.where(F.isnotnull("group_name"))
+        .groupBy(*GROUP)
+        .agg(F.sum("size").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("orgs")).alias("org_estimate"))
     )
 
 
 def amount_profile(filings: DataFrame, years: panel.Years = panel.PANEL_YEARS) -> DataFrame:
     """Counts, extremes and averages of the key figures in the panel's winning returns, before any repair."""
-    winners = panel.keep_latest(filings.where(years.condition))
-    amounts = stage(panel.finite_numbers(winners.selectExpr(*PROFILED_AMOUNTS)))
+    winners = panel.keep_latest(filings.where(years.cover()))
+    amounts = stage(panel.finite_numbers(winners.select(*PROFILED_AMOUNTS)))
     totals = profile(
         amounts,
         PROFILED_AMOUNTS,
-        null_count="count_if({x} IS NULL)",
-        negative_count="count_if({x} < 0)",
-        min_value="min({x})",
-        mean_value="avg({x})",
-        max_value="max({x})",
+        null_count=lambda value: F.count_if(value.isNull()),
+        negative_count=lambda value: F.count_if(value < 0),
+        min_value=F.min,
+        mean_value=F.avg,
+        max_value=F.max,
     )
-    return totals.join(exact_quantiles(amounts, PROFILED_AMOUNTS, MEDIAN), "metric").selectExpr(
-        "metric AS column_name",
+    return totals.join(exact_quantiles(amounts, PROFILED_AMOUNTS, MEDIAN), "metric").select(
+        F.col("metric").alias("column_name"),
         "value_count",
         "null_count",
         "negative_count",
@@ -135,37 +136,54 @@ def amount_profile(filings: DataFrame, years: panel.Years = panel.PANEL_YEARS) -
 
 def missing_rates(master: DataFrame) -> DataFrame:
     """The model and label inputs that are ever missing, ranked by how often."""
+    all_rows = F.count("*")
     gaps = profile(
-        master, [*NUMERIC_FEATURES, *LABEL_THRESHOLDS], missing_rows="count_if({x} IS NULL)", all_rows="count(*)"
-    )
-    return gaps.where("missing_rows > 0").selectExpr(
-        "metric AS feature",
-        "missing_rows",
-        "100 * missing_rows / all_rows AS missing_pct",
-        f"{first_label({'high': 'missing_pct > 20', 'medium': 'missing_pct > 5'}, 'low')} AS band",
-        "row_number() OVER (ORDER BY missing_rows DESC, metric) AS missing_rank",
+        master,
+        [*NUMERIC_FEATURES, *LABEL_THRESHOLDS],
+        missing_rows=lambda value: all_rows - F.count(value),
+        missing_pct=lambda value: F.try_divide((all_rows - F.count(value)) * 100, all_rows),
     )
+    band = first_label({name: F.col("missing_pct") > floor for name, floor in MISSING_BANDS.items()}, "low")
+    rank = F.row_number().over(Window.orderBy(F.desc("missing_rows"), "metric"))
+    ranked = gaps.where(F.col("missing_rows") > 0).withColumns({"band": band, "missing_rank": rank})
+    return ranked.withColumnRenamed("metric", "feature")
 
 
 def ratio_outlier_shares(master: DataFrame) -> DataFrame:
     """How many returns have key ratios beyond the limits before these are applied, and how far out they lie."""
     return profile(
-        derive(master, **UNLIMITED_RATIOS),
+        master.withColumns(unlimited_ratios()),
         KEY_RATIOS,
-        value_count="count({x})",
-        below_rows=f"count_if({{x}} < -{RATIO_LIMIT})",
-        above_rows=f"count_if({{x}} > {RATIO_LIMIT})",
-        outside_share=f"try_divide(count_if(abs({{x}}) > {RATIO_LIMIT}), count(*))",
-        min_value="min({x})",
-        max_value="max({x})",
+        value_count=F.count,
+        below_rows=lambda value: F.count_if(value < -RATIO_LIMIT),
+        above_rows=lambda value: F.count_if(value > RATIO_LIMIT),
+        outside_share=lambda value: F.try_divide(F.count_if(F.abs(value) > RATIO_LIMIT), F.count("*")),
+        min_value=F.min,
+        max_value=F.max,
     )
 
 
 def mission_sector_agreement(returns: DataFrame) -> DataFrame:
     """For coded returns from `panel.usable_returns`, how the sector by mission compares with the sector by code."""
-    pairs = summarise(returns, ["code_sector", "mission_sector"], row_count="count(*)")
-    return derive(
-        pairs.where("code_sector IS NOT NULL"),
-        sector_share=f"row_count / sum(row_count) {over(['code_sector'])}",
-        agrees="code_sector = mission_sector",
+    pairs = count_by(returns, ["code_sector", "mission_sector"]).where(F.isnotnull("code_sector"))
+    return pairs.withColumns(
+        {
+            "sector_share": F.col("row_count") / F.sum("row_count").over(Window.partitionBy("code_sector")),
+            "agrees": F.col("code_sector") == F.col("mission_sector"),
+        }
+    )
+
+
+def sector_sources(returns: DataFrame) -> DataFrame:
+    """For `panel.usable_returns`, the size of each sector and how much of it rests on mission keywords alone."""
+    sizes = returns.groupBy("sector").agg(
+        F.count("*").alias("row_count"),
+        F.count("code_sector").alias("coded_rows"),
+        F.count_if(F.isnull("code_sector")).alias("mission_rows"),
+    )
+    return sizes.withColumns(
+        {
+            "mission_share": F.col("mission_rows") / F.col("row_count"),
+            "panel_share": F.col("row_count") / F.sum("row_count").over(Window.partitionBy()),
+        }
     )

@@ -1,11 +1,15 @@
-"""Headline figures of the panel, and its health by state, sector, size, year and tier."""
+"""Headline figures of the panel, and its health by state, sector, size, year and tier.
 
-from pyspark.sql import DataFrame
+Ranks and shares are taken by windows over the finished totals, which have one row per sector, state or tier.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from ballast.functions import risk
-from ballast.functions.expressions import double, literal, over
-from ballast.operators.frames import ALL, GROUP, derive, expand, group_each_way, summarise
-from ballast.operators.quantiles import MEDIAN, medians_by, panel_quantiles
+from ballast.functions.expressions import named, number
+from ballast.operators.frames import ALL, GROUP, count_by, group_each_way, sum_by
+from ballast.operators.quantiles import MEDIAN, exact_quantiles, panel_quantiles
 
 SCORECARD_INPUTS = ("at_risk", "resilience_score", "reserve_months")
 
@@ -14,109 +18,115 @@ NOTABLE_RISK_RATE = 0.2
 SCORE_BIN_WIDTH = 2
 MIN_SECTOR_ROWS = 500
 
-TIER_RULES = {
-    "explorer": f"coalesce({risk.EXPLORER_TIER}, 'Unrated')",
-    "badge": risk.HEALTH_LABEL,
-    "map": f"coalesce({risk.MAP_TIER}, 'Unrated')",
-    "scoreless": risk.SCORELESS_TIER,
-}
-
-_HEALTH = {"row_count": "count(*)", "mean_score": "avg(resilience_score)", "at_risk_rate": "avg(at_risk)"}
-_RISK_COUNTS = {"row_count": "count(*)", "at_risk_rows": "sum(at_risk)"}
-
 
 def panel_facts(scored: DataFrame) -> DataFrame:
     """The size and span of the panel, in one row."""
-    return summarise(
-        scored,
-        row_count="count(*)",
-        org_count="count(DISTINCT ein)",
-        sector_count="count(DISTINCT sector)",
-        state_count="count(DISTINCT state)",
-        tax_years="nullif(array_join(sort_array(collect_list(DISTINCT tax_year)), ','), '')",
-        at_risk_rate="avg(at_risk)",
+    years = F.array_join(F.sort_array(F.collect_set("tax_year")).cast("array<string>"), ",")
+    return scored.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("ein").alias("org_count"),
+        F.count_distinct("sector").alias("sector_count"),
+        F.count_distinct("state").alias("state_count"),
+        F.nullif(years, F.lit("")).alias("tax_years"),
+        F.avg("at_risk").alias("at_risk_rate"),
     )
 
 
 def executive_kpis(scored: DataFrame) -> DataFrame:
     """The headline health figures of the panel, in one row."""
     reserves = panel_quantiles(scored, ["reserve_months"], MEDIAN)["reserve_months"]
-    return summarise(
-        scored,
-        row_count="count(*)",
-        state_count="count(DISTINCT state)",
-        at_risk_rate="avg(at_risk)",
-        strong_share=f"try_divide(count_if(resilience_score >= {risk.STRONG_SCORE}), count(*))",
-        mean_score="avg(resilience_score)",
-        median_reserve_months=double(reserves.median_value),
-        one_in_n=f"IF(avg(at_risk) > {double(NOTABLE_RISK_RATE)}, int(rint(count(*) / sum(at_risk))), NULL)",
+    row_count, at_risk_rate = F.count("*"), F.avg("at_risk")
+    return scored.agg(
+        row_count.alias("row_count"),
+        F.count_distinct("state").alias("state_count"),
+        at_risk_rate.alias("at_risk_rate"),
+        F.try_divide(F.count_if(F.col("resilience_score") >= risk.STRONG_SCORE), row_count).alias("strong_share"),
+        F.avg("resilience_score").alias("mean_score"),
+        number(reserves.median_value).alias("median_reserve_months"),
+        F.when(at_risk_rate > NOTABLE_RISK_RATE, F.rint(row_count / F.sum("at_risk")).cast("int")).alias("one_in_n"),
     )
 
 
 def state_scorecard(scored: DataFrame) -> DataFrame:
     """Volume and health per state, ranked by volume."""
-    states = summarise(scored.where("state IS NOT NULL"), ["state"], **_HEALTH)
-    return derive(states, volume_rank="row_number() OVER (ORDER BY row_count DESC, state)")
+    states = scored.where(F.isnotnull("state")).groupBy("state").agg(*_health())
+    return states.withColumn("volume_rank", F.row_number().over(Window.orderBy(F.desc("row_count"), "state")))
 
 
 def sector_scorecard(scored: DataFrame) -> DataFrame:
     """Health per sector, with the strongest and the weakest by mean score marked."""
-    reserves = medians_by(scored, ["sector"], median_reserve_months="reserve_months")
-    return derive(
-        summarise(scored, ["sector"], **_HEALTH).join(reserves, "sector"),
-        is_strongest="mean_score IS NOT NULL AND row_number() OVER (ORDER BY mean_score DESC NULLS LAST, sector) = 1",
-        is_weakest="mean_score IS NOT NULL AND row_number() OVER (ORDER BY mean_score NULLS LAST, sector) = 1",
+
+    def is_first(order: Column) -> Column:
+        return F.isnotnull("mean_score") & (F.row_number().over(Window.orderBy(order, "sector")) == 1)
+
+    medians = exact_quantiles(scored, ["reserve_months"], {"median_reserve_months": 500}, ["sector"])
+    sectors = scored.groupBy("sector").agg(*_health()).join(medians.drop("metric", "value_count"), "sector")
+    return sectors.withColumns(
+        {
+            "is_strongest": is_first(F.desc_nulls_last("mean_score")),
+            "is_weakest": is_first(F.asc_nulls_last("mean_score")),
+        }
     )
 
 
 def resilience_histogram(scored: DataFrame) -> DataFrame:
     """Scores counted in bins of two points and by health tier; the last bin includes 100."""
-    binned = scored.where("resilience_score IS NOT NULL").selectExpr(
-        f"least(int(resilience_score / {SCORE_BIN_WIDTH}) * {SCORE_BIN_WIDTH}, {100 - SCORE_BIN_WIDTH}) AS bin_low",
-        f"{risk.HISTOGRAM_TIER} AS health_tier",
-    )
-    return summarise(binned, binned.columns, row_count="count(*)")
+    score = F.col("resilience_score")
+    bin_low = F.least((score / SCORE_BIN_WIDTH).cast("int") * SCORE_BIN_WIDTH, F.lit(100 - SCORE_BIN_WIDTH))
+    binned = scored.where(score.isNotNull()).withColumns({"bin_low": bin_low, "health_tier": risk.histogram_tier()})
+    return count_by(binned, ["bin_low", "health_tier"])
 
 
 def tier_counts(scored: DataFrame) -> DataFrame:
     """Returns per tier, under each of the tier rules."""
-    tiers = expand(scored, [{"tier_rule": literal(rule), "tier": tier} for rule, tier in TIER_RULES.items()], keep=())
-    counts = summarise(tiers, tiers.columns, row_count="count(*)")
-    return derive(counts, row_share=f"row_count / sum(row_count) {over(['tier_rule'])}")
+    rules = {
+        "explorer": risk.explorer_tier(),
+        "badge": risk.health_label(),
+        "map": risk.map_tier(),
+        "scoreless": risk.scoreless_tier(),
+    }
+    counts = count_by(scored.unpivot([], named(rules), "tier_rule", "tier"), ["tier_rule", "tier"])
+    share = F.col("row_count") / F.sum("row_count").over(Window.partitionBy("tier_rule"))
+    return counts.fillna("Unrated", "tier").withColumn("row_share", share)
 
 
 def risk_rates(scored: DataFrame) -> DataFrame:
     """Returns and the share at risk per tax year, per size class and overall."""
-    finest = summarise(scored, ["tax_year", "size_category"], **_RISK_COUNTS)
-    groups = group_each_way(finest, ["tax_year", "size_category", ALL])
-    return derive(
-        summarise(groups, GROUP, **{count: f"sum({count})" for count in _RISK_COUNTS}),
-        at_risk_rate="at_risk_rows / row_count",
-        class_ratio="try_divide(row_count - at_risk_rows, at_risk_rows)",
+    finest = scored.groupBy("tax_year", "size_category").agg(*_risk_counts())
+    counts = sum_by(group_each_way(finest, ["tax_year", "size_category", ALL]), GROUP, ["row_count", "at_risk_rows"])
+    row_count, at_risk = F.col("row_count"), F.col("at_risk_rows")
+    return counts.withColumns(
+        {"at_risk_rate": at_risk / row_count, "class_ratio": F.try_divide(row_count - at_risk, at_risk)}
     )
 
 
 def sector_risk_rates(scored: DataFrame, min_rows: int = MIN_SECTOR_ROWS) -> DataFrame:
     """The well-populated sectors ranked by their share at risk, against that of the whole panel."""
-    rates = derive(
-        summarise(scored, ["sector"], **_RISK_COUNTS),
-        at_risk_rate="at_risk_rows / row_count",
-        overall_rate="sum(at_risk_rows) OVER () / sum(row_count) OVER ()",
-    )
-    return derive(
-        rates.where(f"row_count >= {min_rows}"),
-        above_overall="at_risk_rate > overall_rate",
-        risk_rank="row_number() OVER (ORDER BY at_risk_rate DESC, sector)",
+    all_sectors = Window.partitionBy()
+    return (
+        scored.groupBy("sector")
+        .agg(*_risk_counts(), F.avg("at_risk").alias("at_risk_rate"))
+        .withColumn("overall_rate", F.sum("at_risk_rows").over(all_sectors) / F.sum("row_count").over(all_sectors))
+        .where(F.col("row_count") >= min_rows)
+        .withColumn("above_overall", F.col("at_risk_rate") > F.col("overall_rate"))
+        .withColumn("risk_rank", F.row_number().over(all_sectors.orderBy(F.desc("at_risk_rate"), "sector")))
     )
 
 
 def sector_extremes(sector_rates: DataFrame) -> DataFrame:
     """The riskiest and the safest of the sectors in `sector_risk_rates`, in one row."""
-    return summarise(
-        sector_rates,
-        sector_count="count(*)",
-        riskiest_sector="min_by(sector, risk_rank)",
-        highest_rate="max(at_risk_rate)",
-        safest_sector="min_by(sector, struct(at_risk_rate, sector))",
-        lowest_rate="min(at_risk_rate)",
+    return sector_rates.agg(
+        F.count("*").alias("sector_count"),
+        F.min_by("sector", "risk_rank").alias("riskiest_sector"),
+        F.max("at_risk_rate").alias("highest_rate"),
+        F.min_by("sector", F.struct("at_risk_rate", "sector")).alias("safest_sector"),
+        F.min("at_risk_rate").alias("lowest_rate"),
     )
+
+
+def _health() -> list[Column]:
+    return named({"row_count": F.count("*"), "mean_score": F.avg("resilience_score"), "at_risk_rate": F.avg("at_risk")})
+
+
+def _risk_counts() -> list[Column]:
+    return named({"row_count": F.count("*"), "at_risk_rows": F.sum("at_risk")})

@@ -1,13 +1,14 @@
 """How sectors and size classes differ, which is why peers must share both."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from ballast.analysis.scorecards import MIN_SECTOR_ROWS
-from ballast.functions.expressions import clip, literal
+from ballast.functions.expressions import any_of, clip
 from ballast.functions.finance import SIZE_CLASSES
 from ballast.operators.distributions import BOX_COLUMNS, box_stats, quantile_bins
-from ballast.operators.frames import GROUP, derive, group_each_way, summarise
-from ballast.operators.quantiles import MEDIAN, exact_quantiles, medians_by, panel_quantiles
+from ballast.operators.frames import GROUP, group_each_way
+from ballast.operators.quantiles import MEDIAN, exact_quantiles, panel_quantiles
 
 BOX_METRICS = {
     "sector": ("grant_dependency", "reserve_months", "surplus_margin", "program_expense_ratio"),
@@ -23,20 +24,19 @@ MIN_SCORE_BOX_ROWS = 1_000
 
 def large_sectors(master: DataFrame, min_rows: int = MIN_SECTOR_ROWS) -> DataFrame:
     """Keep the returns of sectors that have at least `min_rows` of them. There are two dozen sectors at most."""
-    sizes = summarise(master, ["sector"], size="count(*)").collect()
-    return master.where(master.sector.isin([sector for sector, size in sizes if size >= min_rows]))
+    sizes = master.groupBy("sector").count().collect()
+    return master.where(F.col("sector").isin([sector for sector, size in sizes if size >= min_rows]))
 
 
 def group_box_stats(master: DataFrame, min_rows: int = MIN_SECTOR_ROWS) -> DataFrame:
     """Box plots of key metrics by sector and by size, with values pulled in to the 5th and 95th percentiles."""
     returns = large_sectors(master, min_rows)
     tails = panel_quantiles(returns, BOXED_METRICS, {"low": 50, "high": 950})
-    pulled_in = derive(returns, **{metric: clip(metric, tail.low, tail.high) for metric, tail in tails.items()})
-    shown = " OR ".join(
-        f"group_kind = {literal(kind)} AND metric IN ({', '.join(map(literal, metrics))})"
-        for kind, metrics in BOX_METRICS.items()
+    pulled_in = returns.withColumns({metric: clip(F.col(metric), tail.low, tail.high) for metric, tail in tails.items()})
+    is_shown = any_of(
+        (F.col("group_kind") == kind) & F.col("metric").isin(*metrics) for kind, metrics in BOX_METRICS.items()
     )
-    return box_stats(group_each_way(pulled_in, BOX_METRICS), BOXED_METRICS, GROUP).where(shown)
+    return box_stats(group_each_way(pulled_in, BOX_METRICS), BOXED_METRICS, GROUP).where(is_shown)
 
 
 def sector_size_pivot(master: DataFrame, min_rows: int = MIN_SECTOR_ROWS) -> DataFrame:
@@ -49,23 +49,30 @@ def sector_size_pivot(master: DataFrame, min_rows: int = MIN_SECTOR_ROWS) -> Dat
 def gov_grant_sectors(master: DataFrame, min_rows: int = MIN_SECTOR_ROWS) -> DataFrame:
     """The sectors with the highest median share of government grants, and box plots of those that receive any."""
     returns = large_sectors(master, min_rows)
-    medians = medians_by(returns, ["sector"], sector_median="gov_grant_share")
-    ranked = derive(medians, sector_rank="row_number() OVER (ORDER BY sector_median DESC, sector)")
-    recipients = box_stats(returns.where("gov_grant_share > 0"), ["gov_grant_share"], ["sector"])
-    reliant = ranked.where(f"sector_rank <= {GRANT_RELIANT_SECTORS}").join(recipients, "sector")
-    return reliant.selectExpr("sector", "sector_rank", "sector_median", *BOX_COLUMNS)
+    reliant = (
+        exact_quantiles(returns, ["gov_grant_share"], {"sector_median": 500}, ["sector"])
+        .withColumn("sector_rank", F.row_number().over(Window.orderBy(F.desc("sector_median"), "sector")))
+        .where(F.col("sector_rank") <= GRANT_RELIANT_SECTORS)
+        .select("sector", "sector_rank", "sector_median")
+    )
+    recipients = box_stats(_grant_recipients(returns), ["gov_grant_share"], ["sector"])
+    return reliant.join(recipients, "sector").drop("metric")
 
 
 def gov_quintile_risk(scored: DataFrame, min_rows: int = MIN_SECTOR_ROWS) -> DataFrame:
     """The share at risk in each fifth of the recipients of government grants, by their share of revenue."""
-    recipients = large_sectors(scored, min_rows).where("gov_grant_share > 0")
-    binned = quantile_bins(recipients, ["gov_grant_share"], 5, keep=["at_risk"])
-    return summarise(binned, ["bin_no", "bin_low", "bin_high"], row_count="count(*)", at_risk_rate="avg(at_risk)")
+    binned = quantile_bins(_grant_recipients(large_sectors(scored, min_rows)), ["gov_grant_share"], 5, keep=["at_risk"])
+    return binned.groupBy("bin_no", "bin_low", "bin_high").agg(
+        F.count("*").alias("row_count"), F.avg("at_risk").alias("at_risk_rate")
+    )
 
 
 def sector_score_boxes(scored: DataFrame, min_rows: int = MIN_SCORE_BOX_ROWS) -> DataFrame:
     """Box plots of the resilience score in the largest sectors, ranked by median."""
     boxes = box_stats(large_sectors(scored, min_rows), ["resilience_score"], ["sector"])
-    return boxes.selectExpr(
-        "sector", "row_number() OVER (ORDER BY round(median_value, 2) DESC, sector) AS score_rank", *BOX_COLUMNS
-    )
+    rank = F.row_number().over(Window.orderBy(F.round("median_value", 2).desc(), "sector"))
+    return boxes.select("sector", rank.alias("score_rank"), *BOX_COLUMNS)
+
+
+def _grant_recipients(master: DataFrame) -> DataFrame:
+    return master.where(F.col("gov_grant_share") > 0)

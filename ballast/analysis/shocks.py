@@ -1,15 +1,17 @@
 """What a cut in funding does to one return: finances after the shock, time to insolvency and time to recover."""
 
 from collections.abc import Mapping
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ballast.functions.expressions import clip, double, first_label, literal, ratio
-from ballast.operators.frames import derive, expand
+from ballast.functions.expressions import clip, constant_rows, first_label, named, or_zero, ratio, row_sum
 from ballast.schema import KEY
 
 # What is left of each revenue stream after a shock. A stream that is not named is untouched.
 Multipliers = Mapping[str, float]
+Scenarios = Mapping[str, Multipliers] | Mapping[int, Multipliers]
 
 GRANTS = "contributions_grants_cy"
 PROGRAMS = "program_service_rev_cy"
@@ -36,13 +38,15 @@ SCENARIOS: Mapping[str, Multipliers] = {
     RECESSION: dict.fromkeys(STREAM_SHARES, 0.8),
 }
 
-# The statuses after a shock, from best to worst.
+# The statuses after a shock, from best to worst. A return's `severity` is the position of its status here.
 STATUSES = {
     "surviving": "Survives (Surplus)",
     "stressed": "Stressed (>12mo reserves)",
     "at_risk": "At Risk (3-12mo reserves)",
     "critical": "Critical (<3mo reserves)",
 }
+SURVIVING, STRESSED, AT_RISK, CRITICAL = range(len(STATUSES))
+
 MONTHS_HORIZON = 120
 RECOVERY_GROWTH = 0.05
 RECOVERY_HORIZON = 19
@@ -50,73 +54,93 @@ RECOVERY_HORIZON = 19
 DESCRIPTION = ("org_name", "sector", "state", "size_category")
 RESULTS = ("shocked_revenue", "shocked_net", "shocked_margin", "months_to_insolvency", "status", "recovery_years")
 
-_OUTCOME = {
-    **{f"{stream}_after": f"coalesce({stream}, 0) * {stream}_multiplier" for stream in STREAM_SHARES},
-    "loss": " + ".join(f"(coalesce({stream}, 0) - {stream}_after)" for stream in STREAM_SHARES),
-    "shocked_revenue": "total_revenue_cy - loss",
-    "shocked_net": "shocked_revenue - total_expenses_cy",
-    "shocked_margin": ratio("shocked_net", "shocked_revenue"),
-    "runway": "try_divide(net_assets_eoy, -shocked_net / 12)",
-    "months_to_insolvency": f"IF(shocked_net >= 0, {MONTHS_HORIZON}, {clip('runway', 0, MONTHS_HORIZON)})",
-    "status": first_label(
-        {
-            STATUSES["surviving"]: "shocked_net >= 0",
-            STATUSES["stressed"]: "months_to_insolvency > 12",
-            STATUSES["at_risk"]: "months_to_insolvency > 3",
-        },
-        STATUSES["critical"],
-    ),
-}
-
 
 def multiplier(drop_pct: float) -> float:
     """The share of a stream that a cut in percent leaves."""
     return 1 - drop_pct / 100
 
 
-def has_status(*names: str, column: str = "status") -> str:
-    """A condition on the status, by the short names in `STATUSES`."""
-    return f"{column} IN ({', '.join(literal(STATUSES[name]) for name in names)})"
-
-
-def _multiplier_columns(multipliers: Multipliers) -> dict[str, str]:
-    unknown = sorted(set(multipliers) - set(STREAM_SHARES))
-    if unknown:
-        raise ValueError(f"Not a revenue stream that can be shocked: {', '.join(unknown)}")
-    return {f"{stream}_multiplier": double(multipliers.get(stream, 1)) for stream in STREAM_SHARES}
+def status(severity: str) -> Column:
+    """The name of the status that a column of severities stands for."""
+    return F.get(F.lit(list(STATUSES.values())), severity)
 
 
-def apply_shock(master: DataFrame, multipliers: Multipliers, /, **outcomes: str) -> DataFrame:
-    """Add chosen outcomes of one shock under new names, for example `status_before="status"`."""
-    shocked = derive(master, **_multiplier_columns(multipliers), **_OUTCOME)
-    return shocked.selectExpr(*master.columns, *(f"{outcome} AS {name}" for name, outcome in outcomes.items()))
+def scenario_rows(scenarios: Scenarios) -> Column:
+    """A generator of one row per `scenario`, with the multiplier of each stream."""
+    records = [{"scenario": name, **_multiplier_columns(cuts)} for name, cuts in scenarios.items()]
+    name_type = "string" if any(isinstance(name, str) for name in scenarios) else "bigint"
+    fields = (f"scenario: {name_type}", *(f"{column}: double" for column in _multiplier_columns({})))
+    return constant_rows(records, ", ".join(fields))
 
 
-def apply_scenarios(master: DataFrame, scenarios: Mapping[str | int, Multipliers] = SCENARIOS) -> DataFrame:
+def apply_scenarios(master: DataFrame, scenarios: Scenarios = SCENARIOS) -> DataFrame:
     """One row per return and `scenario`, with each stream after the shock, the loss, and the finances that follow.
 
     The scenarios are constants of the plan, so all of them cost one scan and no join.
     """
-    variants = [{"scenario": literal(name), **_multiplier_columns(cuts)} for name, cuts in scenarios.items()]
-    return derive(expand(master, variants), **_OUTCOME)
+    return _with_outcome(master.select("*", scenario_rows(scenarios)))
+
+
+def apply_shock(master: DataFrame, multipliers: Multipliers, /, **outcomes: str) -> DataFrame:
+    """Add chosen outcomes of one shock under new names, for example `loss_if_cut="loss"`."""
+    shocked = _with_outcome(master.select("*", *named(_multiplier_columns(multipliers))))
+    return shocked.select(*master.columns, *(F.col(outcome).alias(name) for name, outcome in outcomes.items()))
 
 
 def with_recovery(shocked: DataFrame, growth: float = RECOVERY_GROWTH) -> DataFrame:
     """Add `recovery_years`: when surpluses from growing revenue have repaid the deficit of the shock.
 
-    It is 0 without a deficit, and null beyond the horizon. The years are unrolled into columns, which compiles to
-    plain arithmetic; a fold over an array would be interpreted row by row.
+    It is 0 without a deficit, and null beyond the horizon. Each year is one projection, and together they compile
+    to plain arithmetic; a fold over an array would be interpreted row by row.
     """
-    projected = derive(shocked, revenue_0="shocked_revenue", earned_0="0D")
-    steps = {}
-    for year in range(1, RECOVERY_HORIZON + 1):
-        steps[f"revenue_{year}"] = f"revenue_{year - 1} * {double(1 + growth)}"
-        steps[f"earned_{year}"] = f"earned_{year - 1} + greatest(revenue_{year} - total_expenses_cy, 0)"
-    repaid = " ".join(f"WHEN earned_{year} >= -shocked_net THEN {year}" for year in range(RECOVERY_HORIZON + 1))
-    return derive(projected, **steps).selectExpr(*shocked.columns, f"CASE {repaid} END AS recovery_years")
+    earned, years = F.col("earned"), F.col("years")
+    is_repaid = earned >= -F.col("shocked_net")
+    next_revenue = F.col("revenue") * (1 + growth)
+    one_year_later = {
+        "years": years + (~is_repaid).cast("int"),
+        "revenue": next_revenue,
+        "earned": earned + F.greatest(next_revenue - F.col("total_expenses_cy"), F.lit(0.0)),
+    }
+    projected = shocked.withColumns({"years": F.lit(0), "revenue": F.col("shocked_revenue"), "earned": F.lit(0.0)})
+    for _ in range(RECOVERY_HORIZON):
+        projected = projected.withColumns(one_year_later)
+    return projected.withColumn("recovery_years", F.when(is_repaid, years)).drop(*one_year_later)
+
+
+def stress_test(master: DataFrame, scenarios: Scenarios = SCENARIOS) -> DataFrame:
+    """The outcome of every scenario for every return."""
+    shocked = apply_scenarios(master.select(*KEY, *DESCRIPTION, *SHOCK_INPUTS), scenarios)
+    outcomes = with_recovery(shocked).withColumn("status", status("severity"))
+    return outcomes.select(*KEY, "scenario", *DESCRIPTION, *RESULTS)
 
 
-def stress_test(master: DataFrame, scenarios: Mapping[str, Multipliers] = SCENARIOS) -> DataFrame:
-    """The outcome of every scenario for every return."""
-    shocked = apply_scenarios(master.selectExpr(*KEY, *DESCRIPTION, *SHOCK_INPUTS), scenarios)
-    return with_recovery(shocked).selectExpr(*KEY, "scenario", *DESCRIPTION, *RESULTS)
+def _multiplier_columns(multipliers: Multipliers) -> dict[str, float]:
+    unknown = sorted(set(multipliers) - set(STREAM_SHARES))
+    if unknown:
+        raise ValueError(f"Not a revenue stream that can be shocked: {', '.join(unknown)}")
+    return {f"{stream}_multiplier": float(multipliers.get(stream, 1)) for stream in STREAM_SHARES}
+
+
+def _with_outcome(returns: DataFrame) -> DataFrame:
+    return reduce(DataFrame.withColumns, _outcome_steps(), returns)
+
+
+@cache
+def _outcome_steps() -> tuple[Mapping[str, Column], ...]:
+    """From multipliers to severity; each step builds on the columns of those before it."""
+    after = {stream: or_zero(stream) * F.col(f"{stream}_multiplier") for stream in STREAM_SHARES}
+    revenue = F.col("total_revenue_cy") - F.col("loss")
+    net, months = F.col("shocked_net"), F.col("months_to_insolvency")
+    runway = clip(F.try_divide("net_assets_eoy", -net / 12), 0, MONTHS_HORIZON)
+    return (
+        {
+            **{f"{stream}_after": amount for stream, amount in after.items()},
+            "loss": row_sum(or_zero(stream) - amount for stream, amount in after.items()),
+        },
+        {"shocked_revenue": revenue, "shocked_net": revenue - F.col("total_expenses_cy")},
+        {
+            "shocked_margin": ratio(net, F.col("shocked_revenue")),
+            "months_to_insolvency": F.when(net >= 0, MONTHS_HORIZON).otherwise(runway),
+        },
+        {"severity": first_label({SURVIVING: net >= 0, STRESSED: months > 12, AT_RISK: months > 3}, CRITICAL)},
+    )

@@ -1,15 +1,16 @@
 """Summaries of funding shocks over the whole panel: who is hurt, how badly, and for how long."""
 
-from collections.abc import Iterator, Mapping
-from itertools import islice, pairwise
+from collections.abc import Callable, Mapping
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from ballast.analysis import shocks
 from ballast.analysis.lookups import resolve_lookups
-from ballast.analysis.shocks import SCENARIOS, SHOCK_INPUTS, STATUSES, STREAM_SHARES, Multipliers, has_status
-from ballast.functions.expressions import double, literal, over, row_mean
-from ballast.operators.frames import GROUP, derive, expand, group_each_way, summarise, union_all
+from ballast.analysis.shocks import SCENARIOS, SHOCK_INPUTS, STATUSES, STREAM_SHARES, Multipliers, Scenarios
+from ballast.functions.expressions import constant_rows, one_row_each, or_zero, row_mean
+from ballast.operators.frames import GROUP, count_by, group_each_way, sum_by, union_all
 from ballast.schema import KEY
 
 REVENUE_STREAMS = (*STREAM_SHARES, "other_revenue_cy")
@@ -23,211 +24,203 @@ SWEEP_KINDS = {
 }
 SWEEP_DROPS = range(0, 101, 5)
 SCENARIOS_PER_SCAN = 256
-
-THRESHOLD_INPUTS = ("grant_dependency", "reserve_months", *SHOCK_INPUTS)
-DEPENDENCY_BINS = 10
-RESERVE_CLASS_EDGES = (0, 1, 3, 6, 12, 120)
-TIPPING_RATE = 0.5
 EXPOSED_SECTORS = 3
 
-_LOST_FRACTION = "(total_revenue_cy - shocked_revenue) / total_revenue_cy"
-_STATUS_COUNTS = {"row_count": "count(*)", **{f"{name}_rows": f"count_if({has_status(name)})" for name in STATUSES}}
-_STATUS_SHARES = tuple(f"{name}_rows / row_count AS {name}_share" for name in STATUSES)
-_DAMAGE_TOTALS = {**_STATUS_COUNTS, "lost": f"sum({_LOST_FRACTION})", "exposed": f"count_if({_LOST_FRACTION} > 0)"}
-_DAMAGE_COLUMNS = (
-    *(f"coalesce({count}, 0) AS {count}" for count in _STATUS_COUNTS),
-    "(at_risk_rows + critical_rows) / row_count AS danger_share",
-    "lost / row_count AS mean_revenue_lost",
-    "exposed / row_count AS exposed_share",
-)
+_COUNTS = ("row_count", *(f"{name}_rows" for name in STATUSES))
+_TOTALS = (*_COUNTS, "lost", "exposed")
 
 
 def recovery_timeline(results: DataFrame) -> DataFrame:
     """The deficit and the years to recover, for the rows of `shocks.stress_test` that run a deficit."""
-    return results.where("shocked_net < 0").selectExpr(*KEY, "scenario", "-shocked_net AS deficit", "recovery_years")
+    net = F.col("shocked_net")
+    return results.where(net < 0).select(*KEY, "scenario", (-net).alias("deficit"), "recovery_years")
 
 
 def recovery_distribution(results: DataFrame) -> DataFrame:
     """Per scenario of `shocks.stress_test`, the returns that recover in each year, with the mean and median."""
     # Filtering on the count keeps the condition above the aggregation, so the recovery is computed only once.
-    counts = summarise(results, ["scenario", "recovery_years"], row_count="count_if(recovery_years > 0)")
-    scenario = over(["scenario"])
-    return derive(
-        counts.where("row_count > 0"),
-        mean_years=f"sum(recovery_years * row_count) {scenario} / sum(row_count) {scenario}",
-        median_years=f"percentile(recovery_years, 0.5, row_count) {scenario}",
+    years, row_count = F.col("recovery_years"), F.col("row_count")
+    counts = results.groupBy("scenario", years).agg(F.count_if(years > 0).alias("row_count")).where(row_count > 0)
+    scenario = Window.partitionBy("scenario")
+    return counts.withColumns(
+        {
+            "mean_years": F.sum(years * row_count).over(scenario) / F.sum(row_count).over(scenario),
+            "median_years": F.percentile(years, 0.5, row_count).over(scenario),
+        }
     )
 
 
 def shock_impact_sweep(master: DataFrame) -> DataFrame:
     """The damage of each kind of shock at every intensity, from a single scan."""
-    grid = [(kind, drop) for kind in SWEEP_KINDS for drop in SWEEP_DROPS]
-    scenarios = {no: dict.fromkeys(SWEEP_KINDS[kind], shocks.multiplier(drop)) for no, (kind, drop) in enumerate(grid)}
-    labels = [
-        {"scenario": str(no), "shock_kind": literal(kind), "drop_pct": str(drop)}
-        for no, (kind, drop) in enumerate(grid)
-    ]
-    shocked = shocks.apply_scenarios(master.selectExpr(*SHOCK_INPUTS), scenarios)
-    totals = summarise(shocked, ["scenario"], **_DAMAGE_TOTALS)
-    return _for_each_label(labels, totals).selectExpr("shock_kind", "drop_pct", *_DAMAGE_COLUMNS)
+    grid = list(enumerate((kind, drop) for kind in SWEEP_KINDS for drop in SWEEP_DROPS))
+    scenarios = {no: dict.fromkeys(SWEEP_KINDS[kind], shocks.multiplier(drop)) for no, (kind, drop) in grid}
+    totals = shocks.apply_scenarios(master.select(*SHOCK_INPUTS), scenarios).groupBy("scenario").agg(*_damage_totals())
+    labels = constant_rows(
+        [{"scenario": no, "shock_kind": kind, "drop_pct": drop} for no, (kind, drop) in grid],
+        "scenario: bigint, shock_kind: string, drop_pct: int",
+    )
+    return _for_every_scenario(labels, totals).select("shock_kind", "drop_pct", *_damage_measures())
 
 
-def scenario_impact(master: DataFrame, scenarios: Mapping[str | int, Multipliers]) -> DataFrame:
+def scenario_impact(master: DataFrame, scenarios: Scenarios = SCENARIOS) -> DataFrame:
     """Damage and recovery times under each scenario, from a single scan.
 
     Totals are first taken per year of recovery. There are at most 21 of those, so the median needs no sort.
     """
-    outcomes = shocks.with_recovery(shocks.apply_scenarios(master.selectExpr(*SHOCK_INPUTS), scenarios))
-    recovering = "FILTER (WHERE recovery_years > 0)"
-    totals = summarise(
-        summarise(outcomes, ["scenario", "recovery_years"], **_DAMAGE_TOTALS),
-        ["scenario"],
-        **{total: f"sum({total})" for total in _DAMAGE_TOTALS},
-        mean_recovery_years=f"sum(recovery_years * row_count) {recovering} / sum(row_count) {recovering}",
-        median_recovery_years=f"percentile(recovery_years, 0.5, row_count) {recovering}",
+    outcomes = shocks.with_recovery(shocks.apply_scenarios(master.select(*SHOCK_INPUTS), scenarios))
+    years, row_count = F.nullifzero("recovery_years"), F.col("row_count")
+    per_year = outcomes.groupBy("scenario", "recovery_years").agg(*_damage_totals())
+    totals = per_year.groupBy("scenario").agg(
+        *(F.sum(total).alias(total) for total in _TOTALS),
+        (F.sum(years * row_count) / F.sum(F.when(years.isNotNull(), row_count))).alias("mean_recovery_years"),
+        F.percentile(years, 0.5, row_count).alias("median_recovery_years"),
     )
-    labelled = _for_each_label([{"scenario": literal(name)} for name in scenarios], totals)
-    return labelled.selectExpr("scenario", *_DAMAGE_COLUMNS, "mean_recovery_years", "median_recovery_years")
+    return _for_every_scenario(shocks.scenario_rows(scenarios), totals).select(
+        "scenario", *_damage_measures(), "mean_recovery_years", "median_recovery_years"
+    )
+
+
+def sector_impact(master: DataFrame, scenarios: Scenarios = SCENARIOS) -> DataFrame:
+    """The share of each sector in each status, per scenario."""
+    shocked = shocks.apply_scenarios(master.select("sector", *SHOCK_INPUTS), scenarios)
+    counts = shocked.groupBy("scenario", "sector").agg(*_status_counts())
+    return counts.select("scenario", "sector", "row_count", *_status_shares())
 
 
 def custom_shock_impact(master: DataFrame, settings: DataFrame) -> DataFrame:
     """`scenario_impact` for the analysts' own scenarios, given as rows of scenario_id, revenue_stream and drop_pct."""
-    impacts = [scenario_impact(master, scenarios) for scenarios in custom_scenarios(settings)]
-    impact = union_all(impacts) if impacts else scenario_impact(master, {0: {}}).limit(0)
-    return impact.selectExpr("bigint(scenario) AS scenario_id", "* EXCEPT (scenario)")
-
+    return _under_settings(scenario_impact, master, settings)
 
-def custom_scenarios(settings: DataFrame) -> Iterator[dict[int, Multipliers]]:
-    """Read scenario settings in batches that each fit one plan. Unknown streams and impossible cuts are ignored."""
-    drops = {
-        stream: f"max(drop_pct) FILTER (WHERE revenue_stream = {literal(stream)} AND drop_pct BETWEEN 0 AND 100)"
-        for stream in STREAM_SHARES
-    }
-    remaining = summarise(settings, ["scenario_id"], **drops).toLocalIterator()
-    while batch := list(islice(remaining, SCENARIOS_PER_SCAN)):
-        yield {row.scenario_id: {stream: shocks.multiplier(row[stream] or 0) for stream in drops} for row in batch}
 
+def custom_shock_sectors(master: DataFrame, settings: DataFrame) -> DataFrame:
+    """`sector_impact` for the analysts' own scenarios."""
+    return _under_settings(sector_impact, master, settings)
 
-def _for_each_label(labels: list[dict[str, str]], totals: DataFrame) -> DataFrame:
-    """Give every scenario a row, even when the panel is empty."""
-    return expand(totals.sparkSession.range(1, numPartitions=1), labels, keep=()).join(totals, "scenario", "left")
 
-
-def vulnerability_matrix(grouped: DataFrame, scenarios: Mapping[str | int, Multipliers] = SCENARIOS) -> DataFrame:
+def vulnerability_matrix(grouped: DataFrame, scenarios: Scenarios = SCENARIOS) -> DataFrame:
     """The share of each sector and peer group in each status, per scenario."""
-    shocked = shocks.apply_scenarios(grouped.selectExpr("sector", "peer_group", *SHOCK_INPUTS), scenarios)
-    finest = summarise(shocked, ["scenario", "sector", "peer_group"], **_STATUS_COUNTS)
-    groups = group_each_way(finest, ["sector", "peer_group"])
-    counts = summarise(groups, ["scenario", *GROUP], **{count: f"sum({count})" for count in _STATUS_COUNTS})
-    return counts.selectExpr("scenario", *GROUP, "row_count", *_STATUS_SHARES)
+    shocked = shocks.apply_scenarios(grouped.select("sector", "peer_group", *SHOCK_INPUTS), scenarios)
+    finest = shocked.groupBy("scenario", "sector", "peer_group").agg(*_status_counts())
+    counts = sum_by(group_each_way(finest, ["sector", "peer_group"]), ["scenario", *GROUP], _COUNTS)
+    return counts.select("scenario", *GROUP, "row_count", *_status_shares())
 
 
-def status_transitions(master: DataFrame) -> DataFrame:
+def status_transitions(master: DataFrame, scenarios: Scenarios = SCENARIOS) -> DataFrame:
     """How many returns move from each status without a shock to each status under a scenario."""
-    unshocked = shocks.apply_shock(master.selectExpr(*SHOCK_INPUTS), {}, status_before="status")
-    moves = shocks.apply_scenarios(unshocked).selectExpr("scenario", "status_before", "status AS status_after")
-    counts = summarise(moves, moves.columns, row_count="count(*)")
-    return derive(counts, origin_share=f"row_count / sum(row_count) {over(['scenario', 'status_before'])}")
+    unshocked = shocks.apply_shock(master.select(*SHOCK_INPUTS), {}, severity_before="severity")
+    moves = count_by(shocks.apply_scenarios(unshocked, scenarios), ["scenario", "severity_before", "severity"])
+    origin = Window.partitionBy("scenario", "severity_before")
+    return moves.select(
+        "scenario",
+        shocks.status("severity_before").alias("status_before"),
+        shocks.status("severity").alias("status_after"),
+        "row_count",
+        (F.col("row_count") / F.sum("row_count").over(origin)).alias("origin_share"),
+    )
 
 
 def recession_net_of_government(master: DataFrame) -> DataFrame:
     """Per sector, the combined recession beside a version that does not cut government grants a second time."""
-    gross = SCENARIOS[shocks.RECESSION]
-    netted = {stream: left for stream, left in gross.items() if stream != shocks.GOVERNMENT}
-    returns = master.selectExpr("sector", *SHOCK_INPUTS)
-    returns = shocks.apply_shock(returns, gross, gross_loss="loss", gross_status="status")
-    returns = shocks.apply_shock(returns, netted, netted_loss="loss", netted_status="status")
-    return summarise(
-        returns,
-        ["sector"],
-        row_count="count(*)",
-        gross_loss="sum(gross_loss)",
-        netted_loss="sum(netted_loss)",
-        gross_danger_rows=f"count_if({has_status('at_risk', 'critical', column='gross_status')})",
-        netted_danger_rows=f"count_if({has_status('at_risk', 'critical', column='netted_status')})",
-        changed_rows="count_if(gross_status != netted_status)",
+    gross_cuts = SCENARIOS[shocks.RECESSION]
+    netted_cuts = {stream: left for stream, left in gross_cuts.items() if stream != shocks.GOVERNMENT}
+    returns = master.select("sector", *SHOCK_INPUTS)
+    returns = shocks.apply_shock(returns, gross_cuts, gross_loss="loss", gross_severity="severity")
+    returns = shocks.apply_shock(returns, netted_cuts, netted_loss="loss", netted_severity="severity")
+    gross, netted = F.col("gross_severity"), F.col("netted_severity")
+    return returns.groupBy("sector").agg(
+        F.count("*").alias("row_count"),
+        F.sum("gross_loss").alias("gross_loss"),
+        F.sum("netted_loss").alias("netted_loss"),
+        F.count_if(gross >= shocks.AT_RISK).alias("gross_danger_rows"),
+        F.count_if(netted >= shocks.AT_RISK).alias("netted_danger_rows"),
+        F.count_if(gross != netted).alias("changed_rows"),
     )
 
 
 def exposed_sectors(master: DataFrame, scenarios: Mapping[str, Multipliers] = SCENARIOS) -> DataFrame:
     """The sectors that depend most on the streams that each scenario cuts, with their mix of funding."""
-    dependencies = {
-        f"dependency_{no}": f"avg({row_mean(STREAM_SHARES[stream] for stream in cuts)})"
-        for no, cuts in enumerate(scenarios.values())
-    }
-    mix = {f"{stream}_share": f"sum(coalesce({stream}, 0)) / sum(total_revenue_cy)" for stream in REVENUE_STREAMS}
-    per_scenario = [
-        {"scenario": literal(name), "mean_dependency": dependency, "cut": f"array({', '.join(map(literal, cuts))})"}
-        for dependency, (name, cuts) in zip(dependencies, scenarios.items(), strict=True)
-    ]
-    per_stream = [{"revenue_stream": literal(stream), "stream_share": f"{stream}_share"} for stream in REVENUE_STREAMS]
-
-    exposures = expand(summarise(master, ["sector"], **dependencies, **mix), per_scenario)
-    ranked = derive(
-        exposures.where("mean_dependency IS NOT NULL"),
-        exposure_rank=f"row_number() {over(['scenario'], 'mean_dependency DESC, sector')}",
+    dependencies = (F.avg(row_mean([STREAM_SHARES[stream] for stream in cuts])) for cuts in scenarios.values())
+    sectors = master.groupBy("sector").agg(
+        F.array(*dependencies).alias("dependencies"),
+        *((F.sum(or_zero(stream)) / F.sum("total_revenue_cy")).alias(stream) for stream in REVENUE_STREAMS),
     )
-    return expand(ranked.where(f"exposure_rank <= {EXPOSED_SECTORS}"), per_stream).selectExpr(
-        "scenario",
-        "sector",
-        "revenue_stream",
-        "exposure_rank",
-        "mean_dependency",
-        "stream_share",
-        "array_contains(cut, revenue_stream) AS is_shocked",
+    per_scenario = (
+        {"scenario": name, "mean_dependency": F.get("dependencies", no), "shocked_streams": list(cuts)}
+        for no, (name, cuts) in enumerate(scenarios.items())
+    )
+    most_dependent = Window.partitionBy("scenario").orderBy(F.desc("mean_dependency"), "sector")
+    exposure = ["scenario", "sector", "exposure_rank", "mean_dependency", "shocked_streams"]
+    return (
+        sectors.select("*", one_row_each(per_scenario))
+        .where(F.isnotnull("mean_dependency"))
+        .withColumn("exposure_rank", F.row_number().over(most_dependent))
+        .where(F.col("exposure_rank") <= EXPOSED_SECTORS)
+        .unpivot(exposure, list(REVENUE_STREAMS), "revenue_stream", "stream_share")
+        .withColumn("is_shocked", F.array_contains("shocked_streams", F.col("revenue_stream")))
+        .select("scenario", "sector", "revenue_stream", "exposure_rank", "mean_dependency", "stream_share", "is_shocked")
     )
 
 
-def shock_waterfall(master: DataFrame, lookups: DataFrame) -> DataFrame:
+def shock_waterfall(master: DataFrame, lookups: DataFrame, scenarios: Scenarios = SCENARIOS) -> DataFrame:
     """Each revenue stream and the total, before and after each scenario, for every matched lookup."""
-    shown = resolve_lookups(master, lookups, [*SHOCK_INPUTS, "other_revenue_cy"]).where("match_count > 0")
+    shown = resolve_lookups(master, lookups, [*SHOCK_INPUTS, "other_revenue_cy"]).where(F.col("match_count") > 0)
     afterwards = {
-        **{stream: f"{stream}_after" for stream in STREAM_SHARES},
-        "other_revenue_cy": "coalesce(other_revenue_cy, 0)",
-        "total_revenue_cy": "shocked_revenue",
+        **{stream: F.col(f"{stream}_after") for stream in STREAM_SHARES},
+        "other_revenue_cy": or_zero("other_revenue_cy"),
+        "total_revenue_cy": F.col("shocked_revenue"),
     }
-    lines = [
-        {"line_item": literal(item), "amount_before": f"coalesce({item}, 0)", "amount_after": after}
-        for item, after in afterwards.items()
-    ]
-    return expand(shocks.apply_scenarios(shown), lines).selectExpr(
-        "lookup_id",
-        "scenario",
-        "line_item",
-        *KEY,
-        "amount_before",
-        "amount_after",
-        "amount_before - amount_after AS amount_lost",
+    lines = (
+        {"line_item": item, "amount_before": or_zero(item), "amount_after": after} for item, after in afterwards.items()
     )
+    lost = F.col("amount_before") - F.col("amount_after")
+    return (
+        shocks.apply_scenarios(shown, scenarios)
+        .select("*", one_row_each(lines))
+        .select("lookup_id", "scenario", "line_item", *KEY, "amount_before", "amount_after", lost.alias("amount_lost"))
+    )
+
 
+def _under_settings(
+    analysis: Callable[[DataFrame, Scenarios], DataFrame], master: DataFrame, settings: DataFrame
+) -> DataFrame:
+    """Run an analysis on stored scenarios, as many per scan as suit one plan. Impossible settings are ignored."""
+    drop = F.when(F.col("drop_pct").between(0, 100), F.col("drop_pct"))
+    drops = settings.groupBy("scenario_id").pivot("revenue_stream", list(STREAM_SHARES)).agg(F.max(drop))
+    remaining = (
+        (row.scenario_id, {stream: shocks.multiplier(row[stream] or 0) for stream in STREAM_SHARES})
+        for row in drops.toLocalIterator()
+    )
+    results = []
+    while scenarios := dict(islice(remaining, SCENARIOS_PER_SCAN)):
+        results.append(analysis(master, scenarios))
+    return union_all(results or [analysis(master, {})]).withColumnRenamed("scenario", "scenario_id")
 
-def threshold_curve(master: DataFrame) -> DataFrame:
-    """The share that the grant shock leaves critical, by grant dependency, with the first bin where most are."""
-    rates = _by_dependency_bin(master, row_count="count(*)", critical_rate="avg(is_critical)")
-    first_tipped = f"min(IF(critical_rate > {double(TIPPING_RATE)}, dependency_bin, NULL)) OVER ()"
-    return derive(rates, is_tipping_point=f"dependency_bin <=> {first_tipped}")
 
+def _for_every_scenario(labels: Column, totals: DataFrame) -> DataFrame:
+    """Give every scenario a row, even when the panel is empty."""
+    return totals.sparkSession.range(1, numPartitions=1).select(labels).join(totals, "scenario", "left")
 
-def threshold_heatmap(master: DataFrame) -> DataFrame:
-    """The share that the grant shock leaves critical, by grant dependency and class of reserves."""
-    cells = {
-        f"reserves_{low}_{high}": f"avg(is_critical) FILTER (WHERE reserve_months > {low} AND reserve_months <= {high})"
-        for low, high in pairwise(RESERVE_CLASS_EDGES)
-    }
-    return _by_dependency_bin(master, **cells).dropna(how="all", subset=list(cells))
-
-
-def _by_dependency_bin(master: DataFrame, /, **measures: str) -> DataFrame:
-    """Measure `is_critical` in bins of equal width over the range of grant dependency; a bin holds its upper edge."""
-    returns = master.where("grant_dependency IS NOT NULL").selectExpr(*THRESHOLD_INPUTS)
-    low, high = returns.selectExpr("coalesce(min(grant_dependency), 0)", "coalesce(max(grant_dependency), 0)").first()
-    edges = [double(low + no * ((high - low) / DEPENDENCY_BINS)) for no in range(DEPENDENCY_BINS)] + [double(high)]
-    bins = " ".join(f"WHEN grant_dependency <= {edge} THEN {no}" for no, edge in enumerate(edges[1:], start=1))
-
-    shocked = shocks.apply_shock(returns, SCENARIOS[shocks.GRANT_SHOCK], is_critical=f"int({has_status('critical')})")
-    return summarise(derive(shocked, dependency_bin=f"CASE {bins} END"), ["dependency_bin"], **measures).selectExpr(
-        "dependency_bin",
-        f"array({', '.join(edges)})[dependency_bin - 1] AS bin_low",
-        f"array({', '.join(edges)})[dependency_bin] AS bin_high",
-        *measures,
-    )
+
+def _status_counts() -> list[Column]:
+    counts = (F.count_if(F.col("severity") == no).alias(f"{name}_rows") for no, name in enumerate(STATUSES))
+    return [F.count("*").alias("row_count"), *counts]
+
+
+def _status_shares() -> list[Column]:
+    return [(F.col(f"{name}_rows") / F.col("row_count")).alias(f"{name}_share") for name in STATUSES]
+
+
+def _damage_totals() -> list[Column]:
+    revenue = F.col("total_revenue_cy")
+    lost_fraction = (revenue - F.col("shocked_revenue")) / revenue
+    return [*_status_counts(), F.sum(lost_fraction).alias("lost"), F.count_if(lost_fraction > 0).alias("exposed")]
+
+
+def _damage_measures() -> list[Column]:
+    row_count = F.col("row_count")
+    return [
+        *(or_zero(count).alias(count) for count in _COUNTS),
+        ((F.col("at_risk_rows") + F.col("critical_rows")) / row_count).alias("danger_share"),
+        (F.col("lost") / row_count).alias("mean_revenue_lost"),
+        (F.col("exposed") / row_count).alias("exposed_share"),
+    ]

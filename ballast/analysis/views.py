@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ballast.functions.expressions import double, literal
-from ballast.functions.risk import HEALTH_LABEL
-from ballast.operators.frames import broadcast_if_small, derive, expand, summarise
+from ballast.analysis.gems import LARGE_DONATION_PER_MILLE, best_first
+from ballast.functions.expressions import ColumnOrName, number
+from ballast.functions.risk import health_label
+from ballast.operators.frames import count_by
+from ballast.operators.joins import broadcast_if_small, match_filters
 from ballast.operators.quantiles import panel_quantiles
-from ballast.operators.ranks import running_totals
+from ballast.operators.ranks import number_rows
 from ballast.operators.selection import first_rows, sample_rows
-from ballast.operators.wildcards import match_filters
 from ballast.schema import KEY
 
 EXPLORER_FILTERS = ("sector", "size_category", "state")
@@ -38,54 +40,51 @@ OPTION_FIELDS = ("org_name", "sector", "size_category", "state", "tax_year")
 
 def page_matches(rows: DataFrame, views: DataFrame, page: str, filters: Sequence[str], *carried: str) -> DataFrame:
     """One row per view of a page and row that passes its filters, with the view's id and `carried` columns."""
-    choices = views.where(f"page = {literal(page)}").selectExpr("view_id", *filters, *carried)
-    return match_filters(rows, choices, filters)
+    return match_filters(rows, views.where(F.col("page") == page).select("view_id", *filters, *carried), filters)
 
 
-def _listed(matches: DataFrame, order: str, length: int) -> DataFrame:
-    """The first matches of each view, with the `match_count` of all."""
-    counts = broadcast_if_small(summarise(matches, ["view_id"], match_count="count(*)"))
-    return first_rows(matches, ["view_id"], order, length).join(counts, "view_id")
+def first_matches(matches: DataFrame, order: Sequence[ColumnOrName], length: int) -> DataFrame:
+    """The first of each view's `page_matches`, numbered in `list_rank`, with the `match_count` of all."""
+    counts = count_by(matches, ["view_id"], "match_count")
+    return first_rows(matches, ["view_id"], order, length).join(counts.hint("merge"), "view_id")
 
 
 def explorer_watchlist(scored: DataFrame, views: DataFrame, length: int = WATCHLIST_LENGTH) -> DataFrame:
     """The least resilient returns of each explorer view."""
-    matches = page_matches(scored.selectExpr(*WATCHLIST_COLUMNS), views, "explorer", EXPLORER_FILTERS)
-    weakest = _listed(matches, "resilience_score NULLS LAST, ein, tax_year", length)
-    return weakest.selectExpr("view_id", "list_rank", "match_count", *WATCHLIST_COLUMNS)
+    matches = page_matches(scored.select(*WATCHLIST_COLUMNS), views, "explorer", EXPLORER_FILTERS)
+    weakest = first_matches(matches, [F.asc_nulls_last("resilience_score"), *KEY], length)
+    return weakest.select("view_id", "list_rank", "match_count", *WATCHLIST_COLUMNS)
 
 
 def explorer_sample(scored: DataFrame, views: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     """A repeatable sample of each explorer view's returns, for its scatter plot."""
     sample = sample_rows(page_matches(scored, views, "explorer", EXPLORER_FILTERS), ["view_id"], KEY, size)
-    return sample.selectExpr("view_id", *KEY, "match_count", *SAMPLE_COLUMNS, f"{HEALTH_LABEL} AS health_label")
+    return sample.select("view_id", *KEY, "match_count", *SAMPLE_COLUMNS, health_label().alias("health_label"))
 
 
-def gem_finder(gems: DataFrame, views: DataFrame, length: int = FINDER_LENGTH) -> DataFrame:
+def gem_finder(
+    gems: DataFrame, views: DataFrame, length: int = FINDER_LENGTH, filters: Sequence[str] = GEM_FILTERS
+) -> DataFrame:
     """The best gems of each gem view. A view without a donation limit leaves out the costliest 5% of all gems."""
-    usual_limit = panel_quantiles(gems, ["donation_to_stabilize"], {"p95": 950})["donation_to_stabilize"].p95
-    views = derive(
-        views,
-        min_donation="coalesce(nanvl(min_donation, NULL), 0)",
-        max_donation=f"coalesce(nanvl(max_donation, NULL), {double(usual_limit)})",
+    donation = "donation_to_stabilize"
+    large_donation = panel_quantiles(gems, [donation], {"large": LARGE_DONATION_PER_MILLE})[donation].large
+    defaults = {"min_donation": 0, "max_donation": large_donation}
+    views = views.withColumns(
+        {limit: F.coalesce(F.nanvl(limit, number(None)), number(default)) for limit, default in defaults.items()}
     )
-    matches = page_matches(gems.selectExpr(*FINDER_COLUMNS), views, "gems", GEM_FILTERS, "min_donation", "max_donation")
-    affordable = matches.where("donation_to_stabilize BETWEEN min_donation AND max_donation")
-    return _listed(affordable, "impact_score DESC, ein, tax_year", length).selectExpr(
-        "view_id", "list_rank", "match_count", f"list_rank <= {FEATURED_GEMS} AS is_featured", *FINDER_COLUMNS
+    matches = page_matches(gems, views, "gems", filters, *defaults)
+    affordable = matches.where(F.col(donation).between(F.col("min_donation"), F.col("max_donation")))
+    is_featured = F.col("list_rank") <= FEATURED_GEMS
+    return first_matches(affordable, best_first(), length).select(
+        "view_id", "list_rank", "match_count", is_featured.alias("is_featured"), *FINDER_COLUMNS
     )
 
 
 def filter_options(master: DataFrame) -> DataFrame:
     """The complete pick list of each filter: years from the latest, and all other values in byte order."""
-    fields = [
-        {
-            "field_name": literal(field),
-            "option_value": f"string({field})",
-            "year_order": "-tax_year" if field == "tax_year" else "0",
-        }
-        for field in OPTION_FIELDS
-    ]
-    options = expand(master, fields, keep=()).where("option_value IS NOT NULL").distinct()
-    numbered = running_totals(options, ["year_order", "option_value"], {"list_rank": "1"}, by=["field_name"])
-    return numbered.selectExpr("field_name", "option_value", "list_rank")
+    texts = [F.col(field).cast("string").alias(field) for field in OPTION_FIELDS]
+    options = master.unpivot([], texts, "field_name", "option_value").dropna().distinct()
+    latest_year_first = F.when(F.col("field_name") == "tax_year", F.col("option_value").try_cast("int")).desc()
+    return number_rows(options, [latest_year_first, "option_value"], "list_rank", ["field_name"]).select(
+        "field_name", "option_value", "list_rank"
+    )

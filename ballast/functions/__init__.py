@@ -1,4 +1,5 @@
-"""Row-level rules, written as Spark SQL expressions so that they run inside generated JVM code.
+"""Row-level rules as native column expressions, so that they run inside Spark's generated code.
 
-Every function takes and returns expression text, ready for `selectExpr`, `where` or `operators.frames.derive`.
+Every operation on a column is a call into the JVM. The larger sets of rules are therefore built once per process and
+shared; do not change the mappings that they come in.
 """

@@ -1,6 +1,12 @@
 """How the header names and fields of a release file become typed values."""
 
-from ballast.functions.expressions import finite, literal
+from collections.abc import Mapping
+from functools import cache
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ballast.functions.expressions import finite
 from ballast.schema import RETURN_FIELDS
 
 # The spellings of a missing value.
@@ -14,51 +20,66 @@ _DECIMAL = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 
 
-def _quoted_fields(record: str) -> str:
-    return f"regexp_extract_all(concat({record}, ','), r'{_FIELD}', 1)"
-
-
-def field_count(record: str) -> str:
+def field_count(record: Column) -> Column:
     """The number of fields in a raw record."""
-    return f"array_size({_quoted_fields(record)})"
+    return F.array_size(_quoted_fields(record))
 
 
-def split_fields(record: str) -> str:
+def split_fields(record: Column) -> Column:
     """The fields of a raw record as an array, with their quoting undone."""
-    unquoted = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
-    return f"""transform({_quoted_fields(record)}, field -> IF(startswith(field, '"'), {unquoted}, field))"""
 
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
-def header_positions(names: str) -> str:
-    """For each field of a return, its position from 1 among the header's names, or 0 if the header lacks it.
+    return F.transform(_quoted_fields(record), unquoted)
+
+
+def header_positions(names: Column) -> Column:
+    """For each field of a return, its position from 0 among the header's names, or -1 if the header lacks it.
 
     Case and underscores do not count, so TotalRevenueCY names total_revenue_cy.
     """
-    expected = ", ".join(literal(name.replace("_", "")) for name in RETURN_FIELDS)
-    found = f"transform({names}, name -> replace(lower(name), '_', ''))"
-    return f"transform(array({expected}), expected -> int(array_position({found}, expected)))"
+    expected = F.lit([name.replace("_", "") for name in RETURN_FIELDS])
+    found = F.transform(names, lambda name: F.replace(F.lower(name), F.lit("_")))
+    return F.transform(expected, lambda name: (F.array_position(found, name) - 1).cast("int"))
 
 
-def bound_fields(fields: str, positions: str) -> dict[str, str]:
-    """The text of each field of a return, picked from a record by the positions of its file's header."""
-    return {name: f"get({fields}, {positions}[{index}] - 1)" for index, name in enumerate(RETURN_FIELDS)}
+@cache
+def bound_fields() -> Mapping[str, Column]:
+    """The text of each field of a return, picked from a record's `fields` by its header's `positions`."""
+    return {name: F.get("fields", F.get("positions", index)) for index, name in enumerate(RETURN_FIELDS)}
 
 
-def is_present(text: str) -> str:
-    """Whether a field holds something other than a spelling of a missing value."""
-    return f"({text} NOT IN ({', '.join(map(literal, NULL_WORDS))})) IS TRUE"
+def is_present(text: Column) -> Column:
+    """Whether a field holds something other than a spelling of a missing value; null for an absent field."""
+    return ~text.isin(_null_words())
 
 
-def parse(text: str, kind: str) -> str:
-    """Read text, a date or a number. The patterns shut out what Spark's casts would let by, such as 1d or 2024-6."""
-    if kind == "string":
-        return f"IF({is_present(text)}, {text}, NULL)"
-    pattern, target = (_ISO_DATE, "date") if kind == "date" else (_DECIMAL, "double")
-    return f"IF({text} RLIKE r'{pattern}', try_cast({text} AS {target}), NULL)"
+@cache
+def typing_steps() -> tuple[Mapping[str, Column], Mapping[str, Column]]:
+    """Two projections that give the text fields of a return their types. What cannot be read becomes null.
 
-
-def narrow(parsed: str, kind: str) -> str:
-    """Keep a parsed number only if its field can hold it: amounts are finite and years are whole."""
-    if kind == "int":
-        return f"IF({parsed} = rint({parsed}), try_cast({parsed} AS int), NULL)"
-    return finite(parsed) if kind == "double" else parsed
+    The first parses; its patterns shut out what Spark's casts would let by, such as 1d or 2024-6. The second keeps a
+    number only if its field can hold it: amounts are finite and years are whole.
+    """
+    parsed, narrowed = {}, {}
+    for name, kind in RETURN_FIELDS.items():
+        field = F.col(name)
+        if kind == "string":
+            parsed[name] = F.when(is_present(field), field)
+        elif kind == "date":
+            parsed[name] = F.when(field.rlike(_ISO_DATE), field.try_cast("date"))
+        else:
+            parsed[name] = F.when(field.rlike(_DECIMAL), field.try_cast("double"))
+            narrowed[name] = F.when(field == F.rint(field), field.try_cast("int")) if kind == "int" else finite(field)
+    return parsed, narrowed
+
+
+@cache
+def _null_words() -> list[Column]:
+    return [F.lit(word) for word in NULL_WORDS]
+
+
+def _quoted_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)

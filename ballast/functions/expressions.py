@@ -1,67 +1,103 @@
-"""Building blocks for SQL expressions. A missing number is always null, and null inputs give null."""
+"""Building blocks for column expressions. A missing number is always null, and null inputs give null."""
 
+import json
 import math
-from collections.abc import Iterable, Mapping
+import operator
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from typing import Any
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def literal(value: str | float | None) -> str:
-    """Write a Python constant as SQL. Floats become doubles with every bit kept."""
-    if value is None:
-        return "NULL"
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return double(value) if isinstance(value, float) else str(value)
+ColumnOrName = Column | str
 
 
-def double(value: float | None) -> str:
-    """Write a number, or the lack of one, as a SQL double."""
-    if value is None:
-        return "double(NULL)"
-    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
+def named(columns: Mapping[str, Any]) -> list[Column]:
+    """Turn a mapping of names to columns or constants into the arguments of `select` or `agg`."""
+    return [F.lit(column).alias(name) for name, column in columns.items()]
 
 
-def finite(value: str) -> str:
+def number(value: float | None) -> Column:
+    """A constant double, which may be missing."""
+    return F.lit(value).cast("double")
+
+
+def finite(value: Column) -> Column:
     """Turn NaN and the infinities into null. Spark orders NaN above infinity, so one comparison finds all three."""
-    return f"IF(abs({value}) < double('inf'), {value}, NULL)"
+    return F.when(F.abs(value) < math.inf, value)
+
+
+def or_zero(value: ColumnOrName) -> Column:
+    """Count a missing number as 0."""
+    return F.coalesce(value, F.lit(0))
 
 
-def clip(value: str, low: float | None = None, high: float | None = None) -> str:
+def clip(value: Column, low: float | None = None, high: float | None = None) -> Column:
     """Hold a value within limits. Unlike `least` and `greatest`, this keeps null."""
-    limits = [(side, literal(limit)) for side, limit in (("<", low), (">", high)) if limit is not None]
-    branches = " ".join(f"WHEN ({value}) {side} {limit} THEN {limit}" for side, limit in limits)
-    return f"CASE {branches} ELSE {value} END" if limits else f"({value})"
+    held = value if high is None else F.when(value > high, high).otherwise(value)
+    return held if low is None else F.when(value < low, low).otherwise(held)
 
 
-def ratio(amount: str, divisor: str) -> str:
+def ratio(amount: ColumnOrName, divisor: Column) -> Column:
     """Divide by a positive divisor; any other divisor gives null."""
-    return f"IF(({divisor}) > 0, ({amount}) / ({divisor}), NULL)"
+    return F.when(divisor > 0, F.try_divide(amount, divisor))
 
 
-def growth(current: str, prior: str) -> str:
+def growth(current: str, prior: str) -> Column:
     """Change relative to the size of the prior figure, so that a shrinking deficit counts as growth."""
-    return f"try_divide({current} - {prior}, abs({prior}))"
+    return F.try_divide(F.col(current) - F.col(prior), F.abs(prior))
+
+
+def row_sum(values: Iterable[Column]) -> Column:
+    """Add values of one row from left to right."""
+    return reduce(operator.add, values)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds."""
+    return reduce(operator.or_, conditions)
 
 
-def present_count(values: Iterable[str]) -> str:
-    """Count the values of one row that are not null."""
-    return "(" + " + ".join(f"int({value} IS NOT NULL)" for value in values) + ")"
+def holds(condition: Column) -> Column:
+    """Whether a condition is true, with null counting as false."""
+    return condition.eqNullSafe(True)
 
 
-def row_mean(values: Iterable[str]) -> str:
-    """Average the values of one row that are not null."""
-    values = list(values)
-    total = " + ".join(f"coalesce({value}, 0)" for value in values)
-    return f"try_divide({total}, {present_count(values)})"
+def present_count(names: Iterable[str]) -> Column:
+    """Count the columns of one row that are not null."""
+    return row_sum(F.isnotnull(name).cast("int") for name in names)
 
 
-def first_label(conditions: Mapping[str, str], otherwise: str | None = None) -> str:
+def row_mean(names: Sequence[str]) -> Column:
+    """Average the columns of one row that are not null."""
+    return F.try_divide(row_sum(map(or_zero, names)), present_count(names))
+
+
+def sample_deviation(value: Column) -> Column:
+    """The sample standard deviation of a group; exactly 0 for equal values, where summing would leave a trace."""
+    return F.when((F.count(value) > 1) & (F.min(value) == F.max(value)), 0.0).otherwise(F.stddev_samp(value))
+
+
+def first_label(conditions: Mapping[Any, Column], otherwise: Any = None) -> Column:
     """Give the first label whose condition holds. A null condition does not hold."""
-    branches = " ".join(f"WHEN {condition} THEN {literal(label)}" for label, condition in conditions.items())
-    return f"CASE {branches} ELSE {literal(otherwise)} END"
+    (label, condition), *later = conditions.items()
+    choice = F.when(condition, label)
+    for label, condition in later:
+        choice = choice.when(condition, label)
+    return choice.otherwise(otherwise)
+
+
+def look_up(key: ColumnOrName, table: Mapping[Any, Any]) -> Column:
+    """The entry of a small constant table; null for a key that it lacks."""
+    return F.try_element_at(F.create_map(*(F.lit(part) for entry in table.items() for part in entry)), key)
+
+
+def one_row_each(variants: Iterable[Mapping[str, Any]]) -> Column:
+    """A generator that turns a row into one row per variant. All variants name the same columns or constants."""
+    return F.inline(F.array(*(F.struct(*named(variant)) for variant in variants)))
 
 
-def over(by: Iterable[str] = (), order: str = "", frame: str = "") -> str:
-    """Write a window clause."""
-    keys = ", ".join(by)
-    parts = (keys and f"PARTITION BY {keys}", order and f"ORDER BY {order}", frame)
-    return f"OVER ({' '.join(part for part in parts if part)})"
+def constant_rows(records: Sequence[Mapping[str, Any]], schema: str) -> Column:
+    """Like `one_row_each`, for many variants that hold only constants. They reach the JVM as one literal."""
+    return F.inline(F.from_json(F.lit(json.dumps(records)), f"array<struct<{schema}>>"))

@@ -1,5 +1,11 @@
 """Financial measures of a single return."""
 
+from collections.abc import Mapping
+from functools import cache
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from ballast.functions.expressions import clip, first_label, growth, ratio
 
 RATIO_LIMIT = 2
@@ -13,51 +19,76 @@ SIZE_CLASSES = {
     "1M-5M": 5_000_000,
     "5M-10M": 10_000_000,
     "10M-50M": 50_000_000,
-    "50M+": None,
+    "50M+": float("inf"),
 }
 
-UNLIMITED_RATIOS = {
-    "grant_dependency": ratio("contributions_grants_cy", "total_revenue_cy"),
-    "program_revenue_share": ratio("program_service_rev_cy", "total_revenue_cy"),
-    "investment_share": ratio("investment_income_cy", "total_revenue_cy"),
-    "gov_grant_share": ratio("government_grants_amt", "total_revenue_cy"),
-    "surplus_margin": ratio("net_revenue_cy", "total_revenue_cy"),
-    "program_expense_ratio": ratio("program_svc_expenses", "total_expenses_cy"),
-    "fundraising_ratio": ratio("fundraising_exp_cy", "total_expenses_cy"),
-    "salary_ratio": ratio("salaries_cy", "total_expenses_cy"),
-    "debt_ratio": ratio("total_liabilities_eoy", "total_assets_eoy"),
+# The ratios that are held within RATIO_LIMIT, each as its amount and its divisor.
+BOUNDED_RATIOS = {
+    "grant_dependency": ("contributions_grants_cy", "total_revenue_cy"),
+    "program_revenue_share": ("program_service_rev_cy", "total_revenue_cy"),
+    "investment_share": ("investment_income_cy", "total_revenue_cy"),
+    "gov_grant_share": ("government_grants_amt", "total_revenue_cy"),
+    "surplus_margin": ("net_revenue_cy", "total_revenue_cy"),
+    "program_expense_ratio": ("program_svc_expenses", "total_expenses_cy"),
+    "fundraising_ratio": ("fundraising_exp_cy", "total_expenses_cy"),
+    "salary_ratio": ("salaries_cy", "total_expenses_cy"),
+    "debt_ratio": ("total_liabilities_eoy", "total_assets_eoy"),
 }
 
-FINANCIAL_RATIOS = {
-    **{name: clip(value, -RATIO_LIMIT, RATIO_LIMIT) for name, value in UNLIMITED_RATIOS.items()},
-    "reserve_months": clip(
-        ratio("net_assets_eoy", "total_expenses_cy / 12"), -RESERVE_MONTHS_LIMIT, RESERVE_MONTHS_LIMIT
-    ),
-    "asset_liability_ratio": ratio("total_assets_eoy", "total_liabilities_eoy"),
-}
 
-GROWTH_RATES = {
-    "revenue_growth": clip(growth("total_revenue_cy", "total_revenue_py"), -GROWTH_LIMIT, GROWTH_LIMIT),
-    "expense_growth": clip(growth("total_expenses_cy", "total_expenses_py"), -GROWTH_LIMIT, GROWTH_LIMIT),
-    "contribution_growth": growth("contributions_grants_cy", "contributions_grants_py"),
-    "net_asset_growth": growth("net_assets_eoy", "net_assets_boy"),
-}
+def monthly_expenses() -> Column:
+    """What one month of operations costs."""
+    return F.col("total_expenses_cy") / 12
 
-ORG_TRAITS = {
-    "org_age": clip("bigint(tax_year) - formation_yr", low=0),
-    "size_category": first_label(
-        {size: f"total_revenue_cy <= {top}" if top else "total_revenue_cy > 0" for size, top in SIZE_CLASSES.items()}
-    ),
-    "revenue_per_employee": ratio("total_revenue_cy", "employees"),
-    "log_revenue": "log1p(total_revenue_cy)",
-    "log_assets": f"log1p({clip('total_assets_eoy', low=0)})",
-}
 
-# Government grants are reported within contributions, so they are taken out of them here.
-SEPARATE_STREAMS = {
-    "private_gifts": "contributions_grants_cy - government_grants_amt",
-    "government_grants": "government_grants_amt",
-    "program_revenue": "program_service_rev_cy",
-    "investment_income": "investment_income_cy",
-    "other_revenue": "other_revenue_cy",
-}
+@cache
+def unlimited_ratios() -> Mapping[str, Column]:
+    """The bounded ratios as reported, before they are held within their limits."""
+    return {name: ratio(amount, F.col(divisor)) for name, (amount, divisor) in BOUNDED_RATIOS.items()}
+
+
+@cache
+def financial_ratios() -> Mapping[str, Column]:
+    """Revenue mix, spending and balance-sheet ratios. Limits keep misplaced digits from dominating averages."""
+    reserves = ratio("net_assets_eoy", monthly_expenses())
+    return {
+        **{name: clip(value, -RATIO_LIMIT, RATIO_LIMIT) for name, value in unlimited_ratios().items()},
+        "reserve_months": clip(reserves, -RESERVE_MONTHS_LIMIT, RESERVE_MONTHS_LIMIT),
+        "asset_liability_ratio": ratio("total_assets_eoy", F.col("total_liabilities_eoy")),
+    }
+
+
+@cache
+def growth_rates() -> Mapping[str, Column]:
+    """Growth over the prior year. A return reports both years, so no other return is needed."""
+    return {
+        "revenue_growth": clip(growth("total_revenue_cy", "total_revenue_py"), -GROWTH_LIMIT, GROWTH_LIMIT),
+        "expense_growth": clip(growth("total_expenses_cy", "total_expenses_py"), -GROWTH_LIMIT, GROWTH_LIMIT),
+        "contribution_growth": growth("contributions_grants_cy", "contributions_grants_py"),
+        "net_asset_growth": growth("net_assets_eoy", "net_assets_boy"),
+    }
+
+
+@cache
+def org_traits() -> Mapping[str, Column]:
+    """The age and scale of the organisation."""
+    revenue = F.col("total_revenue_cy")
+    return {
+        "org_age": clip(F.col("tax_year").cast("bigint") - F.col("formation_yr"), low=0),
+        "size_category": first_label({size: revenue <= top for size, top in SIZE_CLASSES.items()}),
+        "revenue_per_employee": ratio(revenue, F.col("employees")),
+        "log_revenue": F.log1p(revenue),
+        "log_assets": F.log1p(clip(F.col("total_assets_eoy"), low=0)),
+    }
+
+
+def separate_streams() -> Mapping[str, Column]:
+    """Revenue in five streams. Government grants are reported within contributions, so they are taken out of them."""
+    government = F.col("government_grants_amt")
+    return {
+        "private_gifts": F.col("contributions_grants_cy") - government,
+        "government_grants": government,
+        "program_revenue": F.col("program_service_rev_cy"),
+        "investment_income": F.col("investment_income_cy"),
+        "other_revenue": F.col("other_revenue_cy"),
+    }

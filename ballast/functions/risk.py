@@ -1,6 +1,15 @@
-"""The distress label, the resilience score and the tiers that reports sort scores into."""
+"""The distress label, the resilience score and the tiers that reports sort scores into.
 
-from ballast.functions.expressions import clip, double, first_label
+The tier rules differ on purpose in where a score of exactly 40 or 70, or a missing one, belongs.
+"""
+
+from collections.abc import Mapping
+from functools import cache
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ballast.functions.expressions import any_of, clip, first_label, holds, row_sum
 
 STRONG_SCORE = 70
 MODERATE_SCORE = 40
@@ -14,43 +23,66 @@ DISTRESS_RULES = {
 }
 LABEL_THRESHOLDS = dict(DISTRESS_RULES.values())
 
-DISTRESS_FLAGS = {
-    rule: f"({measure} < {double(threshold)}) IS TRUE" for rule, (measure, threshold) in DISTRESS_RULES.items()
-}
-AT_RISK = f"int({' OR '.join(DISTRESS_FLAGS.values())})"
-
-# The five parts of the resilience score, worth 30, 20, 20, 15 and 15 points.
-SCORE_POINTS = {
-    "reserve_points": f"{clip('reserve_months / 12', 0, 1)} * 30",
-    "diversity_points": f"{clip('1 - grant_dependency', 0, 1)} * 20",
-    "program_points": f"{clip('program_expense_ratio', 0, 1)} * 20",
-    "surplus_points": clip("surplus_margin * 100", 0, 15),
-    "debt_points": clip("(1 - debt_ratio) * 15", 0, 15),
-}
-RESILIENCE_SCORE = f"rint(({' + '.join(SCORE_POINTS.values())}) * 10) / 10"
-
-# The tier rules differ on purpose in where a score of exactly 40 or 70, or a missing one, belongs.
-_FROM_LIMITS = {"Strong": f"resilience_score >= {STRONG_SCORE}", "Moderate": f"resilience_score >= {MODERATE_SCORE}"}
-HEALTH_LABEL = first_label(_FROM_LIMITS, "At Risk")
-EXPLORER_TIER = first_label({**_FROM_LIMITS, "At Risk": "resilience_score IS NOT NULL"})
-MAP_TIER = first_label(
-    {
-        "Stable": f"resilience_score > {STRONG_SCORE}",
-        "Watch": f"resilience_score > {MODERATE_SCORE}",
-        "At Risk": "resilience_score IS NOT NULL",
-    }
-)
-HISTOGRAM_TIER = first_label(
-    {
-        "Strong (70-100)": f"resilience_score > {STRONG_SCORE}",
-        "Moderate (40-70)": f"resilience_score > {MODERATE_SCORE}",
-        "At Risk (0-40)": "resilience_score > 0",
+
+@cache
+def distress_flags() -> Mapping[str, Column]:
+    """Whether each distress rule fires. A missing measure never fires its rule."""
+    return {rule: holds(F.col(measure) < threshold) for rule, (measure, threshold) in DISTRESS_RULES.items()}
+
+
+@cache
+def at_risk() -> Column:
+    """1 if any distress rule fires, else 0."""
+    return any_of(distress_flags().values()).cast("int")
+
+
+@cache
+def score_points() -> Mapping[str, Column]:
+    """The five parts of the resilience score, worth 30, 20, 20, 15 and 15 points."""
+    return {
+        "reserve_points": clip(F.col("reserve_months") / 12, 0, 1) * 30,
+        "diversity_points": clip(1 - F.col("grant_dependency"), 0, 1) * 20,
+        "program_points": clip(F.col("program_expense_ratio"), 0, 1) * 20,
+        "surplus_points": clip(F.col("surplus_margin") * 100, 0, 15),
+        "debt_points": clip((1 - F.col("debt_ratio")) * 15, 0, 15),
     }
-)
-SCORELESS_TIER = first_label(
-    {
-        "Stable": "reserve_months >= 6 AND surplus_margin >= 0",
-        "Watch": "reserve_months >= 3 OR surplus_margin >= -0.05D",
-    },
-    "At Risk",
-)
+
+
+@cache
+def resilience_score() -> Column:
+    """The sum of the points, rounded half to even to one decimal; null if any part is."""
+    return F.rint(row_sum(score_points().values()) * 10) / 10
+
+
+def explorer_tier() -> Column:
+    """Strong from 70 and Moderate from 40; null without a score."""
+    score = F.col("resilience_score")
+    return first_label(
+        {"Strong": score >= STRONG_SCORE, "Moderate": score >= MODERATE_SCORE, "At Risk": score.isNotNull()}
+    )
+
+
+def health_label() -> Column:
+    """Like `explorer_tier`, but cautious about a return without a score."""
+    return F.coalesce(explorer_tier(), F.lit("At Risk"))
+
+
+def map_tier() -> Column:
+    """Stable above 70 and Watch above 40; null without a score."""
+    score = F.col("resilience_score")
+    return first_label({"Stable": score > STRONG_SCORE, "Watch": score > MODERATE_SCORE, "At Risk": score.isNotNull()})
+
+
+def histogram_tier() -> Column:
+    """The range that a score lies in. Ranges exclude their lower end, so a score of 0 is in none."""
+    score = F.col("resilience_score")
+    floors = {"Strong (70-100)": STRONG_SCORE, "Moderate (40-70)": MODERATE_SCORE, "At Risk (0-40)": 0}
+    return first_label({tier: score > floor for tier, floor in floors.items()})
+
+
+def scoreless_tier() -> Column:
+    """A tier from reserves and margin alone, for returns that cannot be scored."""
+    reserves, margin = F.col("reserve_months"), F.col("surplus_margin")
+    return first_label(
+        {"Stable": (reserves >= 6) & (margin >= 0), "Watch": (reserves >= 3) | (margin >= -0.05)}, "At Risk"
+    )

@@ -1,6 +1,11 @@
 """The sector of an organisation, from its activity code or from the words of its mission."""
 
-from ballast.functions.expressions import first_label, literal
+from functools import cache
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ballast.functions.expressions import any_of, first_label, look_up
 
 # The major groups of the National Taxonomy of Exempt Entities, and the sector that each is reported under.
 CODE_SECTORS = {
@@ -48,21 +53,20 @@ MISSION_KEYWORDS = {
 DEFAULT_SECTOR = "Human Services"
 
 
-def major_group(code: str) -> str:
+def major_group(code: str) -> Column:
     """The first character of an activity code that is not white space, upper-cased, whether or not it is a letter."""
-    return rf"upper(regexp_substr({code}, r'\P{{IsWhite_Space}}'))"
+    return F.upper(F.regexp_substr(code, F.lit(r"\P{IsWhite_Space}")))
 
 
-def sector_of_group(group: str) -> str:
-    """The sector of a major group; null for anything but A to Z."""
-    entries = ", ".join(f"{literal(letter)}, {literal(sector)}" for letter, sector in CODE_SECTORS.items())
-    return f"try_element_at(map({entries}), {group})"
+@cache
+def sector_of_group(group: str) -> Column:
+    """The sector of the major group in a column; null for anything but A to Z."""
+    return look_up(group, CODE_SECTORS)
 
 
-def sector_of_mission(lowered_text: str) -> str:
-    """The first sector with a keyword anywhere in lower-cased text, even inside a word."""
-    mentions = {
-        sector: " OR ".join(f"contains({lowered_text}, {literal(word)})" for word in words)
-        for sector, words in MISSION_KEYWORDS.items()
-    }
+@cache
+def sector_of_mission(lowered_mission: str) -> Column:
+    """The first sector with a keyword anywhere in a column of lower-cased text, even inside a word."""
+    text = F.col(lowered_mission)
+    mentions = {sector: any_of(map(text.contains, words)) for sector, words in MISSION_KEYWORDS.items()}
     return first_label(mentions, DEFAULT_SECTOR)

@@ -2,19 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ballast.functions.expressions import double
-from ballast.operators.frames import ALL, derive, group_each_way, summarise
-from ballast.operators.ranks import running_totals
+from ballast.functions.expressions import or_zero
+from ballast.operators.frames import ALL, group_each_way
+from ballast.operators.ranks import running_total
 
-_RATES = {
-    "risk_precision": ("tp", "tp + fp"),
-    "risk_recall": ("tp", "tp + fn"),
-    "risk_f1": ("2 * tp", "2 * tp + fp + fn"),
-    "accuracy": ("tp + tn", "row_count"),
-}
-QUALITY_COLUMNS = ("tp", "fp", "fn", "tn", "auc", *_RATES)
+RATES = ("auc", "risk_precision", "risk_recall", "risk_f1", "accuracy")
+QUALITY_COLUMNS = ("tp", "fp", "fn", "tn", *RATES)
 
 
 def evaluate(rows: DataFrame, predictor: str, by: Sequence[str], threshold: float = 0.5) -> DataFrame:
@@ -24,21 +20,33 @@ def evaluate(rows: DataFrame, predictor: str, by: Sequence[str], threshold: floa
     predictor than another, ties counting half. It comes from a running count over the distinct predictor values,
     so neither are pairs formed nor is the curve thinned out. It is null if a class is absent.
     """
-    tallies = summarise(rows, [*by, predictor], positives="count_if(at_risk = 1)", negatives="count_if(at_risk = 0)")
-    tallies = running_totals(tallies, [predictor], {"negatives_so_far": "negatives"}, by=by)
-    flagged = f"{predictor} > {double(threshold)}"
-    counts = summarise(
-        tallies,
-        by,
-        row_count="sum(positives + negatives)",
-        tp=f"sum(IF({flagged}, positives, 0))",
-        fp=f"sum(IF({flagged}, negatives, 0))",
-        fn=f"sum(IF({flagged}, 0, positives))",
-        tn=f"sum(IF({flagged}, 0, negatives))",
-        auc="try_divide(sum(positives * (negatives_so_far - negatives / 2)), double(sum(positives)) * sum(negatives))",
+    tallies = rows.groupBy(*by, predictor).agg(
+        F.count_if(F.col("at_risk") == 1).alias("positives"), F.count_if(F.col("at_risk") == 0).alias("negatives")
     )
-    rates = {name: f"coalesce(try_divide({part}, {whole}), 0)" for name, (part, whole) in _RATES.items()}
-    return derive(counts, **rates)
+    tallies = running_total(tallies, [predictor], "negatives", "negatives_so_far", by)
+
+    def total_where(condition: Column, tally: Column) -> Column:
+        return F.sum(F.when(condition, tally).otherwise(0))
+
+    positives, negatives, flagged = F.col("positives"), F.col("negatives"), F.col(predictor) > threshold
+    ordered_pairs = F.sum(positives * (F.col("negatives_so_far") - negatives / 2))
+    counts = tallies.groupBy(*by).agg(
+        F.sum(positives + negatives).alias("row_count"),
+        total_where(flagged, positives).alias("tp"),
+        total_where(flagged, negatives).alias("fp"),
+        total_where(~flagged, positives).alias("fn"),
+        total_where(~flagged, negatives).alias("tn"),
+        F.try_divide(ordered_pairs, F.sum(positives).cast("double") * F.sum(negatives)).alias("auc"),
+    )
+
+    tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
+    fractions = {
+        "risk_precision": (tp, tp + fp),
+        "risk_recall": (tp, tp + fn),
+        "risk_f1": (2 * tp, 2 * tp + fp + fn),
+        "accuracy": (tp + tn, "row_count"),
+    }
+    return counts.withColumns({name: or_zero(F.try_divide(*fraction)) for name, fraction in fractions.items()})
 
 
 def evaluate_by_year(rows: DataFrame, predictor: str, threshold: float = 0.5) -> DataFrame:

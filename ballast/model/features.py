@@ -5,11 +5,11 @@ import math
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballast.functions.expressions import double, literal
-from ballast.operators.frames import aliased, derive, profile, summarise
+from ballast.functions.expressions import look_up, named, number, or_zero
+from ballast.operators.frames import profile
 from ballast.operators.quantiles import MEDIAN, panel_quantiles
 from ballast.schema import KEY
 
@@ -50,12 +50,12 @@ class FeatureRecipe:
         found = panel_quantiles(returns, NUMERIC_FEATURES, MEDIAN)
         medians = {name: found[name].median_value or 0.0 for name in NUMERIC_FEATURES}
         moments = profile(
-            derive(returns, **_imputed(medians)),
+            returns.withColumns(_imputed(medians)),
             NUMERIC_FEATURES,
-            mean="coalesce(avg({x}), 0)",
-            deviation="IF(min({x}) < max({x}), stddev_pop({x}), 0)",
+            mean=lambda value: or_zero(F.avg(value)),
+            deviation=lambda value: F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0),
         ).collect()
-        sizes = dict(summarise(returns, ["ntee_group"], size="count(*)").collect())
+        sizes = dict(returns.groupBy("ntee_group").count().collect())
         groups = sorted(group for group in sizes if group is not None)
         shares = {INDICATOR_PREFIX + group: sizes[group] / sum(sizes.values()) for group in groups}
         return cls(
@@ -82,28 +82,27 @@ class FeatureRecipe:
 
     def with_vector(self, returns: DataFrame) -> DataFrame:
         """Add the `features` vector. An activity group that the recipe has not seen sets no indicator."""
-        indicators = {INDICATOR_PREFIX + group: f"int(ntee_group <=> {literal(group)})" for group in self.groups}
+        own_group = F.col("ntee_group")
+        indicators = {INDICATOR_PREFIX + group: own_group.eqNullSafe(group).cast("int") for group in self.groups}
         features = [self._standardised(name, value) for name, value in (_imputed(self.medians) | indicators).items()]
-        return returns.withColumn("features", array_to_vector(F.expr(f"array({', '.join(features)})")))
+        return returns.withColumn("features", array_to_vector(F.array(features)))
 
     def feature_table(self, scored: DataFrame) -> DataFrame:
         """The features as plain columns, with the one indicator that each return sets given by name and value."""
         numbers = {name: self._standardised(name, value) for name, value in _imputed(self.medians).items()}
-        when_set = [f"{literal(group)}, {self._standardised(INDICATOR_PREFIX + group, '1')}" for group in self.groups]
-        indicator = f"try_element_at(CAST(map({', '.join(when_set)}) AS map<string, double>), ntee_group)"
-        return scored.selectExpr(
+        when_set = {group: self._standardised(INDICATOR_PREFIX + group, F.lit(1)) for group in self.groups}
+        indicator = look_up("ntee_group", when_set) if when_set else number(None)
+        return scored.select(
             *KEY,
             "at_risk",
-            *aliased(numbers),
-            f"IF({indicator} IS NULL, NULL, concat({literal(INDICATOR_PREFIX)}, ntee_group)) AS ntee_feature",
-            f"{indicator} AS ntee_value",
+            *named(numbers),
+            F.when(indicator.isNotNull(), F.concat(F.lit(INDICATOR_PREFIX), "ntee_group")).alias("ntee_feature"),
+            indicator.alias("ntee_value"),
         )
 
-    def _standardised(self, name: str, value: str) -> str:
-        if not self.deviations[name]:
-            return double(0)
-        return f"({value} - {double(self.means[name])}) / {double(self.deviations[name])}"
+    def _standardised(self, name: str, value: Column) -> Column:
+        return (value - self.means[name]) / self.deviations[name] if self.deviations[name] else F.lit(0.0)
 
 
-def _imputed(medians: dict[str, float]) -> dict[str, str]:
-    return {name: f"coalesce({name}, {double(median)})" for name, median in medians.items()}
+def _imputed(medians: dict[str, float]) -> dict[str, Column]:
+    return {name: F.coalesce(name, F.lit(median)) for name, median in medians.items()}

@@ -5,16 +5,20 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from ballast.functions.expressions import literal
+from ballast.functions.expressions import holds, look_up
 from ballast.model.classifiers import CANDIDATES, LOGISTIC, RANDOM_FOREST, RiskModel, training_examples
 from ballast.model.evaluation import QUALITY_COLUMNS, evaluate, evaluate_by_year
 from ballast.model.features import MODEL_INPUTS, FeatureRecipe
 from ballast.model.splits import FOLDS, LAST_EARLY_YEAR, with_split
 from ballast.operators.concurrency import together
-from ballast.operators.frames import derive, union_all
-from ballast.sources.scratch import checkpoint
+from ballast.operators.frames import side_by_side, union_all
+from ballast.sources.scratch import checkpoint, stage
+
+# A model is fit for use when it exceeds all of these.
+ACCEPTANCE_TARGETS = {"auc": 0.75, "risk_precision": 0.60, "risk_recall": 0.70, "risk_f1": 0.65, "cv_auc_mean": 0.72}
 
 
 @dataclass(frozen=True)
@@ -28,22 +32,23 @@ class Selection:
 
 def select_model(scored: DataFrame, candidates: Sequence[str] = CANDIDATES) -> Selection:
     """Fit the candidates side by side on the training rows. The highest test AUC wins, the first named on ties."""
-    returns = scored.selectExpr(*MODEL_INPUTS)
-    recipe, split = together(scored.sparkSession, partial(FeatureRecipe.fit, returns), partial(with_split, returns))
+    spark = scored.sparkSession
+    returns = stage(scored.select(*MODEL_INPUTS))
+    recipe, split = together(spark, partial(FeatureRecipe.fit, returns), partial(with_split, returns))
     examples = training_examples(recipe, split)
-    train, test = examples.where("split_name = 'train'"), examples.where("split_name = 'test'")
-    models = together(scored.sparkSession, *(partial(RiskModel.fit, name, recipe, train) for name in candidates))
+    train, test = (examples.where(F.col("split_name") == name) for name in ("train", "test"))
+    models = together(spark, *(partial(RiskModel.fit, name, recipe, train) for name in candidates))
 
-    predictions = union_all(derive(model.predict(test), model=literal(model.name)) for model in models)
+    predictions = union_all(model.predict(test).withColumn("model", F.lit(model.name)) for model in models)
     results = checkpoint(evaluate(predictions, "risk_probability", ["model"]))
     areas = {row.model: row.auc for row in results.collect()}
     best = max(models, key=lambda model: areas.get(model.name) or 0)
-    comparison = results.selectExpr(
+    comparison = results.select(
         "model",
-        f"bigint({train.count()}) AS train_rows",
-        "row_count AS test_rows",
+        F.lit(train.count()).cast("bigint").alias("train_rows"),
+        F.col("row_count").alias("test_rows"),
         *QUALITY_COLUMNS,
-        f"model = {literal(best.name)} AS is_best",
+        (F.col("model") == best.name).alias("is_best"),
     )
     return Selection(best, comparison, examples)
 
@@ -53,40 +58,53 @@ def cross_validate(selection: Selection) -> DataFrame:
     best, examples = selection.best, selection.examples
 
     def held_out(fold: int) -> DataFrame:
-        model = RiskModel.fit(best.name, best.recipe, examples.where(f"fold_no != {fold}"))
-        return model.predict(examples.where(f"fold_no = {fold}"))
+        in_fold = F.col("fold_no") == fold
+        return RiskModel.fit(best.name, best.recipe, examples.where(~in_fold)).predict(examples.where(in_fold))
 
     predictions = together(examples.sparkSession, *(partial(held_out, fold) for fold in range(1, FOLDS + 1)))
-    return evaluate(union_all(predictions), "risk_probability", ["fold_no"]).selectExpr(
+    all_folds = Window.partitionBy()
+    return evaluate(union_all(predictions), "risk_probability", ["fold_no"]).select(
         "fold_no",
-        f"{literal(best.name)} AS model",
-        "sum(row_count) OVER () - row_count AS train_rows",
-        "row_count AS test_rows",
+        F.lit(best.name).alias("model"),
+        (F.sum("row_count").over(all_folds) - F.col("row_count")).alias("train_rows"),
+        F.col("row_count").alias("test_rows"),
         "auc",
-        "avg(auc) OVER () AS auc_mean",
-        "stddev_pop(auc) OVER () AS auc_std",
+        F.avg("auc").over(all_folds).alias("auc_mean"),
+        F.stddev_pop("auc").over(all_folds).alias("auc_std"),
+    )
+
+
+def acceptance(comparison: DataFrame, folds: DataFrame) -> DataFrame:
+    """The winner's test and cross-validation results against `ACCEPTANCE_TARGETS`, one row per measure."""
+    figures = side_by_side(comparison.where("is_best"), folds.agg(F.avg("auc").alias("cv_auc_mean")))
+    return (
+        figures.unpivot("model", list(ACCEPTANCE_TARGETS), "measure", "value")
+        .withColumn("target", look_up("measure", ACCEPTANCE_TARGETS))
+        .withColumn("is_met", holds(F.col("value") > F.col("target")))
     )
 
 
 def validate_over_time(scored: DataFrame, last_early_year: int = LAST_EARLY_YEAR) -> DataFrame:
     """Test, per later year and overall, a forest that has learned from the early years alone, recipe included."""
-    returns = scored.selectExpr(*MODEL_INPUTS)
-    past, future = returns.where(f"tax_year <= {last_early_year}"), returns.where(f"tax_year > {last_early_year}")
+    returns = stage(scored.select(*MODEL_INPUTS))
+    is_early = F.col("tax_year") <= last_early_year
+    past = returns.where(is_early)
     model = _fit_on_all(RANDOM_FOREST, past)
-    return evaluate_by_year(model.score(future), "risk_probability").selectExpr(
+    return evaluate_by_year(model.score(returns.where(~is_early)), "risk_probability").select(
         "period_name",
-        f"bigint({past.count()}) AS train_rows",
-        "row_count AS test_rows",
-        "tp + fn AS at_risk_rows",
+        F.lit(past.count()).cast("bigint").alias("train_rows"),
+        F.col("row_count").alias("test_rows"),
+        (F.col("tp") + F.col("fn")).alias("at_risk_rows"),
         *QUALITY_COLUMNS,
     )
 
 
 def logistic_weights(scored: DataFrame) -> DataFrame:
     """The intercept and each standardised feature's weight in the balanced logistic model; none for a single class."""
+    returns = stage(scored.select(*MODEL_INPUTS))
     weights = {}
-    if scored.selectExpr("min(at_risk) < max(at_risk)").first()[0]:
-        model = _fit_on_all(LOGISTIC, scored.selectExpr(*MODEL_INPUTS))
+    if returns.agg(F.min("at_risk") < F.max("at_risk")).first()[0]:
+        model = _fit_on_all(LOGISTIC, returns)
         weights = dict(zip(model.recipe.names, model.classifier.coefficients.toArray(), strict=True))
         weights["intercept"] = model.classifier.intercept
     schema = pa.schema({"feature": pa.string(), "weight": pa.float64()})

@@ -1,9 +1,9 @@
 """Which returns train a model and which test it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ballast.operators.frames import derive
-from ballast.operators.ranks import running_totals
+from ballast.operators.ranks import number_rows
 from ballast.operators.selection import SEED, random_draw
 from ballast.schema import KEY
 
@@ -20,10 +20,10 @@ def with_split(scored: DataFrame, seed: int = SEED) -> DataFrame:
     Each class is put in a random order that depends only on the keys and the seed. Its first fifth is for testing,
     and its rows are dealt to the folds in turn.
     """
-    drawn = derive(scored, draw=random_draw(KEY, seed))
-    numbered = running_totals(drawn, ["draw", *KEY], {"draw_no": "1"}, {"class_size": "1"}, by=["at_risk"])
-    return numbered.selectExpr(
+    numbered = number_rows(scored.withColumn("draw", random_draw(KEY, seed)), ["draw", *KEY], "draw_no", ["at_risk"])
+    draw_no = F.col("draw_no")
+    return numbered.select(
         *scored.columns,
-        f"IF(draw_no <= rint(class_size / {TEST_ONE_IN}), 'test', 'train') AS split_name",
-        f"int((draw_no - 1) % {FOLDS} + 1) AS fold_no",
+        F.when(draw_no <= F.rint(F.col("group_size") / TEST_ONE_IN), "test").otherwise("train").alias("split_name"),
+        ((draw_no - 1) % FOLDS + 1).cast("int").alias("fold_no"),
     )

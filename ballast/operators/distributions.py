@@ -2,11 +2,12 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballast.functions.expressions import double
-from ballast.operators.frames import broadcast_if_small, derive, summarise, unpivot
+from ballast.functions.expressions import or_zero
+from ballast.operators.frames import count_by, unpivot_metrics
+from ballast.operators.joins import broadcast_if_small
 from ballast.operators.quantiles import exact_quantiles
 from ballast.sources.scratch import checkpoint
 
@@ -21,47 +22,49 @@ def histograms(values: DataFrame, ranges: DataFrame) -> DataFrame:
 
     `ranges` has one row per histogram: its `metric`, `low`, `high` and number of `bins`, and any other columns that
     name it. Values beyond the range count at its ends. A bin holds its lower edge; the last also holds its upper.
+    A range of a single value is widened by a half on each side.
     """
     names = [name for name in ranges.columns if name not in ("low", "high", "bins")]
-    margin = "IF(low = high, 0.5D, 0)"
-    ranges = checkpoint(derive(ranges, start=f"low - {margin}", stop=f"high + {margin}", width="(stop - start) / bins"))
+    low, high, bins, start, stop, bin_no = map(F.col, ("low", "high", "bins", "start", "stop", "bin_no"))
+    margin = F.when(low == high, 0.5).otherwise(0)
+    ranges = ranges.withColumns({"start": low - margin, "stop": high + margin})
+    ranges = checkpoint(ranges.withColumn("width", (stop - start) / bins))
+
+    def edge(no: Column) -> Column:
+        return start + no * F.col("width")
 
     # Division can be one bin off for a value on an edge, so the guess is checked against the edges themselves.
-    binned = derive(
-        values.where("value IS NOT NULL").join(broadcast_if_small(ranges, ranges.count()), "metric"),
-        held="least(greatest(value, low), high)",
-        guess="int(least(try_divide(held - start, width), bins - 1))",
-        bin_no="least(bins, guess + int(held >= start + guess * width) + int(held >= start + (guess + 1) * width))",
-    )
-    counts = summarise(binned, [*names, "bin_no"], row_count="count(*)")
-    all_bins = derive(ranges, bin_no="explode(sequence(1, bins))")
-    return all_bins.join(counts, [*names, "bin_no"], "left").selectExpr(
+    held = F.least(F.greatest("value", low), high)
+    guess = F.least(F.try_divide(held - start, "width"), bins - 1).cast("int")
+    checked = F.least(bins, guess + (held >= edge(guess)).cast("int") + (held >= edge(guess + 1)).cast("int"))
+    charted = values.where(F.isnotnull("value")).join(broadcast_if_small(ranges, ranges.count()), "metric")
+    counts = count_by(charted.withColumn("bin_no", checked), [*names, "bin_no"])
+
+    all_bins = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(1), bins)))
+    return all_bins.join(counts, [*names, "bin_no"], "left").select(
         *names,
         "bin_no",
-        "start + (bin_no - 1) * width AS bin_low",
-        "IF(bin_no = bins, stop, start + bin_no * width) AS bin_high",
-        "coalesce(row_count, 0) AS row_count",
+        edge(bin_no - 1).alias("bin_low"),
+        F.when(bin_no == bins, stop).otherwise(edge(bin_no)).alias("bin_high"),
+        or_zero("row_count").alias("row_count"),
     )
 
 
 def box_stats(rows: DataFrame, metrics: Iterable[str], by: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers and the number of outliers, for each group and `metric` that has values."""
-    metrics = list(metrics)
-    reach = f"{double(FENCE_DISTANCE)} * (q3 - q1)"
-    boxes = derive(
-        exact_quantiles(rows, metrics, BOX_QUARTILES, by),
-        fence_low=f"q1 - {reach} - {double(FENCE_TOLERANCE)}",
-        fence_high=f"q3 + {reach} + {double(FENCE_TOLERANCE)}",
-    )
-    values = unpivot(rows, metrics, by).where("value IS NOT NULL").join(broadcast_if_small(boxes), [*by, "metric"])
-    return summarise(
-        derive(values, inlier="IF(value BETWEEN fence_low AND fence_high, value, NULL)"),
-        [*by, "metric"],
-        value_count="count(*)",
-        **{quartile: f"first({quartile})" for quartile in BOX_QUARTILES},
-        whisker_low="least(min(inlier), first(q1))",
-        whisker_high="greatest(max(inlier), first(q3))",
-        outlier_count="count_if(inlier IS NULL)",
+    metrics, keys = list(metrics), [*by, "metric"]
+    quartiles = broadcast_if_small(exact_quantiles(rows, metrics, BOX_QUARTILES, by).drop("value_count"))
+    values = unpivot_metrics(rows, metrics, by).where(F.isnotnull("value")).join(quartiles, keys)
+
+    value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
+    reach = (q3 - q1) * FENCE_DISTANCE
+    inlier = F.when(value.between(q1 - reach - FENCE_TOLERANCE, q3 + reach + FENCE_TOLERANCE), value)
+    return values.groupBy(keys).agg(
+        F.count("*").alias("value_count"),
+        *(F.first(quartile).alias(quartile) for quartile in BOX_QUARTILES),
+        F.least(F.min(inlier), F.first(q1)).alias("whisker_low"),
+        F.greatest(F.max(inlier), F.first(q3)).alias("whisker_high"),
+        F.count_if(inlier.isNull()).alias("outlier_count"),
     )
 
 
@@ -75,13 +78,17 @@ def quantile_bins(rows: DataFrame, metrics: Iterable[str], bins: int, keep: Sequ
         raise ValueError(f"Quantiles are taken in thousandths, which {bins} bins do not divide")
     metrics = list(metrics)
     points = {f"edge_{no}": no * 1000 // bins for no in range(bins + 1)}
-    edges = derive(exact_quantiles(rows, metrics, points), edges=f"array_distinct(array({', '.join(points)}))")
-    intervals = derive(edges, bin_no="explode(sequence(1, greatest(array_size(edges) - 1, 1)))").selectExpr(
-        "metric AS binned_metric",
-        "bin_no",
-        "edges[bin_no - 1] AS bin_low",
-        "coalesce(get(edges, bin_no), edges[0]) AS bin_high",
+    value, bin_no = F.col("value"), F.col("bin_no")
+    intervals = (
+        exact_quantiles(rows, metrics, points)
+        .withColumn("edges", F.array_distinct(F.array(*points)))
+        .withColumn("bin_no", F.explode(F.sequence(F.lit(1), F.greatest(F.array_size("edges") - 1, F.lit(1)))))
+        .select(
+            "metric",
+            "bin_no",
+            F.get("edges", bin_no - 1).alias("bin_low"),
+            F.coalesce(F.get("edges", bin_no), F.get("edges", 0)).alias("bin_high"),
+        )
     )
-    falls_within = F.expr("metric = binned_metric AND value <= bin_high AND (value > bin_low OR bin_no = 1)")
-    intervals = broadcast_if_small(intervals, len(metrics) * bins)
-    return unpivot(rows, metrics, keep).join(intervals, falls_within).drop("binned_metric")
+    candidates = unpivot_metrics(rows, metrics, keep).join(broadcast_if_small(intervals, len(metrics) * bins), "metric")
+    return candidates.where((value <= F.col("bin_high")) & ((value > F.col("bin_low")) | (bin_no == 1)))

@@ -1,62 +1,53 @@
-"""Shorthand for applying named SQL expressions to DataFrames, and joins that check size before they broadcast."""
+"""Reshaping and combining tables."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballast.functions.expressions import literal
-from ballast.session import broadcast_rows
-from ballast.sources.scratch import checkpoint
+from ballast.functions.expressions import named
 
 GROUP = ("group_kind", "group_name")
 ALL = "all"
 
 
-def aliased(expressions: Mapping[str, str]) -> list[str]:
-    """Write named expressions as the items of a select list."""
-    return [f"{expression} AS {name}" for name, expression in expressions.items()]
-
-
-def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
-    """Add or replace columns. An expression may use the new columns named before it."""
-    replaced = [name for name in rows.columns if name in columns]
-    return rows.selectExpr(f"* EXCEPT ({', '.join(replaced)})" if replaced else "*", *aliased(columns))
+def unpivot_metrics(rows: DataFrame, metrics: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:
+    """Turn numeric columns into rows of `metric` and `value`, nulls included."""
+    return rows.unpivot(list(keep), list(metrics), "metric", "value")
 
 
-def summarise(rows: DataFrame, by: Iterable[str] = (), /, **measures: str) -> DataFrame:
-    """Aggregate by some columns, or over all rows. A measure may use the measures named before it."""
-    return rows.groupBy(*by).agg(*map(F.expr, aliased(measures)))
+def group_each_way(rows: DataFrame, kinds: Iterable[str]) -> DataFrame:
+    """Repeat each row per grouping column, as `group_kind` and `group_name`. The kind 'all' groups everything."""
+    names = {kind: ALL if kind == ALL else F.col(kind).cast("string") for kind in kinds}
+    return rows.unpivot(rows.columns, named(names), *GROUP)
 
 
-def expand(rows: DataFrame, variants: Iterable[Mapping[str, str]], keep: Iterable[str] = ("*",)) -> DataFrame:
-    """Turn each row into one row per variant, in a single scan. All variants name the same columns."""
-    structs = ", ".join(f"struct({', '.join(aliased(variant))})" for variant in variants)
-    return rows.selectExpr(*keep, f"inline(array({structs}))")
+def profile(
+    rows: DataFrame, metrics: Iterable[str], by: Iterable[str] = (), /, **measures: Callable[[Column], Column]
+) -> DataFrame:
+    """Take the same aggregates of several numeric columns in one pass, giving a row per group and `metric`.
 
+    The rows are aggregated first, and only the totals are unpivoted.
+    """
 
-def unpivot(rows: DataFrame, metrics: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:
-    """Turn numeric columns into rows of `metric` and `value`, nulls included."""
-    return expand(rows, [{"metric": literal(metric), "value": f"double({metric})"} for metric in metrics], keep)
+    def measured(metric: str) -> Column:
+        value = F.col(metric).cast("double")
+        return F.struct(*named({name: measure(value) for name, measure in measures.items()})).alias(metric)
 
+    metrics, by = list(metrics), list(by)
+    totals = rows.groupBy(*by).agg(*map(measured, metrics))
+    return totals.unpivot(by, metrics, "metric", "measures").select(*by, "metric", "measures.*")
 
-def group_each_way(rows: DataFrame, kinds: Iterable[str]) -> DataFrame:
-    """Repeat each row per grouping column, as `group_kind` and `group_name`. The kind 'all' groups everything."""
-    names = {kind: literal(ALL) if kind == ALL else f"string({kind})" for kind in kinds}
-    return expand(rows, [{"group_kind": literal(kind), "group_name": name} for kind, name in names.items()])
 
+def sum_by(rows: DataFrame, by: Iterable[str], amounts: Iterable[str]) -> DataFrame:
+    """Add up columns per group, keeping their names."""
+    return rows.groupBy(*by).agg(*(F.sum(amount).alias(amount) for amount in amounts))
 
-def profile(rows: DataFrame, metrics: Iterable[str], by: Iterable[str] = (), /, **measures: str) -> DataFrame:
-    """Take the same measures of several columns in one pass, giving a row per group and `metric`.
 
-    In a measure, `{x}` stands for the column. The rows are aggregated first and only the totals are unpivoted.
-    """
-    metrics, by = list(metrics), list(by)
-    template = f"struct({', '.join(aliased(measures))})"
-    totals = summarise(rows, by, **{f"{metric}_profile": template.format(x=metric) for metric in metrics})
-    variants = [{"metric": literal(metric), "measures": f"{metric}_profile"} for metric in metrics]
-    return expand(totals, variants, by).selectExpr(*by, "metric", "measures.*")
+def count_by(rows: DataFrame, by: Iterable[str], name: str = "row_count") -> DataFrame:
+    """Count the rows of each group."""
+    return rows.groupBy(*by).agg(F.count("*").alias(name))
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -67,19 +58,9 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def side_by_side(*facts: DataFrame) -> DataFrame:
     """Combine tables of at most one row, with different columns, into a single row without a join."""
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
-    return summarise(stacked, **{name: f"max({name})" for name in stacked.columns})
+    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
-def fits_broadcast(table: DataFrame, row_bound: int | None = None) -> bool:
-    """Whether a table is within the broadcast limit, going by a known bound on its rows or else by counting them."""
-    return (table.count() if row_bound is None else row_bound) <= broadcast_rows(table.sparkSession)
-
-
-def broadcast_if_small(table: DataFrame, row_bound: int | None = None) -> DataFrame:
-    """Prepare the smaller side of a join: broadcast within the limit, and left to a shuffle join beyond it.
-
-    Without a known `row_bound`, the table is computed once, so that counting it does not repeat the work.
-    """
-    if row_bound is None:
-        table = checkpoint(table)
-    return F.broadcast(table) if fits_broadcast(table, row_bound) else table
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """Add a row of nulls. Aggregates of values skip it, but it gives each unpivoted column a group in an empty table."""
+    return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)

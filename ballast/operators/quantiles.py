@@ -2,11 +2,12 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
-from ballast.functions.expressions import double, literal
-from ballast.operators.frames import aliased, broadcast_if_small, derive, expand, profile, summarise
-from ballast.operators.slices import groups_fit_tasks, slice_by_value
+from ballast.operators.frames import profile
+from ballast.operators.joins import broadcast_if_small
+from ballast.operators.slices import groups_fit_tasks, numbered_values, slice_by_value
 
 MEDIAN = {"median_value": 500}
 
@@ -22,14 +23,17 @@ def exact_quantiles(
     Nulls are skipped, and a metric without values has null quantiles. A quantile lies at position (n - 1) * q of the
     sorted values, interpolated linearly. Positions are worked out in whole numbers, so that rounding never moves a
     quantile off a value that it should equal. Group keys must not be null.
+
+    Groups are sorted whole only after a check that each fits a task; otherwise they are sliced first.
     """
-    metrics = list(metrics)
+    metrics, per_milles = list(metrics), F.lit(list(points.values()))
     if groups_fit_tasks(rows, by):
-        found = profile(rows, metrics, by, total="count({x})", ordered="sort_array(collect_list(double({x})))")
+        found = profile(rows, metrics, by, ordered=lambda value: F.sort_array(F.collect_list(value)))
+        found = found.withColumn("total", F.array_size("ordered").cast("bigint"))
     else:
-        found = _select_neighbours(rows, metrics, points.values(), by)
-    quantiles = {name: _interpolate(per_mille) for name, per_mille in points.items()}
-    return found.selectExpr(*by, "metric", "total AS value_count", *aliased(quantiles))
+        found = _select_neighbours(rows, metrics, per_milles, by)
+    found = found.withColumns({"value_count": F.col("total"), "quantiles": F.transform(per_milles, _interpolate)})
+    return _one_column_per_point(found, points, by)
 
 
 def panel_quantiles(rows: DataFrame, metrics: Iterable[str], points: Mapping[str, int]) -> dict[str, Row]:
@@ -40,47 +44,64 @@ def panel_quantiles(rows: DataFrame, metrics: Iterable[str], points: Mapping[str
 def medians_by(rows: DataFrame, by: Sequence[str], /, **metrics: str) -> DataFrame:
     """One row per group, with the exact median of each given column under its new name."""
     medians = exact_quantiles(rows, metrics.values(), MEDIAN, by)
-    picks = {name: f"max(median_value) FILTER (WHERE metric = {literal(metric)})" for name, metric in metrics.items()}
-    return summarise(medians, by, **picks)
+    return medians.groupBy(*by).agg(
+        *(F.max(F.when(medians.metric == metric, medians.median_value)).alias(name) for name, metric in metrics.items())
+    )
 
 
 def approximate_quantiles(
     rows: DataFrame, metrics: Iterable[str], points: Mapping[str, int], rank_error: float, by: Sequence[str] = ()
 ) -> DataFrame:
     """Like `exact_quantiles`, but from mergeable sketches in a single pass, within a share of the ranks."""
-    shares = ", ".join(double(per_mille / 1000) for per_mille in points.values())
-    sketch = f"percentile_approx(double({{x}}), array({shares}), {round(SKETCH_MARGIN / rank_error)})"
-    found = profile(rows, metrics, by, value_count="count({x})", estimates=sketch)
-    estimates = {name: f"estimates[{index}]" for index, name in enumerate(points)}
-    return found.selectExpr(*by, "metric", "value_count", *aliased(estimates))
+    shares = F.lit([per_mille / 1000 for per_mille in points.values()])
+    accuracy = round(SKETCH_MARGIN / rank_error)
+    found = profile(
+        rows, metrics, by, value_count=F.count, quantiles=lambda value: F.percentile_approx(value, shares, accuracy)
+    )
+    return _one_column_per_point(found, points, by)
+
 
+def _one_column_per_point(found: DataFrame, points: Iterable[str], by: Sequence[str]) -> DataFrame:
+    columns = (F.get("quantiles", index).alias(name) for index, name in enumerate(points))
+    return found.select(*by, "metric", "value_count", *columns)
 
-def _neighbour_positions(per_mille: int) -> tuple[str, str]:
-    return f"(total - 1) * {per_mille} DIV 1000", f"((total - 1) * {per_mille} + 999) DIV 1000"
 
+def _locate(per_mille: Column) -> tuple[Column, Column, Column]:
+    """The positions on either side of a quantile among `total` values, and the weight of the upper one."""
+    thousandths = (F.col("total") - 1) * per_mille
+    below, remainder = F.call_function("div", thousandths, F.lit(1000)), thousandths % 1000
+    return below, below + (remainder > 0).cast("int"), remainder / 1000
 
-def _interpolate(per_mille: int) -> str:
+
+def _interpolate(per_mille: Column) -> Column:
     """Read a quantile from `ordered`, an array or map that gives the value at a position."""
-    below, above = (f"ordered[{position}]" for position in _neighbour_positions(per_mille))
-    weight = f"((total - 1) * {per_mille} % 1000 / 1000)"
-    return f"IF(total > 0, least(greatest({below} * (1 - {weight}) + {above} * {weight}, {below}), {above}), NULL)"
+    *positions, weight = _locate(per_mille)
+    below, above = (F.col("ordered")[position] for position in positions)
+    return F.when(F.col("total") > 0, F.least(F.greatest(below * (1 - weight) + above * weight, below), above))
 
 
-def _select_neighbours(rows: DataFrame, metrics: list[str], per_milles: Iterable[int], by: Sequence[str]) -> DataFrame:
+def _select_neighbours(rows: DataFrame, metrics: list[str], per_milles: Column, by: Sequence[str]) -> DataFrame:
     """Find the values on either side of each quantile, sorting only the slices that hold them."""
+    before, low, high = F.col("before"), F.col("low"), F.col("high")
+    positions = F.flatten(F.transform(per_milles, lambda per_mille: F.array(*_locate(per_mille)[:2])))
+    held = F.filter(F.array_distinct(positions), lambda position: (position - before).between(0, F.col("size") - 1))
+
     keys = [*by, "metric_no"]
-    values = expand(rows, [{"metric_no": str(no), "value": f"double({x})"} for no, x in enumerate(metrics)], by)
-    positions = ", ".join(position for per_mille in per_milles for position in _neighbour_positions(per_mille))
-    held = f"filter(array_distinct(array({positions})), position -> position - before BETWEEN 0 AND size - 1)"
-    cut = slice_by_value(values, keys, wanted=f"array_size({held}) > 0")
-
-    varied = broadcast_if_small(cut.slices.where("low < high").selectExpr(*cut.path), cut.slice_count)
-    members = summarise(
-        cut.values.join(varied, cut.path, "left_semi"), cut.path, members="sort_array(collect_list(value))"
+    cut = slice_by_value(numbered_values(rows, metrics, by), keys, wanted=F.array_size(held) > 0)
+    varied = broadcast_if_small(cut.slices.where(low < high).select(cut.path), cut.slice_count)
+    members = (
+        cut.values.join(varied, cut.path, "left_semi")
+        .groupBy(cut.path)
+        .agg(F.sort_array(F.collect_list("value")).alias("members"))
     )
-    picks = derive(
-        cut.slices.join(members.hint("merge"), cut.path, "left"),
-        picks=f"transform({held}, position -> (position, IF(low = high, low, members[position - before])))",
+
+    def entry(position: Column) -> Column:
+        return F.struct(position, F.when(low == high, low).otherwise(F.col("members")[position - before]))
+
+    return (
+        cut.slices.join(members.hint("merge"), cut.path, "left")
+        .withColumn("entries", F.transform(held, entry))
+        .groupBy(keys)
+        .agg(F.max("total").alias("total"), F.map_from_entries(F.flatten(F.collect_list("entries"))).alias("ordered"))
+        .withColumn("metric", F.get(F.lit(metrics), "metric_no"))
     )
-    found = summarise(picks, keys, total="max(total)", ordered="map_from_entries(flatten(collect_list(picks)))")
-    return derive(found, metric=f"array({', '.join(map(literal, metrics))})[metric_no]")

@@ -1,13 +1,13 @@
-"""Percentile ranks, row numbers and running totals that never send a whole group through one task."""
+"""Percentile ranks, row numbers and running totals that never send an unbounded group through one task."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ballast.functions.expressions import over
-from ballast.operators.frames import aliased, broadcast_if_small, derive, expand, summarise
-from ballast.operators.slices import Slicing, groups_fit_tasks, slice_by_value
+from ballast.functions.expressions import ColumnOrName, or_zero
+from ballast.operators.joins import attach, broadcast_if_small
+from ballast.operators.slices import Slicing, groups_fit_tasks, numbered_values, slice_by_value
 from ballast.sources.scratch import stage
 
 
@@ -20,62 +20,81 @@ def percentile_ranks(
     Nulls are not counted and get no rank. `key` must identify a row, and neither it nor `by` may hold nulls.
     """
     if by and groups_fit_tasks(rows, by):
-        sizes = {name: f"count({metric}) {over(by)}" for name, metric in ranks.items()}
-        shares = {name: f"{_mean_rank(metric, by)} / nullif({sizes[name]}, 0)" for name, metric in ranks.items()}
-        return derive(rows, **shares)
-
-    variants = [{"metric_no": str(no), "value": f"double({metric})"} for no, metric in enumerate(ranks.values())]
-    values = expand(rows, variants, dict.fromkeys([*key, *by])).where("value IS NOT NULL")
+        group = Window.partitionBy(*by)
+        return rows.withColumns(
+            {
+                name: F.when(F.isnotnull(metric), _mean_rank(metric, group) / F.count(metric).over(group))
+                for name, metric in ranks.items()
+            }
+        )
+
+    values = numbered_values(rows, ranks.values(), dict.fromkeys([*key, *by])).where(F.isnotnull("value"))
     ranked = _rank_slices(slice_by_value(values, [*by, "metric_no"]), key)
-    picks = {name: f"max(IF(metric_no = {no}, pctile, NULL))" for no, name in enumerate(ranks)}
-    return rows.join(summarise(ranked, key, **picks).hint("merge"), list(key), "left")
+    picks = (F.max(F.when(ranked.metric_no == no, ranked.pctile)).alias(name) for no, name in enumerate(ranks))
+    # The ranks of a row come from different tasks, so there is nothing to combine before this shuffle.
+    return attach(rows, ranked.repartition(*key).groupBy(*key).agg(*picks), key)
 
 
-def _mean_rank(value: str, by: Sequence[str]) -> str:
+def _mean_rank(value: str, group: WindowSpec) -> Column:
     """Halfway between the first and last positions of a value; a count over a range frame includes its equals."""
-    window = over(by, f"{value} NULLS LAST")
-    return f"IF({value} IS NULL, NULL, (rank() {window} + count(*) {window}) / 2)"
+    in_order = group.orderBy(F.asc_nulls_last(value))
+    return (F.rank().over(in_order) + F.count("*").over(in_order)) / 2
 
 
 def _rank_slices(cut: Slicing, key: Sequence[str]) -> DataFrame:
-    """Sort within slices. A slice of one repeated value is ranked from its counts alone, without a shuffle."""
+    """Sort within slices. A slice of one repeated value is ranked from its counts alone, without a sort."""
 
-    def ranked(slices: DataFrame, rank_in_slice: str) -> DataFrame:
+    def ranked(slices: DataFrame, rank_in_slice: Column) -> DataFrame:
         located = cut.values.join(broadcast_if_small(slices, cut.slice_count), cut.path)
-        return located.selectExpr(*key, "metric_no", f"(before + {rank_in_slice}) / total AS pctile")
+        return located.select(*key, "metric_no", ((F.col("before") + rank_in_slice) / F.col("total")).alias("pctile"))
 
-    by_sorting = _mean_rank("value", cut.path)
+    # With the finest part first, the sort tells most rows apart by its first column.
+    by_sorting = _mean_rank("value", Window.partitionBy(cut.path[::-1]))
     if not cut.oversized_count:
         return ranked(cut.slices, by_sorting)
-    return ranked(cut.slices.where("low < high"), by_sorting).unionByName(
-        ranked(cut.slices.where("low = high"), "(size + 1) / 2")
-    )
+    varied = F.col("low") < F.col("high")
+    by_counting = (F.col("size") + 1) / 2
+    return ranked(cut.slices.where(varied), by_sorting).unionByName(ranked(cut.slices.where(~varied), by_counting))
 
 
-def running_totals(
-    rows: DataFrame,
-    order: Sequence[Column | str],
-    running: Mapping[str, str],
-    overall: Mapping[str, str] | None = None,
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Add sums of expressions up to and including each row (`running`), and over its whole group (`overall`).
+def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of each group from 1, and add the `group_size`.
 
-    A running total of 1 numbers the rows. `order` must leave no ties within a group, and `by` may not hold nulls.
-    The rows are spread over the cluster by range and summed within each range; then each range is raised by the
-    totals of those before it.
+    `order` must leave no ties within a group, and `by` may not hold nulls. The rows are sorted across the cluster
+    by range; then the positions within each range are raised by the sizes of the ranges before it.
     """
-    overall = overall or {}
+    ranged = _sorted_ranges(rows, order, by)
+    return _with_range_offsets(ranged, by, name).drop("range_no", "position")
+
+
+def running_total(
+    rows: DataFrame, order: Sequence[ColumnOrName], amount: str, name: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Like `number_rows` with the name `row_no`; also sums `amount` up to each row, and in all as `group_total`."""
+    ranged = _sorted_ranges(rows, order, by)
+    so_far = Window.partitionBy(*by, "range_no").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    raised = _with_range_offsets(ranged, by, "row_no", amount)
+    totals = raised.withColumn(name, F.col("amount_before") + F.sum(amount).over(so_far))
+    return totals.drop("range_no", "position", "amount_before")
+
+
+def _sorted_ranges(rows: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str]) -> DataFrame:
+    """Range bounds come from a sample, so the outcome is stored before two passes rely on it."""
+    in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    return stage(in_order.withColumns({"range_no": F.spark_partition_id(), "position": F.monotonically_increasing_id()}))
+
+
+def _with_range_offsets(ranged: DataFrame, by: Sequence[str], number: str, amount: str | None = None) -> DataFrame:
     keys = [*by, "range_no"]
-    within_range = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranged = derive(rows.repartitionByRange(*by, *order), range_no="spark_partition_id()")
-    # Range bounds come from a sample, so they are stored before two passes rely on them.
-    ranged = stage(ranged.withColumns({name: F.expr(f"sum({x})").over(within_range) for name, x in running.items()}))
-
-    sums = summarise(ranged, keys, **{f"{name}_sum": f"sum({x})" for name, x in {**running, **overall}.items()})
-    earlier = over(by, "range_no", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    starts = {f"{name}_start": f"coalesce(sum({name}_sum) {earlier}, 0)" for name in running}
-    totals = {name: f"sum({name}_sum) {over(by)}" for name in overall}
-    offsets = broadcast_if_small(sums.selectExpr(*keys, *aliased(starts), *aliased(totals)))
-    raised = derive(ranged.join(offsets, keys), **{name: f"{name}_start + {name}" for name in running})
-    return raised.drop("range_no", *starts)
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
+    size = F.count("*")
+    offsets = [
+        (or_zero(F.sum(size).over(earlier)) + 1 - F.min("position")).alias(number),
+        F.sum(size).over(group).alias("group_size"),
+    ]
+    if amount:
+        offsets.append(or_zero(F.sum(F.sum(amount)).over(earlier)).alias("amount_before"))
+        offsets.append(F.sum(F.sum(amount)).over(group).alias("group_total"))
+    raised = ranged.join(broadcast_if_small(ranged.groupBy(keys).agg(*offsets)), keys)
+    return raised.withColumn(number, F.col(number) + F.col("position"))

@@ -2,32 +2,35 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from ballast.functions.expressions import over
-from ballast.operators.frames import broadcast_if_small, derive, summarise
+from ballast.functions.expressions import ColumnOrName
+from ballast.operators.frames import count_by
+from ballast.operators.joins import broadcast_if_small
 
 SEED = 42
-HEATS = 256
+SALTS = 256
 
 
-def first_rows(rows: DataFrame, by: Sequence[str], order: str, count: int) -> DataFrame:
+def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """Keep the first `count` rows of each group, numbered from 1 in `list_rank`. `order` must leave no ties.
 
-    Spark trims each group before the shuffle, but every input task still sends its own candidates. They meet in
-    heats first, so the task that decides a group sees at most HEATS * count rows, however many tasks there are.
+    Spark trims each group before the shuffle, but every input task still sends its own candidates. These are first
+    trimmed per salt, so the task that decides a group sees at most SALTS * count rows, however many tasks there are.
     """
 
-    def leaders(field: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return derive(field, list_rank=f"row_number() {over(keys, order)}").where(f"list_rank <= {count}")
+    def leaders(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return candidates.withColumn("list_rank", position).where(F.col("list_rank") <= count)
 
-    finalists = leaders(derive(rows, heat=f"spark_partition_id() % {HEATS}"), [*by, "heat"])
-    return leaders(finalists.drop("heat", "list_rank"), by)
+    finalists = leaders(rows.withColumn("salt", F.spark_partition_id() % SALTS), [*by, "salt"])
+    return leaders(finalists.drop("salt", "list_rank"), by)
 
 
-def random_draw(key: Sequence[str], seed: int = SEED) -> str:
+def random_draw(key: Sequence[str], seed: int = SEED) -> Column:
     """A uniform, non-negative number that depends only on a row's key and the seed."""
-    return f"shiftrightunsigned(xxhash64({seed}, {', '.join(key)}), 1)"
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 1)
 
 
 def sample_rows(rows: DataFrame, by: Sequence[str], key: Sequence[str], count: int, seed: int = SEED) -> DataFrame:
@@ -36,13 +39,16 @@ def sample_rows(rows: DataFrame, by: Sequence[str], key: Sequence[str], count: i
     The sample is the rows with the lowest draws. A first pass counts draws by their order of magnitude, which
     shows where the sample ends. Only the rows up to there, about twice the sample at most, are shuffled.
     """
-    drawn = derive(rows, draw=random_draw(key, seed), magnitude="int(log2(draw + 1D))")
-    magnitudes = derive(
-        summarise(drawn, [*by, "magnitude"], size="count(*)"),
-        before=f"sum(size) {over(by, 'magnitude')} - size",
-        match_count=f"sum(size) {over(by)}",
+    group = Window.partitionBy(*by)
+    drawn = rows.withColumn("draw", random_draw(key, seed))
+    drawn = drawn.withColumn("magnitude", F.log2(F.col("draw") + 1.0).cast("int"))
+    magnitudes = count_by(drawn, [*by, "magnitude"], "size").withColumns(
+        {
+            "before": F.sum("size").over(group.orderBy("magnitude")) - F.col("size"),
+            "match_count": F.sum("size").over(group),
+        }
     )
-    needed = magnitudes.where(f"before < {count}").drop("size", "before")
+    needed = magnitudes.where(F.col("before") < count).drop("size", "before")
     candidates = drawn.join(broadcast_if_small(needed), [*by, "magnitude"])
-    numbered = derive(candidates, draw_no=f"row_number() {over(by, ', '.join(['draw', *key]))}")
-    return numbered.where(f"draw_no <= {count}").drop("draw", "magnitude", "draw_no")
+    numbered = candidates.withColumn("draw_no", F.row_number().over(group.orderBy("draw", *key)))
+    return numbered.where(F.col("draw_no") <= count).drop("draw", "magnitude", "draw_no")

@@ -6,13 +6,14 @@ counts. In the end, every slice either fits a task or holds a single repeated va
 known how many values come before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from ballast.functions.expressions import over
-from ballast.operators.frames import broadcast_if_small, derive, summarise
+from ballast.functions.expressions import or_zero, row_sum
+from ballast.operators.joins import broadcast_if_small
 from ballast.session import task_rows
 from ballast.sources.scratch import checkpoint
 
@@ -20,8 +21,6 @@ from ballast.sources.scratch import checkpoint
 RANGES_PER_TASK = 128
 MAX_RANGES = 4096
 
-_SUMMARY = {"size": "count(value)", "low": "min(value)", "high": "max(value)", "pivot": "first(value, true)"}
-
 
 @dataclass(frozen=True)
 class Slicing:
@@ -39,49 +38,66 @@ class Slicing:
     oversized_count: int
 
 
-def slice_by_value(values: DataFrame, by: Sequence[str], wanted: str = "true") -> Slicing:
+def groups_fit_tasks(rows: DataFrame, by: Sequence[str]) -> bool:
+    """Whether even the largest group is small enough to be sorted whole."""
+    largest = rows.groupBy(*by).count().agg(F.max("count")).first()[0]
+    return (largest or 0) <= task_rows(rows.sparkSession)
+
+
+def numbered_values(rows: DataFrame, metrics: Iterable[str], keep: Iterable[str]) -> DataFrame:
+    """Turn numeric columns into rows of `metric_no` and `value`. Numbers group and join faster than names."""
+    return rows.select(*keep, F.posexplode(F.array(*metrics).cast("array<double>")).alias("metric_no", "value"))
+
+
+def slice_by_value(values: DataFrame, by: Sequence[str], wanted: Column | None = None) -> Slicing:
     """Slice the `value` column within groups whose keys are not null.
 
-    Slices that fail the condition `wanted` are neither cut further nor listed.
+    Parts that fail the condition `wanted` are neither cut further nor listed.
     """
     limit = task_rows(values.sparkSession)
-    divisible = f"size > {limit} AND low < high"
+    size = F.col("size")
+    divisible = (size > limit) & (F.col("low") < F.col("high"))
+    summary = (
+        F.count("value").alias("size"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.first("value", ignorenulls=True).alias("pivot"),
+    )
     path = list(by)
-    slices = summarise(values, path, **_SUMMARY, before="0L", total="size")
+    slices = values.groupBy(path).agg(*summary).withColumns({"before": F.lit(0).cast("bigint"), "total": size})
     while True:
         slices = checkpoint(slices)
-        listed, oversized, to_cut = slices.selectExpr(
-            "count(*)", f"count_if(size > {limit})", f"count_if({divisible})"
-        ).first()
+        listed, oversized, to_cut = slices.agg(F.count("*"), F.count_if(size > limit), F.count_if(divisible)).first()
         if not to_cut:
             return Slicing(values, slices, path, listed, oversized)
 
         part = f"part_{len(path) - len(by)}"
         located = values.join(broadcast_if_small(slices.where(divisible), to_cut), path, "left")
-        located = derive(located, **{part: f"IF(size IS NULL, 0, {_part_of_slice(limit)})"})
-        parts = summarise(
-            located.where("size IS NOT NULL"), [*path, part], **_SUMMARY, before="first(before)", total="first(total)"
+        located = located.withColumn(part, F.when(size.isNull(), 0).otherwise(_part_of_slice(limit)))
+        parts = (
+            located.where(size.isNotNull() & F.isnotnull("value"))
+            .groupBy(*path, part)
+            .agg(*summary, F.first("before").alias("before"), F.first("total").alias("total"))
+            .withColumn("before", F.col("before") + F.sum(size).over(Window.partitionBy(path).orderBy(part)) - size)
         )
-        parts = derive(parts, before=f"before + sum(size) {over(path, part)} - size").where(f"size > 0 AND {wanted}")
-        slices = derive(slices.where(f"NOT ({divisible})"), **{part: "0"}).unionByName(parts)
-        values = located.selectExpr(*values.columns, part)
+        uncut = slices.where(~divisible).withColumn(part, F.lit(0))
+        slices = uncut.unionByName(parts if wanted is None else parts.where(wanted))
+        values = located.select(*values.columns, part)
         path = [*path, part]
 
 
-def _part_of_slice(limit: int) -> str:
+def _part_of_slice(limit: int) -> Column:
     """Number the parts of a slice so that a greater value never has a lower number.
 
     Ranges are equal on a signed logarithmic scale, which suits both ratios and money. Zero, the extremes and one
     arbitrary member get parts of their own. That sets often repeated values apart, and makes every cut a real one.
     """
-    value, low, high = (f"signum({x}) * log1p(abs({x}))" for x in ("value", "low", "high"))
-    ranges = f"least({MAX_RANGES}, {RANGES_PER_TASK} * size DIV {limit})"
-    range_no = f"coalesce(int(nanvl(try_divide({value} - {low}, {high} - {low}), 0) * {ranges}), 0)"
-    steps = ("value > low", "value >= 0", "value > 0", "value >= pivot", "value > pivot", "value >= high")
-    return " + ".join([range_no, *(f"int({step})" for step in steps)])
 
+    def scaled(number: Column) -> Column:
+        return F.signum(number) * F.log1p(F.abs(number))
 
-def groups_fit_tasks(rows: DataFrame, by: Sequence[str]) -> bool:
-    """Whether even the largest group is small enough to be sorted whole."""
-    largest = summarise(rows, by, size="count(*)").selectExpr("max(size)").first()[0]
-    return (largest or 0) <= task_rows(rows.sparkSession)
+    value, low, high, pivot = map(F.col, ("value", "low", "high", "pivot"))
+    ranges = F.least(F.lit(MAX_RANGES), F.col("size") * RANGES_PER_TASK / limit)
+    share = F.try_divide(scaled(value) - scaled(low), scaled(high) - scaled(low))
+    steps = (value > low, value >= 0, value > 0, value >= pivot, value > pivot, value >= high)
+    return or_zero((share * ranges).try_cast("int")) + row_sum(step.cast("int") for step in steps)

@@ -1,10 +1,14 @@
 """The whole batch run, from releases to every stored table and the model."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ballast.analysis import panel
+from ballast.model.classifiers import CANDIDATES
 from ballast.operators.concurrency import together
-from ballast.operators.frames import side_by_side, summarise, union_all
+from ballast.operators.frames import side_by_side, union_all
 from ballast.plans import analyses, training
 from ballast.plans.master import ingest_releases, store_master
 from ballast.sources.releases import RELEASE_PATTERN, find_releases
@@ -17,6 +21,7 @@ def rebuild(
     earlier: DataFrame | None = None,
     pattern: str = RELEASE_PATTERN,
     years: panel.Years = panel.PANEL_YEARS,
+    candidates: Sequence[str] = CANDIDATES,
 ) -> DataFrame:
     """Rebuild everything from a folder of releases and any `earlier` typed returns, and return `run_summary`.
 
@@ -25,11 +30,14 @@ def rebuild(
     inputs = [] if earlier is None or earlier.isEmpty() else [earlier]
     if not inputs or find_releases(warehouse.spark, release_folder, pattern):
         inputs.append(ingest_releases(warehouse, release_folder, pattern))
-    master = store_master(warehouse, union_all(inputs).where("ein IS NOT NULL"), years, panel.CONTENT_TIE_BREAK)
+    return analyse(warehouse, store_master(warehouse, union_all(inputs), years, break_ties=True), candidates)
+
 
+def analyse(warehouse: Warehouse, master: DataFrame, candidates: Sequence[str] = CANDIDATES) -> DataFrame:
+    """Publish the benchmarks, the model, the stress tests and the gems of a stored master; return `run_summary`."""
     selection, benchmarked, _ = together(
         warehouse.spark,
-        lambda: training.train_risk_model(warehouse, panel.with_risk(master)),
+        lambda: training.train_risk_model(warehouse, panel.with_risk(master), candidates),
         lambda: analyses.publish_benchmarks(warehouse, master),
         lambda: analyses.publish_stress_tests(warehouse, master),
     )
@@ -39,17 +47,17 @@ def rebuild(
 
 def run_summary(warehouse: Warehouse) -> DataFrame:
     """One row of headline figures, measured on the stored outputs."""
+    winner = warehouse.read(training.MODEL_COMPARISON).where("is_best")
     figures = side_by_side(
-        summarise(
-            warehouse.read(analyses.SCORED_MASTER),
-            master_rows="count(*)",
-            peer_group_count="count(DISTINCT peer_group)",
-            at_risk_rate="avg(at_risk)",
+        warehouse.read(analyses.SCORED_MASTER).agg(
+            F.count("*").alias("master_rows"),
+            F.count_distinct("peer_group").alias("peer_group_count"),
+            F.avg("at_risk").alias("at_risk_rate"),
         ),
-        summarise(warehouse.read(analyses.STRESS_RESULTS), stress_rows="count(*)"),
-        summarise(warehouse.read(analyses.HIDDEN_GEMS), gem_count="count(*)"),
-        warehouse.read(training.MODEL_COMPARISON).where("is_best").selectExpr("model AS best_model", "auc AS best_auc"),
+        warehouse.read(analyses.STRESS_RESULTS).agg(F.count("*").alias("stress_rows")),
+        warehouse.read(analyses.HIDDEN_GEMS).agg(F.count("*").alias("gem_count")),
+        winner.select(F.col("model").alias("best_model"), F.col("auc").alias("best_auc")),
     )
-    return figures.selectExpr(
+    return figures.select(
         "master_rows", "peer_group_count", "stress_rows", "gem_count", "at_risk_rate", "best_model", "best_auc"
     )

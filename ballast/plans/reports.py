@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ballast.analysis import (
     brand_map,
@@ -19,7 +20,6 @@ from ballast.analysis import (
     stress,
     views,
 )
-from ballast.functions.expressions import literal
 from ballast.operators.concurrency import together
 from ballast.operators.frames import union_all
 from ballast.plans.analyses import HIDDEN_GEMS, SCORED_MASTER
@@ -78,7 +78,7 @@ def refresh_dashboard(
     }
     tables = _publish_each(warehouse, pages, warehouse.read(SCORED_MASTER))
     return union_all(
-        rows.selectExpr(f"{literal(name)} AS table_name", "count(*) AS row_count") for name, rows in tables.items()
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()
     )
 
 

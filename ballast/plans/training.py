@@ -1,13 +1,17 @@
 """Training and publishing the risk model, and scoring returns with the published one."""
 
 import json
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from ballast.analysis import panel
-from ballast.model.classifiers import RiskModel
-from ballast.model.selection import Selection, cross_validate, select_model
+from ballast.model.classifiers import CANDIDATES, RiskModel
+from ballast.model.evaluation import RATES
+from ballast.model.selection import Selection, acceptance, cross_validate, select_model
 from ballast.operators.concurrency import together
+from ballast.operators.joins import attach
 from ballast.plans.master import ingest_releases
 from ballast.schema import KEY
 from ballast.sources import files
@@ -16,6 +20,8 @@ from ballast.sources.warehouse import Warehouse
 
 RISK_MODEL = "risk_model"
 MODEL_COMPARISON = "model_comparison"
+MODEL_FOLDS = "model_folds"
+MODEL_ACCEPTANCE = "model_acceptance"
 MODEL_METRICS = "model_metrics"
 RISK_PROBABILITIES = "risk_probabilities"
 SCORED_RELEASES = "scored_releases"
@@ -29,16 +35,17 @@ METRICS_SCHEMA = """
     feature_importances map<string, double>"""
 
 
-def train_risk_model(warehouse: Warehouse, scored: DataFrame) -> Selection:
-    """Choose and cross-validate the model; publish it with its comparison, its metrics and every return's risk."""
-    selection = select_model(scored)
-    folds, *_ = together(
+def train_risk_model(warehouse: Warehouse, scored: DataFrame, candidates: Sequence[str] = CANDIDATES) -> Selection:
+    """Choose and cross-validate the model; publish it with its test results and every return's risk."""
+    selection = select_model(scored, candidates)
+    folds, comparison, *_ = together(
         warehouse.spark,
-        lambda: cross_validate(selection),
-        lambda: publish_model(warehouse, selection.best),
+        lambda: warehouse.publish(MODEL_FOLDS, cross_validate(selection)),
         lambda: warehouse.publish(MODEL_COMPARISON, selection.comparison),
-        lambda: publish_probabilities(warehouse, selection, scored.selectExpr(*KEY, "at_risk", "resilience_score")),
+        lambda: publish_model(warehouse, selection.best),
+        lambda: publish_probabilities(warehouse, selection, scored.select(*KEY, "at_risk", "resilience_score")),
     )
+    warehouse.publish(MODEL_ACCEPTANCE, acceptance(comparison, folds))
     publish_metrics(warehouse, selection, folds)
     return selection
 
@@ -57,19 +64,19 @@ def load_model(warehouse: Warehouse) -> RiskModel:
 
 def publish_probabilities(warehouse: Warehouse, selection: Selection, scored: DataFrame) -> DataFrame:
     """Store the returns with the winner's `risk_probability`, and the `split_name` that says if it learned from them."""
-    predictions = selection.best.predict(selection.examples).selectExpr(*KEY, "split_name", "risk_probability")
-    return warehouse.publish(RISK_PROBABILITIES, scored.join(predictions.hint("merge"), list(KEY)))
+    predictions = selection.best.predict(selection.examples).select(*KEY, "split_name", "risk_probability")
+    return warehouse.publish(RISK_PROBABILITIES, attach(scored, predictions, KEY))
 
 
 def publish_metrics(warehouse: Warehouse, selection: Selection, folds: DataFrame | None = None) -> None:
     """Write the JSON document that describes a selection. Without `folds`, its cross-validation figures are null."""
-    mean, deviation = (None, None) if folds is None else folds.selectExpr("max(auc_mean)", "max(auc_std)").first()
-    results = selection.comparison.selectExpr("model", "auc", "risk_precision", "risk_recall", "risk_f1", "accuracy")
+    mean, deviation = (None, None) if folds is None else folds.agg(F.max("auc_mean"), F.max("auc_std")).first()
+    results = selection.comparison.select("model", *RATES).orderBy(F.desc("auc"), "model")
     document = {
         "best_model": selection.best.name,
         "cv_auc_mean": mean,
         "cv_auc_std": deviation,
-        "all_models": [row.asDict() for row in results.orderBy(results.auc.desc(), "model").collect()],
+        "all_models": [row.asDict() for row in results.collect()],
         "feature_importances": dict(list(selection.best.importances().items())[:REPORTED_FEATURES]),
     }
     draft = warehouse.draft(MODEL_METRICS)
@@ -85,13 +92,11 @@ def read_metrics(warehouse: Warehouse) -> DataFrame:
 
 def published_importances(warehouse: Warehouse) -> DataFrame:
     """The features in the current metrics document, ranked by importance."""
-    features = read_metrics(warehouse).selectExpr("best_model", "explode(feature_importances) AS (feature, importance)")
-    return features.selectExpr(
-        "row_number() OVER (PARTITION BY best_model ORDER BY importance DESC, feature) AS importance_rank",
-        "best_model AS model",
-        "feature",
-        "importance",
+    features = read_metrics(warehouse).select(
+        F.col("best_model").alias("model"), F.explode("feature_importances").alias("feature", "importance")
     )
+    rank = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("importance"), "feature"))
+    return features.select(rank.alias("importance_rank"), "*")
 
 
 def score_releases(
@@ -99,6 +104,5 @@ def score_releases(
 ) -> DataFrame:
     """Clean the returns of new releases on their own, score them with the current model, and store them."""
     model = load_model(warehouse)
-    returns = ingest_releases(warehouse, folder, pattern).where("ein IS NOT NULL")
-    scored = panel.with_risk(panel.build_master(returns, years, panel.CONTENT_TIE_BREAK))
+    scored = panel.with_risk(panel.build_master(ingest_releases(warehouse, folder, pattern), years, break_ties=True))
     return warehouse.publish(SCORED_RELEASES, model.score(scored))

@@ -6,25 +6,24 @@ from ballast.analysis import lookups, panel, peers
 from ballast.plans.analyses import publish_benchmarks
 from ballast.queries import inputs
 from ballast.schema import KEY
-from ballast.sources.tables import read_table
 from ballast.sources.warehouse import Warehouse
 
 
 def peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peer group of each return: sector, size and state, without the state where that leaves too few."""
-    return inputs.grouped(spark, data_dir, *KEY).selectExpr(*KEY, "peer_group", "is_fallback", "peer_count")
+    return inputs.grouped(spark, data_dir, *KEY).select(*KEY, "peer_group", "is_fallback", "peer_count")
 
 
 def peer_groups_larger_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peer groups by the other rule: a small group gives up state or size, whichever brings more peers."""
     grouped = peers.with_peer_groups(inputs.staged(spark, data_dir, *KEY, *peers.PEER_FIELDS), larger_fallback=True)
-    return grouped.selectExpr(*KEY, "peer_group", "dropped_field", "peer_count")
+    return grouped.select(*KEY, "peer_group", "dropped_field", "peer_count")
 
 
 def peer_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-score, flag and percentile of every return on nine metrics, stored with the peer statistics."""
-    stored = publish_benchmarks(Warehouse.temporary(spark), inputs.staged(spark, data_dir, *panel.MASTER_COLUMNS))
-    return stored.selectExpr(*KEY, "peer_group", *peers.BENCHMARK_COLUMNS)
+    stored = publish_benchmarks(Warehouse.temporary(spark), panel.build_master(inputs.filings(spark, data_dir)))
+    return stored.select(*KEY, "peer_group", *peers.BENCHMARK_COLUMNS)
 
 
 def peer_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +49,16 @@ def metric_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 def org_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest snapshot of each organisation that was looked up by number or name."""
     grouped = inputs.grouped(spark, data_dir, *lookups.LOOKUP_FIELDS, "city", "resilience_score")
-    return lookups.org_snapshots(grouped, read_table(spark, data_dir, "org_lookups"))
+    return lookups.org_snapshots(grouped, inputs.table(spark, data_dir, "org_lookups"))
 
 
 def peer_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 200 peers, with their key metrics, for each organisation that was looked up."""
     grouped = inputs.grouped(spark, data_dir, *lookups.LOOKUP_FIELDS, *lookups.PEER_LIST_COLUMNS)
-    return lookups.peer_lists(grouped, read_table(spark, data_dir, "org_lookups"))
+    return lookups.peer_lists(grouped, inputs.table(spark, data_dir, "org_lookups"))
+
+
+def org_peer_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each organisation that was looked up, its nine benchmarks beside the box plots of its peer group."""
+    grouped = inputs.grouped(spark, data_dir, *lookups.LOOKUP_FIELDS, *peers.BENCHMARK_METRICS)
+    return lookups.org_peer_sheets(grouped, inputs.table(spark, data_dir, "org_lookups"))

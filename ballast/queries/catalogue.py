@@ -45,7 +45,7 @@ QUERIES: dict[str, Query] = {
 }
 
 
-def reference_sql() -> dict[str, str]:
+def equivalent_sql() -> dict[str, str]:
     """For each query that SQL can state, a DuckDB statement over the input tables that gives the same rows.
 
     A file in the `sql` folder may select from another by its name. Those that it needs are put in front of it.

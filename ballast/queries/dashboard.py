@@ -7,15 +7,14 @@ from ballast.plans import reports
 from ballast.plans.analyses import publish_gems
 from ballast.queries import inputs
 from ballast.schema import KEY
-from ballast.sources.tables import read_table
 from ballast.sources.warehouse import Warehouse
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the scored master and the gems, publish the twelve page tables from them, and give their sizes."""
     warehouse = Warehouse.temporary(spark)
-    publish_gems(warehouse, inputs.staged(spark, data_dir, "*"))
-    requests = (read_table(spark, data_dir, name) for name in ("org_lookups", "shock_settings", "saved_views"))
+    publish_gems(warehouse, inputs.scored(spark, data_dir))
+    requests = (inputs.table(spark, data_dir, name) for name in ("org_lookups", "shock_settings", "saved_views"))
     return reports.refresh_dashboard(warehouse, *requests)
 
 
@@ -47,13 +46,13 @@ def tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def explorer_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 500 least resilient returns of each saved explorer view."""
     scored = inputs.staged(spark, data_dir, *views.WATCHLIST_COLUMNS)
-    return views.explorer_watchlist(scored, read_table(spark, data_dir, "saved_views"))
+    return views.explorer_watchlist(scored, inputs.table(spark, data_dir, "saved_views"))
 
 
 def explorer_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of 5,000 returns for the scatter plot of each saved explorer view."""
     scored = inputs.staged(spark, data_dir, *KEY, *views.EXPLORER_FILTERS, *views.SAMPLE_COLUMNS)
-    return views.explorer_sample(scored, read_table(spark, data_dir, "saved_views"))
+    return views.explorer_sample(scored, inputs.table(spark, data_dir, "saved_views"))
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +63,7 @@ def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
 def gem_finder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best 300 gems within the state, sector and donation range of each saved gem view."""
     gems = inputs.gem_rows(spark, data_dir, "org_name", *views.GEM_FILTERS)
-    return views.gem_finder(gems, read_table(spark, data_dir, "saved_views"))
+    return views.gem_finder(gems, inputs.table(spark, data_dir, "saved_views"))
 
 
 def brand_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,5 +73,17 @@ def brand_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_map_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each saved map view, its medians, its tiers, and its danger, underused and critical zones."""
-    scored = inputs.staged(spark, data_dir, *brand_map.MAP_INPUTS, "sector", "size_category", "state")
-    return brand_map.brand_map_insights(scored, read_table(spark, data_dir, "saved_views"))
+    scored = inputs.staged(spark, data_dir, *brand_map.VIEW_INPUTS)
+    return brand_map.brand_map_insights(scored, inputs.table(spark, data_dir, "saved_views"))
+
+
+def brand_map_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable random sample of 8,000 points to draw for each saved map view, each in its quadrant."""
+    scored = inputs.staged(spark, data_dir, *brand_map.VIEW_INPUTS, *brand_map.SAMPLE_DETAILS)
+    return brand_map.brand_map_sample(scored, inputs.table(spark, data_dir, "saved_views"))
+
+
+def brand_map_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 400 returns with the fewest months of reserves in each saved map view."""
+    scored = inputs.staged(spark, data_dir, *brand_map.VIEW_INPUTS, *brand_map.TABLE_DETAILS)
+    return brand_map.brand_map_table(scored, inputs.table(spark, data_dir, "saved_views"))

@@ -14,7 +14,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of each check in the raw returns and in the master; fails if the master has any."""
     filings = inputs.filings(spark, data_dir)
-    return validation.check_raw(filings).unionByName(validation.validate_master(panel.build_master(filings)))
+    return validation.validation_report(filings, panel.build_master(filings))
 
 
 def release_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +50,8 @@ def ratio_outlier_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def mission_sector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often mission keywords give the same sector as the activity code, where there is one."""
     return quality.mission_sector_agreement(panel.usable_returns(inputs.filings(spark, data_dir)))
+
+
+def sector_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each sector, and how much of it was assigned by mission keywords for want of an activity code."""
+    return quality.sector_sources(panel.usable_returns(inputs.filings(spark, data_dir)))

@@ -11,12 +11,12 @@ from ballast.sources.warehouse import Warehouse
 
 def impact_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impact score of every return, from five percentile ranks over the whole panel."""
-    return gems.with_impact(inputs.staged(spark, data_dir, *gems.IMPACT_INPUTS)).selectExpr(*KEY, *gems.IMPACT_COLUMNS)
+    return gems.with_impact(inputs.staged(spark, data_dir, *gems.IMPACT_INPUTS)).select(*KEY, *gems.IMPACT_COLUMNS)
 
 
 def hidden_gems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored leaderboard of small, growing, high-impact returns, with the donation that steadies each."""
-    return publish_gems(Warehouse.temporary(spark), inputs.staged(spark, data_dir, "*"))
+    return publish_gems(Warehouse.temporary(spark), inputs.scored(spark, data_dir))
 
 
 def gem_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ballast.analysis import gems, panel, peers
+from ballast.session import tune
 from ballast.sources.inbox import land_records
 from ballast.sources.scratch import scratch_path, stage
 from ballast.sources.tables import read_table
 
 
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table, read in a session that has the library's runtime settings."""
+    return read_table(tune(spark), data_dir, name)
+
+
 def filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw returns."""
-    return read_table(spark, data_dir, "filings")
+    return table(spark, data_dir, "filings")
 
 
 def scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +26,7 @@ def scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Some columns of the scored master, computed once, for analyses that make several passes."""
-    return stage(scored(spark, data_dir).selectExpr(*dict.fromkeys(columns)))
+    return stage(scored(spark, data_dir).select(*dict.fromkeys(columns)))
 
 
 def grouped(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -36,5 +42,5 @@ def gem_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def landed_releases(spark: SparkSession, data_dir: str) -> str:
     """Land the delivered files as CSV in a scratch folder, and return its path."""
     folder = scratch_path(spark, "landing")
-    land_records(read_table(spark, data_dir, "inbox_records"), folder)
+    land_records(table(spark, data_dir, "inbox_records"), folder)
     return folder

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ballast.analysis import panel
 from ballast.functions import finance, risk
-from ballast.operators.frames import aliased
+from ballast.functions.expressions import named
 from ballast.queries import inputs
 from ballast.schema import FILING_FIELDS, KEY
 
@@ -16,48 +16,47 @@ def latest_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest returns of the panel years that have revenue and expenses, with placeholders repaired."""
-    return panel.usable_returns(inputs.filings(spark, data_dir)).selectExpr(*FILING_FIELDS)
+    return panel.usable_returns(inputs.filings(spark, data_dir)).select(*FILING_FIELDS)
 
 
 def financial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue mix, spending and balance-sheet ratios of every return, with outliers held at limits."""
-    return inputs.scored(spark, data_dir).selectExpr(*KEY, *finance.FINANCIAL_RATIOS)
+    return inputs.scored(spark, data_dir).select(*KEY, *finance.financial_ratios())
 
 
 def growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth over the prior year, from the two years' figures that each return reports."""
-    return inputs.scored(spark, data_dir).selectExpr(*KEY, *finance.GROWTH_RATES)
+    return inputs.scored(spark, data_dir).select(*KEY, *finance.growth_rates())
 
 
 def org_traits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age, size class, revenue per employee and logarithmic scale of every return."""
-    return inputs.scored(spark, data_dir).selectExpr(*KEY, *finance.ORG_TRAITS)
+    return inputs.scored(spark, data_dir).select(*KEY, *finance.org_traits())
 
 
 def code_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The major group of each return's activity code, and the sector that it stands for."""
-    return panel.usable_returns(inputs.filings(spark, data_dir)).selectExpr(*KEY, "ntee_group", "code_sector")
+    return panel.usable_returns(inputs.filings(spark, data_dir)).select(*KEY, "ntee_group", "code_sector")
 
 
 def sector_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sector of every return, and whether its activity code or its mission decided."""
-    source = "IF(code_sector IS NULL, 'mission', 'code') AS sector_source"
-    return panel.usable_returns(inputs.filings(spark, data_dir)).selectExpr(*KEY, "mission_sector", "sector", source)
+    source = panel.sector_source().alias("sector_source")
+    return panel.usable_returns(inputs.filings(spark, data_dir)).select(*KEY, "mission_sector", "sector", source)
 
 
 def risk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each return is at risk, and which of the four distress rules fired."""
-    return inputs.scored(spark, data_dir).selectExpr(*KEY, *aliased(risk.DISTRESS_FLAGS), "at_risk")
+    return inputs.scored(spark, data_dir).select(*KEY, *named(risk.distress_flags()), "at_risk")
 
 
 def resilience_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resilience of each return from 0 to 100, with its five parts and a health label."""
-    return inputs.scored(spark, data_dir).selectExpr(
-        *KEY, *aliased(risk.SCORE_POINTS), "resilience_score", f"{risk.HEALTH_LABEL} AS health_label"
+    return inputs.scored(spark, data_dir).select(
+        *KEY, *named(risk.score_points()), "resilience_score", risk.health_label().alias("health_label")
     )
 
 
 def revenue_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each return's revenue in five streams that do not overlap, reconciled with the reported total."""
-    streams = panel.with_revenue_streams(inputs.scored(spark, data_dir))
-    return streams.selectExpr(*KEY, *finance.SEPARATE_STREAMS, "stream_sum", "unexplained_revenue")
+    return panel.revenue_streams(inputs.scored(spark, data_dir))

@@ -1,8 +1,8 @@
 """The risk classifier: its inputs, its training, its checks and its predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ballast.functions.expressions import literal
 from ballast.model import selection
 from ballast.model.features import MODEL_INPUTS, FeatureRecipe
 from ballast.model.splits import with_split
@@ -20,48 +20,47 @@ def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each return trains or tests the model, and its fold, with the balance of the classes kept."""
-    return with_split(inputs.scored(spark, data_dir).selectExpr(*KEY, "at_risk"))
+    return with_split(inputs.scored(spark, data_dir).select(*KEY, "at_risk"))
 
 
 def risk_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train four classifiers, publish the best with its metrics, and compare them on held-out returns."""
-    scored = inputs.staged(spark, data_dir, *MODEL_INPUTS, "resilience_score")
-    return training.train_risk_model(Warehouse.temporary(spark), scored).comparison
+    return training.train_risk_model(Warehouse.temporary(spark), inputs.scored(spark, data_dir)).comparison
 
 
 def risk_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best classifier's probability that each return is at risk, as stored with the master rows."""
-    scored = inputs.staged(spark, data_dir, "*")
+    scored = inputs.scored(spark, data_dir)
     chosen = selection.select_model(scored)
     stored = training.publish_probabilities(Warehouse.temporary(spark), chosen, scored)
-    return stored.selectExpr(*KEY, "at_risk", "split_name", f"{literal(chosen.best.name)} AS model", "risk_probability")
+    return stored.select(*KEY, "at_risk", "split_name", F.lit(chosen.best.name).alias("model"), "risk_probability")
 
 
 def risk_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty inputs that matter most to the best classifier, read back from its metrics document."""
     warehouse = Warehouse.temporary(spark)
-    training.publish_metrics(warehouse, selection.select_model(inputs.staged(spark, data_dir, *MODEL_INPUTS)))
+    training.publish_metrics(warehouse, selection.select_model(inputs.scored(spark, data_dir)))
     return training.published_importances(warehouse)
 
 
 def risk_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best classifier fitted anew for each of five folds, which shows whether it generalises."""
-    return selection.cross_validate(selection.select_model(inputs.staged(spark, data_dir, *MODEL_INPUTS)))
+    return selection.cross_validate(selection.select_model(inputs.scored(spark, data_dir)))
 
 
 def temporal_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forest trained on the years up to 2021 and tested on each later one, which shows whether it lasts."""
-    return selection.validate_over_time(inputs.staged(spark, data_dir, *MODEL_INPUTS))
+    return selection.validate_over_time(inputs.scored(spark, data_dir))
 
 
 def logistic_risk_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direction and strength of each input, from the balanced logistic model on the whole panel."""
-    return selection.logistic_weights(inputs.staged(spark, data_dir, *MODEL_INPUTS))
+    return selection.logistic_weights(inputs.scored(spark, data_dir))
 
 
 def new_release_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newly delivered returns, scored by a saved model that has seen only the earlier releases."""
     warehouse = Warehouse.temporary(spark)
-    training.publish_model(warehouse, selection.select_model(inputs.staged(spark, data_dir, *MODEL_INPUTS)).best)
+    training.publish_model(warehouse, selection.select_model(inputs.scored(spark, data_dir)).best)
     stored = training.score_releases(warehouse, inputs.landed_releases(spark, data_dir))
-    return stored.selectExpr(*KEY, "sector", "at_risk", "risk_probability")
+    return stored.select(*KEY, "sector", "at_risk", "risk_probability")

@@ -4,7 +4,7 @@ WITH bins AS (
         if(no = 10, hi, lo + no * ((hi - lo) / 10)) AS bin_high
     FROM (SELECT min(grant_dependency) AS lo, max(grant_dependency) AS hi, unnest(range(1, 11)) AS no FROM master_table)
 )
-SELECT bins.*, reserve_months, (status LIKE 'Critical%')::INT AS is_critical
+SELECT bins.*, reserve_months, months, status, (status LIKE 'Critical%')::INT AS is_critical
 FROM master_table JOIN shock_outcomes USING (ein, tax_year) JOIN bins ON grant_dependency <= bin_high
 WHERE scenario = 'Grant Shock (-30%)'
 QUALIFY row_number() OVER (PARTITION BY ein, tax_year ORDER BY dependency_bin) = 1

@@ -2,18 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballast.analysis import shocks, stress
+from ballast.analysis import shocks, stress, thresholds
 from ballast.plans.analyses import publish_stress_tests
 from ballast.queries import inputs
-from ballast.schema import KEY
-from ballast.sources.tables import read_table
 from ballast.sources.warehouse import Warehouse
 
 
 def stress_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finances, months to insolvency, status and recovery of every return under five shocks, as stored."""
-    master = inputs.staged(spark, data_dir, *KEY, *shocks.DESCRIPTION, *stress.THRESHOLD_INPUTS)
-    return publish_stress_tests(Warehouse.temporary(spark), master)
+    return publish_stress_tests(Warehouse.temporary(spark), inputs.scored(spark, data_dir))
 
 
 def recovery_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,17 +25,27 @@ def recovery_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level of grant dependency from which the grant shock leaves most returns critical."""
-    return stress.threshold_curve(inputs.staged(spark, data_dir, *stress.THRESHOLD_INPUTS))
+    return thresholds.threshold_curve(inputs.staged(spark, data_dir, *thresholds.THRESHOLD_INPUTS))
 
 
 def threshold_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share that the grant shock leaves critical, by grant dependency and months of reserves."""
-    return stress.threshold_heatmap(inputs.staged(spark, data_dir, *stress.THRESHOLD_INPUTS))
+    return thresholds.threshold_heatmap(inputs.staged(spark, data_dir, *thresholds.THRESHOLD_INPUTS))
+
+
+def dependency_runway_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All returns counted by grant dependency and by the months that they would last under the grant shock."""
+    return thresholds.dependency_runway_grid(inputs.staged(spark, data_dir, *thresholds.THRESHOLD_INPUTS))
 
 
 def custom_shock_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Damage and recovery over all returns, under each of the analysts' own scenarios."""
-    return stress.custom_shock_impact(inputs.scored(spark, data_dir), read_table(spark, data_dir, "shock_settings"))
+    return stress.custom_shock_impact(inputs.scored(spark, data_dir), inputs.table(spark, data_dir, "shock_settings"))
+
+
+def custom_shock_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each sector in each status, under each of the analysts' own scenarios."""
+    return stress.custom_shock_sectors(inputs.scored(spark, data_dir), inputs.table(spark, data_dir, "shock_settings"))
 
 
 def shock_impact_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +65,7 @@ def exposed_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shock_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue stream by stream, before and after each shock, for each organisation that was looked up."""
-    return stress.shock_waterfall(inputs.scored(spark, data_dir), read_table(spark, data_dir, "org_lookups"))
+    return stress.shock_waterfall(inputs.scored(spark, data_dir), inputs.table(spark, data_dir, "org_lookups"))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

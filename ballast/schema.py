@@ -1,4 +1,4 @@
-"""Names and types of the input tables."""
+"""Names and types of the input tables, and the columns of the master."""
 
 from collections.abc import Mapping
 
@@ -49,6 +49,32 @@ FILING_FIELDS = {**RETURN_FIELDS, "release_file": "string"}
 
 NUMBER_FIELDS = tuple(name for name, kind in RETURN_FIELDS.items() if kind == "double")
 
+DERIVED_COLUMNS = (
+    "grant_dependency",
+    "program_revenue_share",
+    "investment_share",
+    "gov_grant_share",
+    "surplus_margin",
+    "program_expense_ratio",
+    "fundraising_ratio",
+    "salary_ratio",
+    "debt_ratio",
+    "reserve_months",
+    "asset_liability_ratio",
+    "revenue_growth",
+    "expense_growth",
+    "contribution_growth",
+    "net_asset_growth",
+    "org_age",
+    "size_category",
+    "revenue_per_employee",
+    "log_revenue",
+    "log_assets",
+    "ntee_group",
+    "sector",
+)
+MASTER_COLUMNS = (*FILING_FIELDS, *DERIVED_COLUMNS)
+
 INPUT_TABLES = {
     "filings": FILING_FIELDS,
     "inbox_records": {"file_name": "string", "record_no": "bigint", "arrived_at": "timestamp", "record_text": "string"},

@@ -1,4 +1,4 @@
-"""The Spark session and the two size limits that the library reads from it."""
+"""The Spark session, the settings that suit these jobs, and the two size limits that the library reads from it."""
 
 from collections.abc import Mapping
 
@@ -7,19 +7,33 @@ from pyspark.sql import SparkSession
 TASK_ROWS = "spark.ballast.taskRows"
 BROADCAST_ROWS = "spark.ballast.broadcastRows"
 
-SESSION_DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+RUNTIME_SETTINGS = {
+    # The JVM does not compile longer methods, and code generated for a row of sixty columns can exceed this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Inferred null checks would be pushed below the projections, and compute every derived measure a second time.
+    "spark.sql.constraintPropagation.enabled": "false",
+    # A join that is too large to broadcast splits its hot keys even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the choice of cluster is left to spark-submit."""
-    builder = SparkSession.builder.appName("ballast").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("ballast").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply those `RUNTIME_SETTINGS` that the session leaves unset. They change speed, never results."""
+    for key, value in RUNTIME_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def task_rows(spark: SparkSession) -> int:

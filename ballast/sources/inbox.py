@@ -6,26 +6,28 @@ Record 0 of each file is its header.
 import re
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ballast.functions import csv_fields
-from ballast.functions.expressions import literal, present_count
-from ballast.operators.frames import broadcast_if_small, derive, summarise
+from ballast.functions.expressions import holds, or_zero, present_count, row_sum
+from ballast.operators.joins import broadcast_if_small
 from ballast.schema import RETURN_FIELDS
 from ballast.sources.releases import RELEASE_PATTERN, typed_fields
 
-PIECE_RECORDS = 100_000
+PIECE_RECORDS = 25_000
+
+_CONVERTED_FIELDS = tuple(name for name, kind in RETURN_FIELDS.items() if kind != "string")
 
 
 def land_records(inbox: DataFrame, folder: str, piece_records: int = PIECE_RECORDS) -> None:
     """Write each delivered file into a new folder as CSV, in pieces that repeat its header.
 
-    No task writes more than a piece of any file, and the pieces can be read back in parallel.
+    Pieces are spread over the tasks, so that a file of any size is written, and later read, in parallel.
     """
-    records = inbox.selectExpr(
-        "file_name AS release_file", f"record_no DIV {piece_records} AS piece", "record_no", "record_text"
-    )
-    later_pieces = records.where("piece > 0").selectExpr("release_file", "piece").distinct()
-    repeated_headers = records.where("record_no = 0").drop("piece").join(later_pieces, "release_file")
+    piece = F.floor(inbox.record_no / piece_records)
+    records = inbox.select(inbox.file_name.alias("release_file"), piece.alias("piece"), "record_no", "record_text")
+    later_pieces = records.where(F.col("piece") > 0).select("release_file", "piece").distinct()
+    repeated_headers = records.where(F.col("record_no") == 0).drop("piece").join(later_pieces, "release_file")
     pieces = records.unionByName(repeated_headers).repartition("release_file", "piece")
     ordered = pieces.sortWithinPartitions("release_file", "piece", "record_no").drop("record_no")
     ordered.write.partitionBy("release_file", "piece").option("maxRecordsPerFile", 0).text(folder, compression="none")
@@ -33,41 +35,38 @@ def land_records(inbox: DataFrame, folder: str, piece_records: int = PIECE_RECOR
 
 def audit_files(inbox: DataFrame, pattern: str = RELEASE_PATTERN) -> DataFrame:
     """For each delivered file, how its header drifts from the schema and how much loading would reject or blank."""
-    headers = derive(inbox.where("record_no = 0"), names=csv_fields.split_fields(_without_mark("record_text")))
-    headers = headers.selectExpr(
-        "file_name",
-        "array_size(names) AS width",
-        f"{csv_fields.header_positions('names')} AS positions",
-        "bigint(array_size(array_remove(positions, 0))) AS known_columns",
-    )
-    records = inbox.join(broadcast_if_small(headers), "file_name", "left")
-    records = derive(
-        records, fields=csv_fields.split_fields("record_text"), **csv_fields.bound_fields("fields", "positions")
+    text, width = F.col("record_text"), F.col("width")
+    offered = row_sum(holds(csv_fields.is_present(F.col(name))).cast("int") for name in _CONVERTED_FIELDS)
+    records = typed_fields(
+        inbox.join(broadcast_if_small(_headers(inbox)), "file_name", "left")
+        .withColumn("fields", csv_fields.split_fields(text))
+        .withColumns(csv_fields.bound_fields())
+        .withColumn("offered_cells", offered)
     )
-    converted = [name for name, kind in RETURN_FIELDS.items() if kind != "string"]
-    offered = " + ".join(f"int({csv_fields.is_present(name)})" for name in converted)
-    records = derive(
-        typed_fields(derive(records, offered_cells=offered)),
-        is_filled="record_no > 0 AND record_text != ''",
-        is_accepted="is_filled AND array_size(fields) <= width",
-    )
-    return summarise(
-        records,
-        ["file_name"],
-        matches_pattern=f"file_name RLIKE {literal(_wildcard_regex(pattern))}",
-        missing_columns=f"max({len(RETURN_FIELDS)} - known_columns)",
-        unknown_columns="max(width - known_columns)",
-        record_count="count_if(record_no > 0)",
-        empty_records="count_if(record_no > 0 AND record_text = '')",
-        rejected_records="count_if(is_filled AND NOT is_accepted)",
-        accepted_records="count_if(is_accepted)",
-        short_records="count_if(is_accepted AND array_size(fields) < width)",
-        bad_cells=f"sum(IF(is_accepted, offered_cells - {present_count(converted)}, 0))",
+
+    is_record = F.col("record_no") > 0
+    is_filled = is_record & (text != "")
+    is_accepted = is_filled & (F.array_size("fields") <= width)
+    bad_cells = F.col("offered_cells") - present_count(_CONVERTED_FIELDS)
+    return records.groupBy("file_name").agg(
+        F.col("file_name").rlike(_wildcard_regex(pattern)).alias("matches_pattern"),
+        F.max(len(RETURN_FIELDS) - F.col("known_columns")).alias("missing_columns"),
+        F.max(width - F.col("known_columns")).alias("unknown_columns"),
+        F.count_if(is_record).alias("record_count"),
+        F.count_if(is_record & ~is_filled).alias("empty_records"),
+        F.count_if(is_filled & ~is_accepted).alias("rejected_records"),
+        F.count_if(is_accepted).alias("accepted_records"),
+        F.count_if(is_filled & (F.array_size("fields") < width)).alias("short_records"),
+        or_zero(F.sum(F.when(is_accepted, bad_cells))).alias("bad_cells"),
     )
 
 
-def _without_mark(text: str) -> str:
-    return f"trim(LEADING {literal(csv_fields.BYTE_ORDER_MARK)} FROM {text})"
+def _headers(inbox: DataFrame) -> DataFrame:
+    names = csv_fields.split_fields(F.ltrim("record_text", F.lit(csv_fields.BYTE_ORDER_MARK)))
+    headers = inbox.where(F.col("record_no") == 0).select(
+        "file_name", F.array_size(names).alias("width"), csv_fields.header_positions(names).alias("positions")
+    )
+    return headers.withColumn("known_columns", F.array_size(F.array_remove("positions", -1)).cast("bigint"))
 
 
 def _wildcard_regex(pattern: str) -> str:

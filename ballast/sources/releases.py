@@ -15,14 +15,18 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ballast.functions import csv_fields
-from ballast.operators.frames import aliased, broadcast_if_small, derive, union_all
+from ballast.operators.frames import union_all
+from ballast.operators.joins import broadcast_if_small
 from ballast.schema import FILING_FIELDS, RETURN_FIELDS
 from ballast.sources import files
 
 RELEASE_PATTERN = "*990*.csv"
+ACCEPTED = "accepted"
+QUARANTINED = "quarantined"
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "columnNameOfCorruptRecord": "irregular_record"}
@@ -40,7 +44,7 @@ class ReleaseFile:
 def list_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The `path` and `uri` of the files in and below a folder, as a table or a stream. No content is read."""
     listing = reader.format("binaryFile").schema(_LISTING_SCHEMA).option("recursiveFileLookup", True).load(folder)
-    return listing.selectExpr("path", "_metadata.file_path AS uri")
+    return listing.select("path", F.col("_metadata.file_path").alias("uri"))
 
 
 def matching_files(listing: DataFrame, pattern: str = RELEASE_PATTERN) -> list[ReleaseFile]:
@@ -76,31 +80,28 @@ def read_records(spark: SparkSession, release_files: Sequence[ReleaseFile]) -> D
     records = union_all(_scan(spark, paths, width) for width, paths in paths_by_width.items())
 
     described = [{"uri": f.uri, "release_file": f.release, "header": headers[f.release]} for f in release_files]
-    layouts = spark.createDataFrame(pa.Table.from_pylist(described)).selectExpr(
-        "uri", "release_file", f"{csv_fields.header_positions('header')} AS positions"
-    )
-    texts = records.join(broadcast_if_small(layouts, len(release_files)), "uri").selectExpr(
-        *aliased(csv_fields.bound_fields("fields", "positions")), "release_file", "record_text"
-    )
-    return typed_fields(texts).selectExpr(
-        *FILING_FIELDS, "record_text", "IF(record_text IS NULL, 'accepted', 'quarantined') AS outcome"
+    layouts = spark.createDataFrame(pa.Table.from_pylist(described)).select(
+        "uri", "release_file", csv_fields.header_positions(F.col("header")).alias("positions")
     )
+    texts = records.join(broadcast_if_small(layouts, len(release_files)), "uri").withColumns(csv_fields.bound_fields())
+    outcome = F.when(F.isnull("record_text"), ACCEPTED).otherwise(QUARANTINED)
+    return typed_fields(texts).select(*FILING_FIELDS, "record_text", outcome.alias("outcome"))
 
 
 def typed_fields(texts: DataFrame) -> DataFrame:
     """Give the text fields of returns their types. What cannot be read becomes null."""
-    parsed = derive(texts, **{name: csv_fields.parse(name, kind) for name, kind in RETURN_FIELDS.items()})
-    return derive(parsed, **{name: csv_fields.narrow(name, kind) for name, kind in RETURN_FIELDS.items()})
+    parsed, narrowed = csv_fields.typing_steps()
+    return texts.withColumns(parsed).withColumns(narrowed)
 
 
 def accepted(records: DataFrame) -> DataFrame:
     """The returns among the rows of `read_records`."""
-    return records.where("outcome = 'accepted'").selectExpr(*FILING_FIELDS)
+    return records.where(F.col("outcome") == ACCEPTED).select(*FILING_FIELDS)
 
 
 def quarantined(records: DataFrame) -> DataFrame:
     """The records that have more fields than their header, so that no field can be trusted to be in its place."""
-    return records.where("outcome = 'quarantined'").selectExpr("release_file", "record_text")
+    return records.where(F.col("outcome") == QUARANTINED).select("release_file", "record_text")
 
 
 def _release_name(path: str) -> str:
@@ -119,8 +120,9 @@ def _scan(spark: SparkSession, paths: Sequence[str], width: int) -> DataFrame:
     columns = [f"field_{no}" for no in range(width)]
     schema = ", ".join(f"{name} string" for name in (*columns, "irregular_record"))
     exact_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
-    return spark.read.csv(exact_paths, schema, **_CSV_OPTIONS).selectExpr(
-        "_metadata.file_path AS uri",
-        f"array({', '.join(columns)}) AS fields",
-        f"IF({csv_fields.field_count('irregular_record')} > {width}, irregular_record, NULL) AS record_text",
+    irregular = F.col("irregular_record")
+    return spark.read.csv(exact_paths, schema, **_CSV_OPTIONS).select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.array(columns).alias("fields"),
+        F.when(csv_fields.field_count(irregular) > width, irregular).alias("record_text"),
     )

@@ -8,6 +8,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from ballast.sources import files
+from ballast.sources.tables import write_parquet
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -40,7 +41,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once into scratch Parquet, so that each later pass is a cheap scan of the columns it needs."""
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,9 +1,13 @@
-"""The input tables of a data folder."""
+"""Reading the input tables of a data folder, and writing tables to new folders."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ballast.schema import INPUT_TABLES, ddl
 
+_RARELY_REPEATED_TEXT = ("ein", "org_name", "mission", "source_file")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps one of its tables."""
@@ -13,3 +17,18 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its expected schema; fails if the table is missing."""
     return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write rows to a folder that must not exist yet.
+
+    Amounts and free text hardly repeat. Building dictionaries for them, only to give up, would double the time.
+    """
+    plain = [name for name, kind in rows.dtypes if kind == "double" or name in _RARELY_REPEATED_TEXT]
+    options = {f"parquet.enable.dictionary#{name}": "false" for name in plain}
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path)
+
+
+def export_csv(rows: DataFrame, path: str) -> None:
+    """Write rows as CSV files with headers, for spreadsheets and other tools, to a folder that must not exist yet."""
+    rows.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

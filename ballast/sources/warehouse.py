@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from ballast.sources import files
 from ballast.sources.scratch import scratch_path
+from ballast.sources.tables import write_parquet
 
 MANIFEST = "_manifest.json"
 
@@ -51,7 +52,7 @@ class Warehouse:
     ) -> DataFrame:
         """Replace a table and return its stored rows. If `audit` raises on them, the table stays as it was."""
         draft = self.draft(name)
-        rows.write.partitionBy(*partition_by).parquet(draft.path)
+        write_parquet(rows, draft.path, partition_by)
         stored = self._scan([draft.path], rows.schema)
         if audit:
             audit(stored)
@@ -105,4 +106,4 @@ class Warehouse:
         return f"{self.root}/{name}/v{number:06d}"
 
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)
+        return self.spark.read.schema(schema).parquet(*paths).select(schema.names)

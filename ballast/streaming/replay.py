@@ -5,13 +5,17 @@ delivery, and resumes from its saved progress.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ballast.operators.concurrency import together
 from ballast.sources import files
 from ballast.sources.inbox import land_records
 from ballast.sources.scratch import scratch_path
+from ballast.sources.tables import write_parquet
 from ballast.streaming import catch_up
 from ballast.streaming.returns import watch_returns
 
@@ -28,7 +32,7 @@ def replay_returns(
     filings: DataFrame, job: Callable[[DataFrame], DataStreamWriter], deliveries: int = DELIVERIES
 ) -> None:
     """Deliver typed returns as Parquet files, for a job that is built on the stream of them."""
-    for folder in _deliver(filings, "release_file", lambda rows, path: rows.write.parquet(path), deliveries):
+    for folder in _deliver(filings, "release_file", write_parquet, deliveries):
         catch_up(job(watch_returns(filings.sparkSession, folder)))
 
 
@@ -38,7 +42,8 @@ def _deliver(
     """Yield the watched folder after each delivery. A delivery is written aside and moved in whole."""
     spark = history.sparkSession
     area = scratch_path(spark, "replay")
+    delivery = F.pmod(F.xxhash64(release), F.lit(deliveries))
+    together(spark, *(partial(write, history.where(delivery == no), f"{area}/delivery-{no}") for no in range(deliveries)))
     for number in range(deliveries):
-        write(history.where(f"pmod(xxhash64({release}), {deliveries}) = {number}"), f"{area}/delivery-{number}")
         files.move(spark, f"{area}/delivery-{number}", f"{area}/watched/delivery-{number}")
         yield f"{area}/watched"

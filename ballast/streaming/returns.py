@@ -1,10 +1,14 @@
 """Keeping the master and the sector scorecard current from a stream of new, amended and late returns."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ballast.analysis import panel
-from ballast.operators.frames import expand, summarise
+from ballast.functions.expressions import one_row_each, or_zero
+from ballast.operators.frames import sum_by
 from ballast.plans.master import MASTER, merge_returns
 from ballast.plans.winner_table import WinnerTable
 from ballast.schema import FILING_FIELDS, KEY, ddl
@@ -45,39 +49,40 @@ def update_scorecard(warehouse: Warehouse, returns: DataFrame, years: panel.Year
     between storing the change and storing the totals. Scores are summed in whole tenths, which cannot drift.
     """
     winners = WinnerTable(warehouse, f"{SCORECARD}/winners", recalled=_FIGURES)
-    scored = panel.with_risk(panel.winning_returns(returns.where("ein IS NOT NULL"), years))
-    tenths = "bigint(rint(resilience_score * 10)) AS score_tenths"
-    winners.merge(scored.selectExpr(*KEY, *panel.PRECEDENCE, "usable", "sector", "at_risk", tenths))
+    scored = panel.with_risk(panel.winning_returns(returns, years))
+    tenths = F.rint(F.col("resilience_score") * 10).cast("bigint")
+    winners.merge(scored.withColumn("score_tenths", tenths).select(*KEY, *panel.PRECEDENCE, "usable", *_FIGURES))
 
     totals = warehouse.latest(_TOTALS)
     uncounted = winners.change_sets(after=totals.facts["through"] if totals else 0)
-    entries = expand(warehouse.read_versions(uncounted), [_entry("", 1), _entry("previous.", -1)], ["tax_year"])
-    entries = entries.where("counts").drop("counts")
+    both_sides = one_row_each([_entry("", 1), _entry("previous.", -1)])
+    entries = warehouse.read_versions(uncounted).select("tax_year", both_sides).where("usable").drop("usable")
     if totals:
         entries = entries.unionByName(warehouse.read_versions([totals]))
-    updated = summarise(entries, ["sector", "tax_year"], **{name: f"sum({name})" for name in _SUMS})
-    warehouse.publish(_TOTALS, updated.where("row_count > 0"), through=uncounted[0].number)
+    updated = sum_by(entries, ["sector", "tax_year"], _SUMS)
+    warehouse.publish(_TOTALS, updated.where(F.col("row_count") > 0), through=uncounted[0].number)
 
 
 def live_scorecard(warehouse: Warehouse) -> DataFrame:
     """The current risk figures per sector and tax year."""
-    return warehouse.read(_TOTALS).selectExpr(
+    return warehouse.read(_TOTALS).select(
         "sector",
         "tax_year",
         "row_count",
         "at_risk_rows",
-        "at_risk_rows / row_count AS at_risk_rate",
-        "try_divide(score_tenths, 10 * scored_rows) AS mean_score",
+        (F.col("at_risk_rows") / F.col("row_count")).alias("at_risk_rate"),
+        F.try_divide("score_tenths", F.col("scored_rows") * 10).alias("mean_score"),
     )
 
 
-def _entry(prefix: str, sign: int) -> dict[str, str]:
+def _entry(prefix: str, sign: int) -> dict[str, Any]:
     """What one side of a change adds to, or takes from, the totals."""
+    tenths = F.col(f"{prefix}score_tenths")
     return {
-        "counts": f"{prefix}usable",
-        "sector": f"{prefix}sector",
-        "row_count": str(sign),
-        "at_risk_rows": f"{sign} * {prefix}at_risk",
-        "scored_rows": f"{sign} * int({prefix}score_tenths IS NOT NULL)",
-        "score_tenths": f"{sign} * coalesce({prefix}score_tenths, 0)",
+        "usable": F.col(f"{prefix}usable"),
+        "sector": F.col(f"{prefix}sector"),
+        "row_count": sign,
+        "at_risk_rows": F.col(f"{prefix}at_risk") * sign,
+        "scored_rows": tenths.isNotNull().cast("int") * sign,
+        "score_tenths": or_zero(tenths) * sign,
     }

@@ -18,7 +18,7 @@ def run_sql(statement: str, data_dir: str, **replaced_tables: pa.Table) -> pa.Ta
                 database.register(name, replaced_tables[name])
             else:
                 database.read_parquet(table_path(data_dir, name)).create_view(name)
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
