@@ -31,7 +31,14 @@ class Chart(NamedTuple):
     pulled_in: bool
 
 
-SHAPE_METRICS = ("grant_dependency", "reserve_months", "program_expense_ratio", "surplus_margin", "debt_ratio", "org_age")
+SHAPE_METRICS = (
+    "grant_dependency",
+    "reserve_months",
+    "program_expense_ratio",
+    "surplus_margin",
+    "debt_ratio",
+    "org_age",
+)
 CHARTS = {
     "ratio": Chart(KEY_RATIOS, bins=80, pulled_in=False),
     "shape": Chart(SHAPE_METRICS, bins=70, pulled_in=True),

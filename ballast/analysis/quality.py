@@ -78,8 +78,8 @@ def release_coverage(filings: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"), F.count("ntee_cd").alias("coded_rows")
     )
     release = Window.partitionBy("release_file")
-    file_rows = F.sum("row_count").over(release)
-    return counts.withColumns({"file_rows": file_rows, "file_coded_rate": F.sum("coded_rows").over(release) / file_rows})
+    file_rows, coded_rows = F.sum("row_count").over(release), F.sum("coded_rows").over(release)
+    return counts.withColumns({"file_rows": file_rows, "file_coded_rate": coded_rows / file_rows})
 
 
 def org_year_coverage(filings: DataFrame) -> DataFrame:

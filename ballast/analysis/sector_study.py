@@ -32,7 +32,7 @@ def group_box_stats(master: DataFrame, min_rows: int = MIN_SECTOR_ROWS) -> DataF
     """Box plots of key metrics by sector and by size, with values pulled in to the 5th and 95th percentiles."""
     returns = large_sectors(master, min_rows)
     tails = panel_quantiles(returns, BOXED_METRICS, {"low": 50, "high": 950})
-    pulled_in = returns.withColumns({metric: clip(F.col(metric), tail.low, tail.high) for metric, tail in tails.items()})
+    pulled_in = returns.withColumns({name: clip(F.col(name), tail.low, tail.high) for name, tail in tails.items()})
     is_shown = any_of(
         (F.col("group_kind") == kind) & F.col("metric").isin(*metrics) for kind, metrics in BOX_METRICS.items()
     )

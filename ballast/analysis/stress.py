@@ -149,15 +149,15 @@ def exposed_sectors(master: DataFrame, scenarios: Mapping[str, Multipliers] = SC
         for no, (name, cuts) in enumerate(scenarios.items())
     )
     most_dependent = Window.partitionBy("scenario").orderBy(F.desc("mean_dependency"), "sector")
-    exposure = ["scenario", "sector", "exposure_rank", "mean_dependency", "shocked_streams"]
+    exposure = ["exposure_rank", "mean_dependency"]
     return (
         sectors.select("*", one_row_each(per_scenario))
         .where(F.isnotnull("mean_dependency"))
         .withColumn("exposure_rank", F.row_number().over(most_dependent))
         .where(F.col("exposure_rank") <= EXPOSED_SECTORS)
-        .unpivot(exposure, list(REVENUE_STREAMS), "revenue_stream", "stream_share")
+        .unpivot(["scenario", "sector", *exposure, "shocked_streams"], REVENUE_STREAMS, "revenue_stream", "stream_share")
         .withColumn("is_shocked", F.array_contains("shocked_streams", F.col("revenue_stream")))
-        .select("scenario", "sector", "revenue_stream", "exposure_rank", "mean_dependency", "stream_share", "is_shocked")
+        .select("scenario", "sector", "revenue_stream", *exposure, "stream_share", "is_shocked")
     )
 
 

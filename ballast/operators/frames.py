@@ -62,5 +62,5 @@ def side_by_side(*facts: DataFrame) -> DataFrame:
 
 
 def with_blank_row(rows: DataFrame) -> DataFrame:
-    """Add a row of nulls. Aggregates of values skip it, but it gives each unpivoted column a group in an empty table."""
+    """Add a row of nulls. Aggregates skip it, but it gives each unpivoted column a group even without other rows."""
     return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)

@@ -81,7 +81,8 @@ def running_total(
 def _sorted_ranges(rows: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str]) -> DataFrame:
     """Range bounds come from a sample, so the outcome is stored before two passes rely on it."""
     in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    return stage(in_order.withColumns({"range_no": F.spark_partition_id(), "position": F.monotonically_increasing_id()}))
+    place = {"range_no": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    return stage(in_order.withColumns(place))
 
 
 def _with_range_offsets(ranged: DataFrame, by: Sequence[str], number: str, amount: str | None = None) -> DataFrame:

@@ -27,6 +27,8 @@ from ballast.sources.warehouse import Warehouse
 
 Analysis = Callable[[DataFrame], DataFrame]
 
+DASHBOARD_REQUESTS = ("org_lookups", "shock_settings", "saved_views")
+
 OVERVIEW_TABLES: Mapping[str, Analysis] = {
     "risk_rates": scorecards.risk_rates,
     "missing_rates": quality.missing_rates,

@@ -14,7 +14,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the scored master and the gems, publish the twelve page tables from them, and give their sizes."""
     warehouse = Warehouse.temporary(spark)
     publish_gems(warehouse, inputs.scored(spark, data_dir))
-    requests = (inputs.table(spark, data_dir, name) for name in ("org_lookups", "shock_settings", "saved_views"))
+    requests = (inputs.table(spark, data_dir, name) for name in reports.DASHBOARD_REQUESTS)
     return reports.refresh_dashboard(warehouse, *requests)
 
 

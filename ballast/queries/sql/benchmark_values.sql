@@ -5,10 +5,8 @@ SELECT *,
         THEN (value - avg(value) OVER peers) / stddev_samp(value) OVER peers END AS zscore,
     CASE WHEN zscore - 1.5 > 1e-9 THEN 'Above Peer Norm' WHEN zscore + 1.5 < -1e-9 THEN 'Below Peer Norm'
         ELSE 'Within Norm' END AS flag,
-    CASE WHEN value IS NOT NULL THEN
-        (rank() OVER (peers ORDER BY value NULLS LAST) + (count(*) OVER (PARTITION BY peer_group, metric, value) - 1) / 2)
-        / count(value) OVER peers END AS pctile
-FROM master_values JOIN peer_groups USING (ein, tax_year)
-WHERE metric IN ('program_expense_ratio', 'fundraising_ratio', 'surplus_margin', 'reserve_months', 'debt_ratio',
-    'grant_dependency', 'program_revenue_share', 'revenue_growth', 'revenue_per_employee')
+    count(*) OVER (PARTITION BY peer_group, metric, value) AS equals,
+    CASE WHEN value IS NOT NULL
+        THEN (rank() OVER (peers ORDER BY value NULLS LAST) + (equals - 1) / 2) / count(value) OVER peers END AS pctile
+FROM master_values JOIN benchmark_names USING (metric) JOIN peer_groups USING (ein, tax_year)
 WINDOW peers AS (PARTITION BY peer_group, metric)

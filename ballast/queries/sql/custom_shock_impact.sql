@@ -1,10 +1,9 @@
-SELECT scenario::BIGINT AS scenario_id, count(*) AS row_count,
-    count(*) FILTER (status LIKE 'Survives%') AS surviving_rows, count(*) FILTER (status LIKE 'Stressed%') AS stressed_rows,
-    count(*) FILTER (status LIKE 'At Risk%') AS at_risk_rows, count(*) FILTER (status LIKE 'Critical%') AS critical_rows,
-    (at_risk_rows + critical_rows) / row_count AS danger_share,
-    avg(lost_fraction) AS mean_revenue_lost, avg((lost_fraction > 0)::INT) AS exposed_share,
-    avg(nullif(recovery_years, 0)) AS mean_recovery_years,
-    median(nullif(recovery_years, 0)::DOUBLE) AS median_recovery_years
-FROM shock_recoveries
+WITH recoveries AS (
+    SELECT scenario, avg(recovery_years) AS mean_recovery_years, median(recovery_years::DOUBLE) AS median_recovery_years
+    FROM shock_recoveries
+    WHERE family = 'custom' AND recovery_years > 0
+    GROUP BY scenario
+)
+SELECT scenario::BIGINT AS scenario_id, * EXCLUDE (family, scenario)
+FROM shock_damage LEFT JOIN recoveries USING (scenario)
 WHERE family = 'custom'
-GROUP BY scenario

@@ -1,7 +1,7 @@
 WITH centred AS (
     SELECT metric, value, value - avg(value) OVER (PARTITION BY metric) AS d
-    FROM master_values
-    WHERE metric IN (SELECT metric FROM feature_values) OR metric IN ('reserve_months', 'surplus_margin')
+    FROM (SELECT metric FROM feature_names UNION ALL VALUES ('reserve_months'), ('surplus_margin'))
+    LEFT JOIN master_values USING (metric)
 ), moments AS (
     SELECT metric, count(d) AS n, min(value) = max(value) AS is_constant, avg(d ^ 2) AS m2, avg(d ^ 3) AS m3,
         avg(d ^ 4) AS m4

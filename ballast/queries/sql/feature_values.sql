@@ -1,6 +1,2 @@
--- One row per return and numeric input of the model.
-SELECT *
-FROM master_values
-WHERE metric IN ('grant_dependency', 'program_revenue_share', 'investment_share', 'gov_grant_share',
-    'program_expense_ratio', 'fundraising_ratio', 'salary_ratio', 'debt_ratio', 'asset_liability_ratio',
-    'expense_growth', 'contribution_growth', 'org_age', 'employees', 'log_revenue', 'log_assets')
+-- One row per return and numeric input of the model; without returns, one empty row per input.
+SELECT * FROM master_values RIGHT JOIN feature_names USING (metric)

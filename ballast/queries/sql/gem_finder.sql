@@ -1,6 +1,7 @@
 SELECT view_id, (row_number() OVER (PARTITION BY view_id ORDER BY gem_rank))::INT AS list_rank,
     count(*) OVER (PARTITION BY view_id) AS match_count, list_rank <= 6 AS is_featured,
-    ein, g.tax_year, org_name, g.state, g.sector, total_revenue_cy, impact_score, resilience_score, donation_to_stabilize
+    ein, g.tax_year, org_name, g.state, g.sector, total_revenue_cy, impact_score, resilience_score,
+        donation_to_stabilize
 FROM saved_views v JOIN hidden_gems g
     ON (v.sector IS NULL OR v.sector = g.sector) AND (v.state IS NULL OR v.state = g.state)
 WHERE page = 'gems'

@@ -1,6 +1,7 @@
 WITH measures AS (
     SELECT ein, tax_year, program_expense_ratio, revenue_growth, resilience_score,
-        CASE WHEN contributions_grants_cy > 0 THEN program_svc_expenses / contributions_grants_cy END AS program_leverage,
+        CASE WHEN contributions_grants_cy > 0 THEN program_svc_expenses / contributions_grants_cy END
+            AS program_leverage,
         (coalesce(employees, 0) + coalesce(volunteers, 0)) / (total_revenue_cy / 1000000) AS community_reach
     FROM scored_master
 ), ranked AS (

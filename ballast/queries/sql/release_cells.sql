@@ -16,7 +16,8 @@ WITH fields AS (
 )
 SELECT *,
     CASE WHEN cell NOT IN ('', 'NA', 'N/A', 'n/a', '#N/A', 'NaN', 'nan', 'NULL', 'null', 'None') THEN cell END AS text,
-    CASE WHEN regexp_full_match(cell, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') AND isfinite(try_cast(cell AS DOUBLE))
+    CASE WHEN regexp_full_match(cell, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') AND isfinite(try_cast(cell
+        AS DOUBLE))
         THEN try_cast(cell AS DOUBLE) END AS amount,
     CASE WHEN amount = floor(amount) THEN try_cast(amount AS INT) END AS whole,
     CASE WHEN regexp_full_match(cell, '\d{4}-\d\d-\d\d') AND cell >= '0001' THEN try_cast(cell AS DATE) END AS day

@@ -15,6 +15,7 @@ SELECT file_name, file_name GLOB '*990*.csv' AS matches_pattern,
     count(*) FILTER (starts_record AND is_accepted) AS accepted_records,
     count(*) FILTER (starts_record AND is_accepted AND width < header_width) AS short_records,
     count(text) FILTER (is_accepted AND CASE column_type
-        WHEN 'DOUBLE' THEN amount IS NULL WHEN 'INTEGER' THEN whole IS NULL WHEN 'DATE' THEN day IS NULL END) AS bad_cells
+        WHEN 'DOUBLE' THEN amount IS NULL WHEN 'INTEGER' THEN whole IS NULL WHEN 'DATE' THEN day IS NULL END)
+            AS bad_cells
 FROM cells
 GROUP BY file_name

@@ -1,8 +1,4 @@
-SELECT split_part(scenario, ' ', 1) AS shock_kind, split_part(scenario, ' ', 2)::INT AS drop_pct, count(*) AS row_count,
-    count(*) FILTER (status LIKE 'Survives%') AS surviving_rows, count(*) FILTER (status LIKE 'Stressed%') AS stressed_rows,
-    count(*) FILTER (status LIKE 'At Risk%') AS at_risk_rows, count(*) FILTER (status LIKE 'Critical%') AS critical_rows,
-    (at_risk_rows + critical_rows) / row_count AS danger_share,
-    avg(lost_fraction) AS mean_revenue_lost, avg((lost_fraction > 0)::INT) AS exposed_share
-FROM shock_outcomes
+SELECT split_part(scenario, ' ', 1) AS shock_kind, split_part(scenario, ' ', 2)::INT AS drop_pct,
+    * EXCLUDE (family, scenario)
+FROM shock_damage
 WHERE family = 'sweep'
-GROUP BY scenario

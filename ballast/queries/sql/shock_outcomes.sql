@@ -1,25 +1,4 @@
--- Every return under every scenario of every family: the standard five, the analysts' own, the sweep, and two more.
-WITH valid_settings AS (
-    SELECT scenario_id, revenue_stream, CASE WHEN drop_pct BETWEEN 0 AND 100 THEN 1 - drop_pct / 100 END AS kept
-    FROM shock_settings
-), scenarios AS (
-    SELECT 'standard' AS family, * FROM shock_scenarios
-    UNION ALL SELECT 'none', NULL, 1, 1, 1, 1
-    UNION ALL SELECT 'netted', NULL, 0.8, 0.8, 0.8, 1
-    UNION ALL
-    SELECT 'custom', scenario_id::VARCHAR,
-        coalesce(max(kept) FILTER (revenue_stream = 'contributions_grants_cy'), 1),
-        coalesce(max(kept) FILTER (revenue_stream = 'program_service_rev_cy'), 1),
-        coalesce(max(kept) FILTER (revenue_stream = 'investment_income_cy'), 1),
-        coalesce(max(kept) FILTER (revenue_stream = 'government_grants_amt'), 1)
-    FROM valid_settings GROUP BY scenario_id
-    UNION ALL
-    SELECT 'sweep', kind || ' ' || pct,
-        if(kind IN ('grant', 'combined'), 1 - pct / 100, 1), if(kind IN ('program', 'combined'), 1 - pct / 100, 1),
-        if(kind IN ('investment', 'combined'), 1 - pct / 100, 1), if(kind IN ('government', 'combined'), 1 - pct / 100, 1)
-    FROM (SELECT unnest(['grant', 'program', 'investment', 'government', 'combined']) AS kind, range AS pct
-        FROM range(0, 101, 5))
-)
+-- Every return under every scenario.
 SELECT scenarios.*, ein, tax_year, total_expenses_cy,
     coalesce(contributions_grants_cy - contributions_grants_cy * grants, 0)
         + coalesce(program_service_rev_cy - program_service_rev_cy * programs, 0)
@@ -29,7 +8,8 @@ SELECT scenarios.*, ein, tax_year, total_expenses_cy,
     (total_revenue_cy - shocked_revenue) / total_revenue_cy AS lost_fraction,
     shocked_revenue - total_expenses_cy AS shocked_net,
     CASE WHEN shocked_net >= 0 THEN 120
-        WHEN net_assets_eoy IS NOT NULL THEN least(greatest(net_assets_eoy / (-shocked_net / 12), 0), 120) END AS months,
+        WHEN net_assets_eoy IS NOT NULL THEN least(greatest(net_assets_eoy / (-shocked_net / 12), 0), 120)
+        END AS months,
     CASE WHEN shocked_net >= 0 THEN 'Survives (Surplus)' WHEN months > 12 THEN 'Stressed (>12mo reserves)'
         WHEN months > 3 THEN 'At Risk (3-12mo reserves)' ELSE 'Critical (<3mo reserves)' END AS status
-FROM master_table, scenarios
+FROM scenario_families scenarios JOIN master_table ON true

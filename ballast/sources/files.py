@@ -1,7 +1,7 @@
 """Small file operations through Hadoop, so that they work on any store that Spark can read."""
 
 import uuid
-from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -29,31 +29,26 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in store.listStatus(location))
 
 
-def read_lines(spark: SparkSession, path: str) -> Iterator[str]:
-    """Read a UTF-8 file line by line, only as far as the caller asks."""
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first `size` bytes of a file, or all if it is shorter."""
     store, location = _locate(spark, path)
-    decoder = _java_class(spark, "java.io.InputStreamReader")(store.open(location), "UTF-8")
-    reader = _java_class(spark, "java.io.BufferedReader")(decoder)
-    try:
-        yield from iter(reader.readLine, None)
-    finally:
-        reader.close()
+    with closing(store.open(location)) as stream:
+        return bytes(stream.readNBytes(size))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 document."""
-    return "\n".join(read_lines(spark, path))
+    store, location = _locate(spark, path)
+    with closing(store.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small document. It is written under another name first, so that it appears whole or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}"
     store, location = _locate(spark, draft)
-    stream = store.create(location, False)
-    try:
+    with closing(store.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
     move(spark, draft, path)
 
 

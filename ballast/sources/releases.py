@@ -5,12 +5,13 @@ Fields may hold line breaks, so Spark cannot split a file; pieces are how a larg
 """
 
 import csv
+import io
 import re
 from collections import defaultdict
 from collections.abc import Sequence
-from contextlib import closing
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
+from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ballast.functions import csv_fields
+from ballast.operators.concurrency import together
 from ballast.operators.frames import union_all
 from ballast.operators.joins import broadcast_if_small
 from ballast.schema import FILING_FIELDS, RETURN_FIELDS
@@ -27,6 +29,7 @@ from ballast.sources import files
 RELEASE_PATTERN = "*990*.csv"
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
+MAX_HEADER_BYTES = 64 * 1024
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "columnNameOfCorruptRecord": "irregular_record"}
@@ -41,6 +44,14 @@ class ReleaseFile:
     uri: str
 
 
+@dataclass(frozen=True)
+class Header:
+    """The column names of a release, and the line break that ends its records."""
+
+    names: list[str]
+    line_break: str
+
+
 def list_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The `path` and `uri` of the files in and below a folder, as a table or a stream. No content is read."""
     listing = reader.format("binaryFile").schema(_LISTING_SCHEMA).option("recursiveFileLookup", True).load(folder)
@@ -69,17 +80,19 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = RELEASE_PATTERN
 def read_records(spark: SparkSession, release_files: Sequence[ReleaseFile]) -> DataFrame:
     """One typed row per record, with its `outcome`. A quarantined record also keeps its `record_text`.
 
-    Files whose headers are equally wide share one scan. Their columns are bound through a table of positions, so the
-    plan stays the same size however many column orders there are.
+    Files of the same width and line break share one scan. Their columns are bound through a table of positions, so
+    the plan stays the same size however many column orders there are.
     """
-    first_pieces = {file.release: file for file in reversed(release_files)}
-    headers = {release: _read_header(spark, file.path) for release, file in first_pieces.items()}
-    paths_by_width = defaultdict(list)
+    pieces = {file.release: file.path for file in release_files}
+    found = together(spark, *(partial(_read_header, spark, path) for path in pieces.values()))
+    headers = dict(zip(pieces, found, strict=True))
+    paths_by_shape = defaultdict(list)
     for file in release_files:
-        paths_by_width[len(headers[file.release])].append(file.path)
-    records = union_all(_scan(spark, paths, width) for width, paths in paths_by_width.items())
+        header = headers[file.release]
+        paths_by_shape[len(header.names), header.line_break].append(file.path)
+    records = union_all(_scan(spark, paths, *shape) for shape, paths in paths_by_shape.items())
 
-    described = [{"uri": f.uri, "release_file": f.release, "header": headers[f.release]} for f in release_files]
+    described = [{"uri": f.uri, "release_file": f.release, "header": headers[f.release].names} for f in release_files]
     layouts = spark.createDataFrame(pa.Table.from_pylist(described)).select(
         "uri", "release_file", csv_fields.header_positions(F.col("header")).alias("positions")
     )
@@ -109,19 +122,26 @@ def _release_name(path: str) -> str:
     return unquote(folders[-1]) if folders else path.rpartition("/")[2]
 
 
-def _read_header(spark: SparkSession, path: str) -> list[str]:
-    with closing(files.read_lines(spark, path)) as lines:
-        records = csv.reader(line.removeprefix(csv_fields.BYTE_ORDER_MARK) for line in lines)
-        return next(filter(None, records), [""])
+def _read_header(spark: SparkSession, path: str) -> Header:
+    start = files.read_start(spark, path, MAX_HEADER_BYTES)
+    text = start.decode("utf-8-sig", errors="replace")
+    line_break = re.search(r"\r\n|\n|\r", text)
+    if not line_break and len(start) == MAX_HEADER_BYTES:
+        raise ValueError(f"{path} has no header within its first {MAX_HEADER_BYTES} bytes")
+    records = csv.reader(io.StringIO(text, newline=""))
+    return Header(next(filter(None, records), [""]), line_break.group() if line_break else "\n")
+
 
+def _scan(spark: SparkSession, paths: Sequence[str], width: int, line_break: str) -> DataFrame:
+    """Read records by position. Spark keeps the raw text of those that are too short or too long.
 
-def _scan(spark: SparkSession, paths: Sequence[str], width: int) -> DataFrame:
-    """Read records by position. Spark keeps the raw text of those that are too short or too long."""
+    If Spark had to guess the line break, it would also rewrite the breaks inside quoted text.
+    """
     columns = [f"field_{no}" for no in range(width)]
     schema = ", ".join(f"{name} string" for name in (*columns, "irregular_record"))
     exact_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
     irregular = F.col("irregular_record")
-    return spark.read.csv(exact_paths, schema, **_CSV_OPTIONS).select(
+    return spark.read.csv(exact_paths, schema, lineSep=line_break, **_CSV_OPTIONS).select(
         F.col("_metadata.file_path").alias("uri"),
         F.array(columns).alias("fields"),
         F.when(csv_fields.field_count(irregular) > width, irregular).alias("record_text"),

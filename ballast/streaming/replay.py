@@ -43,7 +43,8 @@ def _deliver(
     spark = history.sparkSession
     area = scratch_path(spark, "replay")
     delivery = F.pmod(F.xxhash64(release), F.lit(deliveries))
-    together(spark, *(partial(write, history.where(delivery == no), f"{area}/delivery-{no}") for no in range(deliveries)))
-    for number in range(deliveries):
-        files.move(spark, f"{area}/delivery-{number}", f"{area}/watched/delivery-{number}")
+    names = [f"delivery-{no}" for no in range(deliveries)]
+    together(spark, *(partial(write, history.where(delivery == no), f"{area}/{name}") for no, name in enumerate(names)))
+    for name in names:
+        files.move(spark, f"{area}/{name}", f"{area}/watched/{name}")
         yield f"{area}/watched"

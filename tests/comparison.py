@@ -41,3 +41,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             f"{field.name} differs in {wrong.size} rows, such as\n"
             f"{actual.take(wrong[:1]).to_pylist()}\ninstead of\n{expected.take(wrong[:1]).to_pylist()}"
         )
+
+
+def column(rows: DataFrame, name: str, order: str = "ein") -> list:
+    """The values of one column, in the order of another."""
+    return [row[0] for row in rows.orderBy(order).select(name).collect()]
