@@ -9,7 +9,7 @@ from ballast.analysis.peers import BENCHMARK_METRICS, BENCHMARK_PARTS, with_benc
 from ballast.functions.expressions import ColumnOrName, one_row_each, or_zero
 from ballast.functions.risk import health_label
 from ballast.operators.distributions import BOX_COLUMNS, box_stats
-from ballast.operators.joins import broadcast_if_small, fits_broadcast
+from ballast.operators.joins import broadcast_if_small, fan_out, fits_broadcast
 from ballast.operators.selection import first_rows
 from ballast.schema import KEY
 from ballast.sources.scratch import stage
@@ -55,6 +55,8 @@ def resolve_lookups(master: DataFrame, lookups: DataFrame, columns: Iterable[str
     question_count = questions.count()
     if fits_broadcast(questions, question_count):
         candidates = candidates.join(F.broadcast(questions), question, "left_semi")
+        # So few lookups come in one small file, but callers turn each into many rows.
+        questions = questions.repartition(lookups.sparkSession.sparkContext.defaultParallelism, "lookup_id")
     answers = candidates.groupBy(question).agg(
         F.count("*").alias("matches"), F.min_by(F.struct(*KEY, *columns), F.struct(_newest_first())).alias("shown")
     )
@@ -73,10 +75,9 @@ def peer_lists(grouped: DataFrame, lookups: DataFrame, length: int = PEER_LIST_L
     """The newest returns of each matched lookup's peer group. A group's list is built once, whoever asks for it."""
     shown, peers = _shown_with_peers(grouped, lookups)
     peers = peers.select("peer_group", "tax_period_end", *KEY, *PEER_LIST_COLUMNS)
-    lists = broadcast_if_small(first_rows(peers, ["peer_group"], _newest_first(), length))
-    # Each lookup becomes a whole list, so a count of partitions keeps the few bytes from being merged into one task.
-    asking = shown.drop(*KEY).repartition(grouped.sparkSession.sparkContext.defaultParallelism, "lookup_id")
-    return asking.join(lists, "peer_group").select("lookup_id", "list_rank", *KEY, *PEER_LIST_COLUMNS)
+    lists = first_rows(peers, ["peer_group"], _newest_first(), length)
+    answers = fan_out(shown.drop(*KEY), lists, "peer_group", length)
+    return answers.select("lookup_id", "list_rank", *KEY, *PEER_LIST_COLUMNS)
 
 
 def org_peer_sheets(grouped: DataFrame, lookups: DataFrame) -> DataFrame:

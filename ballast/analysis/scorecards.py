@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ballast.functions import risk
 from ballast.functions.expressions import named, number
-from ballast.operators.frames import ALL, GROUP, count_by, group_each_way, sum_by
+from ballast.operators.frames import ALL, GROUP, count_by, group_each_way, side_by_side, sum_by
 from ballast.operators.quantiles import MEDIAN, exact_quantiles, panel_quantiles
 
 SCORECARD_INPUTS = ("at_risk", "resilience_score", "reserve_months")
@@ -22,13 +22,15 @@ MIN_SECTOR_ROWS = 500
 def panel_facts(scored: DataFrame) -> DataFrame:
     """The size and span of the panel, in one row."""
     years = F.array_join(F.sort_array(F.collect_set("tax_year")).cast("array<string>"), ",")
-    return scored.agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("ein").alias("org_count"),
-        F.count_distinct("sector").alias("sector_count"),
-        F.count_distinct("state").alias("state_count"),
-        F.nullif(years, F.lit("")).alias("tax_years"),
-        F.avg("at_risk").alias("at_risk_rate"),
+    cells = scored.groupBy("sector", "state", "tax_year").agg(*_risk_counts())
+    return side_by_side(
+        scored.agg(F.count("*").alias("row_count"), F.count_distinct("ein").alias("org_count")),
+        cells.agg(
+            F.count_distinct("sector").alias("sector_count"),
+            F.count_distinct("state").alias("state_count"),
+            F.nullif(years, F.lit("")).alias("tax_years"),
+            (F.sum("at_risk_rows") / F.sum("row_count")).alias("at_risk_rate"),
+        ),
     )
 
 

@@ -15,24 +15,14 @@ NULL_WORDS = ("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null", "Non
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Possessive quantifiers keep matching linear, and off the stack, on fields of any length.
-_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_FIELD = r'("?)((?<=")(?:[^"]++|"")*+|[^,]*+)\1,'
 _DECIMAL = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 
 
-def field_count(record: Column) -> Column:
-    """The number of fields in a raw record."""
-    return F.array_size(_quoted_fields(record))
-
-
 def split_fields(record: Column) -> Column:
-    """The fields of a raw record as an array, with their quoting undone."""
-
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
-
-    return F.transform(_quoted_fields(record), unquoted)
+    """The fields of a raw record as an array, without their outer quotes. Inner quotes stay doubled."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 2)
 
 
 def header_positions(names: Column) -> Column:
@@ -79,7 +69,3 @@ def typing_steps() -> tuple[Mapping[str, Column], Mapping[str, Column]]:
 @cache
 def _null_words() -> list[Column]:
     return [F.lit(word) for word in NULL_WORDS]
-
-
-def _quoted_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)

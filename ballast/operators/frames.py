@@ -33,11 +33,11 @@ def profile(
 
     def measured(metric: str) -> Column:
         value = F.col(metric).cast("double")
-        return F.struct(*named({name: measure(value) for name, measure in measures.items()})).alias(metric)
+        return F.struct(*named({"metric": metric, **{name: measure(value) for name, measure in measures.items()}}))
 
-    metrics, by = list(metrics), list(by)
-    totals = rows.groupBy(*by).agg(*map(measured, metrics))
-    return totals.unpivot(by, metrics, "metric", "measures").select(*by, "metric", "measures.*")
+    by = list(by)
+    totals = rows.groupBy(by).agg(F.array(*map(measured, metrics)).alias("profiles"))
+    return totals.select(*by, F.inline("profiles"))
 
 
 def sum_by(rows: DataFrame, by: Iterable[str], amounts: Iterable[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballast.functions.expressions import row_sum
-from ballast.session import broadcast_rows
+from ballast.session import broadcast_rows, task_rows
 from ballast.sources.scratch import checkpoint
 
 
@@ -36,6 +36,22 @@ def attach(rows: DataFrame, results: DataFrame, key: Sequence[str]) -> DataFrame
     return rows.join(results.select(*key, *further).hint("merge"), list(key), "left").select(*rows.columns, *further)
 
 
+def fan_out(requests: DataFrame, lists: DataFrame, key: str, list_length: int) -> DataFrame:
+    """Give each request the rows of `lists` under its key, of which there are at most `list_length`.
+
+    Requests are tiny and their answers are not, so adaptive execution would not see a hot key as skew. Unless the
+    lists can be broadcast, a key's requests are therefore salted into portions whose answers fit a task.
+    """
+    lists = checkpoint(lists)
+    if fits_broadcast(lists):
+        return requests.join(F.broadcast(lists), key)
+    portion_count = F.ceil(F.count("*") * list_length / task_rows(requests.sparkSession))
+    portions = broadcast_if_small(requests.groupBy(key).agg(portion_count.alias("portions")))
+    salted = requests.join(portions, key).withColumn("salt", F.pmod(F.xxhash64(*requests.columns), "portions") + 1)
+    repeated = lists.join(portions, key).withColumn("salt", F.explode(F.sequence(F.lit(1), "portions")))
+    return salted.join(repeated.hint("merge"), [key, "portions", "salt"]).drop("portions", "salt")
+
+
 def match_filters(rows: DataFrame, filters: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per row and filter whose chosen `fields` it equals, with the filter's other columns.
 

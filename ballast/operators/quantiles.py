@@ -5,9 +5,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ballast.operators.frames import profile
+from ballast.operators.frames import profile, union_all
 from ballast.operators.joins import broadcast_if_small
-from ballast.operators.slices import groups_fit_tasks, numbered_values, slice_by_value
+from ballast.operators.slices import numbered_values, slice_by_value, split_by_group_size
 
 MEDIAN = {"median_value": 500}
 
@@ -24,15 +24,19 @@ def exact_quantiles(
     sorted values, interpolated linearly. Positions are worked out in whole numbers, so that rounding never moves a
     quantile off a value that it should equal. Group keys must not be null.
 
-    Groups are sorted whole only after a check that each fits a task; otherwise they are sliced first.
+    A group is sorted whole only if it is known to fit a task; larger ones are sliced first.
     """
     metrics, per_milles = list(metrics), F.lit(list(points.values()))
-    if groups_fit_tasks(rows, by):
-        found = profile(rows, metrics, by, ordered=lambda value: F.sort_array(F.collect_list(value)))
-        found = found.withColumn("total", F.array_size("ordered").cast("bigint"))
-    else:
-        found = _select_neighbours(rows, metrics, per_milles, by)
-    found = found.withColumns({"value_count": F.col("total"), "quantiles": F.transform(per_milles, _interpolate)})
+    split = split_by_group_size(rows, by)
+    parts = []
+    if split.small is not None:
+        whole = profile(split.small, metrics, by, ordered=lambda value: F.sort_array(F.collect_list(value)))
+        parts.append(whole.withColumn("total", F.array_size("ordered").cast("bigint")))
+    if split.large is not None:
+        sliced = _select_neighbours(split.large, metrics, per_milles, split.large_key)
+        parts.append(sliced.join(split.large_groups, list(split.large_key)) if by else sliced)
+    results = [F.col("total").alias("value_count"), F.transform(per_milles, _interpolate).alias("quantiles")]
+    found = union_all(part.select(*by, "metric", *results) for part in parts)
     return _one_column_per_point(found, points, by)
 
 

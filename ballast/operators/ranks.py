@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ballast.functions.expressions import ColumnOrName, or_zero
+from ballast.operators.frames import union_all
 from ballast.operators.joins import attach, broadcast_if_small
-from ballast.operators.slices import Slicing, groups_fit_tasks, numbered_values, slice_by_value
+from ballast.operators.slices import numbered_values, slice_by_value, split_by_group_size
 from ballast.sources.scratch import stage
 
 
@@ -19,42 +20,13 @@ def percentile_ranks(
     A percentile is the ascending rank from 1, equal values sharing their mean rank, divided by the number of values.
     Nulls are not counted and get no rank. `key` must identify a row, and neither it nor `by` may hold nulls.
     """
-    if by and groups_fit_tasks(rows, by):
-        group = Window.partitionBy(*by)
-        return rows.withColumns(
-            {
-                name: F.when(F.isnotnull(metric), _mean_rank(metric, group) / F.count(metric).over(group))
-                for name, metric in ranks.items()
-            }
-        )
-
-    values = numbered_values(rows, ranks.values(), dict.fromkeys([*key, *by])).where(F.isnotnull("value"))
-    ranked = _rank_slices(slice_by_value(values, [*by, "metric_no"]), key)
-    picks = (F.max(F.when(ranked.metric_no == no, ranked.pctile)).alias(name) for no, name in enumerate(ranks))
-    # The ranks of a row come from different tasks, so there is nothing to combine before this shuffle.
-    return attach(rows, ranked.repartition(*key).groupBy(*key).agg(*picks), key)
-
-
-def _mean_rank(value: str, group: WindowSpec) -> Column:
-    """Halfway between the first and last positions of a value; a count over a range frame includes its equals."""
-    in_order = group.orderBy(F.asc_nulls_last(value))
-    return (F.rank().over(in_order) + F.count("*").over(in_order)) / 2
-
-
-def _rank_slices(cut: Slicing, key: Sequence[str]) -> DataFrame:
-    """Sort within slices. A slice of one repeated value is ranked from its counts alone, without a sort."""
-
-    def ranked(slices: DataFrame, rank_in_slice: Column) -> DataFrame:
-        located = cut.values.join(broadcast_if_small(slices, cut.slice_count), cut.path)
-        return located.select(*key, "metric_no", ((F.col("before") + rank_in_slice) / F.col("total")).alias("pctile"))
-
-    # With the finest part first, the sort tells most rows apart by its first column.
-    by_sorting = _mean_rank("value", Window.partitionBy(cut.path[::-1]))
-    if not cut.oversized_count:
-        return ranked(cut.slices, by_sorting)
-    varied = F.col("low") < F.col("high")
-    by_counting = (F.col("size") + 1) / 2
-    return ranked(cut.slices.where(varied), by_sorting).unionByName(ranked(cut.slices.where(~varied), by_counting))
+    if not by:
+        return _rank_in_slices(rows, ranks, key, by)
+    split = split_by_group_size(rows, by)
+    parts = [] if split.small is None else [_rank_whole_groups(split.small, ranks, by)]
+    if split.large is not None:
+        parts.append(_rank_in_slices(split.large, ranks, key, split.large_key).drop(*split.large_key))
+    return union_all(parts)
 
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, by: Sequence[str] = ()) -> DataFrame:
@@ -78,6 +50,46 @@ def running_total(
     return totals.drop("range_no", "position", "amount_before")
 
 
+def _mean_rank(value: str, group: WindowSpec) -> Column:
+    """Halfway between the first and last positions of a value; a count over a range frame includes its equals."""
+    in_order = group.orderBy(F.asc_nulls_last(value))
+    return (F.rank().over(in_order) + F.count("*").over(in_order)) / 2
+
+
+def _rank_whole_groups(rows: DataFrame, ranks: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+    """One shuffle serves all metrics."""
+    group = Window.partitionBy(*by)
+    return rows.withColumns(
+        {
+            name: F.when(F.isnotnull(metric), _mean_rank(metric, group) / F.count(metric).over(group))
+            for name, metric in ranks.items()
+        }
+    )
+
+
+def _rank_in_slices(rows: DataFrame, ranks: Mapping[str, str], key: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Sort within slices. A slice of one repeated value is ranked from its counts alone, without a sort."""
+    values = numbered_values(rows, ranks.values(), [*key, *by]).where(F.isnotnull("value"))
+    cut = slice_by_value(values, [*by, "metric_no"])
+
+    def rank_within(slices: DataFrame, rank_in_slice: Column) -> DataFrame:
+        located = cut.values.join(broadcast_if_small(slices, cut.slice_count), cut.path)
+        return located.select(*key, "metric_no", ((F.col("before") + rank_in_slice) / F.col("total")).alias("pctile"))
+
+    # With the finest part first, the sort tells most rows apart by its first column.
+    by_sorting = _mean_rank("value", Window.partitionBy(cut.path[::-1]))
+    if cut.oversized_count:
+        varied = F.col("low") < F.col("high")
+        repeated = rank_within(cut.slices.where(~varied), (F.col("size") + 1) / 2)
+        ranked = rank_within(cut.slices.where(varied), by_sorting).unionByName(repeated)
+    else:
+        ranked = rank_within(cut.slices, by_sorting)
+
+    picks = (F.max(F.when(ranked.metric_no == no, ranked.pctile)).alias(name) for no, name in enumerate(ranks))
+    # The ranks of a row come from different tasks, so there is nothing to combine before this shuffle.
+    return attach(rows, ranked.repartition(*key).groupBy(*key).agg(*picks), key)
+
+
 def _sorted_ranges(rows: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str]) -> DataFrame:
     """Range bounds come from a sample, so the outcome is stored before two passes rely on it."""
     in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)

@@ -22,6 +22,20 @@ RANGES_PER_TASK = 128
 MAX_RANGES = 4096
 
 
+@dataclass(frozen=True)
+class SizeSplit:
+    """The rows of the groups that fit a task, and those of the groups that must be sliced; None if there are none.
+
+    A large group is identified by `large_key`: a number, which hashes faster than its columns. `large_groups` has
+    the columns for each number.
+    """
+
+    small: DataFrame | None
+    large: DataFrame | None = None
+    large_key: tuple[str, ...] = ()
+    large_groups: DataFrame | None = None
+
+
 @dataclass(frozen=True)
 class Slicing:
     """Values with the slice that each belongs to, and a table of those slices.
@@ -38,10 +52,21 @@ class Slicing:
     oversized_count: int
 
 
-def groups_fit_tasks(rows: DataFrame, by: Sequence[str]) -> bool:
-    """Whether even the largest group is small enough to be sorted whole."""
-    largest = rows.groupBy(*by).count().agg(F.max("count")).first()[0]
-    return (largest or 0) <= task_rows(rows.sparkSession)
+def split_by_group_size(rows: DataFrame, by: Sequence[str]) -> SizeSplit:
+    """Count the groups' rows, so that only those groups are sliced that need it. Group keys must not be null."""
+    limit = task_rows(rows.sparkSession)
+    if not by:
+        return SizeSplit(rows) if rows.count() <= limit else SizeSplit(None, rows)
+
+    sizes = rows.groupBy(*by).count()
+    is_large = F.col("count") > limit
+    large_count, small_count = sizes.agg(F.count_if(is_large), F.count_if(~is_large)).first()
+    if not large_count:
+        return SizeSplit(rows)
+    numbered = checkpoint(sizes.where(is_large).select(*by, F.monotonically_increasing_id().alias("group_no")))
+    large_groups = broadcast_if_small(numbered, large_count)
+    small = rows.join(large_groups, list(by), "left_anti").select(rows.columns) if small_count else None
+    return SizeSplit(small, rows.join(large_groups, list(by)), ("group_no",), large_groups)
 
 
 def numbered_values(rows: DataFrame, metrics: Iterable[str], keep: Iterable[str]) -> DataFrame:
@@ -72,8 +97,8 @@ def slice_by_value(values: DataFrame, by: Sequence[str], wanted: Column | None =
             return Slicing(values, slices, path, listed, oversized)
 
         part = f"part_{len(path) - len(by)}"
-        located = values.join(broadcast_if_small(slices.where(divisible), to_cut), path, "left")
-        located = located.withColumn(part, F.when(size.isNull(), 0).otherwise(_part_of_slice(limit)))
+        located = values.join(broadcast_if_small(_with_scale(slices.where(divisible), limit), to_cut), path, "left")
+        located = located.withColumn(part, F.when(size.isNull(), 0).otherwise(_part_of_slice()))
         parts = (
             located.where(size.isNotNull() & F.isnotnull("value"))
             .groupBy(*path, part)
@@ -86,18 +111,24 @@ def slice_by_value(values: DataFrame, by: Sequence[str], wanted: Column | None =
         path = [*path, part]
 
 
-def _part_of_slice(limit: int) -> Column:
-    """Number the parts of a slice so that a greater value never has a lower number.
+def _signed_log(number: Column) -> Column:
+    return F.signum(number) * F.log1p(F.abs(number))
 
-    Ranges are equal on a signed logarithmic scale, which suits both ratios and money. Zero, the extremes and one
-    arbitrary member get parts of their own. That sets often repeated values apart, and makes every cut a real one.
-    """
 
-    def scaled(number: Column) -> Column:
-        return F.signum(number) * F.log1p(F.abs(number))
+def _with_scale(slices: DataFrame, limit: int) -> DataFrame:
+    """Lay equal ranges over each slice on a signed logarithmic scale, which suits both ratios and money."""
+    origin = _signed_log(F.col("low"))
+    ranges = F.least(F.lit(MAX_RANGES), F.col("size") * RANGES_PER_TASK / limit)
+    return slices.withColumns({"origin": origin, "stretch": F.try_divide(ranges, _signed_log(F.col("high")) - origin)})
+
 
+def _part_of_slice() -> Column:
+    """Number the parts of a slice so that a greater value never has a lower number.
+
+    Besides the ranges, zero, the extremes and one arbitrary member get parts of their own. That sets often repeated
+    values apart, and makes every cut a real one.
+    """
     value, low, high, pivot = map(F.col, ("value", "low", "high", "pivot"))
-    ranges = F.least(F.lit(MAX_RANGES), F.col("size") * RANGES_PER_TASK / limit)
-    share = F.try_divide(scaled(value) - scaled(low), scaled(high) - scaled(low))
+    range_no = or_zero(((_signed_log(value) - F.col("origin")) * F.col("stretch")).try_cast("int"))
     steps = (value > low, value >= 0, value > 0, value >= pivot, value > pivot, value >= high)
-    return or_zero((share * ranges).try_cast("int")) + row_sum(step.cast("int") for step in steps)
+    return range_no + row_sum(step.cast("int") for step in steps)

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 TASK_ROWS = "spark.ballast.taskRows"
 BROADCAST_ROWS = "spark.ballast.broadcastRows"
+DEFAULT_TASK_ROWS = 200_000
+DEFAULT_BROADCAST_ROWS = 500_000
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -17,6 +19,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Inferred null checks would be pushed below the projections, and compute every derived measure a second time.
     "spark.sql.constraintPropagation.enabled": "false",
+    # Groups under a window are known to fit a task, so they need not be buffered in a structure made for spilling.
+    "spark.sql.windowExec.buffer.in.memory.threshold": str(DEFAULT_TASK_ROWS),
     # A join that is too large to broadcast splits its hot keys even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -38,9 +42,9 @@ def tune(spark: SparkSession) -> SparkSession:
 
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may sort. Larger groups are cut into slices."""
-    return int(spark.conf.get(TASK_ROWS, "200000"))
+    return int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
 
 
 def broadcast_rows(spark: SparkSession) -> int:
     """The most rows that the library broadcasts. Larger tables are joined by shuffling."""
-    return int(spark.conf.get(BROADCAST_ROWS, "500000"))
+    return int(spark.conf.get(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS)))

@@ -144,5 +144,5 @@ def _scan(spark: SparkSession, paths: Sequence[str], width: int, line_break: str
     return spark.read.csv(exact_paths, schema, lineSep=line_break, **_CSV_OPTIONS).select(
         F.col("_metadata.file_path").alias("uri"),
         F.array(columns).alias("fields"),
-        F.when(csv_fields.field_count(irregular) > width, irregular).alias("record_text"),
+        F.when(F.array_size(csv_fields.split_fields(irregular)) > width, irregular).alias("record_text"),
     )

@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Generated code that does not compile should fail a test, not quietly run the slow way.
+        "spark.sql.codegen.fallback": "false",
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", settings)

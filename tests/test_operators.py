@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ballast.operators.distributions import histograms, quantile_bins
 from ballast.operators.frames import unpivot_metrics
+from ballast.operators.joins import fan_out
 from ballast.operators.quantiles import exact_quantiles, panel_quantiles
 from ballast.operators.ranks import number_rows, percentile_ranks, running_total
 from ballast.operators.selection import first_rows, sample_rows
@@ -112,6 +113,16 @@ def test_first_rows(rows, table, either_way):
     assert [row.id for row in first] == expected.id.tolist()
 
 
+def test_fan_out_answers_every_request_and_spreads_a_hot_key(spark, rows, table, either_way):
+    lists = pd.DataFrame({"group": ["hot", "hot", "hot", "a", "unasked"], "item": [1, 2, 3, 1, 1]})
+    requests = rows.select("id", "group").repartition(8, "id")
+    answers = fan_out(requests, spark.createDataFrame(pa.Table.from_pandas(lists)), "group", 3)
+    answers = answers.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    expected = table.merge(lists)
+    assert sorted(answers[["id", "item"]].values.tolist()) == sorted(expected[["id", "item"]].values.tolist())
+    assert answers.task.value_counts(normalize=True).max() < 1 / 3
+
+
 def test_a_sample_has_its_exact_size_and_depends_only_on_keys_and_seed(rows, table):
     sample = sample_rows(rows, ["group"], ["id"], 100)
     sizes = table.group.value_counts()
