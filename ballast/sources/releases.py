@@ -32,7 +32,13 @@ QUARANTINED = "quarantined"
 MAX_HEADER_BYTES = 64 * 1024
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "columnNameOfCorruptRecord": "irregular_record"}
+_CSV_OPTIONS = {
+    "header": True,
+    "multiLine": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "columnNameOfCorruptRecord": "irregular_record",
+}
 
 
 @dataclass(frozen=True)
@@ -140,9 +146,11 @@ def _scan(spark: SparkSession, paths: Sequence[str], width: int, line_break: str
     columns = [f"field_{no}" for no in range(width)]
     schema = ", ".join(f"{name} string" for name in (*columns, "irregular_record"))
     exact_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
-    irregular = F.col("irregular_record")
+    fields, irregular = F.array(columns), F.col("irregular_record")
+    # Spark refuses a scan of the irregular column alone, as in a count. Taking the width from the fields prevents it.
+    is_too_long = F.array_size(csv_fields.split_fields(irregular)) > F.array_size(F.slice(fields, 1, width))
     return spark.read.csv(exact_paths, schema, lineSep=line_break, **_CSV_OPTIONS).select(
         F.col("_metadata.file_path").alias("uri"),
-        F.array(columns).alias("fields"),
-        F.when(F.array_size(csv_fields.split_fields(irregular)) > width, irregular).alias("record_text"),
+        fields.alias("fields"),
+        F.when(is_too_long, irregular).alias("record_text"),
     )

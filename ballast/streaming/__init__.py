@@ -5,7 +5,13 @@ starts it; `catch_up` runs one until it has worked off what is there. No job has
 return counts however late it comes.
 """
 
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader for files of any age. By default, Spark skips those dated a week before the newest that it has seen."""
+    return spark.readStream.option("maxFileAge", "36500d")
 
 
 def catch_up(job: DataStreamWriter) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ballast.sources import releases
 from ballast.sources.warehouse import Warehouse
+from ballast.streaming import file_stream
 
 LOADED_RECORDS = "loaded_records"
 FILES_PER_BATCH = 10_000
@@ -25,8 +26,9 @@ def load_releases(
         if arrivals and (last is None or last.facts["batch_id"] != batch_id):
             warehouse.publish(LOADED_RECORDS, releases.read_records(warehouse.spark, arrivals), batch_id=batch_id)
 
-    listing = releases.list_folder(warehouse.spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
-    return listing.writeStream.foreachBatch(append).option("checkpointLocation", warehouse.progress(LOADED_RECORDS))
+    reader = file_stream(warehouse.spark).option("maxFilesPerTrigger", files_per_batch)
+    job = releases.list_folder(reader, folder).writeStream.foreachBatch(append)
+    return job.option("checkpointLocation", warehouse.progress(LOADED_RECORDS))
 
 
 def loaded_records(warehouse: Warehouse) -> DataFrame:

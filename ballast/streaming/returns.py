@@ -13,6 +13,7 @@ from ballast.plans.master import MASTER, merge_returns
 from ballast.plans.winner_table import WinnerTable
 from ballast.schema import FILING_FIELDS, KEY, ddl
 from ballast.sources.warehouse import Warehouse
+from ballast.streaming import file_stream
 
 SCORECARD = "live_scorecard"
 BYTES_PER_BATCH = 256 * 2**30
@@ -24,7 +25,7 @@ _SUMS = ("row_count", "at_risk_rows", "scored_rows", "score_tenths")
 
 def watch_returns(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The stream of returns in the Parquet files that appear in and below a folder."""
-    reader = spark.readStream.schema(ddl(FILING_FIELDS))
+    reader = file_stream(spark).schema(ddl(FILING_FIELDS))
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch).parquet(folder)
 
 

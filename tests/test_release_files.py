@@ -1,5 +1,6 @@
 """Reading CSV release files. The files here, including the corrupted records, are made up for the tests."""
 
+import random
 from datetime import date
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from ballast.plans.master import RELEASE_RECORDS, ingest_releases
 from ballast.schema import RETURN_FIELDS
 from ballast.sources import releases
-from ballast.sources.inbox import land_records
+from ballast.sources.inbox import audit_files, land_records
 from tests.comparison import assert_same_rows, column
 from tests.made_up import csv_record, filing, frame, release_lines, write_lines
 
@@ -27,14 +28,20 @@ def test_returns_survive_a_round_trip_in_any_column_order(spark, tmp_path, line_
     assert_same_rows(read_returns(spark, tmp_path), frame(spark, first + second))
 
 
-def test_a_file_landed_in_pieces_gives_the_same_returns(spark, tmp_path):
-    name = "a=b:c 990.csv"
-    returns = [filing(mission=text, release_file=name) for text in AWKWARD_TEXTS]
+def test_any_text_survives_landing_in_pieces(spark, tmp_path):
+    name, draw = "a=b:c 990.csv", random.Random(1)
+    characters = '"",\\\n\r\t\0 #aé\N{BYTE ORDER MARK}\N{LINE SEPARATOR}\N{GRINNING FACE}'
+    texts = ["".join(draw.choices(characters, k=draw.randint(1, 5))) for _ in range(2_500)]
+    returns = [filing(ein=text, mission=text, source_file=text, release_file=name) for text in texts]
     lines = enumerate(release_lines(returns))
     records = [{"file_name": name, "record_no": no, "record_text": line} for no, line in lines]
-    land_records(frame(spark, records[::-1], "inbox_records"), str(tmp_path / "landed"), piece_records=3)
+    inbox = frame(spark, records[::-1], "inbox_records")
+
+    land_records(inbox, str(tmp_path / "landed"), piece_records=1_000)
     assert len(releases.find_releases(spark, str(tmp_path / "landed"))) == 3
     assert_same_rows(read_returns(spark, tmp_path / "landed"), frame(spark, returns))
+    audit = audit_files(inbox).first()
+    assert (audit.accepted_records, audit.short_records, audit.bad_cells) == (len(returns), 0, 0)
 
 
 @pytest.mark.parametrize(
@@ -67,4 +74,4 @@ def test_reading_fails_if_no_name_matches(spark, tmp_path):
         write_lines(tmp_path / name, release_lines([filing()]))
     with pytest.raises(FileNotFoundError, match="990"):
         releases.read_folder(spark, str(tmp_path))
-    assert releases.read_folder(spark, str(tmp_path), "draft*").count() == 1
+    assert releases.accepted(releases.read_folder(spark, str(tmp_path), "draft*")).count() == 1

@@ -1,5 +1,7 @@
 """The streaming jobs count every arrival once, also when they fail halfway through a batch and start again."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -31,12 +33,13 @@ def fail_then_resume(monkeypatch):
     return run
 
 
-def test_each_release_file_is_loaded_once(warehouse, tmp_path, fail_then_resume):
+def test_each_release_file_is_loaded_once_whatever_its_date(warehouse, tmp_path, fail_then_resume):
     watched = tmp_path / "watched"
     write_lines(watched / "1_990.csv", ["EIN,City", "1,A", "1,A"])
     write_lines(watched / "draft.csv", ["EIN,City", "9,Z"])
     catch_up(load_releases(warehouse, str(watched)))
     write_lines(watched / "2_990.csv", ["Extra,City,EIN", "x,B,2", "x,too,many,fields"])
+    os.utime(watched / "2_990.csv", (0, 0))
     fail_then_resume(load_releases(warehouse, str(watched)))
 
     assert column(releases.accepted(loaded_records(warehouse)), "city") == ["A", "A", "B"]
