@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballast.functions.expressions import clip, constant_rows, first_label, named, or_zero, ratio, row_sum
+from ballast.functions.recovery import YEARLY_GROWTH, recovery_years
 from ballast.schema import KEY
 
 # What is left of each revenue stream after a shock. A stream that is not named is untouched.
@@ -48,8 +49,6 @@ STATUSES = {
 SURVIVING, STRESSED, AT_RISK, CRITICAL = range(len(STATUSES))
 
 MONTHS_HORIZON = 120
-RECOVERY_GROWTH = 0.05
-RECOVERY_HORIZON = 19
 
 DESCRIPTION = ("org_name", "sector", "state", "size_category")
 RESULTS = ("shocked_revenue", "shocked_net", "shocked_margin", "months_to_insolvency", "status", "recovery_years")
@@ -87,24 +86,10 @@ def apply_shock(master: DataFrame, multipliers: Multipliers, /, **outcomes: str)
     return shocked.select(*master.columns, *(F.col(outcome).alias(name) for name, outcome in outcomes.items()))
 
 
-def with_recovery(shocked: DataFrame, growth: float = RECOVERY_GROWTH) -> DataFrame:
-    """Add `recovery_years`: when surpluses from growing revenue have repaid the deficit of the shock.
-
-    It is 0 without a deficit, and null beyond the horizon. Each year is one projection, and together they compile
-    to plain arithmetic; a fold over an array would be interpreted row by row.
-    """
-    earned, years = F.col("earned"), F.col("years")
-    is_repaid = earned >= -F.col("shocked_net")
-    next_revenue = F.col("revenue") * (1 + growth)
-    one_year_later = {
-        "years": years + (~is_repaid).cast("int"),
-        "revenue": next_revenue,
-        "earned": earned + F.greatest(next_revenue - F.col("total_expenses_cy"), F.lit(0.0)),
-    }
-    projected = shocked.withColumns({"years": F.lit(0), "revenue": F.col("shocked_revenue"), "earned": F.lit(0.0)})
-    for _ in range(RECOVERY_HORIZON):
-        projected = projected.withColumns(one_year_later)
-    return projected.withColumn("recovery_years", F.when(is_repaid, years)).drop(*one_year_later)
+def with_recovery(shocked: DataFrame, growth: float = YEARLY_GROWTH) -> DataFrame:
+    """Add `recovery_years`: when surpluses from growing revenue have repaid the deficit of the shock."""
+    years = recovery_years(F.col("shocked_revenue"), F.col("total_expenses_cy"), growth)
+    return shocked.withColumn("recovery_years", years)
 
 
 def stress_test(master: DataFrame, scenarios: Scenarios = SCENARIOS) -> DataFrame:

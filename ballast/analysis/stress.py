@@ -145,7 +145,7 @@ def exposed_sectors(master: DataFrame, scenarios: Mapping[str, Multipliers] = SC
         *((F.sum(or_zero(stream)) / F.sum("total_revenue_cy")).alias(stream) for stream in REVENUE_STREAMS),
     )
     per_scenario = (
-        {"scenario": name, "mean_dependency": F.get("dependencies", no), "shocked_streams": list(cuts)}
+        {"scenario": name, "mean_dependency": F.get("dependencies", no), "cut_streams": list(cuts)}
         for no, (name, cuts) in enumerate(scenarios.items())
     )
     most_dependent = Window.partitionBy("scenario").orderBy(F.desc("mean_dependency"), "sector")
@@ -155,8 +155,8 @@ def exposed_sectors(master: DataFrame, scenarios: Mapping[str, Multipliers] = SC
         .where(F.isnotnull("mean_dependency"))
         .withColumn("exposure_rank", F.row_number().over(most_dependent))
         .where(F.col("exposure_rank") <= EXPOSED_SECTORS)
-        .unpivot(["scenario", "sector", *exposure, "shocked_streams"], REVENUE_STREAMS, "revenue_stream", "stream_share")
-        .withColumn("is_shocked", F.array_contains("shocked_streams", F.col("revenue_stream")))
+        .unpivot(["scenario", "sector", *exposure, "cut_streams"], REVENUE_STREAMS, "revenue_stream", "stream_share")
+        .withColumn("is_shocked", F.array_contains("cut_streams", F.col("revenue_stream")))
         .select("scenario", "sector", "revenue_stream", *exposure, "stream_share", "is_shocked")
     )
 

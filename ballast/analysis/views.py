@@ -9,7 +9,7 @@ from ballast.analysis.gems import LARGE_DONATION_PER_MILLE, best_first
 from ballast.functions.expressions import ColumnOrName, number
 from ballast.functions.risk import health_label
 from ballast.operators.frames import count_by
-from ballast.operators.joins import broadcast_if_small, match_filters
+from ballast.operators.joins import match_filters
 from ballast.operators.quantiles import panel_quantiles
 from ballast.operators.ranks import number_rows
 from ballast.operators.selection import first_rows, sample_rows

@@ -23,7 +23,7 @@ ACCEPTANCE_TARGETS = {"auc": 0.75, "risk_precision": 0.60, "risk_recall": 0.70,
 
 @dataclass(frozen=True)
 class Selection:
-    """The winner among the candidates, their test results, and the split examples that they were judged on."""
+    """The winner among the candidates, their test results, and the split examples that they were compared on."""
 
     best: RiskModel
     comparison: DataFrame

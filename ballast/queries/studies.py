@@ -52,7 +52,7 @@ def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact cumulative distribution of revenue, against which the size classes can be judged."""
+    """The exact cumulative distribution of revenue, against which the size classes can be checked."""
     return distributions.revenue_ecdf(inputs.scored(spark, data_dir))
 
 

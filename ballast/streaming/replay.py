@@ -1,6 +1,6 @@
-"""Backfill: feeding a stored history to a streaming job, one delivery of whole releases at a time.
+"""Backfill: feeding a stored history to a streaming job, one delivery at a time.
 
-Releases are dealt to deliveries by hash, since no job depends on their order. The job is started anew after each
+Documents are dealt to deliveries by hash, since no job depends on their order. The job is started anew after each
 delivery, and resumes from its saved progress.
 """
 
@@ -32,17 +32,17 @@ def replay_returns(
     filings: DataFrame, job: Callable[[DataFrame], DataStreamWriter], deliveries: int = DELIVERIES
 ) -> None:
     """Deliver typed returns as Parquet files, for a job that is built on the stream of them."""
-    for folder in _deliver(filings, "release_file", write_parquet, deliveries):
+    for folder in _deliver(filings, "source_file", write_parquet, deliveries):
         catch_up(job(watch_returns(filings.sparkSession, folder)))
 
 
 def _deliver(
-    history: DataFrame, release: str, write: Callable[[DataFrame, str], None], deliveries: int
+    history: DataFrame, document: str, write: Callable[[DataFrame, str], None], deliveries: int
 ) -> Iterator[str]:
     """Yield the watched folder after each delivery. A delivery is written aside and moved in whole."""
     spark = history.sparkSession
     area = scratch_path(spark, "replay")
-    delivery = F.pmod(F.xxhash64(release), F.lit(deliveries))
+    delivery = F.pmod(F.xxhash64(document), F.lit(deliveries))
     names = [f"delivery-{no}" for no in range(deliveries)]
     together(spark, *(partial(write, history.where(delivery == no), f"{area}/{name}") for no, name in enumerate(names)))
     for name in names:

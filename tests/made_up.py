@@ -27,6 +27,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
+_ODD_NAMES = ("", "Fund", "fund ", "Fünd", "\N{GRINNING FACE}", "\N{FULLWIDTH LATIN CAPITAL LETTER A}")
 _serial = itertools.count(1)
 
 
@@ -99,7 +100,7 @@ def odd_filings(count: int, seed: int = 7) -> list[Record]:
         row = {name: float(round(revenue * draw.uniform(-0.05, 0.9))) for name in NUMBER_FIELDS}
         row |= {
             "ein": f"{draw.randrange(count // 2):09d}",
-            "org_name": draw.choice([None, "", "Fund", "fund ", "Fünd", "\U0001f600", "\uff21", f"Fund {draw.random()}"]),
+            "org_name": draw.choice([None, *_ODD_NAMES, f"Fund {draw.random()}"]),
             "state": draw.choice([None, "nan", "ca", "CA ", "", "<500K", "TX", "NY"]),
             "tax_year": draw.choice([None, 1900, 2017, 2025, *range(2018, 2025), *range(2018, 2025)]),
             "tax_period_end": draw.choice([None, date(2020, 6, 30), date(2020, 12, 31), date(1601, 1, 1)]),
@@ -126,7 +127,11 @@ def write_data_folder(folder: Path, filings: Sequence[Record]) -> str:
     files = {
         "2026_1_990.csv": [*release_lines(late[:20]), "", "000000002,cut short", "," * 50],
         "2026_2_990.csv": release_lines(late[20:], ["extra", *reversed(list(RETURN_FIELDS)[:-4])]),
-        "2026_3_990.csv": ["\ufeffEIN,TaxYear,Employees,TaxPeriodEnd", '3,2023.0,"1,200",2024-02-30', "N/A,FY23,1e999,"],
+        "2026_3_990.csv": [
+            "\N{BYTE ORDER MARK}EIN,TaxYear,Employees,TaxPeriodEnd",
+            '3,2023.0,"1,200",2024-02-30',
+            "N/A,FY23,1e999,",
+        ],
         "2026_4_990.csv": release_lines([]),
         "draft.csv": release_lines(late[:2]),
     }

@@ -1,10 +1,13 @@
 """What funding shocks do to single returns."""
 
+import operator
 import random
+from itertools import accumulate
 
 import pytest
 
 from ballast.analysis import panel, shocks, stress
+from ballast.functions.recovery import least_coverage
 from tests.comparison import assert_same_rows, column
 from tests.made_up import filing, frame
 
@@ -17,8 +20,9 @@ def master_of(spark, returns):
 
 def years_to_recover(revenue, expenses):
     """Brute force: the first year by which the surpluses add up to the deficit."""
-    surpluses = [max(revenue * 1.05**year - expenses, 0) for year in range(1, 20)]
-    return next((year for year in range(20) if sum(surpluses[:year]) >= expenses - revenue), None)
+    _, *revenues = accumulate([revenue, *[1.05] * 19], operator.mul)
+    earned = accumulate((max(grown - expenses, 0) for grown in revenues), initial=0)
+    return next((year for year, total in enumerate(earned) if total >= expenses - revenue), None)
 
 
 def test_the_recession_cuts_every_stream_and_skips_missing_ones(spark):
@@ -40,7 +44,8 @@ def test_status_on_the_limits_of_months(spark):
 
 def test_recovery_years(spark):
     draw = random.Random(1)
-    revenues = [100.0, 90.0, 50.0, 40.0, *(draw.uniform(35, 110) for _ in range(300))]
+    on_limits = [100 * least_coverage(year) + step * 1e-14 for year in range(1, 20) for step in range(-4, 5)]
+    revenues = [100.0, 90.0, 50.0, 40.0, *on_limits, *(draw.uniform(35, 110) for _ in range(300))]
     master = master_of(spark, [filing(total_revenue_cy=revenue, total_expenses_cy=100.0) for revenue in revenues])
     years = column(shocks.stress_test(master, NO_SHOCK), "recovery_years")
     assert years[:4] == [0, 4, 19, None]
