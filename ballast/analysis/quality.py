@@ -11,7 +11,7 @@ from ballast.functions.expressions import first_label, one_row_each, or_zero
 from ballast.functions.finance import RATIO_LIMIT, unlimited_ratios
 from ballast.functions.risk import LABEL_THRESHOLDS
 from ballast.model.features import NUMERIC_FEATURES
-from ballast.operators.frames import ALL, GROUP, count_by, group_each_way, profile, union_all
+from ballast.operators.frames import ALL, GROUP, count_by, group_each_way, one_task_per_core, profile, union_all
 from ballast.operators.quantiles import MEDIAN, exact_quantiles
 from ballast.schema import KEY
 from ballast.sources.scratch import stage
@@ -98,7 +98,7 @@ def approx_org_counts(filings: DataFrame) -> DataFrame:
     sketch = F.hll_sketch_agg(F.xxhash64("ein"), SKETCH_PRECISION)
 
     def sketched(column: str, *kinds: str) -> DataFrame:
-        groups = filings.groupBy(column).agg(F.count("*").alias("size"), sketch.alias("orgs"))
+        groups = one_task_per_core(filings).groupBy(column).agg(F.count("*").alias("size"), sketch.alias("orgs"))
         return group_each_way(groups, [column, *kinds]).drop(column)
 
     sketches = union_all([sketched("release_file", ALL), sketched("tax_year"), sketched("state")])

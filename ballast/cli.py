@@ -12,6 +12,7 @@ from ballast.plans import master, rebuild, reports, training
 from ballast.queries.catalogue import QUERIES
 from ballast.schema import FILING_FIELDS, ddl
 from ballast.session import build_session
+from ballast.sources.large_files import split_release
 from ballast.sources.releases import RELEASE_PATTERN
 from ballast.sources.tables import export_csv, read_table, write_parquet
 from ballast.sources.warehouse import Warehouse
@@ -63,6 +64,11 @@ def _score(options: Namespace) -> None:
     training.score_releases(_warehouse(options), options.folder, options.pattern, Years(*options.years))
 
 
+def _split(options: Namespace) -> None:
+    """Cut a very large release file into pieces that the other commands read in parallel."""
+    split_release(build_session(), options.file, options.output)
+
+
 def _watch(options: Namespace) -> None:
     """Keep a table current from a folder: loaded records from release files, the others from Parquet returns."""
     warehouse = _warehouse(options)
@@ -147,6 +153,10 @@ def _parser() -> ArgumentParser:
     command("analyse", _analyse, stored, trained)
     command("score", _score, arriving, stored)
 
+    split = command("split", _split)
+    split.add_argument("file", help="a CSV release file")
+    split.add_argument("output", help="a new folder, which takes the file's place among the releases")
+
     watch = command("watch", _watch, arriving, stored)
     watch.add_argument("--table", required=True, choices=ASSEMBLED_TABLES)
     watch.add_argument("--every", help="keep running, with batches this far apart, such as '5 minutes'")

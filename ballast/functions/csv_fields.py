@@ -16,6 +16,7 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Possessive quantifiers keep matching linear, and off the stack, on fields of any length.
 _FIELD = r'("?)((?<=")(?:[^"]++|"")*+|[^,]*+)\1,'
+_WELL_QUOTED = r'^(?:(?:"(?:[^"]++|"")*+"\r?|[^",]*+),)++\z'
 _DECIMAL = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 
@@ -25,6 +26,11 @@ def split_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 2)
 
 
+def is_well_quoted(record: Column) -> Column:
+    """Whether every quote in a raw record encloses a whole field, or is doubled inside such a field."""
+    return F.concat(record, F.lit(",")).rlike(_WELL_QUOTED)
+
+
 def header_positions(names: Column) -> Column:
     """For each field of a return, its position from 0 among the header's names, or -1 if the header lacks it.
 

@@ -11,6 +11,9 @@ from ballast.functions.expressions import named
 GROUP = ("group_kind", "group_name")
 ALL = "all"
 
+# A cluster that grows on demand may report far fewer cores than it will have.
+MIN_ASSUMED_CORES = 1_000
+
 
 def unpivot_metrics(rows: DataFrame, metrics: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:
     """Turn numeric columns into rows of `metric` and `value`, nulls included."""
@@ -40,6 +43,11 @@ def profile(
     return totals.select(*by, F.inline("profiles"))
 
 
+def one_task_per_core(rows: DataFrame) -> DataFrame:
+    """Merge partitions before sketching. Each task sends a sketch to be merged, so their number must stay bounded."""
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, MIN_ASSUMED_CORES))
+
+
 def sum_by(rows: DataFrame, by: Iterable[str], amounts: Iterable[str]) -> DataFrame:
     """Add up columns per group, keeping their names."""
     return rows.groupBy(*by).agg(*(F.sum(amount).alias(amount) for amount in amounts))

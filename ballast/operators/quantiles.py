@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ballast.operators.frames import profile, union_all
+from ballast.operators.frames import one_task_per_core, profile, union_all
 from ballast.operators.joins import broadcast_if_small
 from ballast.operators.slices import numbered_values, slice_by_value, split_by_group_size
 
@@ -60,7 +60,11 @@ def approximate_quantiles(
     shares = F.lit([per_mille / 1000 for per_mille in points.values()])
     accuracy = round(SKETCH_MARGIN / rank_error)
     found = profile(
-        rows, metrics, by, value_count=F.count, quantiles=lambda value: F.percentile_approx(value, shares, accuracy)
+        one_task_per_core(rows),
+        metrics,
+        by,
+        value_count=F.count,
+        quantiles=lambda value: F.percentile_approx(value, shares, accuracy),
     )
     return _one_column_per_point(found, points, by)
 

@@ -1,5 +1,6 @@
 """Small file operations through Hadoop, so that they work on any store that Spark can read."""
 
+import re
 import uuid
 from contextlib import closing
 
@@ -15,6 +16,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def without_wildcards(path: str) -> str:
+    """Escape a path, so that Spark's readers take it for one file and not for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     store, location = _locate(spark, path)

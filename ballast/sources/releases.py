@@ -2,6 +2,7 @@
 
 A release is one file, or a folder named `release_file=<name>` whose files are pieces that all repeat its header.
 Fields may hold line breaks, so Spark cannot split a file; pieces are how a large release is read in parallel.
+`large_files.split_release` makes them from a file, and `inbox.land_records` from a table of records.
 """
 
 import csv
@@ -145,7 +146,7 @@ def _scan(spark: SparkSession, paths: Sequence[str], width: int, line_break: str
     """
     columns = [f"field_{no}" for no in range(width)]
     schema = ", ".join(f"{name} string" for name in (*columns, "irregular_record"))
-    exact_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
+    exact_paths = [files.without_wildcards(path) for path in paths]
     fields, irregular = F.array(columns), F.col("irregular_record")
     # Spark refuses a scan of the irregular column alone, as in a count. Taking the width from the fields prevents it.
     is_too_long = F.array_size(csv_fields.split_fields(irregular)) > F.array_size(F.slice(fields, 1, width))

@@ -1,7 +1,7 @@
 """Shrinking the library's size limits, so that a few rows take the paths that are meant for billions."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -9,18 +9,23 @@ from ballast.session import BROADCAST_ROWS, TASK_ROWS
 
 
 @contextmanager
-def tight_limits(spark: SparkSession, task_rows: int, broadcast_rows: int = 0) -> Iterator[None]:
+def settings(spark: SparkSession, values: Mapping[str, int | bool]) -> Iterator[None]:
+    """Apply settings that the session otherwise leaves at their defaults."""
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
+def tight_limits(spark: SparkSession, task_rows: int, broadcast_rows: int = 0) -> AbstractContextManager[None]:
     """Slice every group above `task_rows`, broadcast nothing above `broadcast_rows`, and keep partitions apart."""
-    settings = {
+    values = {
         TASK_ROWS: task_rows,
         BROADCAST_ROWS: broadcast_rows,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
     }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
+    return settings(spark, values)

@@ -9,7 +9,9 @@ from ballast.plans.master import RELEASE_RECORDS, ingest_releases
 from ballast.schema import RETURN_FIELDS
 from ballast.sources import releases
 from ballast.sources.inbox import audit_files, land_records
+from ballast.sources.large_files import split_release
 from tests.comparison import assert_same_rows, column
+from tests.limits import settings
 from tests.made_up import csv_record, filing, frame, release_lines, write_lines
 
 AWKWARD_TEXTS = ['"hi", twice', "back\\slash\\", '\\"', "two\nlines\n\n", "cr\r\nlf", "lone\rcr", "  padded  ", "#1 é"]
@@ -75,3 +77,22 @@ def test_reading_fails_if_no_name_matches(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="990"):
         releases.read_folder(spark, str(tmp_path))
     assert releases.accepted(releases.read_folder(spark, str(tmp_path), "draft*")).count() == 1
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\r\n"])
+def test_a_large_file_is_split_between_records(spark, tmp_path, line_break):
+    path, pieces = tmp_path / "large [1] 990.csv", tmp_path / "pieces"
+    texts = [*AWKWARD_TEXTS, "a record that spans\nseveral blocks\n" * 300] * 5
+    returns = [filing(mission=text, source_file=text, release_file=path.name) for text in texts]
+    write_lines(path, release_lines(returns), line_break)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 5_000}):
+        split_release(spark, str(path), str(pieces), piece_records=1_000)
+    assert len(releases.find_releases(spark, str(pieces))) == 5
+    assert_same_rows(read_returns(spark, pieces), frame(spark, returns))
+
+
+@pytest.mark.parametrize("faulty_lines", [['2,5" nails', '3,7" nails'], ['2,"never closed']])
+def test_a_file_with_broken_quoting_is_not_split(spark, tmp_path, faulty_lines):
+    write_lines(tmp_path / "990.csv", ['\N{BYTE ORDER MARK}"EIN",Mission', '1,"sound"', *faulty_lines])
+    with pytest.raises(ValueError, match="broken in line 3"):
+        split_release(spark, str(tmp_path / "990.csv"), str(tmp_path / "pieces"))
