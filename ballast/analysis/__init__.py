@@ -1,5 +1,8 @@
 """The analyses, as functions from DataFrames to DataFrames.
 
-`filings` are raw returns, `master` is the result of `panel.build_master`, and `scored` is a master that went through
-`panel.with_risk`.
+Their arguments are named for how far the returns have come. `filings` are raw, a `master` is the result of
+`panel.build_master`, `scored` went through `panel.with_risk`, and `grouped` through `peers.with_peer_groups`.
+
+Analyses that need quantiles or ranks read their input several times. Give them a stored table, or the columns that
+they need from `sources.scratch.stage`.
 """

@@ -1,6 +1,7 @@
 """Run the jobs and queries of the library from the command line."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -11,7 +12,7 @@ from ballast.model.classifiers import CANDIDATES
 from ballast.plans import master, rebuild, reports, training
 from ballast.queries.catalogue import QUERIES
 from ballast.schema import FILING_FIELDS, ddl
-from ballast.session import build_session
+from ballast.session import build_session, size_shuffles
 from ballast.sources.large_files import split_release
 from ballast.sources.releases import RELEASE_PATTERN
 from ballast.sources.tables import export_csv, read_table, write_parquet
@@ -36,6 +37,8 @@ SHOWN_ROWS = 50
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show the first rows of its result."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("ballast").setLevel(logging.INFO)
     result = options.run(options)
     if result is not None:
         result.show(SHOWN_ROWS, truncate=40)
@@ -66,7 +69,9 @@ def _score(options: Namespace) -> None:
 
 def _split(options: Namespace) -> None:
     """Cut a very large release file into pieces that the other commands read in parallel."""
-    split_release(build_session(), options.file, options.output)
+    spark = build_session()
+    size_shuffles(spark, options.file)
+    split_release(spark, options.file, options.output)
 
 
 def _watch(options: Namespace) -> None:
@@ -116,7 +121,11 @@ def _list(_: Namespace) -> None:
 
 
 def _warehouse(options: Namespace) -> Warehouse:
-    return Warehouse(build_session(), options.warehouse)
+    """The warehouse, in a session that is sized for its master and for whatever input the command names."""
+    spark = build_session()
+    inputs = (getattr(options, name, None) for name in ("folder", "earlier"))
+    size_shuffles(spark, f"{options.warehouse}/{master.MASTER}", *filter(None, inputs))
+    return Warehouse(spark, options.warehouse)
 
 
 def _parser() -> ArgumentParser:

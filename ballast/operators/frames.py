@@ -15,9 +15,19 @@ ALL = "all"
 MIN_ASSUMED_CORES = 1_000
 
 
+def numbered_values(rows: DataFrame, metrics: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:
+    """Turn numeric columns into rows of `metric_no` and `value`, nulls included.
+
+    Unlike `DataFrame.unpivot`, this compiles to one short loop however many columns there are.
+    """
+    return rows.select(*keep, F.posexplode(F.array(*metrics).cast("array<double>")).alias("metric_no", "value"))
+
+
 def unpivot_metrics(rows: DataFrame, metrics: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:
-    """Turn numeric columns into rows of `metric` and `value`, nulls included."""
-    return rows.unpivot(list(keep), list(metrics), "metric", "value")
+    """Like `numbered_values`, with the name of each column as `metric`."""
+    metrics = list(metrics)
+    values = numbered_values(rows, metrics, keep)
+    return values.withColumn("metric", F.get(F.lit(metrics), "metric_no")).drop("metric_no")
 
 
 def group_each_way(rows: DataFrame, kinds: Iterable[str]) -> DataFrame:

@@ -5,9 +5,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ballast.operators.frames import one_task_per_core, profile, union_all
+from ballast.operators.frames import numbered_values, one_task_per_core, profile, union_all
 from ballast.operators.joins import broadcast_if_small
-from ballast.operators.slices import numbered_values, slice_by_value, split_by_group_size
+from ballast.operators.slices import slice_by_value, split_by_group_size
 
 MEDIAN = {"median_value": 500}
 

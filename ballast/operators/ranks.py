@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ballast.functions.expressions import ColumnOrName, or_zero
-from ballast.operators.frames import union_all
+from ballast.operators.frames import numbered_values, union_all
 from ballast.operators.joins import attach, broadcast_if_small
-from ballast.operators.slices import numbered_values, slice_by_value, split_by_group_size
+from ballast.operators.slices import slice_by_value, split_by_group_size
 from ballast.sources.scratch import stage
 
 

@@ -4,19 +4,25 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from ballast.sources import files
+
 TASK_ROWS = "spark.ballast.taskRows"
 BROADCAST_ROWS = "spark.ballast.broadcastRows"
 DEFAULT_TASK_ROWS = 200_000
 DEFAULT_BROADCAST_ROWS = 500_000
 
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+INPUT_BYTES_PER_PARTITION = 48 * 2**20
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 RUNTIME_SETTINGS = {
-    # The JVM does not compile longer methods, and code generated for a row of sixty columns can exceed this.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Fusing operators over sixty columns gives one long method, which runs slowly for the half minute that the JVM
+    # needs to compile it. Beyond this many bytes, Spark uses separate, short methods instead.
+    "spark.sql.codegen.hugeMethodLimit": "3000",
     # Inferred null checks would be pushed below the projections, and compute every derived measure a second time.
     "spark.sql.constraintPropagation.enabled": "false",
     # Groups under a window are known to fit a task, so they need not be buffered in a structure made for spilling.
@@ -40,6 +46,15 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def size_shuffles(spark: SparkSession, *input_paths: str) -> None:
+    """Raise the number of shuffle partitions until each is a small part of the inputs. Spark merges spare ones."""
+    cores = spark.sparkContext.defaultParallelism
+    waves = sum(files.size_in_bytes(spark, path) for path in input_paths) // (INPUT_BYTES_PER_PARTITION * cores)
+    needed = waves * cores
+    if needed > int(spark.conf.get(INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(INITIAL_PARTITIONS, needed)
+
+
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may sort. Larger groups are cut into slices."""
     return int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))

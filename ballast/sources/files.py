@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in and below a folder; 0 if there is neither."""
+    store, location = _locate(spark, path)
+    return store.getContentSummary(location).getLength() if store.exists(location) else 0
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
     store, location = _locate(spark, folder)

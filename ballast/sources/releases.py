@@ -7,6 +7,7 @@ Fields may hold line breaks, so Spark cannot split a file; pieces are how a larg
 
 import csv
 import io
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Sequence
@@ -41,6 +42,8 @@ _CSV_OPTIONS = {
     "columnNameOfCorruptRecord": "irregular_record",
 }
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ReleaseFile:
@@ -91,6 +94,7 @@ def read_records(spark: SparkSession, release_files: Sequence[ReleaseFile]) -> D
     the plan stays the same size however many column orders there are.
     """
     pieces = {file.release: file.path for file in release_files}
+    log.info("Reading %d releases from %d files", len(pieces), len(release_files))
     found = together(spark, *(partial(_read_header, spark, path) for path in pieces.values()))
     headers = dict(zip(pieces, found, strict=True))
     paths_by_shape = defaultdict(list)

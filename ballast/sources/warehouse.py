@@ -6,6 +6,7 @@ in place, and nothing is ever deleted.
 """
 
 import json
+import logging
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from ballast.sources.tables import write_parquet
 
 MANIFEST = "_manifest.json"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -75,6 +78,7 @@ class Warehouse:
     def commit(self, draft: Version, **facts: Any) -> None:
         """Make a fully written draft the current version."""
         files.write_text(self.spark, f"{draft.path}/{MANIFEST}", json.dumps(facts))
+        log.info("Published %s", draft.path)
 
     def versions(self, name: str, after: int = 0) -> Iterator[Version]:
         """The committed versions with a number above `after`, newest first."""

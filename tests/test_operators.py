@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ballast.operators.distributions import histograms, quantile_bins
-from ballast.operators.frames import unpivot_metrics
+from ballast.operators.frames import numbered_values, unpivot_metrics
 from ballast.operators.joins import fan_out
 from ballast.operators.quantiles import exact_quantiles, panel_quantiles
 from ballast.operators.ranks import number_rows, percentile_ranks, running_total
 from ballast.operators.selection import first_rows, sample_rows
-from ballast.operators.slices import numbered_values, slice_by_value
+from ballast.operators.slices import slice_by_value
 from ballast.sources.scratch import stage
 from tests.comparison import assert_same_rows, column
 from tests.limits import tight_limits

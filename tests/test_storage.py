@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from ballast.session import RUNTIME_SETTINGS, tune
+from ballast.session import INITIAL_PARTITIONS, RUNTIME_SETTINGS, size_shuffles, tune
 from ballast.sources import scratch
 
 
@@ -57,3 +57,13 @@ def test_tuning_keeps_what_the_user_has_set(spark):
     session.conf.set("spark.sql.codegen.hugeMethodLimit", "123")
     settings = {key: tune(session).conf.get(key) for key in RUNTIME_SETTINGS}
     assert settings == RUNTIME_SETTINGS | {"spark.sql.codegen.hugeMethodLimit": "123"}
+
+
+def test_shuffles_grow_with_the_input_and_never_shrink(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ballast.session.INPUT_BYTES_PER_PARTITION", 10)
+    session = spark.newSession()
+    cores = spark.sparkContext.defaultParallelism
+    for bytes_per_core, partitions in [(5, None), (505, str(50 * cores)), (200, str(50 * cores))]:
+        (tmp_path / "input").write_bytes(bytes(bytes_per_core * cores))
+        size_shuffles(session, str(tmp_path), str(tmp_path / "missing"))
+        assert session.conf.get(INITIAL_PARTITIONS, None) == partitions
