@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballast.functions.expressions import row_sum
+from ballast.functions.expressions import or_zero, row_sum
 from ballast.session import broadcast_rows, task_rows
 from ballast.sources.scratch import checkpoint
 
@@ -36,6 +36,28 @@ def attach(rows: DataFrame, results: DataFrame, key: Sequence[str]) -> DataFrame
     return rows.join(results.select(*key, *further).hint("merge"), list(key), "left").select(*rows.columns, *further)
 
 
+def join_groups(
+    rows: DataFrame, groups: DataFrame, key: Sequence[str], size: str, spread: Column, how: str = "inner"
+) -> DataFrame:
+    """Give rows the columns of their group, where one group may hold most of them. `how` is 'inner' or 'left'.
+
+    The column `size` of `groups` counts the rows under each key. Within the limit, the groups are broadcast. Beyond
+    it, those that are too large for a task are salted into portions, by a hash of the rows' `spread`.
+    """
+    key = list(key)
+    groups = checkpoint(groups)
+    portions = F.greatest(F.ceil(F.col(size) / task_rows(rows.sparkSession)), F.lit(1))
+    group_count, hot_count = groups.agg(F.count("*"), F.count_if(portions > 1)).first()
+    if fits_broadcast(groups, group_count):
+        return rows.join(F.broadcast(groups), key, how)
+
+    hot = groups.where(portions > 1).select(*key, portions.alias("portions")).distinct()
+    salted = rows.join(broadcast_if_small(hot, hot_count), key, "left")
+    salted = salted.withColumn("salt", or_zero(F.pmod(F.xxhash64(spread), "portions"))).drop("portions")
+    repeated = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), portions - 1)))
+    return salted.join(repeated.hint("merge"), [*key, "salt"], how).drop("salt")
+
+
 def fan_out(requests: DataFrame, lists: DataFrame, key: str, list_length: int) -> DataFrame:
     """Give each request the rows of `lists` under its key, of which there are at most `list_length`.
 

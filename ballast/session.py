@@ -1,6 +1,7 @@
 """The Spark session, the settings that suit these jobs, and the two size limits that the library reads from it."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +47,22 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings to the jobs that run inside the block, and put the earlier values back afterwards."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def size_shuffles(spark: SparkSession, *input_paths: str) -> None:
     """Raise the number of shuffle partitions until each is a small part of the inputs. Spark merges spare ones."""
     cores = spark.sparkContext.defaultParallelism
