@@ -154,14 +154,15 @@ def flagged_org_outcomes(scored: DataFrame, last_early_year: int = LAST_EARLY_YE
 
 
 def standout_features(scored: DataFrame, effects: DataFrame, shapes: DataFrame) -> DataFrame:
-    """The class balance, with the top of `feature_effect_sizes` and the most skewed of `feature_shape`, in one row."""
+    """The class balance, with the model inputs that lead `feature_effect_sizes` and `feature_shape`, in one row."""
     at_risk = F.col("at_risk")
     balance = scored.agg(
         F.avg(at_risk).alias("at_risk_rate"),
         F.try_divide(F.count_if(at_risk == 0), F.count_if(at_risk == 1)).alias("class_ratio"),
     )
     strongest = effects.where(F.col("effect_rank") == 1)
-    most_skewed = shapes.where(F.isnotnull("skewness")).orderBy(F.abs("skewness").desc(), "feature").limit(1)
+    skewed_inputs = shapes.where(F.col("feature").isin(*NUMERIC_FEATURES) & F.isnotnull("skewness"))
+    most_skewed = skewed_inputs.orderBy(F.abs("skewness").desc(), "feature").limit(1)
     return side_by_side(
         balance,
         strongest.select(F.col("feature").alias("top_feature"), F.col("cohens_d").alias("top_effect_size")),
