@@ -39,12 +39,13 @@ _MARKUP = re.compile(
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, with the place of its parent and of its nearest block-level element in the page's list of them."""
+    """An element, with the places of its parent, nearest block and nearest container among the page's elements."""
 
     tag: str
     attributes: str
     parent: int
     block: int
+    container: int
     in_link: bool
 
 
@@ -59,7 +60,7 @@ class Page:
     """The `elements` of a page, parents first and with a root at place 0, and its `blocks` in reading order."""
 
     def __init__(self, markup: str):
-        self.elements = [Element("html", "", 0, 0, False)]
+        self.elements = [Element("html", "", 0, 0, 0, False)]
         self.blocks: list[Block] = []
         self._current = 0
         self._open: dict[str, list[int]] = defaultdict(list)
@@ -96,7 +97,9 @@ class Page:
             return
         parent, place = self.elements[self._current], len(self.elements)
         in_link = parent.in_link or (tag == "a" and "href" in attributes.lower())
-        self.elements.append(Element(tag, attributes, self._current, place if tag in BLOCK_TAGS else parent.block, in_link))
+        block = place if tag in BLOCK_TAGS else parent.block
+        container = place if tag in CONTAINER_TAGS else parent.container
+        self.elements.append(Element(tag, attributes, self._current, block, container, in_link))
         self._open[tag].append(place)
         self._current = place
 

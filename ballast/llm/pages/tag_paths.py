@@ -1,8 +1,8 @@
 """Choosing a page's content by the ratios of its tag paths (after Wu, Li, Hu and Wu, 2013).
 
 Blocks that are reached by the same tags from the root play the same part in a page. Those of an article hold much
-text and punctuation, in all and per block. Both measures are taken per path, smoothed over neighbouring paths so
-that headings and lists share the standing of the paragraphs beside them, fused, and held against a threshold.
+text and punctuation, per container and per block. Both measures are taken per path, smoothed over neighbouring paths
+so that headings and lists share the standing of the paragraphs beside them, fused, and held against a threshold.
 """
 
 import math
@@ -18,7 +18,7 @@ MAX_LINK_SHARE = 0.6
 # What smoothing passes on into each further nested container.
 NESTING_DECAY = 0.6
 # An article follows its headline. A path counts half if this much other text comes between them, and a small part
-# if it lies wholly before the headline.
+# if it lies wholly before the headline. A row of like containers, such as comments, loses that factor twice.
 HALVING_DISTANCE = 300
 BEFORE_HEADLINE = 0.2
 PUNCTUATION = ".,;:!?。，、！？"
@@ -36,7 +36,8 @@ class TextNode(NamedTuple):
 class TagPath:
     """The totals of the blocks on one path, and the `measures` of their text and punctuation.
 
-    `region` is the nearest path around it that ends in a container, or None for the root.
+    `region` is the nearest path around it that ends in a container, or None for the root. `distance` is the length
+    of the text between the headline and the path's next block, or None if there is no such block.
     """
 
     tag: str
@@ -46,7 +47,8 @@ class TagPath:
     length: int = 0
     link_length: int = 0
     punctuation: int = 0
-    weight: float = 0.0
+    containers: set[int] = field(default_factory=set)
+    distance: int | None = None
     measures: tuple[float, float] = (0.0, 0.0)
     children: dict[tuple[str, bool], "TagPath"] = field(default_factory=dict)
 
@@ -112,19 +114,21 @@ def _aggregate(page: Page, landmarks: Landmarks, path_of: list[TagPath]) -> list
         path.length += len(text)
         path.link_length += link_length
         path.punctuation += sum(map(text.count, PUNCTUATION))
-        if since_headline is None:
-            path.weight = BEFORE_HEADLINE
-        else:
-            path.weight = max(path.weight, HALVING_DISTANCE / (HALVING_DISTANCE + since_headline))
+        path.containers.add(page.elements[block.element].container)
+        if since_headline is not None:
+            path.distance = since_headline if path.distance is None else path.distance
             since_headline += len(text) - link_length
     return nodes
 
 
 def _measure(paths: list[TagPath]) -> None:
-    """Each measure is the geometric mean of a total and its ratio per block. Paths that cannot be content get none."""
+    """A measure is the geometric mean of the ratios per container and per block. Paths of links get none."""
     candidates = [path for path in paths if path.nodes and path.link_length <= MAX_LINK_SHARE * path.length]
     for path in [path for path in candidates if path.in_article] or candidates:
-        scale = path.weight / math.sqrt(path.nodes)
+        weight = BEFORE_HEADLINE
+        if path.distance is not None:
+            weight = (HALVING_DISTANCE / (HALVING_DISTANCE + path.distance)) ** min(len(path.containers), 2)
+        scale = weight / math.sqrt(path.nodes * len(path.containers))
         path.measures = (scale * (path.length - path.link_length), scale * (path.punctuation + 1))
 
 
