@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 
 from ballast.llm.batches import split_words
 
-STEM_LETTERS = 4
+STEM_LETTERS = (4, 6)
 STEM_MARK = "*"
 _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„…–—"
 
@@ -30,15 +30,15 @@ def count_features(texts: pa.Array, known: pa.Array | None = None) -> tuple[pa.A
     """Count the `known` features, or else all that occur. Returns their names, and counts that refer to these."""
     words = split_words(texts)
     forms = pc.utf8_lower(pc.utf8_trim(words.vocabulary, _PUNCTUATION)).cast(pa.string())
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(forms, 0, STEM_LETTERS), STEM_MARK, "")
-    names = pa.concat_arrays([forms, stems])
+    stems = (pc.utf8_slice_codeunits(forms, 0, letters) for letters in STEM_LETTERS)
+    names = pa.concat_arrays([forms, *(pc.binary_join_element_wise(stem, STEM_MARK, "") for stem in stems)])
     length = pc.utf8_length(forms).to_numpy()
-    is_feature = np.concatenate([length > 0, length > STEM_LETTERS])
+    is_feature = np.concatenate([length > letters for letters in (0, *STEM_LETTERS)])
     if known is None:
         known = names.filter(is_feature).unique()
 
     numbers = np.where(is_feature, pc.index_in(names, known).fill_null(-1).to_numpy(), -1)
-    features = numbers.reshape(2, len(forms))[:, words.index]
+    features = numbers.reshape(1 + len(STEM_LETTERS), len(forms))[:, words.index]
     width = max(len(known), 1)
     cells, counts = np.unique((words.row * width + features)[features >= 0], return_counts=True)
     return known, Counts(*np.divmod(cells, width), counts)

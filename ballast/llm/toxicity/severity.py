@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ballast.functions.expressions import look_up
 from ballast.llm.batches import batch_function, cut_lists, offsets_from, offsets_of, text_batches
 from ballast.llm.frames import disclose, enclose, stage_and_release, text_or_empty
 from ballast.llm.toxicity.features import Counts, count_features
@@ -28,9 +29,9 @@ from ballast.operators.selection import random_draw
 
 MAX_FIT_ROWS = 30_000
 MAX_FEATURES = 10_000
-# A feature must occur in this many texts, whose mean grade is this many standard errors from that of all.
+# A feature must occur in this many texts, whose grades differ this clearly from those of all texts.
 MIN_TEXTS = 2
-MIN_DEVIATIONS = 3.0
+MIN_CHI_SQUARE = 9.0
 FLAGGED_GRADES = 3
 
 
@@ -98,8 +99,8 @@ def fit_severity_from_flags(
 def score_severity(docs: DataFrame, model: SeverityModel, text_column: str = "text") -> DataFrame:
     """Add `expected_severity`, the median `severity_grade`, `toxic_probability`, `is_toxic` and `grade_probabilities`.
 
-    Toxic means a grade above 0; an even chance goes to the lower grade. Repeated rows give repeated results. Other
-    columns pass through, unless a result takes their name.
+    Toxic means a grade above 0. Probabilities assume even prior odds of that, and a tie goes to the lower grade.
+    Repeated rows give repeated results. Other columns pass through, unless a result takes their name.
     """
     predict = batch_function(model.predict, "probabilities array<double>, mean double, median int, toxic double")
     rows = enclose(docs, severity=predict(text_or_empty(text_column)))
@@ -137,23 +138,31 @@ def _examples(docs: DataFrame, labels: DataFrame, grade_column: str, max_rows: i
 
 
 def _select_features(sample: DataFrame, max_features: int) -> pa.Array:
-    mean, deviation = sample.agg(F.avg("grade"), F.stddev_pop("grade")).first()
-    if not deviation:
+    """Rank features by Pearson's statistic for the grades of their texts against those of all texts."""
+    sizes = dict(sample.groupBy("grade").count().collect())
+    if len(sizes) < 2:
         return pa.array([], pa.string())
-    by_batch = sample.mapInArrow(_grade_sums, "feature string, texts long, grade_sum double")
-    totals = sum_by(by_batch, ["feature"], ["texts", "grade_sum"])
-    texts = F.col("texts")
-    deviations = F.round(F.abs(F.col("grade_sum") - texts * mean) / (deviation * F.sqrt(texts)), 9)
-    telling = totals.where((texts >= MIN_TEXTS) & (deviations >= MIN_DEVIATIONS)).orderBy(deviations.desc(), "feature")
+    share = look_up("grade", {grade: size / sum(sizes.values()) for grade, size in sizes.items()})
+    by_batch = sample.mapInArrow(_texts_by_grade, "feature string, grade int, texts long")
+    texts = F.sum("texts")
+    chi_square = F.round(F.sum(F.col("texts") ** 2 / share) / texts - texts, 6)
+    telling = (
+        sum_by(by_batch, ["feature", "grade"], ["texts"])
+        .groupBy("feature")
+        .agg(F.when(texts >= MIN_TEXTS, chi_square).alias("chi_square"))
+        .where(F.col("chi_square") >= MIN_CHI_SQUARE)
+        .orderBy(F.desc("chi_square"), "feature")
+    )
     return pa.array([row.feature for row in telling.take(max_features)], pa.string())
 
 
-def _grade_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _texts_by_grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
         names, counts = count_features(batch["text"])
-        texts = np.bincount(counts.feature, minlength=len(names))
-        grade_sum = np.bincount(counts.feature, batch["grade"].to_numpy()[counts.row], len(names))
-        yield pa.record_batch({"feature": names, "texts": texts, "grade_sum": grade_sum.astype(float)})
+        pairs = pa.table({"feature": counts.feature, "grade": batch["grade"].take(counts.row)})
+        totals = pairs.group_by(pairs.column_names, use_threads=False).aggregate([([], "count_all")])
+        columns = {"feature": names.take(totals["feature"]), "grade": totals["grade"], "texts": totals["count_all"]}
+        yield from pa.table(columns).to_batches()
 
 
 def _count_lists(features: pa.Array, texts: pa.Array) -> pa.Array:
