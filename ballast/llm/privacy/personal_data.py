@@ -21,7 +21,7 @@ from ballast.llm.privacy.transducers import DEOBFUSCATION, Normalised, set_numbe
 MAX_STRAY_DIGITS = 2
 
 SPANS_TYPE = "array<struct<kind: string, start: long, end: long, disguised: boolean>>"
-_SPANS_ARROW = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()}))
+_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()}))
 
 
 class Finding(NamedTuple):
@@ -39,7 +39,7 @@ def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
     Offsets count the code points of the source text, and the end is exclusive. Plainly written identifiers are
     always listed, and a disguised one may overlap them. A null or empty text has no spans.
     """
-    find = batch_function(lambda texts: pa.array(map(scan_text, texts.to_pylist()), _SPANS_ARROW), SPANS_TYPE)
+    find = batch_function(lambda texts: pa.array(map(scan_text, texts.to_pylist()), _SPANS), SPANS_TYPE)
     return docs.withColumn("spans", find(text_or_empty(text_column)))
 
 

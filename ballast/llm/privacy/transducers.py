@@ -81,7 +81,7 @@ def _ascii_form(character: str) -> str:
 _HOMOGLYPHS = {chr(code): form for code in range(0xA0, 0x20000) if (form := _ascii_form(chr(code))).isascii()} | {
     lookalike: plain for row in LOOKALIKES for lookalike, plain in zip(*row, strict=True)
 }
-_BEYOND_LATIN = re.compile(r"[^\x00-\x7f\xc0-ɏ]+")
+_BEYOND_LATIN = re.compile(r"[^\x00-\x7f\xc0-\u024f]+")
 
 _DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())}
 _DIGIT_CUES = frozenset(spelling.encode().lower() for name in _DIGITS for spelling in (name, name.upper()))
@@ -104,7 +104,7 @@ _PLUS = re.compile(r"(?:plus|Plus|PLUS) ?(?=[1-9][0-9]{7}|[1-9][0-9]{0,2}[ .-](?
 _MAX_LOCAL_PART = 64
 
 _SELF_CONTAINED = re.compile(
-    r"[0-9](?<![0-9.+][0-9])(?:[0-9]{15,18}|[0-9]{3}(?:[ -][0-9]{4}){3}|[0-9]{0,2}(?:\.[0-9]{1,3}){3})(?!\.?[0-9])"
+    r"[0-9](?<![0-9.+-][0-9])(?:[0-9]{15,18}|[0-9]{3}(?:[ -][0-9]{4}){3}|[0-9]{0,2}(?:\.[0-9]{1,3}){3})(?!\.?[0-9])"
 )
 
 
