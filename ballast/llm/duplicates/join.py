@@ -85,12 +85,12 @@ def _groups(texts: DataFrame, similarity: float, width: int) -> DataFrame:
 
     components = connected_components(linked.select("doc_id", "root")).withColumnRenamed("node", "doc_id")
     outcomes = sum_by(linked, ["doc_id"], ["links"]).join(components, "doc_id", "left").join(distinct_sets, "doc_id")
-    outcomes = outcomes.select("doc_id", "links", "component", "copies").toDF("representative", "links", "least", "size")
+    outcomes = outcomes.selectExpr("doc_id AS representative", "copies AS size", "links", "component")
     return join_groups(documents, outcomes, ["representative"], "size", F.col("doc_id"), "left").select(
         "doc_id",
         "version",
         "n_shingles",
-        F.coalesce("least", "representative").alias("component_id"),
+        F.coalesce("component", "representative").alias("component_id"),
         (or_zero("links") + F.col("copies") - 1).alias("n_links"),
     )
 

@@ -85,9 +85,9 @@ def keep_identified(
 def _with_evidence(
     docs: DataFrame, model: TextModel | None, text_column: str, declared_column: str, address_column: str
 ) -> tuple[DataFrame, TextModel]:
-    """Give each row its `host`, the `fit` of its text, and a `vote` that sums to 1, or is null if the text is unknown."""
-    declared = primary_language(text_or_empty(declared_column))
-    rows = enclose(docs, text=text_or_empty(text_column), language=declared, host=host_of(text_or_empty(address_column)))
+    """Give each row its `host`, the `fit` of its text, and a `vote` that sums to 1; null for an unknown text."""
+    declared, host = primary_language(text_or_empty(declared_column)), host_of(text_or_empty(address_column))
+    rows = enclose(docs, text=text_or_empty(text_column), language=declared, host=host)
     model = model or fit_text_model(rows.select("language", "text"))
     score = batch_function(model.score, "trigrams long, log_ratios array<double>")
     scored = rows.select("row", "host", "language", score("text").alias("fit"))

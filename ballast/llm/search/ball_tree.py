@@ -19,7 +19,7 @@ _EXACT_IN_DOUBLE = 2.0**52
 
 
 class Ball(NamedTuple):
-    """A node of the tree: the rows from `start` up to `end`, and the numbers of its two children unless it is a leaf."""
+    """The rows from `start` up to `end`, and the numbers of two children unless the ball is a leaf."""
 
     start: int
     end: int

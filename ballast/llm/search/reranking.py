@@ -64,7 +64,8 @@ def _nearest(queries: pa.Table, candidates: pa.Table, count: int) -> tuple[np.nd
     found_ids, found_distances = [], []
     for first in range(0, len(asked), _QUERIES_PER_PRODUCT):
         rows = slice(first, first + _QUERIES_PER_PRODUCT)
-        for query_id, query, rough in zip(query_ids[rows], asked[rows], squares - 2 * asked[rows] @ points.T, strict=True):
+        estimates = squares - 2 * asked[rows] @ points.T
+        for query_id, query, rough in zip(query_ids[rows], asked[rows], estimates, strict=True):
             margin = _ROUNDING_MARGIN * (squares + query @ query)
             is_too_far = rough - margin > np.partition(rough + margin, last)[last]
             shortlist = np.flatnonzero(~is_too_far & (ids != query_id))

@@ -79,6 +79,7 @@ class Codec:
         encoded = [np.empty(0, np.int32)]
         for start, end in pairwise(offsets[is_break].tolist()):
             run = data[start:end].tobytes().decode()
-            encoded.append(np.array(self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids, np.int32))
+            (encoding,) = self._tokenizer.encode_batch_fast([run], add_special_tokens=False)
+            encoded.append(np.array(encoding.ids, np.int32))
         ids = np.concatenate(encoded)
         return Tokens(ids, np.searchsorted(offsets_from(self._lengths[ids]), offsets))
