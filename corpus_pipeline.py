@@ -47,8 +47,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its packed token ids, and tell in `decodes_back` whether these give the text again."""
     packed = pack_tokens(docs.select(*DOCUMENT_COLUMNS))
-    decodes_back = F.col("decoded_bytes") == F.coalesce("text", F.lit("")).cast("binary")
-    return packed.select("doc_id", "lang", "source", "n_chars", "n_tokens", "packed_ids", decodes_back.alias("decodes_back"))
+    decodes_back = (F.col("decoded_bytes") == F.coalesce("text", F.lit("")).cast("binary")).alias("decodes_back")
+    return packed.select("doc_id", "lang", "source", "n_chars", "n_tokens", "packed_ids", decodes_back)
 
 
 STAGES = [
