@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballast.analysis.peers import BENCHMARK_METRICS, BENCHMARK_PARTS, with_benchmarks
-from ballast.functions.expressions import ColumnOrName, one_row_each, or_zero
+from ballast.functions.expressions import ColumnOrName, first_label, one_row_each, or_zero
 from ballast.functions.risk import health_label
 from ballast.operators.distributions import BOX_COLUMNS, box_stats
-from ballast.operators.joins import broadcast_if_small, fan_out, fits_broadcast
+from ballast.operators.frames import count_by
+from ballast.operators.joins import broadcast_if_small, fan_out, fits_broadcast, join_groups
 from ballast.operators.selection import first_rows
 from ballast.schema import KEY
-from ballast.sources.scratch import stage
+from ballast.sources.scratch import checkpoint, stage
 
 LOOKUP_FIELDS = (*KEY, "org_name", "tax_period_end")
 SNAPSHOT_COLUMNS = (
@@ -48,22 +49,23 @@ def resolve_lookups(master: DataFrame, lookups: DataFrame, columns: Iterable[str
     question = ["asked_by", "asked_for"]
     questions = lookups.select(
         "lookup_id",
-        F.when(F.isnotnull("ein"), "ein").otherwise("org_name").alias("asked_by"),
-        F.coalesce("ein", "org_name").alias("asked_for"),
+        first_label({field: F.isnotnull(field) for field in ("ein", "org_name")}, "nothing").alias("asked_by"),
+        F.coalesce("ein", "org_name", F.lit("")).alias("asked_for"),
     )
     candidates = master.unpivot(master.columns, ["ein", "org_name"], *question)
-    question_count = questions.count()
-    if fits_broadcast(questions, question_count):
-        candidates = candidates.join(F.broadcast(questions), question, "left_semi")
-        # So few lookups come in one small file, but callers turn each into many rows.
-        questions = questions.repartition(lookups.sparkSession.sparkContext.defaultParallelism, "lookup_id")
-    answers = candidates.groupBy(question).agg(
+    asked = checkpoint(count_by(questions, question, "times_asked"))
+    if fits_broadcast(asked):
+        candidates = candidates.join(F.broadcast(asked), question, "left_semi")
+    found = candidates.groupBy(question).agg(
         F.count("*").alias("matches"), F.min_by(F.struct(*KEY, *columns), F.struct(_newest_first())).alias("shown")
     )
-    # Answers to a few questions are as few; for many questions, they are shuffled and hot questions are split.
-    return questions.join(broadcast_if_small(answers, question_count), question, "left").select(
-        "lookup_id", or_zero("matches").alias("match_count"), "shown.*"
-    )
+    answers = asked.join(found.hint("merge"), question, "left")
+
+    # Lookups come in few, small files, but callers turn each into many rows.
+    tasks = int(lookups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = questions.repartition(tasks, "lookup_id")
+    answered = join_groups(spread, answers, question, "times_asked", F.col("lookup_id"), "left")
+    return answered.select("lookup_id", or_zero("matches").alias("match_count"), "shown.*")
 
 
 def org_snapshots(grouped: DataFrame, lookups: DataFrame) -> DataFrame:

@@ -4,28 +4,59 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from ballast.functions.expressions import or_zero, row_sum
+from ballast.functions.expressions import holds, or_zero, row_sum
 from ballast.session import broadcast_rows, task_rows
 from ballast.sources.scratch import checkpoint
 
+MAX_BROADCAST_BYTES = 128 * 2**20
+
 
 def fits_broadcast(table: DataFrame, row_bound: int | None = None) -> bool:
-    """Whether a table is within the broadcast limit, going by a known bound on its rows or else by counting them."""
-    return (table.count() if row_bound is None else row_bound) <= broadcast_rows(table.sparkSession)
+    """Whether a table is within the broadcast limits on rows and on bytes.
+
+    A known `row_bound` spares measuring it. Give one only for a table without free text.
+    """
+    rows, size = row_bound, 0
+    if row_bound is None:
+        rows, size = table.agg(F.count("*"), or_zero(F.sum(_bytes_of(F.struct("*"), table.schema)))).first()
+    return rows <= broadcast_rows(table.sparkSession) and size <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame, row_bound: int | None = None) -> DataFrame:
-    """Prepare the smaller side of a join: broadcast within the limit, and shuffled beyond it.
+    """Prepare the smaller side of a join: broadcast within the limits, and shuffled beyond them.
 
-    Adaptive execution splits the hot keys of a shuffled join. Without a known `row_bound`, the table is computed
-    once, so that counting it does not repeat the work.
+    Without a known `row_bound`, the table is computed once, so that measuring it does not repeat the work. Where it
+    grows with the data and one key may hold much of the other side, use `join_groups` instead.
     """
     if row_bound is None:
         table = checkpoint(table)
     return F.broadcast(table) if fits_broadcast(table, row_bound) else table.hint("merge")
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is not in `keys`, without shuffling most of them.
+
+    Keys that are too many to broadcast are hashed into a table of bits that is not. Only the rows whose bit is set
+    may have one of the keys, and only those are shuffled to find out.
+    """
+    slots = broadcast_rows(rows.sparkSession)
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti")
+    if not slots:
+        return rows.join(keys.hint("merge"), keys.columns, "left_anti")
+
+    code = F.xxhash64(*keys.columns)
+    slot = F.pmod(F.shiftright(code, 6), F.lit(slots))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
+    marks = keys.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
+    marked = rows.withColumn("slot", slot).join(F.broadcast(marks), "slot", "left")
+    is_suspect = holds(F.col("bits").bitwiseAND(bit) != 0)
+    cleared = marked.where(is_suspect).join(keys.hint("merge"), keys.columns, "left_anti")
+    return marked.where(~is_suspect).unionByName(cleared).select(rows.columns)
+
+
 def attach(rows: DataFrame, results: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add to each row the further columns that `results` holds under its unique key.
 
@@ -46,13 +77,12 @@ def join_groups(
     """
     key = list(key)
     groups = checkpoint(groups)
-    portions = F.greatest(F.ceil(F.col(size) / task_rows(rows.sparkSession)), F.lit(1))
-    group_count, hot_count = groups.agg(F.count("*"), F.count_if(portions > 1)).first()
-    if fits_broadcast(groups, group_count):
+    if fits_broadcast(groups):
         return rows.join(F.broadcast(groups), key, how)
 
+    portions = F.greatest(F.ceil(F.col(size) / task_rows(rows.sparkSession)), F.lit(1))
     hot = groups.where(portions > 1).select(*key, portions.alias("portions")).distinct()
-    salted = rows.join(broadcast_if_small(hot, hot_count), key, "left")
+    salted = rows.join(broadcast_if_small(hot), key, "left")
     salted = salted.withColumn("salt", or_zero(F.pmod(F.xxhash64(spread), "portions"))).drop("portions")
     repeated = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), portions - 1)))
     return salted.join(repeated.hint("merge"), [*key, "salt"], how).drop("salt")
@@ -61,17 +91,12 @@ def join_groups(
 def fan_out(requests: DataFrame, lists: DataFrame, key: str, list_length: int) -> DataFrame:
     """Give each request the rows of `lists` under its key, of which there are at most `list_length`.
 
-    Requests are tiny and their answers are not, so adaptive execution would not see a hot key as skew. Unless the
-    lists can be broadcast, a key's requests are therefore salted into portions whose answers fit a task.
+    Requests are tiny and their answers are not, so adaptive execution would not see a hot key as skew. A key's
+    requests are therefore salted by the size of their answers.
     """
-    lists = checkpoint(lists)
-    if fits_broadcast(lists):
-        return requests.join(F.broadcast(lists), key)
-    portion_count = F.ceil(F.count("*") * list_length / task_rows(requests.sparkSession))
-    portions = broadcast_if_small(requests.groupBy(key).agg(portion_count.alias("portions")))
-    salted = requests.join(portions, key).withColumn("salt", F.pmod(F.xxhash64(*requests.columns), "portions") + 1)
-    repeated = lists.join(portions, key).withColumn("salt", F.explode(F.sequence(F.lit(1), "portions")))
-    return salted.join(repeated.hint("merge"), [key, "portions", "salt"]).drop("portions", "salt")
+    demand = requests.groupBy(key).agg((F.count("*") * list_length).alias("answer_rows"))
+    wanted = lists.join(demand.hint("merge"), key)
+    return join_groups(requests, wanted, [key], "answer_rows", F.struct(*requests.columns)).drop("answer_rows")
 
 
 def match_filters(rows: DataFrame, filters: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -94,3 +119,12 @@ def match_filters(rows: DataFrame, filters: DataFrame, fields: Sequence[str]) ->
         equal.append(F.when(probe.bitwiseAND(bit) != 0, F.col(field)).eqNullSafe(F.col(choices[field])))
     matches = probes.join(broadcast_if_small(filters, sum(pattern_sizes.values())), equal)
     return matches.drop("pattern", "probe", *choices.values())
+
+
+def _bytes_of(value: Column, data_type: DataType) -> Column:
+    """Roughly the room that a value takes in a row."""
+    if isinstance(data_type, StructType):
+        return row_sum(_bytes_of(value[field.name], field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return or_zero(F.array_size(value)) * 8 + 8
+    return or_zero(F.octet_length(value)) + 8 if isinstance(data_type, StringType | BinaryType) else F.lit(8)

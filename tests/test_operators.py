@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ballast.operators.distributions import histograms, quantile_bins
 from ballast.operators.frames import numbered_values, unpivot_metrics
-from ballast.operators.joins import fan_out
+from ballast.operators.joins import fan_out, join_groups, without_keys
 from ballast.operators.quantiles import exact_quantiles, panel_quantiles
 from ballast.operators.ranks import number_rows, percentile_ranks, running_total
 from ballast.operators.selection import first_rows, sample_rows
@@ -21,6 +21,7 @@ from tests.limits import tight_limits
 
 ROWS = 3_000
 TASK_ROWS = 40
+TASK = "spark_partition_id() AS task"
 METRICS = ["spread", "tied", "crowded", "constant", "missing"]
 
 
@@ -123,6 +124,22 @@ def test_fan_out_answers_every_request_and_spreads_a_hot_key(spark, rows, table,
     assert answers.task.value_counts(normalize=True).max() < 1 / 3
 
 
+def test_rows_meet_their_group_and_a_hot_one_is_spread(spark, rows, table):
+    groups = rows.where(F.col("group") != "a").groupBy("group").count()
+    with tight_limits(spark, TASK_ROWS, broadcast_rows=3):
+        joined = by_id(join_groups(rows, groups, ["group"], "count", F.col("id"), "left").selectExpr("*", TASK))
+    sizes = table.groupby("group").id.transform("size").mask(table.group == "a")
+    np.testing.assert_array_equal(joined["count"], sizes)
+    assert joined[joined.group == "hot"].task.value_counts(normalize=True).max() < 1 / 3
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 20, 1_000])
+def test_rows_without_given_keys(spark, rows, table, broadcast_rows):
+    with tight_limits(spark, TASK_ROWS, broadcast_rows):
+        left = by_id(without_keys(rows, rows.where(F.col("id") % 7 == 0).select("id", "group")))
+    assert left.index.tolist() == table.id[table.id % 7 > 0].tolist()
+
+
 def test_a_sample_has_its_exact_size_and_depends_only_on_keys_and_seed(rows, table):
     sample = sample_rows(rows, ["group"], ["id"], 100)
     sizes = table.group.value_counts()
