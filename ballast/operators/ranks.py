@@ -68,22 +68,25 @@ def _rank_whole_groups(rows: DataFrame, ranks: Mapping[str, str], by: Sequence[s
 
 
 def _rank_in_slices(rows: DataFrame, ranks: Mapping[str, str], key: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Sort within slices. A slice of one repeated value is ranked from its counts alone, without a sort."""
+    """Sort within slices, for which the values are shuffled once.
+
+    A value that is repeated too often for a task is ranked from its counts alone, and taken out before that shuffle.
+    """
     values = numbered_values(rows, ranks.values(), [*key, *by]).where(F.isnotnull("value"))
     cut = slice_by_value(values, [*by, "metric_no"])
 
-    def rank_within(slices: DataFrame, rank_in_slice: Column) -> DataFrame:
-        located = cut.values.join(broadcast_if_small(slices, cut.slice_count), cut.path)
+    def rank_within(members: DataFrame, slices: DataFrame, rank_in_slice: Column) -> DataFrame:
+        located = members.join(slices, cut.path)
         return located.select(*key, "metric_no", ((F.col("before") + rank_in_slice) / F.col("total")).alias("pctile"))
 
+    parts, to_sort = [], cut.values
+    if cut.oversized_count:
+        oversized = broadcast_if_small(cut.slices.where(F.col("size") > cut.limit), cut.oversized_count)
+        parts.append(rank_within(cut.values, oversized, (F.col("size") + 1) / 2))
+        to_sort = cut.values.join(oversized, cut.path, "left_anti")
     # With the finest part first, the sort tells most rows apart by its first column.
     by_sorting = _mean_rank("value", Window.partitionBy(cut.path[::-1]))
-    if cut.oversized_count:
-        varied = F.col("low") < F.col("high")
-        repeated = rank_within(cut.slices.where(~varied), (F.col("size") + 1) / 2)
-        ranked = rank_within(cut.slices.where(varied), by_sorting).unionByName(repeated)
-    else:
-        ranked = rank_within(cut.slices, by_sorting)
+    ranked = union_all([*parts, rank_within(to_sort, broadcast_if_small(cut.slices, cut.slice_count), by_sorting)])
 
     picks = (F.max(F.when(ranked.metric_no == no, ranked.pctile)).alias(name) for no, name in enumerate(ranks))
     # The ranks of a row come from different tasks, so there is nothing to combine before this shuffle.

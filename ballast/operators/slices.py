@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from ballast.functions.expressions import or_zero, row_sum
 from ballast.operators.joins import broadcast_if_small
-from ballast.session import task_rows
+from ballast.session import broadcast_rows, task_rows
 from ballast.sources.scratch import checkpoint
 
-# Values crowd into a small part of their range, so a slice is cut far finer than its size alone would call for.
-RANGES_PER_TASK = 128
+# Values crowd into a small part of their range, so the first cut is far finer than a group's size alone would call
+# for. Within such a range they lie evenly, and later cuts give slices near a task's size. Only those grow in number.
+FIRST_RANGES_PER_TASK = 128
+LATER_RANGES_PER_TASK = 3
 MAX_RANGES = 4096
 
 
@@ -41,8 +43,8 @@ class Slicing:
     """Values with the slice that each belongs to, and a table of those slices.
 
     The columns in `path` identify a slice in both. A slice has `size` values from `low` to `high`, of the `total`
-    in its group, and `before` of these are smaller. `oversized_count` slices are too large for a task; each of them
-    holds one repeated value.
+    in its group, and `before` of these are smaller. `oversized_count` slices have more than `limit` values; each
+    of them holds one repeated value.
     """
 
     values: DataFrame
@@ -50,6 +52,7 @@ class Slicing:
     path: list[str]
     slice_count: int
     oversized_count: int
+    limit: int
 
 
 def split_by_group_size(rows: DataFrame, by: Sequence[str]) -> SizeSplit:
@@ -74,9 +77,7 @@ def slice_by_value(values: DataFrame, by: Sequence[str], wanted: Column | None =
 
     Parts that fail the condition `wanted` are neither cut further nor listed.
     """
-    limit = task_rows(values.sparkSession)
     size = F.col("size")
-    divisible = (size > limit) & (F.col("low") < F.col("high"))
     summary = (
         F.count("value").alias("size"),
         F.min("value").alias("low"),
@@ -85,14 +86,17 @@ def slice_by_value(values: DataFrame, by: Sequence[str], wanted: Column | None =
     )
     path = list(by)
     slices = values.groupBy(path).agg(*summary).withColumns({"before": F.lit(0).cast("bigint"), "total": size})
+    slices = checkpoint(slices)
+    limit, ranges_per_task = _slice_limit(slices), FIRST_RANGES_PER_TASK
+    divisible = (size > limit) & (F.col("low") < F.col("high"))
     while True:
-        slices = checkpoint(slices)
         listed, oversized, to_cut = slices.agg(F.count("*"), F.count_if(size > limit), F.count_if(divisible)).first()
         if not to_cut:
-            return Slicing(values, slices, path, listed, oversized)
+            return Slicing(values, slices, path, listed, oversized, limit)
 
         part = f"part_{len(path) - len(by)}"
-        located = values.join(broadcast_if_small(_with_scale(slices.where(divisible), limit), to_cut), path, "left")
+        scaled = _with_scale(slices.where(divisible), ranges_per_task / limit)
+        located = values.join(broadcast_if_small(scaled, to_cut), path, "left")
         located = located.withColumn(part, F.when(size.isNull(), 0).otherwise(_part_of_slice()))
         parts = (
             located.where(size.isNotNull() & F.isnotnull("value"))
@@ -101,19 +105,27 @@ def slice_by_value(values: DataFrame, by: Sequence[str], wanted: Column | None =
             .withColumn("before", F.col("before") + F.sum(size).over(Window.partitionBy(path).orderBy(part)) - size)
         )
         uncut = slices.where(~divisible).withColumn(part, F.lit(0))
-        slices = uncut.unionByName(parts if wanted is None else parts.where(wanted))
+        slices = checkpoint(uncut.unionByName(parts if wanted is None else parts.where(wanted)))
         values = located.select(*values.columns, part)
-        path = [*path, part]
+        path, ranges_per_task = [*path, part], LATER_RANGES_PER_TASK
+
+
+def _slice_limit(groups: DataFrame) -> int:
+    """The size of a task, raised for very many values so that the slices above it can always be broadcast."""
+    spark = groups.sparkSession
+    most_slices = broadcast_rows(spark)
+    value_count = groups.agg(or_zero(F.sum("size"))).first()[0]
+    return max(task_rows(spark), value_count // most_slices if most_slices else 0)
 
 
 def _signed_log(number: Column) -> Column:
     return F.signum(number) * F.log1p(F.abs(number))
 
 
-def _with_scale(slices: DataFrame, limit: int) -> DataFrame:
+def _with_scale(slices: DataFrame, ranges_per_value: float) -> DataFrame:
     """Lay equal ranges over each slice on a signed logarithmic scale, which suits both ratios and money."""
     origin = _signed_log(F.col("low"))
-    ranges = F.least(F.lit(MAX_RANGES), F.col("size") * RANGES_PER_TASK / limit)
+    ranges = F.least(F.lit(MAX_RANGES), F.col("size") * ranges_per_value)
     return slices.withColumns({"origin": origin, "stretch": F.try_divide(ranges, _signed_log(F.col("high")) - origin)})
 
 
