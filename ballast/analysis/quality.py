@@ -3,15 +3,15 @@
 import operator
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballast.analysis import panel
-from ballast.functions.expressions import first_label, one_row_each, or_zero
+from ballast.functions.expressions import first_label, holds, named, one_row_each, or_zero, row_sum
 from ballast.functions.finance import RATIO_LIMIT, unlimited_ratios
 from ballast.functions.risk import LABEL_THRESHOLDS
 from ballast.model.features import NUMERIC_FEATURES
-from ballast.operators.frames import ALL, GROUP, count_by, group_each_way, one_task_per_core, profile, union_all
+from ballast.operators.frames import ALL, GROUP, count_by, group_each_way, merge_lane, profile
 from ballast.operators.quantiles import MEDIAN, exact_quantiles
 from ballast.schema import KEY
 from ballast.sources.scratch import stage
@@ -33,6 +33,18 @@ KEY_RATIOS = (
     "salary_ratio",
 )
 
+# The figures that a return repeats from the year before: the ends of the columns of the repeat and of the original.
+RESTATED_FIGURES = {
+    "total_revenue": ("py", "cy"),
+    "contributions_grants": ("py", "cy"),
+    "program_service_rev": ("py", "cy"),
+    "total_expenses": ("py", "cy"),
+    "net_revenue": ("py", "cy"),
+    "total_assets": ("boy", "eoy"),
+    "total_liabilities": ("boy", "eoy"),
+    "net_assets": ("boy", "eoy"),
+}
+
 # Each band starts above this percentage of missing values.
 MISSING_BANDS = {"high": 20, "medium": 5}
 
@@ -90,20 +102,13 @@ def org_year_coverage(filings: DataFrame) -> DataFrame:
 
 
 def approx_org_counts(filings: DataFrame) -> DataFrame:
-    """Exact rows and estimated organisations per release, tax year and state, and overall.
-
-    Each kind is sketched apart, which keeps the groups of one task few enough to stay in memory. The sketches of the
-    releases merge into the overall one.
-    """
-    sketch = F.hll_sketch_agg(F.xxhash64("ein"), SKETCH_PRECISION)
-
-    def sketched(column: str, *kinds: str) -> DataFrame:
-        groups = one_task_per_core(filings).groupBy(column).agg(F.count("*").alias("size"), sketch.alias("orgs"))
-        return group_each_way(groups, [column, *kinds]).drop(column)
-
-    sketches = union_all([sketched("release_file", ALL), sketched("tax_year"), sketched("state")])
+    """Exact rows and estimated organisations per release, tax year and state, and overall, from a single scan."""
+    returns = filings.withColumns({"org": F.xxhash64("ein"), "lane": merge_lane()})
     return (
-        sketches.where(F.isnotnull("group_name"))
+        group_each_way(returns, ["release_file", "tax_year", "state", ALL])
+        .where(F.isnotnull("group_name"))
+        .groupBy(*GROUP, "lane")
+        .agg(F.count("*").alias("size"), F.hll_sketch_agg("org", SKETCH_PRECISION).alias("orgs"))
         .groupBy(*GROUP)
         .agg(F.sum("size").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("orgs")).alias("org_estimate"))
     )
@@ -163,6 +168,32 @@ def ratio_outlier_shares(master: DataFrame) -> DataFrame:
     )
 
 
+def prior_year_reconciliation(master: DataFrame) -> DataFrame:
+    """For each return that follows one of the year before, how many prior-year figures differ, and which does most.
+
+    An organisation has one return per year, so its history is a small window.
+    """
+    history = Window.partitionBy("ein").orderBy("tax_year")
+    originals = {figure: F.lag(f"{figure}_{end}").over(history) for figure, (_, end) in RESTATED_FIGURES.items()}
+    follows = master.withColumns({**originals, "year_before": F.lag("tax_year").over(history)})
+
+    pairs = {figure: (F.col(f"{figure}_{end}"), F.col(figure)) for figure, (end, _) in RESTATED_FIGURES.items()}
+    gaps = {figure: F.abs(restated - original) for figure, (restated, original) in pairs.items()}
+
+    def discrepancy(figure: str) -> Column:
+        restated, original = pairs[figure]
+        facts = {"worst_figure": figure, "restated_amount": restated, "original_amount": original}
+        return F.when(gaps[figure] > 0, F.struct(*named({"order": -gaps[figure], **facts})))
+
+    compared = follows.where(F.col("year_before") == F.col("tax_year") - 1).select(
+        *KEY,
+        row_sum(gap.isNotNull().cast("int") for gap in gaps.values()).alias("compared_figures"),
+        row_sum(holds(gap > 0).cast("int") for gap in gaps.values()).alias("differing_figures"),
+        F.least(*map(discrepancy, pairs)).alias("worst"),
+    )
+    return compared.select("*", "worst.*").drop("worst", "order")
+
+
 def mission_sector_agreement(returns: DataFrame) -> DataFrame:
     """For coded returns from `panel.usable_returns`, how the sector by mission compares with the sector by code."""
     pairs = count_by(returns, ["code_sector", "mission_sector"]).where(F.isnotnull("code_sector"))

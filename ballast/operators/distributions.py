@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballast.functions.expressions import or_zero
+from ballast.functions.expressions import holds, or_zero, row_sum
 from ballast.operators.frames import count_by, unpivot_metrics
 from ballast.operators.joins import broadcast_if_small
 from ballast.operators.quantiles import exact_quantiles
@@ -78,17 +78,15 @@ def quantile_bins(rows: DataFrame, metrics: Iterable[str], bins: int, keep: Sequ
         raise ValueError(f"Quantiles are taken in thousandths, which {bins} bins do not divide")
     metrics = list(metrics)
     points = {f"edge_{no}": no * 1000 // bins for no in range(bins + 1)}
+    edges = exact_quantiles(rows, metrics, points).select("metric", F.array_distinct(F.array(*points)).alias("edges"))
     value, bin_no = F.col("value"), F.col("bin_no")
-    intervals = (
-        exact_quantiles(rows, metrics, points)
-        .withColumn("edges", F.array_distinct(F.array(*points)))
-        .withColumn("bin_no", F.explode(F.sequence(F.lit(1), F.greatest(F.array_size("edges") - 1, F.lit(1)))))
-        .select(
-            "metric",
-            "bin_no",
-            F.get("edges", bin_no - 1).alias("bin_low"),
-            F.coalesce(F.get("edges", bin_no), F.get("edges", 0)).alias("bin_high"),
-        )
+    edges_below = (holds(F.get("edges", no) < value).cast("int") for no in range(1, bins + 1))
+    return (
+        unpivot_metrics(rows, metrics, keep)
+        .where(value.isNotNull())
+        .join(broadcast_if_small(edges, len(metrics)), "metric")
+        .withColumn("bin_no", row_sum(edges_below) + 1)
+        .withColumn("bin_low", F.get("edges", bin_no - 1))
+        .withColumn("bin_high", F.coalesce(F.get("edges", bin_no), "bin_low"))
+        .drop("edges")
     )
-    candidates = unpivot_metrics(rows, metrics, keep).join(broadcast_if_small(intervals, len(metrics) * bins), "metric")
-    return candidates.where((value <= F.col("bin_high")) & ((value > F.col("bin_low")) | (bin_no == 1)))

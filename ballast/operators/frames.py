@@ -11,8 +11,7 @@ from ballast.functions.expressions import named
 GROUP = ("group_kind", "group_name")
 ALL = "all"
 
-# A cluster that grows on demand may report far fewer cores than it will have.
-MIN_ASSUMED_CORES = 1_000
+MERGE_LANES = 256
 
 
 def numbered_values(rows: DataFrame, metrics: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:
@@ -53,9 +52,9 @@ def profile(
     return totals.select(*by, F.inline("profiles"))
 
 
-def one_task_per_core(rows: DataFrame) -> DataFrame:
-    """Merge partitions before sketching. Each task sends a sketch to be merged, so their number must stay bounded."""
-    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, MIN_ASSUMED_CORES))
+def merge_lane() -> Column:
+    """A further key for a first round of merging sketches, so that no task gets a sketch from every other task."""
+    return F.spark_partition_id() % MERGE_LANES
 
 
 def sum_by(rows: DataFrame, by: Iterable[str], amounts: Iterable[str]) -> DataFrame:

@@ -5,14 +5,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ballast.operators.frames import numbered_values, one_task_per_core, profile, union_all
+from ballast.operators.frames import merge_lane, numbered_values, profile, union_all, with_blank_row
 from ballast.operators.joins import broadcast_if_small
 from ballast.operators.slices import slice_by_value, split_by_group_size
 
 MEDIAN = {"median_value": 500}
 
-# Sketches are sized for a tenth of the promised error, which leaves room for what merging them adds.
-SKETCH_MARGIN = 10
+# A KLL sketch of size k errs by less than 3 / k in 99 of 100 cases. At 16 / k, it practically never does.
+SKETCH_MARGIN = 16
 
 
 def exact_quantiles(
@@ -58,14 +58,17 @@ def approximate_quantiles(
 ) -> DataFrame:
     """Like `exact_quantiles`, but from mergeable sketches in a single pass, within a share of the ranks."""
     shares = F.lit([per_mille / 1000 for per_mille in points.values()])
-    accuracy = round(SKETCH_MARGIN / rank_error)
-    found = profile(
-        one_task_per_core(rows),
+    size = round(SKETCH_MARGIN / rank_error)
+    lanes = profile(
+        (rows if by else with_blank_row(rows)).withColumn("lane", merge_lane()),
         metrics,
-        by,
+        [*by, "lane"],
         value_count=F.count,
-        quantiles=lambda value: F.percentile_approx(value, shares, accuracy),
+        sketch=lambda value: F.kll_sketch_agg_double(value, size),
     )
+    value_count, merged = F.sum("value_count"), F.kll_merge_agg_double("sketch", size)
+    quantiles = F.when(value_count > 0, F.kll_sketch_get_quantile_double(merged, shares))
+    found = lanes.groupBy(*by, "metric").agg(value_count.alias("value_count"), quantiles.alias("quantiles"))
     return _one_column_per_point(found, points, by)
 
 

@@ -47,6 +47,11 @@ def ratio_outlier_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ratio_outlier_shares(inputs.scored(spark, data_dir))
 
 
+def prior_year_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each return's prior-year figures against what the organisation reported the year before."""
+    return quality.prior_year_reconciliation(inputs.scored(spark, data_dir))
+
+
 def mission_sector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often mission keywords give the same sector as the activity code, where there is one."""
     return quality.mission_sector_agreement(panel.usable_returns(inputs.filings(spark, data_dir)))

@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from ballast.operators import joins
 from ballast.operators.joins import broadcast_if_small
+from ballast.operators.ranks import percentile_ranks
 from ballast.queries.catalogue import QUERIES
 from tests.limits import tight_limits
 
@@ -27,7 +30,9 @@ def test_a_narrow_query_reads_few_columns_and_shuffles_only_winners(spark, small
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
 
 
-@pytest.mark.parametrize("name", ["recovery_timeline", "shock_impact_sweep", "status_transitions", "cleaning_funnel"])
+@pytest.mark.parametrize(
+    "name", ["recovery_timeline", "shock_impact_sweep", "status_transitions", "cleaning_funnel", "approx_org_counts"]
+)
 def test_all_variants_come_from_one_scan(spark, small_data, plan_of, name):
     assert plan_of(QUERIES[name](spark, small_data)).count("ReadSchema:") == 1
 
@@ -45,3 +50,29 @@ def test_a_table_is_broadcast_only_within_the_limit(spark, plan_of):
     with tight_limits(spark, task_rows=100, broadcast_rows=10):
         assert "BroadcastHashJoin" in plan_of(spark.range(99).join(broadcast_if_small(spark.range(10)), "id"))
         assert "Broadcast" not in plan_of(spark.range(99).join(broadcast_if_small(spark.range(11)), "id"))
+
+
+def test_few_rows_of_long_text_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1_000)
+    for length, fits in ((100, True), (400, False)):
+        assert joins.fits_broadcast(spark.range(3).withColumn("note", F.struct(F.lit("x" * length)))) == fits
+
+
+def test_sketches_do_not_throttle_the_steps_before_them(spark, small_data, plan_of):
+    assert "Coalesce" not in plan_of(QUERIES["approx_metric_quantiles"](spark, small_data))
+
+
+def test_correlations_expand_only_their_totals(spark, small_data, plan_of):
+    plan = plan_of(QUERIES["feature_correlations"](spark, small_data))
+    assert re.findall(r"\(\d+\) (Generate|HashAggregate)", plan) == ["HashAggregate", "HashAggregate", "Generate"]
+
+
+def test_beyond_the_broadcast_limit_values_are_shuffled_by_slice_once_and_without_the_hot_one(spark, plan_of):
+    rows = spark.range(3_000).withColumn("x", F.when(F.col("id") % 3 == 0, 0.5).otherwise(F.col("id")))
+    with tight_limits(spark, task_rows=100, broadcast_rows=40):
+        ranked = percentile_ranks(rows, {"rank": "x"}, ["id"])
+        plan, ranks = plan_of(ranked), dict(ranked.select("id", "rank").collect())
+    by_slice = re.findall(r"\((\d+)\) Exchange\nInput .*value#.*\nArguments: hashpartitioning\(.*part_0", plan)
+    after_removal = re.findall(r"Exchange \((\d+)\)\n.*Project.*\n.*BroadcastHashJoin LeftAnti", plan)
+    assert "SortMergeJoin Inner" in plan and len(by_slice) == 1 and by_slice == after_removal
+    assert (ranks[0], ranks[1], ranks[2_999]) == (500.5 / 3_000, 1_001 / 3_000, 1)
