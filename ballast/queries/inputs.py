@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ballast.analysis import gems, panel, peers
-from ballast.session import size_shuffles, tune
-from ballast.sources.inbox import land_records
+from ballast.sources.pieces import land_records
 from ballast.sources.scratch import scratch_path, stage
-from ballast.sources.tables import read_table, table_path
+from ballast.sources.tables import read_table
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, read in a session that is tuned to the library and to the table's size."""
-    size_shuffles(tune(spark), table_path(data_dir, name))
+    """An input table, with its expected schema."""
     return read_table(spark, data_dir, name)
 
 

@@ -1,4 +1,8 @@
-"""The Spark session, the settings that suit these jobs, and the two size limits that the library reads from it."""
+"""The Spark session, the settings that suit these jobs, and the size limits that the library reads from it.
+
+Only `build_session` and the command line tune a session. To get the same for a session of your own, call `tune` and
+`size_shuffles` on it; queries and analyses leave its settings as they find them.
+"""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -9,8 +13,10 @@ from ballast.sources import files
 
 TASK_ROWS = "spark.ballast.taskRows"
 BROADCAST_ROWS = "spark.ballast.broadcastRows"
+WHOLE_FILE_BYTES = "spark.ballast.wholeFileBytes"
 DEFAULT_TASK_ROWS = 200_000
 DEFAULT_BROADCAST_ROWS = 500_000
+DEFAULT_WHOLE_FILE_BYTES = 256 * 2**20
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 INPUT_BYTES_PER_PARTITION = 48 * 2**20
@@ -28,8 +34,6 @@ RUNTIME_SETTINGS = {
     "spark.sql.constraintPropagation.enabled": "false",
     # Groups under a window are known to fit a task, so they need not be buffered in a structure made for spilling.
     "spark.sql.windowExec.buffer.in.memory.threshold": str(DEFAULT_TASK_ROWS),
-    # A join that is too large to broadcast splits its hot keys even where that costs another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
@@ -80,3 +84,8 @@ def task_rows(spark: SparkSession) -> int:
 def broadcast_rows(spark: SparkSession) -> int:
     """The most rows that the library broadcasts. Larger tables are joined by shuffling."""
     return int(spark.conf.get(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS)))
+
+
+def whole_file_bytes(spark: SparkSession) -> int:
+    """The largest release file that a single task may read. Larger ones are cut into pieces first."""
+    return int(spark.conf.get(WHOLE_FILE_BYTES, str(DEFAULT_WHOLE_FILE_BYTES)))

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -41,6 +42,19 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in store.listStatus(location))
 
 
+def hidden_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The files in and below a folder that Spark's readers pass over, as their names start with a dot or underscore."""
+
+    def matching(pattern: str):
+        store, location = _locate(spark, pattern)
+        return store.globStatus(location) or []
+
+    level = without_wildcards(folder.rstrip("/"))
+    while matching(level):
+        yield from (entry.getPath().toString() for entry in matching(f"{level}/[_.]*") if entry.isFile())
+        level += "/[!_.]*"
+
+
 def read_start(spark: SparkSession, path: str, size: int) -> bytes:
     """The first `size` bytes of a file, or all if it is shorter."""
     store, location = _locate(spark, path)

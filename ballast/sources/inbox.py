@@ -14,30 +14,9 @@ from ballast.operators.joins import broadcast_if_small
 from ballast.schema import RETURN_FIELDS
 from ballast.sources.releases import RELEASE_PATTERN, typed_fields
 
-MIN_PIECE_RECORDS = 2_000
-MAX_PIECE_RECORDS = 400_000
-
 _CONVERTED_FIELDS = tuple(name for name, kind in RETURN_FIELDS.items() if kind != "string")
 
 
-def land_records(inbox: DataFrame, folder: str, piece_records: int | None = None) -> None:
-    """Write each delivered file into a new folder as CSV, in pieces that repeat its header.
-
-    Pieces are spread over the tasks, so that a file of any size is written, and later read, in parallel. Unless their
-    size is given, there is a piece for every core, within limits that keep files from getting tiny or huge.
-    """
-    if piece_records is None:
-        records_per_core = inbox.count() // inbox.sparkSession.sparkContext.defaultParallelism
-        piece_records = min(max(records_per_core, MIN_PIECE_RECORDS), MAX_PIECE_RECORDS)
-    piece = F.floor(inbox.record_no / piece_records)
-    records = inbox.select(inbox.file_name.alias("release_file"), piece.alias("piece"), "record_no", "record_text")
-    later_pieces = records.where(F.col("piece") > 0).select("release_file", "piece").distinct()
-    repeated_headers = records.where(F.col("record_no") == 0).drop("piece").join(later_pieces, "release_file")
-    pieces = records.unionByName(repeated_headers).repartition("release_file", "piece")
-    ordered = pieces.sortWithinPartitions("release_file", "piece", "record_no").drop("record_no")
-    ordered.write.partitionBy("release_file", "piece").option("maxRecordsPerFile", 0).text(folder, compression="none")
-
-
 def audit_files(inbox: DataFrame, pattern: str = RELEASE_PATTERN) -> DataFrame:
     """For each delivered file, how its header drifts from the schema and how much loading would reject or blank."""
     text, width = F.col("record_text"), F.col("width")

@@ -8,23 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballast.functions.csv_fields import is_well_quoted
+from ballast.functions.expressions import or_zero
 from ballast.operators.ranks import running_total
 from ballast.sources import files
-from ballast.sources.inbox import land_records
+from ballast.sources.pieces import land_records
 from ballast.sources.scratch import stage
 
 
-def split_release(spark: SparkSession, path: str, folder: str, piece_records: int | None = None) -> None:
+class BrokenQuotingError(ValueError):
+    """A stray quote makes it impossible to tell, part by part, where the records of a file end."""
+
+
+def split_release(
+    spark: SparkSession, path: str, folder: str, line_break: str = "\n", piece_records: int | None = None
+) -> None:
     """Write a release file to a new folder as pieces that read like the file. Fails if its quoting is broken."""
-    lines = stage(_lines(spark, path))
+    lines = stage(_lines(spark, path, line_break))
     _require_sound_quoting(lines, path)
-    records = _records(lines).withColumn("file_name", F.lit(path.rpartition("/")[2]))
-    land_records(stage(records), folder, piece_records)
+    header_no = lines.where(F.col("line") != "").agg(or_zero(F.min("line_no"))).first()[0]
+    from_header = lines.withColumn("line_no", F.col("line_no") - header_no).where(F.col("line_no") >= 0)
+    records = _records(from_header, line_break).withColumn("file_name", F.lit(path.rpartition("/")[2]))
+    land_records(stage(records), folder, piece_records, line_break)
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
+def _lines(spark: SparkSession, path: str, line_break: str) -> DataFrame:
     """Each `line` with its `line_no` from 0, and whether it `starts_quoted` and `ends_quoted`."""
-    lines = spark.read.text(files.without_wildcards(path), lineSep="\n").select(
+    lines = spark.read.text(files.without_wildcards(path), lineSep=line_break).select(
         F.col("value").alias("line"),
         F.regexp_count("value", F.lit('"')).alias("quotes"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -44,14 +53,14 @@ def _require_sound_quoting(lines: DataFrame, path: str) -> None:
     closed = F.concat_ws("", F.when(lines.starts_quoted, '"'), "line", F.when(lines.ends_quoted, '"'))
     first_fault = lines.where(~is_well_quoted(closed)).agg(F.min("line_no")).first()[0]
     if first_fault is not None:
-        raise ValueError(f"{path} cannot be split safely: the quoting is broken in line {first_fault + 1}")
+        raise BrokenQuotingError(f"{path} cannot be split safely: the quoting is broken in line {first_fault + 1}")
 
 
-def _records(lines: DataFrame) -> DataFrame:
+def _records(lines: DataFrame, line_break: str) -> DataFrame:
     """Most lines are whole records. Only the others are shuffled, to be joined up again."""
     is_fragment = lines.starts_quoted | lines.ends_quoted
     fragments = lines.where(is_fragment).withColumn("opens_record", (~lines.starts_quoted).cast("int"))
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], line_break)
     joined = running_total(fragments, ["line_no"], "opens_record", "record").groupBy("record")
     return (
         joined.agg(F.min("line_no").alias("record_no"), text.alias("record_text"))

@@ -1,8 +1,8 @@
 """Reading CSV release files, each bound to the filing schema by its own header.
 
 A release is one file, or a folder named `release_file=<name>` whose files are pieces that all repeat its header.
-Fields may hold line breaks, so Spark cannot split a file; pieces are how a large release is read in parallel.
-`large_files.split_release` makes them from a file, and `inbox.land_records` from a table of records.
+Fields may hold line breaks, so Spark cannot split a file. A large one is therefore cut into pieces before it is read.
+Folders whose names start with a dot or an underscore are hidden, as everywhere in Spark.
 """
 
 import csv
@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from functools import partial
+from itertools import chain, starmap
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -26,13 +27,17 @@ from ballast.operators.concurrency import together
 from ballast.operators.frames import union_all
 from ballast.operators.joins import broadcast_if_small
 from ballast.schema import FILING_FIELDS
+from ballast.session import whole_file_bytes
 from ballast.sources import files
+from ballast.sources.large_files import BrokenQuotingError, split_release
+from ballast.sources.scratch import scratch_path
 
 RELEASE_PATTERN = "*990*.csv"
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 MAX_HEADER_BYTES = 64 * 1024
 
+_PIECES_FOLDER = re.compile(r".*/release_file=([^/]*)(?=/)")
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _CSV_OPTIONS = {
     "header": True,
@@ -47,11 +52,23 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ReleaseFile:
-    """A file to read: the release that it belongs to, its path, and the URI that Spark reports for its rows."""
+    """A file to read: its path, the URI that Spark reports for its rows, and its size in bytes."""
 
-    release: str
     path: str
     uri: str
+    size: int
+
+    @property
+    def release(self) -> str:
+        """The name of the release that the file belongs to. Releases in different folders may share a name."""
+        folder = _PIECES_FOLDER.match(self.path)
+        return unquote(folder[1]) if folder else self.path.rpartition("/")[2]
+
+    @property
+    def origin(self) -> str:
+        """The path of the whole release. Only files of one origin share a header."""
+        folder = _PIECES_FOLDER.match(self.path)
+        return folder[0] if folder else self.path
 
 
 @dataclass(frozen=True)
@@ -63,19 +80,26 @@ class Header:
 
 
 def list_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The `path` and `uri` of the files in and below a folder, as a table or a stream. No content is read."""
+    """The `path`, `uri` and `length` of the files in and below a folder, as a table or a stream. None is opened."""
     listing = reader.format("binaryFile").schema(_LISTING_SCHEMA).option("recursiveFileLookup", True).load(folder)
-    return listing.select("path", F.col("_metadata.file_path").alias("uri"))
+    return listing.select("path", F.col("_metadata.file_path").alias("uri"), "length")
 
 
 def matching_files(listing: DataFrame, pattern: str = RELEASE_PATTERN) -> list[ReleaseFile]:
     """The listed files whose release name matches the pattern; case matters."""
-    found = (ReleaseFile(_release_name(path), path, uri) for path, uri in listing.collect())
-    return [file for file in found if fnmatchcase(file.release, pattern)]
+    return [file for file in starmap(ReleaseFile, listing.collect()) if fnmatchcase(file.release, pattern)]
+
+
+def refuse_hidden_releases(spark: SparkSession, folder: str, pattern: str = RELEASE_PATTERN) -> None:
+    """Fail if a file matches the pattern but has a name that Spark would skip without a word."""
+    hidden = [path for path in files.hidden_files(spark, folder) if fnmatchcase(path.rpartition("/")[2], pattern)]
+    if hidden:
+        raise ValueError(f"Spark cannot read names that start with '_' or '.'; rename or remove {', '.join(hidden)}")
 
 
 def find_releases(spark: SparkSession, folder: str, pattern: str = RELEASE_PATTERN) -> list[ReleaseFile]:
     """The files of all releases in a folder; none if the folder does not exist."""
+    refuse_hidden_releases(spark, folder, pattern)
     return matching_files(list_folder(spark.read, folder), pattern) if files.exists(spark, folder) else []
 
 
@@ -93,17 +117,21 @@ def read_records(spark: SparkSession, release_files: Sequence[ReleaseFile]) -> D
     Files of the same width and line break share one scan. Their columns are bound through a table of positions, so
     the plan stays the same size however many column orders there are.
     """
-    pieces = {file.release: file.path for file in release_files}
+    limit = whole_file_bytes(spark)
+    cut = together(spark, *(partial(_in_pieces, spark, file) for file in release_files if file.size > limit))
+    release_files = [*(file for file in release_files if file.size <= limit), *chain.from_iterable(cut)]
+
+    pieces = {file.origin: file.path for file in release_files}
     log.info("Reading %d releases from %d files", len(pieces), len(release_files))
     found = together(spark, *(partial(_read_header, spark, path) for path in pieces.values()))
     headers = dict(zip(pieces, found, strict=True))
     paths_by_shape = defaultdict(list)
     for file in release_files:
-        header = headers[file.release]
+        header = headers[file.origin]
         paths_by_shape[len(header.names), header.line_break].append(file.path)
     records = union_all(_scan(spark, paths, *shape) for shape, paths in paths_by_shape.items())
 
-    described = [{"uri": f.uri, "release_file": f.release, "header": headers[f.release].names} for f in release_files]
+    described = [{"uri": f.uri, "release_file": f.release, "header": headers[f.origin].names} for f in release_files]
     layouts = spark.createDataFrame(pa.Table.from_pylist(described)).select(
         "uri", "release_file", csv_fields.header_positions(F.col("header")).alias("positions")
     )
@@ -128,9 +156,17 @@ def quarantined(records: DataFrame) -> DataFrame:
     return records.where(F.col("outcome") == QUARANTINED).select("release_file", "record_text")
 
 
-def _release_name(path: str) -> str:
-    folders = re.findall(r"/release_file=([^/]*)(?=/)", path)
-    return unquote(folders[-1]) if folders else path.rpartition("/")[2]
+def _in_pieces(spark: SparkSession, file: ReleaseFile) -> list[ReleaseFile]:
+    """Cut a file in scratch space. If that cannot be done safely, it is read whole, so its rows stay the same."""
+    if file.origin != file.path:
+        return [file]
+    folder = scratch_path(spark, "pieces")
+    try:
+        split_release(spark, file.path, folder, _read_header(spark, file.path).line_break)
+    except BrokenQuotingError as reason:
+        log.warning("Reading a large file in one task: %s", reason)
+        return [file]
+    return matching_files(list_folder(spark.read, folder), "*")
 
 
 def _read_header(spark: SparkSession, path: str) -> Header:

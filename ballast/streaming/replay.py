@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ballast.operators.concurrency import together
 from ballast.sources import files
-from ballast.sources.inbox import land_records
+from ballast.sources.pieces import land_records
 from ballast.sources.scratch import scratch_path
 from ballast.sources.tables import write_parquet
 from ballast.streaming import catch_up

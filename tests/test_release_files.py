@@ -7,8 +7,9 @@ import pytest
 
 from ballast.plans.master import RELEASE_RECORDS, ingest_releases
 from ballast.schema import RETURN_FIELDS
-from ballast.sources import releases
-from ballast.sources.inbox import audit_files, land_records
+from ballast.session import WHOLE_FILE_BYTES
+from ballast.sources import pieces, releases
+from ballast.sources.inbox import audit_files
 from ballast.sources.large_files import split_release
 from tests.comparison import assert_same_rows, column
 from tests.limits import settings
@@ -39,7 +40,7 @@ def test_any_text_survives_landing_in_pieces(spark, tmp_path):
     records = [{"file_name": name, "record_no": no, "record_text": line} for no, line in lines]
     inbox = frame(spark, records[::-1], "inbox_records")
 
-    land_records(inbox, str(tmp_path / "landed"), piece_records=1_000)
+    pieces.land_records(inbox, str(tmp_path / "landed"), piece_records=1_000)
     assert len(releases.find_releases(spark, str(tmp_path / "landed"))) == 3
     assert_same_rows(read_returns(spark, tmp_path / "landed"), frame(spark, returns))
     audit = audit_files(inbox).first()
@@ -81,14 +82,14 @@ def test_reading_fails_if_no_name_matches(spark, tmp_path):
 
 @pytest.mark.parametrize("line_break", ["\n", "\r\n"])
 def test_a_large_file_is_split_between_records(spark, tmp_path, line_break):
-    path, pieces = tmp_path / "large [1] 990.csv", tmp_path / "pieces"
-    texts = [*AWKWARD_TEXTS, "a record that spans\nseveral blocks\n" * 300] * 5
+    path, folder = tmp_path / "large [1] 990.csv", tmp_path / "pieces"
+    texts = [*AWKWARD_TEXTS, f"a record that spans{line_break}several blocks{line_break}" * 300] * 5
     returns = [filing(mission=text, source_file=text, release_file=path.name) for text in texts]
     write_lines(path, release_lines(returns), line_break)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 5_000}):
-        split_release(spark, str(path), str(pieces), piece_records=1_000)
-    assert len(releases.find_releases(spark, str(pieces))) == 5
-    assert_same_rows(read_returns(spark, pieces), frame(spark, returns))
+        split_release(spark, str(path), str(folder), line_break, piece_records=1_000)
+    assert len(releases.find_releases(spark, str(folder))) == 5
+    assert_same_rows(read_returns(spark, folder), frame(spark, returns))
 
 
 @pytest.mark.parametrize("faulty_lines", [['2,5" nails', '3,7" nails'], ['2,"never closed']])
@@ -96,3 +97,32 @@ def test_a_file_with_broken_quoting_is_not_split(spark, tmp_path, faulty_lines):
     write_lines(tmp_path / "990.csv", ['\N{BYTE ORDER MARK}"EIN",Mission', '1,"sound"', *faulty_lines])
     with pytest.raises(ValueError, match="broken in line 3"):
         split_release(spark, str(tmp_path / "990.csv"), str(tmp_path / "pieces"))
+
+
+def test_files_of_one_name_are_each_bound_by_their_own_header(spark, tmp_path):
+    write_lines(tmp_path / "2025" / "x_990.csv", ["EIN,City,TotalRevenueCY,TotalExpensesCY", "1,Austin,10,5"])
+    write_lines(tmp_path / "2026" / "x_990.csv", ["City,EIN,TotalExpensesCY,TotalRevenueCY", "Boston,2,7,20"])
+    returns = read_returns(spark, tmp_path).select("ein", "city", "total_revenue_cy", "release_file")
+    assert sorted(returns.collect()) == [("1", "Austin", 10, "x_990.csv"), ("2", "Boston", 20, "x_990.csv")]
+
+
+@pytest.mark.parametrize("name", ["_x_990.csv", "2026/late/.x_990.csv"])
+def test_a_matching_file_that_spark_would_skip_is_refused_by_name(spark, tmp_path, name):
+    for other in ("990.csv", "_SUCCESS", "_unfinished/_y_990.csv"):
+        write_lines(tmp_path / other, release_lines([filing()]))
+    assert len(releases.find_releases(spark, str(tmp_path))) == 1
+    write_lines(tmp_path / name, release_lines([filing()]))
+    with pytest.raises(ValueError, match=name):
+        releases.read_folder(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize(("line_break", "last_line", "tasks"), [("\r\n", "7,last", 3), ("\n", '7,5" nails', 1)])
+def test_a_large_file_gives_the_same_rows_unprompted(spark, tmp_path, monkeypatch, line_break, last_line, tasks):
+    monkeypatch.setattr(pieces, "MAX_PIECE_RECORDS", 50)
+    returns = [filing(mission=text) for text in AWKWARD_TEXTS * 15]
+    lines = ["", *release_lines(returns, ["ein", "mission"]), "", "too,many,fields", last_line]
+    write_lines(tmp_path / "990.csv", lines, line_break)
+    with settings(spark, {WHOLE_FILE_BYTES: 1_000}):
+        records = releases.read_folder(spark, str(tmp_path))
+    assert len(records.inputFiles()) == tasks
+    assert_same_rows(records, releases.read_folder(spark, str(tmp_path)))
