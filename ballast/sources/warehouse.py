@@ -8,7 +8,7 @@ in place, and nothing is ever deleted.
 import json
 import logging
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -20,6 +20,7 @@ from ballast.sources.scratch import scratch_path
 from ballast.sources.tables import write_parquet
 
 MANIFEST = "_manifest.json"
+_ADDS = "adds_to_all_but"
 
 log = logging.getLogger(__name__)
 
@@ -45,26 +46,24 @@ class Warehouse:
         """An empty warehouse in shared scratch space, for results that need not outlive the application."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
-    def publish(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        audit: Callable[[DataFrame], object] | None = None,
-        **facts: Any,
-    ) -> DataFrame:
-        """Replace a table and return its stored rows. If `audit` raises on them, the table stays as it was."""
+    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **facts: Any) -> DataFrame:
+        """Replace a table and return its stored rows."""
         draft = self.draft(name)
         write_parquet(rows, draft.path, partition_by)
-        stored = self._scan([draft.path], rows.schema)
-        if audit:
-            audit(stored)
         self.commit(draft, schema=rows.schema.jsonValue(), **facts)
-        return stored
+        return self._scan([draft.path], rows.schema)
+
+    def append(self, name: str, rows: DataFrame, **facts: Any) -> None:
+        """Add rows to a table. Its newest manifest lists the writes that failed, so a reader needs no other."""
+        last = self.latest(name)
+        failed = range(last.number + 1 if last else 1, self.draft(name).number)
+        self.publish(name, rows, **{_ADDS: [*(last.facts[_ADDS] if last else []), *failed]}, **facts)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
-        return self.read_versions([self.current(name)])
+        version = self.current(name)
+        paths = [self._path(name, number) for number in _numbers_in_use(version)]
+        return self._scan(paths, StructType.fromJson(version.facts["schema"]))
 
     def read_versions(self, versions: Sequence[Version]) -> DataFrame:
         """The rows of one version, or of several unpartitioned versions with the same columns."""
@@ -83,9 +82,21 @@ class Warehouse:
     def versions(self, name: str, after: int = 0) -> Iterator[Version]:
         """The committed versions with a number above `after`, newest first."""
         for number in sorted(self._numbers(name), reverse=True):
-            path = self._path(name, number)
-            if number > after and files.exists(self.spark, f"{path}/{MANIFEST}"):
-                yield Version(number, path, json.loads(files.read_text(self.spark, f"{path}/{MANIFEST}")))
+            if number > after and files.exists(self.spark, f"{self._path(name, number)}/{MANIFEST}"):
+                yield self.version(name, number)
+
+    def version(self, name: str, number: int) -> Version:
+        """A version that is known to be committed."""
+        path = self._path(name, number)
+        return Version(number, path, json.loads(files.read_text(self.spark, f"{path}/{MANIFEST}")))
+
+    def superseded(self, name: str, still_needed: Collection[int] = ()) -> list[str]:
+        """The folders of earlier writes that no new reader will open. Removing them is left to their owner."""
+        last = self.latest(name)
+        if last is None:
+            return []
+        unused = set(self._numbers(name)) - {*_numbers_in_use(last), *still_needed}
+        return [self._path(name, number) for number in sorted(unused) if number < last.number]
 
     def latest(self, name: str) -> Version | None:
         """The current version of an output, if it was ever published."""
@@ -111,3 +122,10 @@ class Warehouse:
 
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths).select(schema.names)
+
+
+def _numbers_in_use(version: Version) -> list[int]:
+    """The writes that make up a table: its current version, and for an appended table all sound ones before it."""
+    if _ADDS not in version.facts:
+        return [version.number]
+    return sorted(set(range(1, version.number + 1)) - set(version.facts[_ADDS]))

@@ -21,11 +21,13 @@ def load_releases(
     """
 
     def append(listing: DataFrame, batch_id: int) -> None:
+        releases.refuse_hidden_releases(warehouse.spark, folder, pattern)
         arrivals = releases.matching_files(listing, pattern)
         last = warehouse.latest(LOADED_RECORDS)
         if arrivals and (last is None or last.facts["batch_id"] != batch_id):
-            warehouse.publish(LOADED_RECORDS, releases.read_records(warehouse.spark, arrivals), batch_id=batch_id)
+            warehouse.append(LOADED_RECORDS, releases.read_records(warehouse.spark, arrivals), batch_id=batch_id)
 
+    releases.refuse_hidden_releases(warehouse.spark, folder, pattern)
     reader = file_stream(warehouse.spark).option("maxFilesPerTrigger", files_per_batch)
     job = releases.list_folder(reader, folder).writeStream.foreachBatch(append)
     return job.option("checkpointLocation", warehouse.progress(LOADED_RECORDS))
@@ -33,5 +35,4 @@ def load_releases(
 
 def loaded_records(warehouse: Warehouse) -> DataFrame:
     """All records loaded so far; `releases.accepted` and `releases.quarantined` tell them apart."""
-    batches = list(warehouse.versions(LOADED_RECORDS)) or [warehouse.current(LOADED_RECORDS)]
-    return warehouse.read_versions(batches)
+    return warehouse.read(LOADED_RECORDS)

@@ -56,6 +56,8 @@ def update_scorecard(warehouse: Warehouse, returns: DataFrame, years: panel.Year
 
     totals = warehouse.latest(_TOTALS)
     uncounted = winners.change_sets(after=totals.facts["through"] if totals else 0)
+    if not uncounted:
+        return
     both_sides = one_row_each([_entry("", 1), _entry("previous.", -1)])
     entries = warehouse.read_versions(uncounted).select("tax_year", both_sides).where("usable").drop("usable")
     if totals:

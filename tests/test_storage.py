@@ -1,11 +1,13 @@
 """Publishing outputs, and where intermediate results go."""
 
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
-from ballast.session import INITIAL_PARTITIONS, RUNTIME_SETTINGS, size_shuffles, tune
-from ballast.sources import scratch
+from ballast.queries.catalogue import QUERIES
+from ballast.session import INITIAL_PARTITIONS, RUNTIME_SETTINGS, overriding, size_shuffles, tune
+from ballast.sources import files, scratch
 
 
 def test_publishing_again_replaces_the_table(spark, warehouse):
@@ -13,6 +15,7 @@ def test_publishing_again_replaces_the_table(spark, warehouse):
     warehouse.publish("numbers", spark.range(2))
     assert warehouse.read("numbers").count() == 2
     assert first.count() == 5
+    assert warehouse.superseded("numbers") == [warehouse.version("numbers", 1).path]
 
 
 def test_a_write_that_was_stopped_is_never_read(spark, warehouse):
@@ -23,14 +26,16 @@ def test_a_write_that_was_stopped_is_never_read(spark, warehouse):
     assert warehouse.read("numbers").count() == 3
 
 
-def test_a_failed_audit_publishes_nothing(spark, warehouse):
-    def refuse(rows):
-        raise ValueError(f"{rows.count()} rows are too few")
-
-    with pytest.raises(ValueError, match="2 rows"):
-        warehouse.publish("numbers", spark.range(2), audit=refuse)
-    with pytest.raises(FileNotFoundError, match="numbers"):
-        warehouse.read("numbers")
+def test_an_appended_table_is_read_from_its_newest_manifest_alone(spark, warehouse, monkeypatch):
+    for no in range(4):
+        warehouse.append("numbers", spark.range(no, no + 1))
+        if no % 2:
+            spark.range(90, 99).write.parquet(warehouse.draft("numbers").path)
+    read_text = Mock(wraps=files.read_text)
+    monkeypatch.setattr(files, "read_text", read_text)
+    assert sorted(row.id for row in warehouse.read("numbers").collect()) == [0, 1, 2, 3]
+    assert read_text.call_count == 1
+    assert [path.rpartition("/")[2] for path in warehouse.superseded("numbers")] == ["v000003"]
 
 
 def test_an_empty_partitioned_table_keeps_its_columns(spark, warehouse):
@@ -46,8 +51,9 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR):
         scratch.shared_folder(cluster)
 
@@ -59,6 +65,22 @@ def test_tuning_keeps_what_the_user_has_set(spark):
     assert settings == RUNTIME_SETTINGS | {"spark.sql.codegen.hugeMethodLimit": "123"}
 
 
+def test_a_query_leaves_the_settings_of_its_session_alone(spark, small_data):
+    session = spark.newSession()
+    before = session.conf.getAll
+    assert QUERIES["sector_scorecard"](session, small_data).count()
+    assert session.conf.getAll == before and not before.keys() & RUNTIME_SETTINGS.keys()
+
+
+def test_overridden_settings_come_back_even_after_a_failure(spark):
+    session = spark.newSession()
+    before = session.conf.getAll
+    with pytest.raises(KeyError), overriding(session, {"spark.sql.shuffle.partitions": "3", INITIAL_PARTITIONS: "5"}):
+        assert session.conf.get(INITIAL_PARTITIONS) == "5"
+        raise KeyError("made-up failure")
+    assert session.conf.getAll == before
+
+
 def test_shuffles_grow_with_the_input_and_never_shrink(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("ballast.session.INPUT_BYTES_PER_PARTITION", 10)
     session = spark.newSession()

@@ -46,6 +46,18 @@ def test_each_release_file_is_loaded_once_whatever_its_date(warehouse, tmp_path,
     assert [row.release_file for row in releases.quarantined(loaded_records(warehouse)).collect()] == ["2_990.csv"]
 
 
+def test_a_stream_binds_files_of_one_name_apart_and_refuses_hidden_ones(warehouse, tmp_path):
+    watched = tmp_path / "watched"
+    write_lines(watched / "2025" / "x_990.csv", ["EIN,City", "1,Austin"])
+    write_lines(watched / "2026" / "x_990.csv", ["City,EIN", "Boston,2"])
+    catch_up(load_releases(warehouse, str(watched)))
+    assert column(loaded_records(warehouse), "city") == ["Austin", "Boston"]
+
+    write_lines(watched / "_x_990.csv", ["EIN,City", "3,Chicago"])
+    with pytest.raises(ValueError, match="_x_990.csv"):
+        load_releases(warehouse, str(watched))
+
+
 def test_after_each_batch_the_master_is_that_of_all_returns_so_far(spark, warehouse, tmp_path, fail_then_resume):
     watched, history = str(tmp_path / "watched"), odd_filings(300)
     for no, run in enumerate([catch_up, fail_then_resume]):
@@ -68,3 +80,4 @@ def test_the_scorecard_takes_back_what_amendments_replace(spark, warehouse, tmp_
 
     amended = [filing(ein="2", ntee_cd="E", total_assets_eoy=None), filing(ein="3", total_revenue_cy=0.0), first[0]]
     assert figures_after("second", fail_then_resume, *amended) == {"Education": (1, 0, 55), "Healthcare": (1, 0, None)}
+    assert figures_after("third", catch_up, *first) == {"Education": (1, 0, 55), "Healthcare": (1, 0, None)}
