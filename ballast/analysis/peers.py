@@ -6,7 +6,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballast.functions.expressions import first_label, one_row_each, sample_deviation
+from ballast.functions.expressions import first_label, named, one_row_each, sample_deviation
+from ballast.operators.distributions import BOX_COLUMNS, box_stats
 from ballast.operators.frames import GROUP, count_by, group_each_way, profile
 from ballast.operators.joins import broadcast_if_small
 from ballast.operators.quantiles import MEDIAN, approximate_quantiles, exact_quantiles, medians_by
@@ -33,6 +34,7 @@ BENCHMARK_COLUMNS = tuple(f"{metric}_{part}" for metric in BENCHMARK_METRICS for
 
 # Small groups often give a z-score of exactly 1.5; the tolerance keeps rounding from deciding their flag.
 NORM_LIMIT = 1.5 + 1e-9
+ABOVE_NORM, BELOW_NORM = "Above Peer Norm", "Below Peer Norm"
 
 HIGHER_IS_BETTER = ("program_expense_ratio", "surplus_margin", "reserve_months")
 LOWER_IS_BETTER = ("fundraising_ratio", "debt_ratio")
@@ -79,17 +81,25 @@ def with_benchmarks(grouped: DataFrame) -> DataFrame:
 
     The rows are sorted once per metric, so leave wide columns out and `attach` the result to them afterwards.
     """
-    norms = grouped.groupBy("peer_group").agg(
-        *(F.avg(metric).alias(f"{metric}_mean") for metric in BENCHMARK_METRICS),
-        *(sample_deviation(F.col(metric)).alias(f"{metric}_deviation") for metric in BENCHMARK_METRICS),
+    compared = _with_deviations(_with_percentiles(grouped, BENCHMARK_METRICS), grouped)
+    return compared.select(*grouped.columns, *BENCHMARK_COLUMNS)
+
+
+def peer_group_finder(grouped: DataFrame) -> DataFrame:
+    """For each choice of sector, size and state and each metric: its peer group's box plot and flagged returns."""
+
+    def flagged(metric: str) -> Column:
+        above, below = (F.count_if(F.col(f"{metric}_flag") == flag) for flag in (ABOVE_NORM, BELOW_NORM))
+        return F.struct(*named({"metric": metric, "above_rows": above, "below_rows": below}))
+
+    group = ["peer_group", "is_fallback", "peer_count"]
+    choices = count_by(grouped, [*PEER_FIELDS, *group], "choice_rows")
+    per_metric = F.array(*map(flagged, BENCHMARK_METRICS)).alias("flags")
+    flags = _with_deviations(grouped, grouped).groupBy("peer_group").agg(per_metric).select("*", F.inline("flags"))
+    described = flags.join(box_stats(grouped, BENCHMARK_METRICS, ["peer_group"]), ["peer_group", "metric"], "left")
+    return choices.join(described.fillna(0, ["value_count", "outlier_count"]), "peer_group").select(
+        *PEER_FIELDS, "metric", "choice_rows", *group, *BOX_COLUMNS, "above_rows", "below_rows"
     )
-    zscores = {
-        f"{metric}_zscore": F.try_divide(F.col(metric) - F.col(f"{metric}_mean"), f"{metric}_deviation")
-        for metric in BENCHMARK_METRICS
-    }
-    flags = {f"{metric}_flag": _deviation_flag(F.col(f"{metric}_zscore")) for metric in BENCHMARK_METRICS}
-    compared = _with_percentiles(grouped, BENCHMARK_METRICS).join(broadcast_if_small(norms), "peer_group")
-    return compared.withColumns(zscores).withColumns(flags).select(*grouped.columns, *BENCHMARK_COLUMNS)
 
 
 def peer_group_stats(grouped: DataFrame) -> DataFrame:
@@ -133,8 +143,22 @@ def _with_percentiles(grouped: DataFrame, metrics: Iterable[str]) -> DataFrame:
     return percentile_ranks(grouped, {f"{metric}_pctile": metric for metric in metrics}, KEY, ["peer_group"])
 
 
+def _with_deviations(rows: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Add the z-score and flag of each benchmark metric, against the norms of the peer groups in `grouped`."""
+    norms = grouped.groupBy("peer_group").agg(
+        *(F.avg(metric).alias(f"{metric}_mean") for metric in BENCHMARK_METRICS),
+        *(sample_deviation(F.col(metric)).alias(f"{metric}_deviation") for metric in BENCHMARK_METRICS),
+    )
+    zscores = {
+        f"{metric}_zscore": F.try_divide(F.col(metric) - F.col(f"{metric}_mean"), f"{metric}_deviation")
+        for metric in BENCHMARK_METRICS
+    }
+    flags = {f"{metric}_flag": _deviation_flag(F.col(f"{metric}_zscore")) for metric in BENCHMARK_METRICS}
+    return rows.join(broadcast_if_small(norms), "peer_group").withColumns(zscores).withColumns(flags)
+
+
 def _deviation_flag(zscore: Column) -> Column:
-    return first_label({"Above Peer Norm": zscore > NORM_LIMIT, "Below Peer Norm": zscore < -NORM_LIMIT}, "Within Norm")
+    return first_label({ABOVE_NORM: zscore > NORM_LIMIT, BELOW_NORM: zscore < -NORM_LIMIT}, "Within Norm")
 
 
 def _radar_axis(metric: str) -> dict[str, Any]:

@@ -64,11 +64,15 @@ def status(severity: str) -> Column:
     return F.get(F.lit(list(STATUSES.values())), severity)
 
 
+def name_type(scenarios: Scenarios) -> str:
+    """The SQL type of the scenarios' names."""
+    return "string" if any(isinstance(name, str) for name in scenarios) else "bigint"
+
+
 def scenario_rows(scenarios: Scenarios) -> Column:
     """A generator of one row per `scenario`, with the multiplier of each stream."""
     records = [{"scenario": name, **_multiplier_columns(cuts)} for name, cuts in scenarios.items()]
-    name_type = "string" if any(isinstance(name, str) for name in scenarios) else "bigint"
-    fields = (f"scenario: {name_type}", *(f"{column}: double" for column in _multiplier_columns({})))
+    fields = (f"scenario: {name_type(scenarios)}", *(f"{column}: double" for column in _multiplier_columns({})))
     return constant_rows(records, ", ".join(fields))
 
 

@@ -1,6 +1,6 @@
 """Summaries of funding shocks over the whole panel: who is hurt, how badly, and for how long."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ballast.analysis import shocks
 from ballast.analysis.lookups import resolve_lookups
-from ballast.analysis.shocks import SCENARIOS, SHOCK_INPUTS, STATUSES, STREAM_SHARES, Multipliers, Scenarios
+from ballast.analysis.shocks import SCENARIOS, SHOCK_INPUTS, STATUSES, STREAM_SHARES, Scenarios
 from ballast.functions.expressions import constant_rows, one_row_each, or_zero, row_mean
 from ballast.operators.frames import GROUP, count_by, group_each_way, sum_by, union_all
 from ballast.schema import KEY
@@ -38,16 +38,12 @@ def recovery_timeline(results: DataFrame) -> DataFrame:
 
 def recovery_distribution(results: DataFrame) -> DataFrame:
     """Per scenario of `shocks.stress_test`, the returns that recover in each year, with the mean and median."""
-    # Filtering on the count keeps the condition above the aggregation, so the recovery is computed only once.
-    years, row_count = F.col("recovery_years"), F.col("row_count")
-    counts = results.groupBy("scenario", years).agg(F.count_if(years > 0).alias("row_count")).where(row_count > 0)
-    scenario = Window.partitionBy("scenario")
-    return counts.withColumns(
-        {
-            "mean_years": F.sum(years * row_count).over(scenario) / F.sum(row_count).over(scenario),
-            "median_years": F.percentile(years, 0.5, row_count).over(scenario),
-        }
-    )
+    return _years_to_recover(results).drop("deficit_rows", "unrecovered_rows")
+
+
+def scenario_recovery(master: DataFrame, scenarios: Scenarios = SCENARIOS) -> DataFrame:
+    """Like `recovery_distribution` for any scenarios, with the returns in deficit and those that never recover."""
+    return _years_to_recover(shocks.with_recovery(shocks.apply_scenarios(master.select(*SHOCK_INPUTS), scenarios)))
 
 
 def shock_impact_sweep(master: DataFrame) -> DataFrame:
@@ -97,6 +93,16 @@ def custom_shock_sectors(master: DataFrame, settings: DataFrame) -> DataFrame:
     return _under_settings(sector_impact, master, settings)
 
 
+def custom_shock_exposure(master: DataFrame, settings: DataFrame) -> DataFrame:
+    """`exposed_sectors` for the analysts' own scenarios. A stream that is set to drop by 0 counts as shocked."""
+    return _under_settings(exposed_sectors, master, settings)
+
+
+def custom_shock_recovery(master: DataFrame, settings: DataFrame) -> DataFrame:
+    """`scenario_recovery` for the analysts' own scenarios."""
+    return _under_settings(scenario_recovery, master, settings)
+
+
 def vulnerability_matrix(grouped: DataFrame, scenarios: Scenarios = SCENARIOS) -> DataFrame:
     """The share of each sector and peer group in each status, per scenario."""
     shocked = shocks.apply_scenarios(grouped.select("sector", "peer_group", *SHOCK_INPUTS), scenarios)
@@ -137,21 +143,27 @@ def recession_net_of_government(master: DataFrame) -> DataFrame:
     )
 
 
-def exposed_sectors(master: DataFrame, scenarios: Mapping[str, Multipliers] = SCENARIOS) -> DataFrame:
-    """The sectors that depend most on the streams that each scenario cuts, with their mix of funding."""
-    dependencies = (F.avg(row_mean([STREAM_SHARES[stream] for stream in cuts])) for cuts in scenarios.values())
+def exposed_sectors(master: DataFrame, scenarios: Scenarios = SCENARIOS) -> DataFrame:
+    """The sectors that depend most on the streams that each scenario names, with their mix of funding.
+
+    Scenarios that name the same streams share one aggregate, so there are at most fifteen.
+    """
+    cut_streams = {name: tuple(sorted(cuts)) for name, cuts in scenarios.items() if cuts}
+    mixes = list(dict.fromkeys(cut_streams.values()))
+    dependencies = (F.avg(row_mean([STREAM_SHARES[stream] for stream in mix])) for mix in mixes)
     sectors = master.groupBy("sector").agg(
-        F.array(*dependencies).alias("dependencies"),
+        F.array(*dependencies).cast("array<double>").alias("dependencies"),
         *((F.sum(or_zero(stream)) / F.sum("total_revenue_cy")).alias(stream) for stream in REVENUE_STREAMS),
     )
-    per_scenario = (
-        {"scenario": name, "mean_dependency": F.get("dependencies", no), "cut_streams": list(cuts)}
-        for no, (name, cuts) in enumerate(scenarios.items())
+    per_scenario = constant_rows(
+        [{"scenario": name, "mix_no": mixes.index(mix), "cut_streams": mix} for name, mix in cut_streams.items()],
+        f"scenario: {shocks.name_type(scenarios)}, mix_no: int, cut_streams: array<string>",
     )
     most_dependent = Window.partitionBy("scenario").orderBy(F.desc("mean_dependency"), "sector")
     exposure = ["exposure_rank", "mean_dependency"]
     return (
-        sectors.select("*", one_row_each(per_scenario))
+        sectors.select("*", per_scenario)
+        .withColumn("mean_dependency", F.get("dependencies", "mix_no"))
         .where(F.isnotnull("mean_dependency"))
         .withColumn("exposure_rank", F.row_number().over(most_dependent))
         .where(F.col("exposure_rank") <= EXPOSED_SECTORS)
@@ -187,7 +199,7 @@ def _under_settings(
     drop = F.when(F.col("drop_pct").between(0, 100), F.col("drop_pct"))
     drops = settings.groupBy("scenario_id").pivot("revenue_stream", list(STREAM_SHARES)).agg(F.max(drop))
     remaining = (
-        (row.scenario_id, {stream: shocks.multiplier(row[stream] or 0) for stream in STREAM_SHARES})
+        (row.scenario_id, {name: shocks.multiplier(row[name]) for name in STREAM_SHARES if row[name] is not None})
         for row in drops.toLocalIterator()
     )
     results = []
@@ -196,6 +208,24 @@ def _under_settings(
     return union_all(results or [analysis(master, {})]).withColumnRenamed("scenario", "scenario_id")
 
 
+def _years_to_recover(outcomes: DataFrame) -> DataFrame:
+    # Filtering on the count keeps the condition above the aggregation, so the recovery is computed only once.
+    years, row_count = F.col("recovery_years"), F.col("row_count")
+    in_deficit = F.count_if(F.col("shocked_net") < 0)
+    counts = outcomes.groupBy("scenario", years).agg(in_deficit.alias("row_count")).where(row_count > 0)
+    scenario = Window.partitionBy("scenario")
+    deficits, recoveries = F.sum(row_count).over(scenario), F.sum(F.when(years.isNotNull(), row_count)).over(scenario)
+    described = counts.withColumns(
+        {
+            "deficit_rows": deficits,
+            "unrecovered_rows": deficits - recoveries,
+            "mean_years": F.sum(years * row_count).over(scenario) / recoveries,
+            "median_years": F.percentile(years, 0.5, row_count).over(scenario),
+        }
+    )
+    return described.where(years.isNotNull())
+
+
 def _for_every_scenario(labels: Column, totals: DataFrame) -> DataFrame:
     """Give every scenario a row, even when the panel is empty."""
     return totals.sparkSession.range(1, numPartitions=1).select(labels).join(totals, "scenario", "left")

@@ -1,12 +1,14 @@
 """The lists behind the dashboard's saved filter choices. All views of a page are answered together."""
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballast.analysis.gems import LARGE_DONATION_PER_MILLE, best_first
-from ballast.functions.expressions import ColumnOrName, number
+from ballast.functions.expressions import ColumnOrName, constant_rows, number
+from ballast.functions.finance import SIZE_CLASSES
 from ballast.functions.risk import health_label
 from ballast.operators.frames import count_by
 from ballast.operators.joins import match_filters
@@ -32,6 +34,16 @@ FINDER_COLUMNS = (
     "resilience_score",
     "donation_to_stabilize",
 )
+SIZE_LIST_COLUMNS = (
+    *KEY,
+    "org_name",
+    "state",
+    "sector",
+    "size_category",
+    "total_revenue_cy",
+    "impact_score",
+    "donation_to_stabilize",
+)
 FINDER_LENGTH = 300
 FEATURED_GEMS = 6
 
@@ -62,24 +74,36 @@ def explorer_sample(scored: DataFrame, views: DataFrame, size: int = SAMPLE_SIZE
     return sample.select("view_id", *KEY, "match_count", *SAMPLE_COLUMNS, health_label().alias("health_label"))
 
 
-def gem_finder(
-    gems: DataFrame, views: DataFrame, length: int = FINDER_LENGTH, filters: Sequence[str] = GEM_FILTERS
-) -> DataFrame:
+def gem_finder(gems: DataFrame, views: DataFrame, length: int = FINDER_LENGTH) -> DataFrame:
     """The best gems of each gem view. A view without a donation limit leaves out the costliest 5% of all gems."""
-    donation = "donation_to_stabilize"
-    large_donation = panel_quantiles(gems, [donation], {"large": LARGE_DONATION_PER_MILLE})[donation].large
-    defaults = {"min_donation": 0, "max_donation": large_donation}
-    views = views.withColumns(
-        {limit: F.coalesce(F.nanvl(limit, number(None)), number(default)) for limit, default in defaults.items()}
-    )
-    matches = page_matches(gems, views, "gems", filters, *defaults)
-    affordable = matches.where(F.col(donation).between(F.col("min_donation"), F.col("max_donation")))
     is_featured = F.col("list_rank") <= FEATURED_GEMS
-    return first_matches(affordable, best_first(), length).select(
+    return first_matches(_affordable_gems(gems, views, GEM_FILTERS), best_first(), length).select(
         "view_id", "list_rank", "match_count", is_featured.alias("is_featured"), *FINDER_COLUMNS
     )
 
 
+def gems_by_size(gems: DataFrame, views: DataFrame) -> DataFrame:
+    """All gems of each gem view, ranked within every range of size classes that holds them.
+
+    A view that names a size has that one range. The others have every range whose ends occur among the gems.
+    """
+    present = {row.size_category for row in gems.select("size_category").distinct().collect()}
+    sizes = [size for size in SIZE_CLASSES if size in present]
+    ranges = [
+        {"min_size": sizes[low], "max_size": sizes[high], "held": sizes[low : high + 1]}
+        for low, high in combinations_with_replacement(range(len(sizes)), 2)
+    ]
+    views = views.withColumn("any_size", F.isnull("size_category"))
+    listed = (
+        _affordable_gems(gems, views, [*GEM_FILTERS, "size_category"], "any_size")
+        .select("*", constant_rows(ranges, "min_size: string, max_size: string, held: array<string>"))
+        .where(F.array_contains("held", F.col("size_category")) & (F.col("any_size") | (F.array_size("held") == 1)))
+    )
+    each_list = ["view_id", "min_size", "max_size"]
+    ranked = number_rows(listed.select(*each_list, *SIZE_LIST_COLUMNS), best_first(), "list_rank", each_list)
+    return ranked.select(*each_list, "list_rank", F.col("group_size").alias("match_count"), *SIZE_LIST_COLUMNS)
+
+
 def filter_options(master: DataFrame) -> DataFrame:
     """The complete pick list of each filter: years from the latest, and all other values in byte order."""
     texts = [F.col(field).cast("string").alias(field) for field in OPTION_FIELDS]
@@ -88,3 +112,15 @@ def filter_options(master: DataFrame) -> DataFrame:
     return number_rows(options, [latest_year_first, "option_value"], "list_rank", ["field_name"]).select(
         "field_name", "option_value", "list_rank"
     )
+
+
+def _affordable_gems(gems: DataFrame, views: DataFrame, filters: Sequence[str], *carried: str) -> DataFrame:
+    """The `page_matches` of the gem views whose donation lies within the view's range."""
+    donation = "donation_to_stabilize"
+    large_donation = panel_quantiles(gems, [donation], {"large": LARGE_DONATION_PER_MILLE})[donation].large
+    defaults = {"min_donation": 0, "max_donation": large_donation}
+    views = views.withColumns(
+        {limit: F.coalesce(F.nanvl(limit, number(None)), number(default)) for limit, default in defaults.items()}
+    )
+    matches = page_matches(gems, views, "gems", filters, *defaults, *carried)
+    return matches.where(F.col(donation).between(F.col("min_donation"), F.col("max_donation")))

@@ -31,6 +31,11 @@ def peer_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return peers.peer_group_stats(inputs.grouped(spark, data_dir, *peers.BENCHMARK_METRICS))
 
 
+def peer_group_finder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From any choice of sector, size and state to its peer group, with box plots and counts of flagged returns."""
+    return peers.peer_group_finder(inputs.grouped(spark, data_dir, *peers.BENCHMARK_METRICS))
+
+
 def approx_peer_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartiles of the nine metrics in each peer group, within 1% of the ranks."""
     return peers.approx_peer_quartiles(inputs.grouped(spark, data_dir, *peers.BENCHMARK_METRICS))

@@ -66,6 +66,12 @@ def gem_finder(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.gem_finder(gems, inputs.table(spark, data_dir, "saved_views"))
 
 
+def gems_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All gems of each saved gem view, ranked within every range of sizes that a funder can choose."""
+    gems = inputs.gem_rows(spark, data_dir, "org_name", "size_category", *views.GEM_FILTERS)
+    return views.gems_by_size(gems, inputs.table(spark, data_dir, "saved_views"))
+
+
 def brand_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quadrant of every return by mission efficiency and financial runway, relative to its year."""
     return brand_map.brand_map_points(inputs.staged(spark, data_dir, *brand_map.MAP_INPUTS))

@@ -48,6 +48,16 @@ def custom_shock_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return stress.custom_shock_sectors(inputs.scored(spark, data_dir), inputs.table(spark, data_dir, "shock_settings"))
 
 
+def custom_shock_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three sectors that depend most on what each of the analysts' own scenarios shocks, with their funding."""
+    return stress.custom_shock_exposure(inputs.scored(spark, data_dir), inputs.table(spark, data_dir, "shock_settings"))
+
+
+def custom_shock_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many years recovery takes under each of the analysts' own scenarios, and how many never recover."""
+    return stress.custom_shock_recovery(inputs.scored(spark, data_dir), inputs.table(spark, data_dir, "shock_settings"))
+
+
 def shock_impact_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The damage of each kind of shock at every intensity from 0 to 100 percent."""
     return stress.shock_impact_sweep(inputs.scored(spark, data_dir))
