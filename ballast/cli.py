@@ -7,15 +7,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from ballast.analysis.panel import PANEL_YEARS, Years
-from ballast.model.classifiers import CANDIDATES
-from ballast.plans import master, rebuild, reports, training
+from ballast.analysis.panel import PANEL_YEARS, Years, with_risk
+from ballast.model.classifiers import CANDIDATES, MAX_FIT_ROWS
+from ballast.plans import exports, master, rebuild, reports, training
 from ballast.queries.catalogue import QUERIES
-from ballast.schema import FILING_FIELDS, ddl
+from ballast.schema import FILING_FIELDS, INPUT_TABLES, ddl
 from ballast.session import build_session, size_shuffles
-from ballast.sources.large_files import split_release
 from ballast.sources.releases import RELEASE_PATTERN
-from ballast.sources.tables import export_csv, read_table, write_parquet
+from ballast.sources.tables import export_csv, read_table, table_path, write_parquet
 from ballast.sources.warehouse import Warehouse
 from ballast.streaming import catch_up, releases, returns
 
@@ -48,7 +47,9 @@ def _rebuild(options: Namespace) -> DataFrame:
     """Rebuild the master, every analysis and the model from a folder of release files."""
     warehouse = _warehouse(options)
     earlier = warehouse.spark.read.schema(ddl(FILING_FIELDS)).parquet(options.earlier) if options.earlier else None
-    return rebuild.rebuild(warehouse, options.folder, earlier, options.pattern, Years(*options.years), options.models)
+    return rebuild.rebuild(
+        warehouse, options.folder, earlier, options.pattern, Years(*options.years), options.models, options.max_fit_rows
+    )
 
 
 def _merge(options: Namespace) -> None:
@@ -59,7 +60,13 @@ def _merge(options: Namespace) -> None:
 def _analyse(options: Namespace) -> DataFrame:
     """Bring every analysis and the model up to date with the stored master."""
     warehouse = _warehouse(options)
-    return rebuild.analyse(warehouse, master.load_master(warehouse), options.models)
+    return rebuild.analyse(warehouse, master.load_master(warehouse), options.models, options.max_fit_rows)
+
+
+def _forecast(options: Namespace) -> None:
+    """Store, for each recent return of the stored master, the chance of being at risk a year later."""
+    warehouse = _warehouse(options)
+    training.publish_forecast(warehouse, with_risk(master.load_master(warehouse)), options.max_fit_rows)
 
 
 def _score(options: Namespace) -> None:
@@ -67,13 +74,6 @@ def _score(options: Namespace) -> None:
     training.score_releases(_warehouse(options), options.folder, options.pattern, Years(*options.years))
 
 
-def _split(options: Namespace) -> None:
-    """Cut a very large release file into pieces that the other commands read in parallel."""
-    spark = build_session()
-    size_shuffles(spark, options.file)
-    split_release(spark, options.file, options.output)
-
-
 def _watch(options: Namespace) -> None:
     """Keep a table current from a folder: loaded records from release files, the others from Parquet returns."""
     warehouse = _warehouse(options)
@@ -108,9 +108,24 @@ def _export(options: Namespace) -> None:
     export_csv(assemble(warehouse) if assemble else warehouse.read(options.table), options.output)
 
 
+def _deliver(options: Namespace) -> DataFrame:
+    """Write the scored master and the main analyses as CSV into the warehouse, and check that they read back."""
+    return exports.export_results(_warehouse(options))
+
+
+def _superseded(options: Namespace) -> None:
+    """List the folders of old versions of a stored table, which you may remove once no job is reading them."""
+    warehouse = _warehouse(options)
+    is_master = options.table == master.MASTER
+    for folder in master.master_store(warehouse).superseded() if is_master else warehouse.superseded(options.table):
+        print(folder)
+
+
 def _query(options: Namespace) -> DataFrame | None:
     """Run a named query on a folder of input tables."""
-    result = QUERIES[options.name](build_session(), options.data)
+    spark = build_session()
+    size_shuffles(spark, *(table_path(options.data, name) for name in INPUT_TABLES))
+    result = QUERIES[options.name](spark, options.data)
     return write_parquet(result, options.output) if options.output else result
 
 
@@ -144,7 +159,11 @@ def _parser() -> ArgumentParser:
         help="tax years of the panel (default: %(default)s)",
     )
 
-    trained = ArgumentParser(add_help=False)
+    fitted = ArgumentParser(add_help=False)
+    fitted.add_argument(
+        "--max-fit-rows", type=int, default=MAX_FIT_ROWS, help="the most returns to fit on (default: %(default)s)"
+    )
+    trained = ArgumentParser(add_help=False, parents=[fitted])
     trained.add_argument("--models", nargs="+", choices=CANDIDATES, default=CANDIDATES, help="classifiers to compare")
 
     parser = ArgumentParser(prog="ballast", description=__doc__)
@@ -160,12 +179,9 @@ def _parser() -> ArgumentParser:
     )
     command("merge", _merge, arriving, stored)
     command("analyse", _analyse, stored, trained)
+    command("forecast", _forecast, stored, fitted)
     command("score", _score, arriving, stored)
 
-    split = command("split", _split)
-    split.add_argument("file", help="a CSV release file")
-    split.add_argument("output", help="a new folder, which takes the file's place among the releases")
-
     watch = command("watch", _watch, arriving, stored)
     watch.add_argument("--table", required=True, choices=ASSEMBLED_TABLES)
     watch.add_argument("--every", help="keep running, with batches this far apart, such as '5 minutes'")
@@ -179,6 +195,9 @@ def _parser() -> ArgumentParser:
     export.add_argument("table", help="the name of a stored table, such as hidden_gems")
     export.add_argument("output", help="a new folder")
 
+    command("deliver", _deliver, stored)
+    command("superseded", _superseded, stored).add_argument("table", help="the name of a stored table, such as master")
+
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the names that the list command shows")
     query.add_argument("data", help="the folder with the input tables")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballast.functions.expressions import or_zero
+from ballast.functions.expressions import or_zero, row_sum
 from ballast.operators.frames import ALL, group_each_way
 from ballast.operators.ranks import running_total
 
@@ -20,36 +20,65 @@ def evaluate(rows: DataFrame, predictor: str, by: Sequence[str], threshold: floa
     predictor than another, ties counting half. It comes from a running count over the distinct predictor values,
     so neither are pairs formed nor is the curve thinned out. It is null if a class is absent.
     """
-    tallies = rows.groupBy(*by, predictor).agg(
-        F.count_if(F.col("at_risk") == 1).alias("positives"), F.count_if(F.col("at_risk") == 0).alias("negatives")
-    )
-    tallies = running_total(tallies, [predictor], "negatives", "negatives_so_far", by)
-
-    def total_where(condition: Column, tally: Column) -> Column:
-        return F.sum(F.when(condition, tally).otherwise(0))
-
-    positives, negatives, flagged = F.col("positives"), F.col("negatives"), F.col(predictor) > threshold
+    tallies = running_total(_tally(rows, *by, predictor), [predictor], "negatives", "negatives_so_far", by)
+    positives, negatives = F.col("positives"), F.col("negatives")
     ordered_pairs = F.sum(positives * (F.col("negatives_so_far") - negatives / 2))
     counts = tallies.groupBy(*by).agg(
         F.sum(positives + negatives).alias("row_count"),
-        total_where(flagged, positives).alias("tp"),
-        total_where(flagged, negatives).alias("fp"),
-        total_where(~flagged, positives).alias("fn"),
-        total_where(~flagged, negatives).alias("tn"),
+        *_confusion(F.col(predictor) > threshold),
         F.try_divide(ordered_pairs, F.sum(positives).cast("double") * F.sum(negatives)).alias("auc"),
     )
+    return _with_rates(counts, "risk_precision", "risk_recall", "risk_f1", "accuracy")
 
-    tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
-    fractions = {
-        "risk_precision": (tp, tp + fp),
-        "risk_recall": (tp, tp + fn),
-        "risk_f1": (2 * tp, 2 * tp + fp + fn),
-        "accuracy": (tp + tn, "row_count"),
-    }
-    return counts.withColumns({name: or_zero(F.try_divide(*fraction)) for name, fraction in fractions.items()})
+
+def evaluate_thresholds(rows: DataFrame, probability: str) -> DataFrame:
+    """The confusion counts and rates for each `threshold_pct` from 1 to 99, from one count per percent."""
+    # Multiplying can be one off for a probability on a threshold, so the guess is checked against the thresholds.
+    guess = (F.col(probability) * 100).cast("int")
+    exceeded = guess - 1 + row_sum((F.col(probability) > (guess + step) / 100).cast("int") for step in (0, 1))
+    counts = (
+        _tally(rows, exceeded.alias("exceeded_pct"))
+        .withColumn("threshold_pct", F.explode(F.sequence(F.lit(1), F.lit(99))))
+        .groupBy("threshold_pct")
+        .agg(
+            F.sum(F.col("positives") + F.col("negatives")).alias("test_rows"),
+            F.sum("positives").alias("at_risk_rows"),
+            *_confusion(F.col("exceeded_pct") >= F.col("threshold_pct")),
+        )
+    )
+    return _with_rates(counts, "risk_precision", "risk_recall", "risk_f1", "false_positive_rate")
 
 
 def evaluate_by_year(rows: DataFrame, predictor: str, threshold: float = 0.5) -> DataFrame:
     """`evaluate` for each tax year and for all years together, named in `period_name`."""
     periods = group_each_way(rows, ["tax_year", ALL]).withColumnRenamed("group_name", "period_name")
     return evaluate(periods, predictor, ["period_name"], threshold)
+
+
+def _tally(rows: DataFrame, *by: Column | str) -> DataFrame:
+    return rows.groupBy(*by).agg(
+        F.count_if(F.col("at_risk") == 1).alias("positives"), F.count_if(F.col("at_risk") == 0).alias("negatives")
+    )
+
+
+def _confusion(flagged: Column) -> list[Column]:
+    cells = {
+        "tp": (flagged, "positives"),
+        "fp": (flagged, "negatives"),
+        "fn": (~flagged, "positives"),
+        "tn": (~flagged, "negatives"),
+    }
+    return [F.sum(F.when(side, F.col(tally)).otherwise(0)).alias(name) for name, (side, tally) in cells.items()]
+
+
+def _with_rates(counts: DataFrame, *names: str) -> DataFrame:
+    """Add rates that follow from the confusion counts; 0 where one is undefined."""
+    tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
+    fractions = {
+        "risk_precision": (tp, tp + fp),
+        "risk_recall": (tp, tp + fn),
+        "risk_f1": (2 * tp, 2 * tp + fp + fn),
+        "accuracy": (tp + tn, tp + fp + fn + tn),
+        "false_positive_rate": (fp, fp + tn),
+    }
+    return counts.withColumns({name: or_zero(F.try_divide(*fractions[name])) for name in names})

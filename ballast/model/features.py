@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -45,13 +46,13 @@ class FeatureRecipe:
     deviations: dict[str, float]
 
     @classmethod
-    def fit(cls, returns: DataFrame) -> "FeatureRecipe":
+    def fit(cls, returns: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) -> "FeatureRecipe":
         """Learn the recipe from returns. A group is a single character, so the list of groups stays small."""
-        found = panel_quantiles(returns, NUMERIC_FEATURES, MEDIAN)
-        medians = {name: found[name].median_value or 0.0 for name in NUMERIC_FEATURES}
+        found = panel_quantiles(returns, numeric, MEDIAN)
+        medians = {name: found[name].median_value or 0.0 for name in numeric}
         moments = profile(
             returns.withColumns(_imputed(medians)),
-            NUMERIC_FEATURES,
+            numeric,
             mean=lambda value: or_zero(F.avg(value)),
             deviation=lambda value: F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0),
         ).collect()

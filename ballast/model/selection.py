@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballast.functions.expressions import holds, look_up
-from ballast.model.classifiers import CANDIDATES, LOGISTIC, RANDOM_FOREST, RiskModel, training_examples
-from ballast.model.evaluation import QUALITY_COLUMNS, evaluate, evaluate_by_year
+from ballast.functions.expressions import any_of, look_up, or_zero
+from ballast.model.classifiers import CANDIDATES, LOGISTIC, MAX_FIT_ROWS, RANDOM_FOREST, RiskModel, training_examples
+from ballast.model.evaluation import QUALITY_COLUMNS, evaluate, evaluate_by_year, evaluate_thresholds
 from ballast.model.features import MODEL_INPUTS, FeatureRecipe
 from ballast.model.splits import FOLDS, LAST_EARLY_YEAR, with_split
 from ballast.operators.concurrency import together
@@ -18,7 +18,7 @@ from ballast.operators.frames import side_by_side, union_all
 from ballast.sources.scratch import checkpoint, stage
 
 # A model is fit for use when it exceeds all of these.
-ACCEPTANCE_TARGETS = {"auc": 0.75, "risk_precision": 0.60, "risk_recall": 0.70, "risk_f1": 0.65, "cv_auc_mean": 0.72}
+ACCEPTANCE_TARGETS = {"auc": 0.75, "risk_precision": 0.60, "risk_recall": 0.70, "risk_f1": 0.65, "cv_auc": 0.72}
 
 
 @dataclass(frozen=True)
@@ -28,16 +28,22 @@ class Selection:
     best: RiskModel
     comparison: DataFrame
     examples: DataFrame
+    max_fit_rows: int
 
 
-def select_model(scored: DataFrame, candidates: Sequence[str] = CANDIDATES) -> Selection:
-    """Fit the candidates side by side on the training rows. The highest test AUC wins, the first named on ties."""
+def select_model(
+    scored: DataFrame, candidates: Sequence[str] = CANDIDATES, max_fit_rows: int = MAX_FIT_ROWS
+) -> Selection:
+    """Fit the candidates side by side on the training rows, or on a sample of `max_fit_rows` if there are more.
+
+    The highest AUC on all test rows wins, the first named on ties.
+    """
     spark = scored.sparkSession
     returns = stage(scored.select(*MODEL_INPUTS))
     recipe, split = together(spark, partial(FeatureRecipe.fit, returns), partial(with_split, returns))
     examples = training_examples(recipe, split)
     train, test = (examples.where(F.col("split_name") == name) for name in ("train", "test"))
-    models = together(spark, *(partial(RiskModel.fit, name, recipe, train) for name in candidates))
+    models = together(spark, *(partial(RiskModel.fit, name, recipe, train, max_fit_rows) for name in candidates))
 
     predictions = union_all(model.predict(test).withColumn("model", F.lit(model.name)) for model in models)
     results = checkpoint(evaluate(predictions, "risk_probability", ["model"]))
@@ -50,7 +56,7 @@ def select_model(scored: DataFrame, candidates: Sequence[str] = CANDIDATES) -> S
         *QUALITY_COLUMNS,
         (F.col("model") == best.name).alias("is_best"),
     )
-    return Selection(best, comparison, examples)
+    return Selection(best, comparison, examples, max_fit_rows)
 
 
 def cross_validate(selection: Selection) -> DataFrame:
@@ -59,7 +65,8 @@ def cross_validate(selection: Selection) -> DataFrame:
 
     def held_out(fold: int) -> DataFrame:
         in_fold = F.col("fold_no") == fold
-        return RiskModel.fit(best.name, best.recipe, examples.where(~in_fold)).predict(examples.where(in_fold))
+        model = RiskModel.fit(best.name, best.recipe, examples.where(~in_fold), selection.max_fit_rows)
+        return model.predict(examples.where(in_fold))
 
     predictions = together(examples.sparkSession, *(partial(held_out, fold) for fold in range(1, FOLDS + 1)))
     all_folds = Window.partitionBy()
@@ -75,21 +82,41 @@ def cross_validate(selection: Selection) -> DataFrame:
 
 
 def acceptance(comparison: DataFrame, folds: DataFrame) -> DataFrame:
-    """The winner's test and cross-validation results against `ACCEPTANCE_TARGETS`, one row per measure."""
-    figures = side_by_side(comparison.where("is_best"), folds.agg(F.avg("auc").alias("cv_auc_mean")))
-    return (
-        figures.unpivot("model", list(ACCEPTANCE_TARGETS), "measure", "value")
-        .withColumn("target", look_up("measure", ACCEPTANCE_TARGETS))
-        .withColumn("is_met", holds(F.col("value") > F.col("target")))
+    """The winner's test and cross-validation results against `ACCEPTANCE_TARGETS`. An undefined result counts as 0."""
+    figures = side_by_side(comparison.where("is_best"), folds.agg(F.avg("auc").alias("cv_auc")))
+    measured, target = or_zero("value"), look_up("metric", ACCEPTANCE_TARGETS)
+    return figures.unpivot("model", list(ACCEPTANCE_TARGETS), "metric", "value").select(
+        "metric",
+        "model",
+        measured.alias("measured_value"),
+        target.alias("target_value"),
+        (measured > target).alias("passed"),
     )
 
 
-def validate_over_time(scored: DataFrame, last_early_year: int = LAST_EARLY_YEAR) -> DataFrame:
+def decision_thresholds(selection: Selection) -> DataFrame:
+    """The winner's results on all test rows at each threshold, with the choice among them."""
+    tested = selection.best.predict(selection.examples.where(F.col("split_name") == "test"))
+    chosen = choose_threshold(evaluate_thresholds(tested, "risk_probability"))
+    return chosen.select("threshold_pct", F.lit(selection.best.name).alias("model"), *chosen.columns[1:])
+
+
+def choose_threshold(results: DataFrame) -> DataFrame:
+    """Mark the row of `evaluate_thresholds` with the best F1, among those that meet the targets if there are any."""
+    rates = ("risk_precision", "risk_recall", "risk_f1")
+    rated = results.withColumn("meets_targets", ~any_of(F.col(rate) <= ACCEPTANCE_TARGETS[rate] for rate in rates))
+    best_first = Window.orderBy(F.desc("meets_targets"), F.desc("risk_f1"), "threshold_pct")
+    return rated.withColumn("is_chosen", F.row_number().over(best_first) == 1)
+
+
+def validate_over_time(
+    scored: DataFrame, last_early_year: int = LAST_EARLY_YEAR, max_fit_rows: int = MAX_FIT_ROWS
+) -> DataFrame:
     """Test, per later year and overall, a forest that has learned from the early years alone, recipe included."""
     returns = stage(scored.select(*MODEL_INPUTS))
     is_early = F.col("tax_year") <= last_early_year
     past = returns.where(is_early)
-    model = _fit_on_all(RANDOM_FOREST, past)
+    model = _fit_without_split(RANDOM_FOREST, past, max_fit_rows)
     return evaluate_by_year(model.score(returns.where(~is_early)), "risk_probability").select(
         "period_name",
         F.lit(past.count()).cast("bigint").alias("train_rows"),
@@ -104,13 +131,13 @@ def logistic_weights(scored: DataFrame) -> DataFrame:
     returns = stage(scored.select(*MODEL_INPUTS))
     weights = {}
     if returns.agg(F.min("at_risk") < F.max("at_risk")).first()[0]:
-        model = _fit_on_all(LOGISTIC, returns)
+        model = _fit_without_split(LOGISTIC, returns, max_fit_rows=None)
         weights = dict(zip(model.recipe.names, model.classifier.coefficients.toArray(), strict=True))
         weights["intercept"] = model.classifier.intercept
     schema = pa.schema({"feature": pa.string(), "weight": pa.float64()})
     return scored.sparkSession.createDataFrame(pa.table([list(weights), list(weights.values())], schema=schema))
 
 
-def _fit_on_all(name: str, returns: DataFrame) -> RiskModel:
+def _fit_without_split(name: str, returns: DataFrame, max_fit_rows: int | None) -> RiskModel:
     recipe = FeatureRecipe.fit(returns)
-    return RiskModel.fit(name, recipe, training_examples(recipe, returns))
+    return RiskModel.fit(name, recipe, training_examples(recipe, returns), max_fit_rows)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballast.analysis import panel
-from ballast.model.classifiers import CANDIDATES
+from ballast.model.classifiers import CANDIDATES, MAX_FIT_ROWS
+from ballast.model.selection import select_model
 from ballast.operators.concurrency import together
 from ballast.operators.frames import side_by_side, union_all
 from ballast.plans import analyses, training
@@ -22,6 +23,7 @@ def rebuild(
     pattern: str = RELEASE_PATTERN,
     years: panel.Years = panel.PANEL_YEARS,
     candidates: Sequence[str] = CANDIDATES,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Rebuild everything from a folder of releases and any `earlier` typed returns, and return `run_summary`.
 
@@ -30,18 +32,25 @@ def rebuild(
     inputs = [] if earlier is None or earlier.isEmpty() else [earlier]
     if not inputs or find_releases(warehouse.spark, release_folder, pattern):
         inputs.append(ingest_releases(warehouse, release_folder, pattern))
-    return analyse(warehouse, store_master(warehouse, union_all(inputs), years, break_ties=True), candidates)
+    master = store_master(warehouse, union_all(inputs), years, break_ties=True)
+    return analyse(warehouse, master, candidates, max_fit_rows)
 
 
-def analyse(warehouse: Warehouse, master: DataFrame, candidates: Sequence[str] = CANDIDATES) -> DataFrame:
+def analyse(
+    warehouse: Warehouse, master: DataFrame, candidates: Sequence[str] = CANDIDATES, max_fit_rows: int = MAX_FIT_ROWS
+) -> DataFrame:
     """Publish the benchmarks, the model, the stress tests and the gems of a stored master; return `run_summary`."""
-    selection, benchmarked, _ = together(
+    scored = panel.with_risk(master)
+    selection, results = together(
+        warehouse.spark,
+        lambda: select_model(scored, candidates, max_fit_rows),
+        lambda: analyses.analyse_returns(warehouse, scored),
+    )
+    together(
         warehouse.spark,
-        lambda: training.train_risk_model(warehouse, panel.with_risk(master), candidates),
-        lambda: analyses.publish_benchmarks(warehouse, master),
-        lambda: analyses.publish_stress_tests(warehouse, master),
+        lambda: training.publish_selection(warehouse, selection, scored),
+        lambda: analyses.publish_gems(warehouse, selection.best.score(scored), results),
     )
-    analyses.publish_gems(warehouse, selection.best.score(panel.with_risk(benchmarked)))
     return run_summary(warehouse)
 
 

@@ -1,15 +1,15 @@
 """Training and publishing the risk model, and scoring returns with the published one."""
 
 import json
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballast.analysis import panel
-from ballast.model.classifiers import CANDIDATES, RiskModel
+from ballast.model.classifiers import MAX_FIT_ROWS, RiskModel
 from ballast.model.evaluation import RATES
-from ballast.model.selection import Selection, acceptance, cross_validate, select_model
+from ballast.model.forecast import forecast_risk
+from ballast.model.selection import Selection, acceptance, cross_validate, decision_thresholds
 from ballast.operators.concurrency import together
 from ballast.operators.joins import attach
 from ballast.plans.master import ingest_releases
@@ -23,43 +23,60 @@ MODEL_COMPARISON = "model_comparison"
 MODEL_FOLDS = "model_folds"
 MODEL_ACCEPTANCE = "model_acceptance"
 MODEL_METRICS = "model_metrics"
+DECISION_THRESHOLDS = "decision_thresholds"
+FORECAST_MODEL = "forecast_model"
+RISK_FORECASTS = "risk_forecasts"
 RISK_PROBABILITIES = "risk_probabilities"
 SCORED_RELEASES = "scored_releases"
 
 REPORTED_FEATURES = 20
 METRICS_FILE = "metrics.json"
 METRICS_SCHEMA = """
-    best_model string, cv_auc_mean double, cv_auc_std double,
+    best_model string, cv_auc_mean double, cv_auc_std double, decision_threshold double,
     all_models array<struct<
         model: string, auc: double, risk_precision: double, risk_recall: double, risk_f1: double, accuracy: double>>,
     feature_importances map<string, double>"""
 
 
-def train_risk_model(warehouse: Warehouse, scored: DataFrame, candidates: Sequence[str] = CANDIDATES) -> Selection:
-    """Choose and cross-validate the model; publish it with its test results and every return's risk."""
-    selection = select_model(scored, candidates)
-    folds, comparison, *_ = together(
+def publish_selection(warehouse: Warehouse, selection: Selection, scored: DataFrame) -> None:
+    """Cross-validate the chosen model; publish it with its test results, its threshold and every return's risk."""
+    folds, comparison, thresholds, *_ = together(
         warehouse.spark,
         lambda: warehouse.publish(MODEL_FOLDS, cross_validate(selection)),
         lambda: warehouse.publish(MODEL_COMPARISON, selection.comparison),
+        lambda: warehouse.publish(DECISION_THRESHOLDS, decision_thresholds(selection)),
         lambda: publish_model(warehouse, selection.best),
         lambda: publish_probabilities(warehouse, selection, scored.select(*KEY, "at_risk", "resilience_score")),
     )
     warehouse.publish(MODEL_ACCEPTANCE, acceptance(comparison, folds))
-    publish_metrics(warehouse, selection, folds)
-    return selection
+    publish_metrics(warehouse, selection, folds, thresholds)
 
 
-def publish_model(warehouse: Warehouse, model: RiskModel) -> None:
+def publish_thresholds(warehouse: Warehouse, selection: Selection) -> DataFrame:
+    """Store the chosen model's results at each decision threshold, and name the best in the metrics document."""
+    thresholds = warehouse.publish(DECISION_THRESHOLDS, decision_thresholds(selection))
+    publish_metrics(warehouse, selection, thresholds=thresholds)
+    return thresholds
+
+
+def publish_forecast(warehouse: Warehouse, scored: DataFrame, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
+    """Store the chance that each recent return's organisation is at risk a year later, and the model that gives it."""
+    model, forecasts = forecast_risk(scored, max_fit_rows=max_fit_rows)
+    if model:
+        publish_model(warehouse, model, FORECAST_MODEL)
+    return warehouse.publish(RISK_FORECASTS, forecasts)
+
+
+def publish_model(warehouse: Warehouse, model: RiskModel, name: str = RISK_MODEL) -> None:
     """Make a model the current one."""
-    draft = warehouse.draft(RISK_MODEL)
+    draft = warehouse.draft(name)
     model.save(warehouse.spark, draft.path)
     warehouse.commit(draft)
 
 
-def load_model(warehouse: Warehouse) -> RiskModel:
+def load_model(warehouse: Warehouse, name: str = RISK_MODEL) -> RiskModel:
     """The current model."""
-    return RiskModel.load(warehouse.spark, warehouse.current(RISK_MODEL).path)
+    return RiskModel.load(warehouse.spark, warehouse.current(name).path)
 
 
 def publish_probabilities(warehouse: Warehouse, selection: Selection, scored: DataFrame) -> DataFrame:
@@ -68,14 +85,17 @@ def publish_probabilities(warehouse: Warehouse, selection: Selection, scored: Da
     return warehouse.publish(RISK_PROBABILITIES, attach(scored, predictions, KEY))
 
 
-def publish_metrics(warehouse: Warehouse, selection: Selection, folds: DataFrame | None = None) -> None:
-    """Write the JSON document that describes a selection. Without `folds`, its cross-validation figures are null."""
+def publish_metrics(
+    warehouse: Warehouse, selection: Selection, folds: DataFrame | None = None, thresholds: DataFrame | None = None
+) -> None:
+    """Write the JSON document that describes a selection. The figures of a table that is not given are null."""
     mean, deviation = (None, None) if folds is None else folds.agg(F.max("auc_mean"), F.max("auc_std")).first()
     results = selection.comparison.select("model", *RATES).orderBy(F.desc("auc"), "model")
     document = {
         "best_model": selection.best.name,
         "cv_auc_mean": mean,
         "cv_auc_std": deviation,
+        "decision_threshold": None if thresholds is None else thresholds.where("is_chosen").first().threshold_pct / 100,
         "all_models": [row.asDict() for row in results.collect()],
         "feature_importances": dict(list(selection.best.importances().items())[:REPORTED_FEATURES]),
     }

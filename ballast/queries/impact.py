@@ -6,6 +6,7 @@ from ballast.analysis import gems
 from ballast.plans.analyses import publish_gems
 from ballast.queries import inputs
 from ballast.schema import KEY
+from ballast.sources.scratch import stage
 from ballast.sources.warehouse import Warehouse
 
 
@@ -32,3 +33,8 @@ def donation_roi(spark: SparkSession, data_dir: str) -> DataFrame:
 def gem_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impact score of each gem, explained by its five weighted components."""
     return gems.gem_breakdown(inputs.gem_rows(spark, data_dir))
+
+
+def budget_impact_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All returns and the gems among them, counted by budget and impact score for a scatter plot of fixed size."""
+    return gems.budget_impact_grid(stage(gems.with_impact(inputs.staged(spark, data_dir, *gems.IMPACT_INPUTS))))

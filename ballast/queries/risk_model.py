@@ -25,7 +25,23 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train four classifiers, publish the best with its metrics, and compare them on held-out returns."""
-    return training.train_risk_model(Warehouse.temporary(spark), inputs.scored(spark, data_dir)).comparison
+    return _trained(spark, data_dir).read(training.MODEL_COMPARISON)
+
+
+def model_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best classifier's test and cross-validation results against the five targets for its use, as stored."""
+    return _trained(spark, data_dir).read(training.MODEL_ACCEPTANCE)
+
+
+def risk_decision_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best classifier's precision against its recall at every threshold, and the one that serves the targets."""
+    chosen = selection.select_model(inputs.scored(spark, data_dir))
+    return training.publish_thresholds(Warehouse.temporary(spark), chosen)
+
+
+def next_year_risk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every return from 2022, the stored chance that its organisation is at risk a year later."""
+    return training.publish_forecast(Warehouse.temporary(spark), inputs.scored(spark, data_dir))
 
 
 def risk_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +80,9 @@ def new_release_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     training.publish_model(warehouse, selection.select_model(inputs.scored(spark, data_dir)).best)
     stored = training.score_releases(warehouse, inputs.landed_releases(spark, data_dir))
     return stored.select(*KEY, "sector", "at_risk", "risk_probability")
+
+
+def _trained(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse, scored = Warehouse.temporary(spark), inputs.scored(spark, data_dir)
+    training.publish_selection(warehouse, selection.select_model(scored), scored)
+    return warehouse

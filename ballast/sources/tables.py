@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ballast.schema import INPUT_TABLES, ddl
 
 _RARELY_REPEATED_TEXT = ("ein", "org_name", "mission", "source_file")
+_CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -31,4 +33,9 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 def export_csv(rows: DataFrame, path: str) -> None:
     """Write rows as CSV files with headers, for spreadsheets and other tools, to a folder that must not exist yet."""
-    rows.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    rows.write.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, emptyValue="", **_CSV_DIALECT)
+
+
+def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back what `export_csv` wrote. Empty text has become null; a record that does not fit is an error."""
+    return spark.read.csv(path, schema, multiLine=True, mode="FAILFAST", **_CSV_DIALECT)

@@ -1,16 +1,19 @@
 """The jobs as a user runs them: from release files to stored tables, and on to merges, reports and exports."""
 
+from pathlib import Path
+
+import pandas as pd
 import pyarrow as pa
 import pytest
 
 from ballast.analysis import gems, peers
 from ballast.cli import main
-from ballast.model.classifiers import LOGISTIC
-from ballast.plans import analyses, master, reports, training
+from ballast.model.classifiers import RANDOM_FOREST
+from ballast.plans import analyses, exports, master, reports, training
 from ballast.plans.rebuild import run_summary
 from ballast.queries.catalogue import QUERIES, equivalent_sql
 from ballast.schema import FILING_FIELDS, KEY, MASTER_COLUMNS
-from ballast.sources.tables import table_path
+from ballast.sources.tables import read_export, table_path
 from ballast.sources.warehouse import Warehouse
 from ballast.streaming.returns import live_scorecard
 from tests.comparison import assert_same_rows, column, run_sql
@@ -28,7 +31,7 @@ def run(warehouse, *arguments):
 def rebuilt(spark, small_data, tmp_path_factory):
     releases, warehouse = tmp_path_factory.mktemp("releases"), Warehouse(spark, str(tmp_path_factory.mktemp("stored")))
     write_lines(releases / "2026_1_990.csv", release_lines(DELIVERED))
-    run(warehouse, "rebuild", releases, "--earlier", table_path(small_data, "filings"), "--models", LOGISTIC)
+    run(warehouse, "rebuild", releases, "--earlier", table_path(small_data, "filings"), "--models", RANDOM_FOREST)
     return warehouse
 
 
@@ -63,18 +66,54 @@ def test_the_summary_and_the_model_documents_agree_with_the_tables(rebuilt, expe
     assert summary.peer_group_count == len(expected("peer_groups")["peer_group"].unique())
     assert (summary.best_model, summary.best_auc) == (metrics.best_model, metrics.all_models[0].auc)
 
-    checks = {row.measure: row for row in rebuilt.read(training.MODEL_ACCEPTANCE).collect()}
-    assert (checks["auc"].value, checks["auc"].is_met) == (summary.best_auc, summary.best_auc > 0.75)
-    assert checks["cv_auc_mean"].value == pytest.approx(metrics.cv_auc_mean)
+    checks = {row.metric: row for row in rebuilt.read(training.MODEL_ACCEPTANCE).collect()}
+    assert (checks["auc"].measured_value, checks["auc"].passed) == (summary.best_auc, summary.best_auc > 0.75)
+    assert checks["cv_auc"].measured_value == pytest.approx(metrics.cv_auc_mean)
+    chosen = rebuilt.read(training.DECISION_THRESHOLDS).where("is_chosen").first()
+    assert metrics.decision_threshold == chosen.threshold_pct / 100
 
 
-def test_the_dashboard_and_a_report_run_on_the_stored_tables(rebuilt, expected, small_data):
+def test_the_dashboard_stores_all_its_tables(rebuilt, expected, small_data):
     run(rebuilt, "dashboard", small_data)
-    run(rebuilt, "report", "overview")
-    for name in ("org_snapshots", "gem_finder", "executive_kpis", *reports.OVERVIEW_TABLES):
+    names = expected("dashboard_refresh")["table_name"].to_pylist()
+    assert len(names) == 12
+    for name in names:
         assert_same_rows(rebuilt.read(name), expected(name))
 
 
+@pytest.mark.parametrize(
+    ("report", "tables"),
+    [("overview", reports.OVERVIEW_TABLES), ("sectors", reports.SECTOR_TABLES), ("evidence", reports.EVIDENCE_TABLES)],
+)
+def test_a_report_stores_all_its_tables(spark, warehouse, medium_data, report, tables):
+    master.store_master(warehouse, spark.read.parquet(table_path(medium_data, "filings")))
+    run(warehouse, "report", report)
+    for name in tables:
+        stated = run_sql(STATEMENTS[name], medium_data)
+        assert stated.num_rows
+        assert_same_rows(warehouse.read(name), stated)
+
+
+def test_delivering_again_replaces_the_files(spark, rebuilt, expected):
+    for _ in range(2):
+        run(rebuilt, "deliver")
+    folder = f"{rebuilt.current(exports.CSV_EXPORT).path}/{analyses.HIDDEN_GEMS}"
+    assert_same_rows(
+        read_export(spark, folder, rebuilt.read(analyses.HIDDEN_GEMS).schema).drop("mission"),
+        expected(analyses.HIDDEN_GEMS).drop_columns("mission"),
+    )
+    assert pd.concat(map(pd.read_csv, sorted(Path(folder).glob("*.csv")))).gem_rank.is_monotonic_increasing
+
+
+def test_a_forecast_is_stored_with_its_model(rebuilt):
+    run(rebuilt, "forecast", "--max-fit-rows", 100)
+    rescored = training.load_model(rebuilt, training.FORECAST_MODEL).score(master.load_master(rebuilt))
+    assert_same_rows(
+        rescored.where("tax_year > 2021").selectExpr(*KEY, "risk_probability AS forecast_probability"),
+        rebuilt.read(training.RISK_FORECASTS).select(*KEY, "forecast_probability"),
+    )
+
+
 def test_an_exported_table_can_be_read_back(spark, rebuilt, tmp_path):
     run(rebuilt, "export", analyses.STRESS_RESULTS, tmp_path / "export")
     stored = rebuilt.read(analyses.STRESS_RESULTS)

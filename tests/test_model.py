@@ -1,5 +1,7 @@
 """The risk classifier: its split, its accuracy on held-out returns, and scoring with the saved model."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -8,13 +10,14 @@ from pyspark.sql import functions as F
 
 from ballast.analysis import panel
 from ballast.functions.risk import LABEL_THRESHOLDS
-from ballast.model import selection
+from ballast.model import classifiers, forecast, selection
 from ballast.model.classifiers import CANDIDATES, LOGISTIC
-from ballast.model.evaluation import evaluate
+from ballast.model.evaluation import evaluate, evaluate_thresholds
 from ballast.model.features import NUMERIC_FEATURES, FeatureRecipe
 from ballast.model.splits import with_split
+from ballast.operators.concurrency import together
 from ballast.plans import training
-from ballast.queries import inputs, risk_model
+from ballast.queries import ingest, inputs, risk_model
 from ballast.queries.catalogue import equivalent_sql
 from ballast.schema import KEY
 from ballast.sources.scratch import stage
@@ -132,6 +135,83 @@ def test_cross_validation_tests_every_return_once(spark, medium_data):
     assert folds.auc_mean[0] > 0.72
 
 
+def test_only_fitting_is_bounded_and_every_return_is_still_tested_and_scored(spark, warehouse, medium_data, chosen):
+    scored = inputs.scored(spark, medium_data)
+    bounded = selection.select_model(scored, [LOGISTIC], max_fit_rows=300)
+    fitted_on = as_pandas(bounded.best.classifier.summary.predictions.select("label")).label
+    labels = run_sql(STATEMENTS["risk_labels"], medium_data).to_pandas()
+    assert 298 <= len(fitted_on) <= 300 and fitted_on.mean() == pytest.approx(labels.at_risk.mean(), abs=0.01)
+
+    counts = ["train_rows", "test_rows"]
+    assert bounded.comparison.select(counts).first() == chosen.comparison.select(counts).first()
+    assert training.publish_probabilities(warehouse, bounded, scored.select(*KEY)).dropna().count() == len(labels)
+
+
+def test_the_queries_that_cross_validate_run_with_tree_models(spark, medium_data, monkeypatch):
+    """With few trees, for speed. The other tests check accuracy with all of them."""
+    monkeypatch.setattr(classifiers, "TREES", 10)
+    queries = (risk_model.risk_model_training, risk_model.risk_cross_validation, risk_model.model_acceptance)
+    results = together(spark, *(partial(query, spark, medium_data) for query in (*queries, ingest.full_rebuild)))
+    comparison, folds, verdicts, summary = map(as_pandas, results)
+
+    best = comparison[comparison.is_best].iloc[0]
+    assert {*folds.model, *verdicts.model} == {best.model} and LOGISTIC not in (best.model, summary.best_model[0])
+    assert folds.test_rows.sum() == best.train_rows + best.test_rows
+    measured = {**best[["auc", "risk_precision", "risk_recall", "risk_f1"]], "cv_auc": folds.auc.mean()}
+    assert dict(zip(verdicts.metric, verdicts.measured_value, strict=True)) == pytest.approx(measured)
+    assert verdicts.passed.tolist() == (verdicts.measured_value > verdicts.target_value).tolist()
+    assert summary.best_auc[0] > 0.75 and summary.stress_rows[0] == 5 * summary.master_rows[0]
+
+
+def test_a_result_on_its_target_does_not_pass(spark):
+    results = "true is_best, 'm' model, 0.75D auc, 0.61D risk_precision, 0.7D risk_recall, double(NULL) risk_f1"
+    verdicts = selection.acceptance(spark.sql(f"SELECT {results}"), spark.sql("VALUES (0.7D), (0.8D) AS folds(auc)"))
+    assert {row.metric: (row.measured_value, row.passed) for row in verdicts.collect()} == {
+        "auc": (0.75, False),
+        "risk_precision": (0.61, True),
+        "risk_recall": (0.7, False),
+        "risk_f1": (0, False),
+        "cv_auc": (0.75, True),
+    }
+
+
+def test_each_threshold_counts_the_probabilities_strictly_above_it(spark):
+    on_thresholds = np.arange(101) / 100
+    chances = np.concatenate([on_thresholds, np.nextafter(on_thresholds, 0), np.nextafter(on_thresholds, 1)])
+    at_risk = (chances > 0.295).astype(int)
+    rows = spark.createDataFrame(pa.table({"chance": chances, "at_risk": at_risk}))
+    results = selection.choose_threshold(evaluate_thresholds(rows, "chance")).orderBy("threshold_pct").collect()
+    flagged = [chances > pct / 100 for pct in range(1, 100)]
+    assert [(row.tp, row.tp + row.fp) for row in results] == [(at_risk[mask].sum(), mask.sum()) for mask in flagged]
+    assert [row.threshold_pct for row in results if row.is_chosen] == [29]
+    assert (results[28].meets_targets, results[-1].meets_targets, results[-1].false_positive_rate) == (True, False, 0)
+
+
+def test_the_usual_threshold_gives_the_results_of_the_comparison(spark, medium_data, chosen, trained_once):
+    results = risk_model.risk_decision_thresholds(spark, medium_data)
+    shared = ["model", "test_rows", "tp", "fp", "fn", "tn", "risk_f1"]
+    usual, best = results.where("threshold_pct = 50"), chosen.comparison.where("is_best")
+    assert_same_rows(usual.select(shared), best.select(shared))
+    assert (results.count(), results.where("is_chosen").count()) == (99, 1)
+
+
+def test_next_years_risk_is_forecast_from_the_early_years(spark, medium_data):
+    labels = run_sql(STATEMENTS["risk_labels"], medium_data).to_pandas()[[*KEY, "at_risk"]]
+    a_year_later = labels.assign(tax_year=labels.tax_year - 1).rename(columns={"at_risk": "next_at_risk"})
+    outcomes = labels.merge(a_year_later, how="left")
+    rows = as_pandas(risk_model.next_year_risk_forecast(spark, medium_data))
+    assert len(rows) == len(rows.merge(outcomes)) == (labels.tax_year > 2021).sum()
+    assert set(rows.train_rows) == {outcomes[outcomes.tax_year <= 2021].next_at_risk.count()}
+    assert area_under_curve(rows.assign(at_risk=rows.next_at_risk), "forecast_probability") > 0.72
+
+
+def test_outcomes_of_one_class_give_no_forecast(spark):
+    steady = scored_returns(spark, [filing(ein="1", tax_year=year) for year in (2018, 2020, 2021, 2022)])
+    assert column(forecast.with_next_year(steady), "next_at_risk", order="tax_year") == [None, 0, 0, None]
+    model, forecasts = forecast.forecast_risk(steady)
+    assert model is None and forecasts.isEmpty()
+
+
 def test_a_forest_from_the_early_years_holds_in_the_later_ones(spark, medium_data):
     periods = as_pandas(risk_model.temporal_validation(spark, medium_data)).set_index("period_name")
     labels = run_sql(STATEMENTS["risk_labels"], medium_data).to_pandas()
