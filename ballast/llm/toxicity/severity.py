@@ -85,15 +85,17 @@ def fit_severity_from_flags(
 
     A first model learns the abusive words. The flagged texts are then graded from 1 to `FLAGGED_GRADES`, in equal
     parts, by how much abuse they hold. So these grades measure the amount of abuse, and no human judgement of it.
+    The final model may use only the words of the first, or it would take the mere length of a text for severity.
     """
     examples = _examples(docs, labels, flag_column, max_fit_rows, max_features)
     counts, is_flagged = examples.counts, examples.grades > 0
     grades = is_flagged.astype(np.int64)
     if is_flagged.any() and not is_flagged.all():
         weights, _ = fit_cumulative_link(counts, len(examples.features), grades)
+        counts = Counts(*(column[weights[counts.feature] != 0] for column in counts))
         abuse = np.bincount(counts.row, np.maximum(weights, 0)[counts.feature] * counts.count, len(grades))[is_flagged]
         grades[is_flagged] += np.searchsorted(np.quantile(abuse, np.arange(1, FLAGGED_GRADES) / FLAGGED_GRADES), abuse)
-    return _fit(examples._replace(grades=grades))
+    return _fit(_Examples(examples.features, counts, grades))
 
 
 def score_severity(docs: DataFrame, model: SeverityModel, text_column: str = "text") -> DataFrame:
