@@ -1,4 +1,4 @@
-"""Cutting a page into blocks of text, each with the element that holds it. Broken markup is read as a browser would."""
+"""Cutting a page into blocks of text, each with the element that holds it. No markup is too broken to read."""
 
 import html
 import re
@@ -14,6 +14,8 @@ BLOCK_TAGS = (
     | frozenset("address dialog dl fieldset figure hgroup hr menu ol section table tbody tfoot thead tr ul".split())
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# These are often closed out of turn, which must not end a block that has started inside them.
+_FORMATTING_TAGS = frozenset("b big code em font i s small strike strong tt u".split())
 # Elements whose end tag may be left out, and the start tags that then end them.
 _ENDED_BY = {
     "p": BLOCK_TAGS,
@@ -107,7 +109,9 @@ class Page:
         if tag in BLOCK_TAGS:
             self._end_block()
         if self._open[tag]:
-            self._close(self._open[tag][-1])
+            place = self._open[tag][-1]
+            if tag not in _FORMATTING_TAGS or self.elements[self._current].block < place:
+                self._close(place)
 
     def _close(self, place: int) -> None:
         """End an open element and all that are open inside it."""

@@ -51,6 +51,10 @@ def test_markup_is_removed_and_references_are_decoded():
     assert main_blocks(page) == ["A &amp; B", "Oneword, two 3 <i> 1 < 2 end.", "Next line.", "Unclosed.", "Cell"]
 
 
+def test_formatting_that_is_closed_out_of_turn_splits_no_block():
+    assert main_blocks("<b><p>One</b> sentence, whole.</p>") == ["One sentence, whole."]
+
+
 def test_odd_rows(spark):
     pages = {
         None: "",
