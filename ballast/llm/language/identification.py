@@ -115,7 +115,7 @@ def _decide(rows: DataFrame, languages: Sequence[str]) -> DataFrame:
     levels = hosts
     for level in ("domain", "suffix"):
         levels = join_groups(levels, pooled(hosts, level, "host_votes"), [level], f"{level}_size", F.col("host"))
-    placed = join_groups(rows, levels, ["host"], "host_size", F.col("fit"))
+    placed = join_groups(rows, levels, ["host"], "host_size", F.col("row").cast("string"))
 
     posterior = _normalised(F.zip_with("vote", _prior(corpus_votes, languages), lambda vote, prior: vote * prior))
     unknown = F.when(F.col("fit.trigrams") == 0, NO_LANGUAGE).when(F.isnull("vote"), UNDETERMINED)
