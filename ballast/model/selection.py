@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballast.functions.expressions import any_of, look_up, or_zero
+from ballast.functions.expressions import any_of, one_row_each, or_zero
 from ballast.model.classifiers import CANDIDATES, LOGISTIC, MAX_FIT_ROWS, RANDOM_FOREST, RiskModel, training_examples
 from ballast.model.evaluation import QUALITY_COLUMNS, evaluate, evaluate_by_year, evaluate_thresholds
 from ballast.model.features import MODEL_INPUTS, FeatureRecipe
@@ -84,14 +84,11 @@ def cross_validate(selection: Selection) -> DataFrame:
 def acceptance(comparison: DataFrame, folds: DataFrame) -> DataFrame:
     """The winner's test and cross-validation results against `ACCEPTANCE_TARGETS`. An undefined result counts as 0."""
     figures = side_by_side(comparison.where("is_best"), folds.agg(F.avg("auc").alias("cv_auc")))
-    measured, target = or_zero("value"), look_up("metric", ACCEPTANCE_TARGETS)
-    return figures.unpivot("model", list(ACCEPTANCE_TARGETS), "metric", "value").select(
-        "metric",
-        "model",
-        measured.alias("measured_value"),
-        target.alias("target_value"),
-        (measured > target).alias("passed"),
+    lines = (
+        {"metric": metric, "model": F.col("model"), "measured_value": or_zero(metric), "target_value": target}
+        for metric, target in ACCEPTANCE_TARGETS.items()
     )
+    return figures.select(one_row_each(lines)).withColumn("passed", F.col("measured_value") > F.col("target_value"))
 
 
 def decision_thresholds(selection: Selection) -> DataFrame:

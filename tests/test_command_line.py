@@ -1,6 +1,7 @@
 """The jobs as a user runs them: from release files to stored tables, and on to merges, reports and exports."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pandas as pd
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 
 from ballast.analysis import gems, peers
 from ballast.cli import main
-from ballast.model.classifiers import RANDOM_FOREST
+from ballast.model import classifiers
 from ballast.plans import analyses, exports, master, reports, training
 from ballast.plans.rebuild import run_summary
 from ballast.queries.catalogue import QUERIES, equivalent_sql
@@ -31,7 +32,8 @@ def run(warehouse, *arguments):
 def rebuilt(spark, small_data, tmp_path_factory):
     releases, warehouse = tmp_path_factory.mktemp("releases"), Warehouse(spark, str(tmp_path_factory.mktemp("stored")))
     write_lines(releases / "2026_1_990.csv", release_lines(DELIVERED))
-    run(warehouse, "rebuild", releases, "--earlier", table_path(small_data, "filings"), "--models", RANDOM_FOREST)
+    with patch.object(classifiers, "TREES", 10):
+        run(warehouse, "rebuild", releases, "--earlier", table_path(small_data, "filings"), "--models", "random_forest")
     return warehouse
 
 
