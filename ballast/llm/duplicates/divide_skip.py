@@ -12,7 +12,6 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 from ballast.llm.batches import joined_ranges, offsets_from, run_starts
-from ballast.llm.duplicates.shingles import scramble
 
 # What a step of a binary search costs, relative to merging one entry.
 PROBE_COST = 0.7
@@ -35,7 +34,8 @@ class InvertedIndex:
         starts = run_starts(shingles[order])
         lengths = np.diff(starts, append=len(holders))
 
-        marks = scramble(scramble(np.arange(1, len(sets) + 1, dtype=np.uint64)))
+        # Equal lists are recognised by the sum of a random number for each of their documents.
+        marks = np.random.PCG64(0).random_raw(len(sets))
         shared = np.flatnonzero(lengths > 1)
         signatures = np.add.reduceat(marks[holders], starts)[shared]
         _, first, weights = np.unique(signatures, return_index=True, return_counts=True)

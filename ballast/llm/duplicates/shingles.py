@@ -24,12 +24,6 @@ class ShingleSets(NamedTuple):
         return [self.hashes[start:end] for start, end in pairwise(offsets_from(self.sizes).tolist())]
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Spread the bits of unsigned 64-bit numbers. Different numbers stay different."""
-    product = values * _ODD_MULTIPLIER
-    return product ^ (product >> np.uint64(29))
-
-
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
     """The distinct runs of `width` words in each text, with A to Z in lower case. A shorter text is one shingle."""
     words = split_words(pc.ascii_lower(texts))
@@ -43,7 +37,7 @@ def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
     padded[joined_ranges(places[:-1], counts)] = word_hashes[words.index]
     rolling = padded
     for step in range(1, width):
-        rolling = scramble(rolling[:-1]) + padded[step:]
+        rolling = _scramble(rolling[:-1]) + padded[step:]
 
     run_counts = np.maximum(counts - width + 1, np.minimum(counts, 1))
     hashes = rolling[joined_ranges(places[:-1], run_counts)]
@@ -53,3 +47,9 @@ def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
     is_new = np.ones(len(hashes), bool)
     is_new[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
     return ShingleSets(hashes[is_new], np.bincount(rows[is_new], minlength=len(texts)))
+
+
+def _scramble(values: np.ndarray) -> np.ndarray:
+    """Spread the bits of unsigned 64-bit numbers. Different numbers stay different."""
+    product = values * _ODD_MULTIPLIER
+    return product ^ (product >> np.uint64(29))
