@@ -1,11 +1,9 @@
 """Evidence for the choice of risk model: how its inputs are shaped, and how they and the score relate to the label."""
 
-from itertools import combinations, starmap
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballast.functions.expressions import clip, look_up, named, or_zero, present_count, sample_deviation
+from ballast.functions.expressions import clip, look_up, or_zero, present_count, sample_deviation
 from ballast.functions.risk import LABEL_THRESHOLDS, MODERATE_SCORE
 from ballast.model.evaluation import evaluate_by_year
 from ballast.model.features import NUMERIC_FEATURES
@@ -49,20 +47,28 @@ def decile_risk_curves(scored: DataFrame) -> DataFrame:
 def feature_correlations(master: DataFrame) -> DataFrame:
     """The correlation of each two features over the returns that have both, leaving out mostly empty returns.
 
-    All pairs are aggregated as columns of one row, and only that row is unpivoted.
+    Each feature of a return is paired with the features before it, and the pairs are reduced before the shuffle.
+    That compiles to one short loop. A column per pair would be too wide for generated code, and ten times slower.
     """
-
-    def correlated(a: str, b: str) -> Column:
-        x, y = F.when(F.isnotnull(b), F.col(a)), F.when(F.isnotnull(a), F.col(b))
-        both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-        pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(x) * F.stddev_pop(y))
-        measures = {"pair_count": F.count(x), "correlation": F.when(both_vary, pearson)}
-        return F.struct(*named({"feature_a": a, "feature_b": b, **measures}))
-
     features = sorted(NUMERIC_FEATURES)
     returns = master.select(features).where(present_count(features) >= MIN_FEATURES_PRESENT)
-    pairs = returns.agg(F.array(*starmap(correlated, combinations(features, 2))).alias("pairs"))
-    return pairs.select(F.inline("pairs")).withColumn("correlation", clip(F.col("correlation"), -1, 1))
+    pairs = (
+        with_blank_row(returns)
+        .select(F.array(features).alias("values"))
+        .select("values", F.posexplode("values").alias("b", "b_value"))
+        .select("b", "b_value", F.posexplode(F.slice("values", 1, F.col("b"))).alias("a", "a_value"))
+    )
+    x = F.when(F.isnotnull("b_value"), F.col("a_value"))
+    y = F.when(F.isnotnull("a_value"), F.col("b_value"))
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    measured = pairs.groupBy("a", "b").agg(
+        F.count(x).alias("pair_count"), F.when(both_vary, clip(pearson, -1, 1)).alias("correlation")
+    )
+    names = F.lit(features)
+    return measured.select(
+        F.get(names, "a").alias("feature_a"), F.get(names, "b").alias("feature_b"), "pair_count", "correlation"
+    )
 
 
 def label_threshold_shares(master: DataFrame) -> DataFrame:

@@ -62,9 +62,10 @@ def test_sketches_do_not_throttle_the_steps_before_them(spark, small_data, plan_
     assert "Coalesce" not in plan_of(QUERIES["approx_metric_quantiles"](spark, small_data))
 
 
-def test_correlations_expand_only_their_totals(spark, small_data, plan_of):
+def test_pairs_of_features_are_reduced_in_the_task_that_makes_them(spark, small_data, plan_of):
     plan = plan_of(QUERIES["feature_correlations"](spark, small_data))
-    assert re.findall(r"\(\d+\) (Generate|HashAggregate)", plan) == ["HashAggregate", "HashAggregate", "Generate"]
+    steps = re.findall(r"\(\d+\) (Generate|HashAggregate|Exchange)", plan)
+    assert steps[-4:] == ["Generate", "HashAggregate", "Exchange", "HashAggregate"]
 
 
 def test_beyond_the_broadcast_limit_values_are_shuffled_by_slice_once_and_without_the_hot_one(spark, plan_of):
