@@ -26,7 +26,7 @@ def batch_function(function: Callable[[pa.Array], pa.Array], result_type: str) -
     """Turn a function of an array of texts or lists, none of them null, into a function of a column."""
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in _releasing_memory(batches):
             for rows in portions(batch):
                 yield function(batch[rows])
 
@@ -43,7 +43,7 @@ def portions(values: pa.Array) -> Iterator[slice]:
 
 def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut record batches into `portions` of their column `text`."""
-    for batch in batches:
+    for batch in _releasing_memory(batches):
         for rows in portions(batch["text"]):
             yield batch[rows]
 
@@ -100,3 +100,15 @@ def joined_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All positions of several ranges, one range after another."""
     offsets = offsets_from(lengths)
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
+def _releasing_memory(batches: Iterator) -> Iterator:
+    """Pass on the batches of a task, and hand freed memory back to the system before and after them.
+
+    Python workers outlive their tasks. With Arrow's own allocator, each would keep the peak of all that it has run.
+    """
+    pool = pa.system_memory_pool()
+    pa.set_memory_pool(pool)
+    pool.release_unused()
+    yield from batches
+    pool.release_unused()

@@ -1,5 +1,6 @@
 """Column expressions and table steps that the corpus operators share."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,9 @@ from ballast.functions.expressions import named
 from ballast.session import overriding
 from ballast.sources.scratch import stage
 
+# Spark's default is 64 MiB. The JVM and the Python worker each hold several copies of a batch outside the heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 2**20)}
+
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -38,3 +42,24 @@ def stage_and_release(rows: DataFrame) -> DataFrame:
     """Like `stage`, and let Spark drop the shuffle files behind the rows as soon as these are in shared storage."""
     with overriding(rows.sparkSession, _RELEASE_SHUFFLES):
         return stage(rows)
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, such that whatever is derived from them reaches Python in `SMALL_BATCHES`.
+
+    A lazy result runs under the settings of its session. So unless the caller has chosen a batch size, the rows move
+    to a copy of the caller's session, which itself stays as it is.
+    """
+    spark = rows.sparkSession
+    settings = spark.conf.getAll
+    if SMALL_BATCHES.keys() <= settings.keys():
+        return rows
+    session = spark.newSession()
+    for key, value in (settings | SMALL_BATCHES).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    view = f"rows_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
