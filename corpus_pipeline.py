@@ -13,40 +13,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballast.llm.duplicates.join import drop_near_duplicates
-from ballast.llm.frames import stage_and_release
+from ballast.llm.frames import SMALL_BATCHES, in_small_batches, stage_and_release
 from ballast.llm.language.identification import keep_identified
 from ballast.llm.mixing import mix_documents
 from ballast.llm.privacy.personal_data import redact_personal_data
 from ballast.llm.queries import RECIPE, read_corpus_table
 from ballast.llm.tokens.encoding import pack_tokens
-from ballast.session import build_session
+from ballast.session import build_session, overriding
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in no known language with confidence, and correct `lang` in the others."""
-    return keep_identified(docs.select(*DOCUMENT_COLUMNS))
+    return keep_identified(_documents(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    return drop_near_duplicates(_documents(docs))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data, plain or disguised, by placeholders."""
-    return _recounted(redact_personal_data(docs.select(*DOCUMENT_COLUMNS)))
+    return _recounted(redact_personal_data(_documents(docs)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out or repeat each source to its target. A repeated document keeps its id."""
-    return _recounted(mix_documents(docs.select(*DOCUMENT_COLUMNS), RECIPE))
+    return _recounted(mix_documents(_documents(docs), RECIPE))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its packed token ids, and tell in `decodes_back` whether these give the text again."""
-    packed = pack_tokens(docs.select(*DOCUMENT_COLUMNS))
+    packed = pack_tokens(_documents(docs))
     decodes_back = (F.col("decoded_bytes") == F.coalesce("text", F.lit("")).cast("binary")).alias("decodes_back")
     return packed.select("doc_id", "lang", "source", "n_chars", "n_tokens", "packed_ids", decodes_back)
 
@@ -63,11 +63,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` of a data folder. Each result is stored as Parquet in the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = stage_and_release(apply_stage(spark, docs, sf_dir))
+    with overriding(spark, SMALL_BATCHES):
+        for _, apply_stage in STAGES:
+            docs = stage_and_release(apply_stage(spark, docs, sf_dir))
     return docs
 
 
+def _documents(docs: DataFrame) -> DataFrame:
+    return in_small_batches(docs.select(*DOCUMENT_COLUMNS))
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
 
