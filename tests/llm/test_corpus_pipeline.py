@@ -5,9 +5,11 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from ballast.llm.frames import SMALL_BATCHES
 from ballast.llm.queries import read_corpus_table
 from ballast.sources.scratch import stage
 from ballast.sources.tables import table_path
+from tests.limits import tight_limits
 from tests.llm.corpus import documents, stored_rows, with_extras
 
 NO_TEXT, NO_LANGUAGE, ORIGINAL, NEAR_COPY = range(-4, 0)
@@ -69,6 +71,14 @@ def test_every_mixed_row_is_encoded(stages):
     assert all(row.decodes_back and len(row.packed_ids) == 4 * row.n_tokens > 0 for row in stages["byte_bpe"].collect())
 
 
+def test_a_stage_bounds_its_batches_without_changing_the_callers_session(spark):
+    with tight_limits(spark, task_rows=7):
+        before = spark.conf.getAll
+        redacted = corpus_pipeline.redact(spark, documents(spark, [(1, "jo@example.com")]), "")
+        assert (spark.conf.getAll, redacted.sparkSession.conf.getAll) == (before, before | SMALL_BATCHES)
+    assert redacted.first().text == "[EMAIL]"
+
+
 def test_an_empty_table_runs_through(spark, tmp_path, stages):
     documents(spark, []).write.parquet(table_path(str(tmp_path), "documents"))
     result = corpus_pipeline.run(spark, str(tmp_path))
