@@ -16,6 +16,7 @@ from ballast.llm.licenses.rules import Rule, standard_rules
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_RUN_MATCHES = 256
 
 _RULE = "priority int, label string, kind string, confidence double, keywords array<array<string>>, pattern string"
 _MATCHES = "array<struct<start long, end long, priority int, label string, kind string, confidence double>>"
@@ -97,7 +98,10 @@ def _matches() -> Column:
 
 
 def _resolved(matches: Column) -> Column:
-    """Sweep ordered matches from left to right, holding each against the last one that has stayed so far."""
+    """Sweep ordered matches from left to right, holding each against the last one that has stayed so far.
+
+    Appending to an array copies it. So matches are swept in runs, and the long array grows only once per run.
+    """
 
     def state(settled: Column, last: Column) -> Column:
         return F.struct(settled.alias("settled"), last.alias("last"))
@@ -111,7 +115,10 @@ def _resolved(matches: Column) -> Column:
             .otherwise(so_far)
         )
 
-    swept = F.aggregate(
-        matches, state(_no_matches(), F.get(matches, 0)), step, lambda end: F.concat(end.settled, F.array(end["last"]))
-    )
+    def sweep_run(before: Column, first: Column) -> Column:
+        run, start = F.slice(matches, first, _RUN_MATCHES), state(_no_matches(), before["last"])
+        return F.aggregate(run, start, step, lambda end: state(F.concat(before.settled, end.settled), end["last"]))
+
+    firsts, start = F.sequence(F.lit(1), F.size(matches), F.lit(_RUN_MATCHES)), state(_no_matches(), F.get(matches, 0))
+    swept = F.aggregate(firsts, start, sweep_run, lambda end: F.concat(end.settled, F.array(end["last"])))
     return F.when(F.size(matches) > 0, swept).otherwise(_no_matches())

@@ -1,5 +1,6 @@
 """The licence scan on hand-written notices, and against running every rule on every text."""
 
+import random
 import re
 
 import pytest
@@ -32,6 +33,16 @@ def words_of(text):
     return re.findall(WORD, text.encode().lower().decode())
 
 
+def notice_for(rule, choose):
+    """A made-up notice that takes one way through the choices and optional parts of a signature."""
+    text = rule.signature.replace("<", "(").replace(">", ")").replace("_", "word").replace(r"\d", "4")
+    text = re.sub(r"\[(\w+)]", lambda letters: f"({'|'.join(letters[1])})", text)
+    text = re.sub(r"([\w ])\?", r"(\1)?", re.sub(r"\{0,\d}\?", "?", text))
+    while "(" in text:
+        text = re.sub(r"\(([^()]*)\)(\??)", lambda group: choose(group[1].split("|") + [""] * len(group[2])), text)
+    return text
+
+
 @pytest.fixture(scope="module")
 def scanned_notices(spark):
     return scan_licenses(numbered(spark, NOTICES)).collect()
@@ -59,6 +70,26 @@ def test_every_standard_rule_requires_its_keywords():
         assert "|" not in re.sub("<[^>]*>", "", required), rule
 
 
+def test_every_standard_rule_matches_its_own_notices_and_labels_them(spark):
+    rules, choose = standard_rules(), random.Random(0).choice
+    cases = sorted({(priority, notice_for(rule, choose)) for priority, rule in enumerate(rules) for _ in range(8)})
+    found = by_id(scan_licenses(numbered(spark, [f"Note: {notice}. Thanks!" for _, notice in cases])))
+    missed = [
+        (notice, found[no].labels)
+        for no, (priority, notice) in enumerate(cases)
+        if priority not in [match.priority for match in found[no].matches]
+        or found[no].labels != list(filter(None, [rules[priority].label]))
+    ]
+    assert not missed
+
+
+def test_overlaps_are_resolved_alike_all_through_a_text_full_of_notices(spark):
+    rules = list(parse_rules("inner <b>\nright <c> d\nouter a <b> c"))
+    detections = scan_licenses(numbered(spark, ["a b c d " * 50_000]), rules).select("detections")
+    starts, labels = detections.select("detections.start", "detections.label").first()
+    assert (starts, set(labels)) == (list(range(2, 200_000, 4)), {"right"})
+
+
 def test_containment_comes_before_priority_and_priority_before_position(spark):
     rules = list(parse_rules("inner <b>\nright <c> d\nouter a <b> c\ntwin a <b> c\nlate <d> e"))
     found = by_id(scan_licenses(numbered(spark, ["x a b c", "x a b c d e", "b, d e"]), rules))
