@@ -44,6 +44,15 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, warehouse):
     assert warehouse.read("nothing").dtypes == empty.dtypes
 
 
+def test_stored_amounts_take_less_room_than_with_the_default_codec(spark, warehouse, tmp_path):
+    amounts = spark.range(50_000, numPartitions=1).selectExpr("rint(exp(rand(1) * 14)) AS amount")
+    amounts.write.option("parquet.enable.dictionary", "false").parquet(str(tmp_path / "default"))
+    warehouse.publish("amounts", amounts)
+    folders = (warehouse.current("amounts").path, str(tmp_path / "default"))
+    stored, default = (files.size_in_bytes(spark, folder) for folder in folders)
+    assert stored < 0.9 * default
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get(scratch.CHECKPOINT_DIR)
     assert all(shared in path for path in scratch.stage(spark.range(3)).inputFiles())
