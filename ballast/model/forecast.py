@@ -36,7 +36,7 @@ def forecast_risk(
     model, predicted = None, returns.limit(0).withColumn("risk_probability", number(None))
     if has_both_classes:
         recipe = FeatureRecipe.fit(past, FORECAST_FEATURES)
-        model = RiskModel.fit(RANDOM_FOREST, recipe, training_examples(recipe, past), max_fit_rows)
+        model = RiskModel.fit(RANDOM_FOREST, training_examples(recipe, past, max_fit_rows))
         predicted = model.score(returns.where(~is_early))
     return model, predicted.select(
         *KEY,

@@ -1,6 +1,7 @@
 """The risk classifier: its split, its accuracy on held-out returns, and scoring with the saved model."""
 
 from functools import partial
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -147,6 +148,16 @@ def test_only_fitting_is_bounded_and_every_return_is_still_tested_and_scored(spa
     assert training.publish_probabilities(warehouse, bounded, scored.select(*KEY)).dropna().count() == len(labels)
 
 
+def test_vectors_are_stored_only_for_fitting_and_once_for_all_candidates(odd_scored, monkeypatch):
+    checkpoint = Mock(wraps=classifiers.checkpoint)
+    monkeypatch.setattr(classifiers, "checkpoint", checkpoint)
+    monkeypatch.setattr(classifiers, "TREES", 2)
+    bounded = selection.select_model(odd_scored, CANDIDATES[:2], max_fit_rows=100)
+    (stored,) = checkpoint.call_args_list
+    assert 98 <= stored.args[0].count() <= 100
+    assert {row.train_rows + row.test_rows for row in bounded.comparison.collect()} == {odd_scored.count()}
+
+
 def test_the_queries_that_cross_validate_run_with_tree_models(spark, medium_data, monkeypatch):
     """With few trees, for speed. The other tests check accuracy with all of them."""
     monkeypatch.setattr(classifiers, "TREES", 10)
