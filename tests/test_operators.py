@@ -84,6 +84,15 @@ def test_percentile_ranks(rows, table, either_way, by):
     np.testing.assert_array_equal(ranked[[f"{metric}_rank" for metric in METRICS]], expected)
 
 
+def test_small_groups_are_ranked_in_tasks_that_do_not_grow_with_the_table(spark):
+    for row_count in (1_000, 4_000):
+        many = spark.range(row_count * spark.sparkContext.defaultParallelism).selectExpr("id", "id DIV 4 AS group")
+        with tight_limits(spark, task_rows=1_000):
+            ranked = by_id(percentile_ranks(many, {"a": "id", "b": "group"}, ["id"], ["group"]).selectExpr("*", TASK))
+        assert ranked.task.value_counts().max() <= 1_000
+        np.testing.assert_array_equal(ranked.a, (ranked.index % 4 + 1) / 4)
+
+
 def test_every_slice_fits_a_task_or_holds_one_value(spark, rows, table):
     with tight_limits(spark, TASK_ROWS):
         slices = slice_by_value(numbered_values(rows, METRICS, []), ["metric_no"]).slices.collect()
