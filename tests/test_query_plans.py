@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ballast.operators import joins
 from ballast.operators.joins import broadcast_if_small
+from ballast.operators.quantiles import MEDIAN, exact_quantiles
 from ballast.operators.ranks import percentile_ranks
 from ballast.queries.catalogue import QUERIES
 from tests.limits import tight_limits
@@ -77,3 +78,14 @@ def test_beyond_the_broadcast_limit_values_are_shuffled_by_slice_once_and_withou
     after_removal = re.findall(r"Exchange \((\d+)\)\n.*Project.*\n.*BroadcastHashJoin LeftAnti", plan)
     assert "SortMergeJoin Inner" in plan and len(by_slice) == 1 and by_slice == after_removal
     assert (ranks[0], ranks[1], ranks[2_999]) == (500.5 / 3_000, 1_001 / 3_000, 1)
+
+
+def test_quantiles_of_small_groups_come_from_tasks_that_do_not_grow_with_the_table(spark):
+    for row_count in (1_000, 4_000):
+        many = spark.range(row_count * spark.sparkContext.defaultParallelism)
+        many = many.selectExpr("id DIV 4 AS group", "id % 4 AS x", "3 - id % 4 AS y")
+        with tight_limits(spark, task_rows=1_000):
+            medians = exact_quantiles(many, ["x", "y"], MEDIAN, ["group"]).withColumn("task", F.spark_partition_id())
+            medians = medians.toArrow().to_pandas()
+        assert medians.groupby("task").value_count.sum().max() <= 2_000
+        assert (medians.median_value == 1.5).all() and medians.value_count.sum() == 2 * many.count()
